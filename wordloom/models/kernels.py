@@ -1,0 +1,76 @@
+"""The arithmetic that a task does on one batch of sparse document rows.
+
+A dense operand has one row per direction or topic, and one column per feature or document.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+# Every topic is credited with this much of a word in each document, so that no share is ever zero.
+_TOPIC_PRIOR = 0.01
+_MIX_STEPS = 10
+
+
+class SparseRows:
+    """An Arrow batch with ``features`` and ``values`` lists, none of them empty."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.sizes = batch["features"].value_lengths().to_numpy()
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.features = batch["features"].flatten().to_numpy().astype(np.intp)
+        self.values = batch["values"].flatten().to_numpy()
+
+    def sum_by_document(self, entries: np.ndarray) -> np.ndarray:
+        """Add up one number per entry within each row."""
+        return np.add.reduceat(entries, self.starts, axis=-1)
+
+    def sum_by_feature(self, entries: np.ndarray, n_features: int) -> np.ndarray:
+        """Add up one number per entry within each feature."""
+        return np.bincount(self.features, entries, n_features)
+
+    def per_entry(self, by_document: np.ndarray) -> np.ndarray:
+        """Repeat each row's number for all its entries."""
+        return np.repeat(by_document, self.sizes, axis=-1)
+
+
+def columns_as_lists(dense: np.ndarray) -> pa.ListArray:
+    """An Arrow list for each column of an array."""
+    height, width = dense.shape
+    return pa.ListArray.from_arrays(np.arange(width + 1) * height, dense.T.ravel())
+
+
+def coordinates(rows: SparseRows, directions: np.ndarray) -> np.ndarray:
+    """The projection of each document on each direction."""
+    return np.stack([rows.sum_by_document(rows.values * d[rows.features]) for d in directions])
+
+
+def power_step(rows: SparseRows, directions: np.ndarray) -> np.ndarray:
+    """For each direction, the sum of the documents weighted by their projections on it."""
+    pulls = (rows.values * rows.per_entry(along) for along in coordinates(rows, directions))
+    return np.stack([rows.sum_by_feature(pull, directions.shape[1]) for pull in pulls])
+
+
+def topic_mixes(rows: SparseRows, sources: np.ndarray) -> np.ndarray:
+    """Each topic's share of each document. ``sources`` are the topics and, last, the background."""
+    return _explain_words(rows, sources)[0]
+
+
+def topic_word_counts(rows: SparseRows, sources: np.ndarray) -> np.ndarray:
+    """How much of each feature's count each topic accounts for."""
+    credit = _explain_words(rows, sources)[1]
+    return np.stack([rows.sum_by_feature(topic, sources.shape[1]) for topic in credit])
+
+
+def _explain_words(rows: SparseRows, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Credit each word to the topics and re-estimate the documents' mixes, in turn."""
+    topics, background = sources[:-1].take(rows.features, axis=1), sources[-1][rows.features]
+    mixes = np.full((len(topics), len(rows.sizes)), 1 / len(topics))
+    for _ in range(_MIX_STEPS):
+        credit = rows.per_entry(mixes)
+        credit *= topics
+        credit *= rows.values / (credit.sum(axis=0) + background)
+        mixes = rows.sum_by_document(credit) + _TOPIC_PRIOR
+        mixes /= mixes.sum(axis=0)
+    return mixes, credit
