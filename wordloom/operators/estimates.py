@@ -70,7 +70,8 @@ def frequent_terms(
         .groupBy(_merge_lane(corpus))
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives empty partitions no sketch; Spark cannot ship an empty one.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "n_total")

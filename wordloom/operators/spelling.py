@@ -21,11 +21,13 @@ def spelling_suggestions(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     """
     frequencies = materialize(frequencies)
     unknown = materialize(words.select("term").distinct().join(frequencies, "term", "left_anti"))
-    offers = _with_gap_keys(frequencies.withColumnRenamed("term", "suggestion"), "suggestion")
-    needs = materialize(_with_gap_keys(unknown, "term"))
+    offers = _with_gaps(frequencies).selectExpr("gap_key", "term AS suggestion", "df")
+    needs = materialize(_with_gaps(unknown))
     candidates = (
         join_evenly(offers, needs, "gap_key", spread_by="suggestion", spread_right_by="term")
-        .where(F.levenshtein("term", "suggestion", 1) == 1)
+        .where("left(term, before) = left(suggestion, before)")
+        .where("right(term, after) = right(suggestion, after)")
+        .where(F.levenshtein(_gap("term"), _gap("suggestion"), 1) == 1)
         .select("term", "suggestion", "df")
         .distinct()
     )
@@ -37,18 +39,27 @@ def spelling_suggestions(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     return unknown.join(best, "term", "left").fillna(0, ["n_candidates"])
 
 
-def _with_gap_keys(words: DataFrame, word: str) -> DataFrame:
-    """One row for each way to blank out a piece of ``word``, with a ``gap_key`` for what is left.
+def _with_gaps(words: DataFrame) -> DataFrame:
+    """One row for each way to blank out a piece of ``term``.
+
+    ``before`` and ``after`` count the characters around the gap, and ``gap_key`` hashes them.
 
     Cut the longer of two words into pieces. If they are one edit apart, the edit lies within one
     piece, and both have the same text before and after it. So each word is keyed as the longer
     one and as the shorter one, and two words meet only if they differ in a single piece.
     """
     n_pieces = f"least(longer, {_MAX_PIECES})"
-    before = f"left({word}, int(piece * longer div {n_pieces}))"
-    after = f"right({word}, int(longer - (piece + 1) * longer div {n_pieces}))"
     return (
-        words.selectExpr("*", f"explode(array(length({word}), length({word}) + 1L)) AS longer")
+        words.selectExpr("*", "explode(array(length(term), length(term) + 1L)) AS longer")
         .selectExpr("*", f"explode(sequence(0L, {n_pieces} - 1)) AS piece")
-        .selectExpr(*words.columns, f"xxhash64(longer, piece, {before}, {after}) AS gap_key")
+        .selectExpr(
+            *words.columns,
+            f"int(piece * longer div {n_pieces}) AS before",
+            f"int(longer - (piece + 1) * longer div {n_pieces}) AS after",
+            "xxhash64(longer, piece, left(term, before), right(term, after)) AS gap_key",
+        )
     )
+
+
+def _gap(word: str) -> Column:
+    return F.expr(f"substr({word}, before + 1, length({word}) - before - after)")
