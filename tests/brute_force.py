@@ -48,7 +48,7 @@ def ranking(totals: dict[str, float]) -> list[tuple[str, float]]:
 def unit_matrix(texts: Texts) -> tuple[list[str], list[str], np.ndarray]:
     """The documents with terms, the vocabulary, and the dense matrix of unit vectors."""
     weights = index(texts)
-    columns, rows = ({name: i for i, name in enumerate(sorted(set(axis)))} for axis in zip(*weights))
+    columns, rows = ({key: i for i, key in enumerate(sorted(set(axis)))} for axis in zip(*weights))
     matrix = np.zeros((len(rows), len(columns)))
     for (term, doc), weight in weights.items():
         matrix[rows[doc], columns[term]] = weight

@@ -25,9 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, so that anything which depends on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
-            # The tables are tiny: small memory pages and a quick JIT compiler save most of the time.
+            # The tables are tiny, and clearing large memory pages would take most of the time.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },
@@ -74,7 +73,7 @@ def settings(spark) -> Iterator:
 
 @pytest.fixture
 def as_if_large(settings, monkeypatch) -> None:
-    """Send tiny tables down the paths meant for large ones: no broadcasts, many blocks and files."""
+    """Send tiny tables down the paths meant for large ones: no broadcasts, and many blocks."""
     settings(
         {
             BROADCAST_SETTING: "0",

@@ -62,7 +62,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
     lines += [(f"unlisted{i}", 0, "ul") for i in range(9)]
     rng.shuffle(lines)
 
-    queries = [None, "", "2018", "ul", "ul ul", "glo ul", '"ul glo ul"', "twin", "nowhere", "glo ul"]
+    queries = [None, "", "2018", "ul", "ul ul", "glo ul", '"ul glo ul"', "twin", "nowhere"]
+    queries += ["glo ul"]
     queries += ["+glo -wen", "+glo -glo", "-ul", "+glo-brathel\tjor", "+nowhere glo", "a+b -"]
     queries += ["stu* stub", "s* st* glo", "2018* glo", "nowhere*", "Dorévi brathel THE ré jor"]
     typos = ["stux", "gl", "ab", "a𠀃b", "lgo", "ré e", "q" * 70, "q" * 35 + "y" + "q" * 34 + "z"]
@@ -75,14 +76,17 @@ def awkward_rows() -> dict[str, list[tuple]]:
         (i, rng.choice([*names[:6], "new", "NEW"]), action, at(i % 3), at(rng.random()), words(12))
         for i, action in enumerate(rng.choices(["put", "put", "remove", "touch", "PUT"], k=30))
     ]
-    changes += [(90, "blank", "put", at(0), at(0), None), (91, "never", "remove", at(0), at(0), None)]
+    changes += [(90, "blank", "put", at(0), at(0), None)]
+    changes += [(91, "never", "remove", at(0), at(0), None)]
     changes += [(92, "huge.log", "put", at(0), at(0), "glo ul\ntwin")]
 
-    damaged = [None, "", " \t", "#####", "x#####a", "x#####\t1", "#####a\t1", "x###a\t1", "x#####a 1"]
+    damaged = [None, "", " \t", "#####", "x#####a", "x#####\t1", "#####a\t1"]
+    damaged += ["x###a\t1", "x#####a 1"]
     damaged += [f"x#####a\t{value}" for value in ("NaN", "1,5", "1e999", "1d", "0x1p3", " 1", "٣")]
     unusual = [" UL#####A.txt\t1.0E-4 ", "ul######b\t.5", "ul#####a\tb\t-2.", "ul#####zero\t0"]
     unusual += ["ul#####x#####y\t+3", "dorévi#####line break\t1\x01"]
-    plain = [f"{rng.choice(_WORDS)}#####{rng.choice(['old', 'OLD', 'f1'])}\t{i}.5" for i in range(60)]
+    archived = ["old", "OLD", "f1"]
+    plain = [f"{rng.choice(_WORDS)}#####{rng.choice(archived)}\t{i}.5" for i in range(60)]
     records = [
         (rng.choice(["part-0", "Part 1", "p=2"]), 300 * i, record)
         for i, record in enumerate(damaged + unusual + plain)

@@ -29,12 +29,13 @@ def test_vocabulary_sizes_are_within_five_percent(spark, warehouse):
         SELECT grouping(owner_name) = 1, owner_name, count(term), count(DISTINCT term)
         FROM corpus_files LEFT JOIN occurrences USING (file_name) GROUP BY ROLLUP (owner_name)""",
     )
-    found = {row[:3]: row[3] for row in statistics.approx_vocabulary_size(spark, warehouse).collect()}
+    sizes = statistics.approx_vocabulary_size(spark, warehouse)
+    found = {row[:3]: row[3] for row in sizes.collect()}
     assert found == pytest.approx({row[:3]: row[3] for row in truth}, rel=0.05)
 
 
 def test_no_frequent_term_is_missed(spark, warehouse):
-    truth = dict(exact(warehouse, f"WITH {sql.INDEX} SELECT term, count(*) FROM occurrences GROUP BY 1"))
+    truth = {term: n for term, _, n in exact(warehouse, statistics.DOCUMENT_FREQUENCY_SQL)}
     total = sum(truth.values())
     found = statistics.approx_frequent_terms(spark, warehouse).collect()
     assert {row.term for row in found} >= {term for term, n in truth.items() if n >= 0.001 * total}
@@ -86,7 +87,8 @@ def test_centrality_solves_its_equation(spark, request, large):
     solution = np.linalg.solve(np.eye(len(nodes)) - step, np.full(len(nodes), 0.15))
 
     found = term_centrality(brute_force.corpus(spark, texts))
-    assert_rows(found.drop("centrality"), zip(nodes, (weights > 0).sum(axis=0), weights.sum(axis=0)))
+    degrees, strengths = (weights > 0).sum(axis=0), weights.sum(axis=0)
+    assert_rows(found.drop("centrality"), zip(nodes, degrees, strengths))
     assert [row.centrality for row in sorted(found.collect())] == pytest.approx(solution, rel=1e-3)
 
 
@@ -100,6 +102,6 @@ def test_related_documents_are_close_to_the_true_neighbours(spark):
         related = sorted((row for row in found if row.doc_id == doc), key=lambda row: row.rank)
         truth = {r.related_id: cosines[docs.index(doc), docs.index(r.related_id)] for r in related}
         assert len(truth) == len(related) == (0 if doc == "loner" else 5)
-        assert [row.related_id for row in related] == [name for name, _ in brute_force.ranking(truth)]
+        assert list(truth.items()) == brute_force.ranking(truth)
         assert [row.similarity for row in related] == pytest.approx(list(truth.values()))
     assert sum(row.similarity for row in found) >= 0.9 * np.sort(cosines)[:, -5:].sum()

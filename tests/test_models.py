@@ -1,7 +1,7 @@
 """Learned models against dense linear algebra, planted themes and held-out labels."""
 
 from collections import Counter
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -90,19 +90,21 @@ def test_copies_leave_no_cluster_unused_that_could_be_filled(spark, n_different)
 
 def test_topics_recover_the_themes(spark):
     topics = fit_topics(doc_word_count(brute_force.corpus(spark, TEXTS)), n_topics=4)
-    themes = {topic: {term[:2] for term in terms} for topic, terms in topics.leading_terms().collect()}
+    leading = topics.leading_terms().collect()
+    themes = {topic: {term[:2] for term in terms} for topic, terms in leading}
     assert sorted(map(sorted, themes.values())) == [["t0"], ["t1"], ["t2"], ["t3"]]
     mixes = topics.mixes.collect()
     assert len(mixes) == 4 * 160
     assert sum(row.share for row in mixes) == pytest.approx(160)
-    assert all((row.share > 0.5) == (themes[row.topic_id] == {f"t{row.doc_id[0]}"}) for row in mixes)
+    for row in mixes:
+        assert (row.share > 0.5) == (themes[row.topic_id] == {f"t{row.doc_id[0]}"})
 
 
 def test_semantic_search_finds_the_theme_without_the_words(spark):
     asked = ["t0w1 t0w2", "t1w7", "nowhere", None]
     terms = query_terms(brute_force.queries(spark, asked))
     found = thesaurus.semantic_search(index_of(spark, TEXTS), terms, k=5).collect()
-    assert sorted((row.query_id, row.rank) for row in found) == [(q, r + 1) for q in (0, 1) for r in range(5)]
+    assert sorted((row.query_id, row.rank) for row in found) == list(product((0, 1), range(1, 6)))
     for row in found:
         held = set(brute_force.terms(TEXTS[row.doc_id]))
         assert row.doc_id.startswith(f"{row.query_id}-")
@@ -110,8 +112,9 @@ def test_semantic_search_finds_the_theme_without_the_words(spark):
 
 
 def test_subjects_are_right_for_most_held_out_files(spark, medium_warehouse, tmp_path):
-    predicted = dict(map(tuple, learning.classify_subjects(spark, medium_warehouse, str(tmp_path)).collect()))
-    statement = "SELECT file_name, subject FROM file_subjects WHERE held_out AND subject IS NOT NULL"
+    found = learning.classify_subjects(spark, medium_warehouse, str(tmp_path))
+    predicted = dict(map(tuple, found.collect()))
+    statement = "SELECT file_name, subject FROM file_subjects WHERE held_out AND subject NOT NULL"
     labels = table_rows(run_sql(medium_warehouse, statement))
     n_correct = sum(predicted[name] == subject for name, subject in labels)
     assert n_correct >= 0.7 * len(labels)
@@ -141,8 +144,10 @@ def test_the_ranker_beats_the_mean_grade_on_held_out_queries(spark, medium_wareh
     rivals = [(a, b) for a, b in permutations(found, 2) if a.query_id == b.query_id]
     ordered = np.mean([a.rank < b.rank for a, b in rivals if grades[a[:2]] > grades[b[:2]]])
     assert error <= 0.8 * baseline and ordered >= 0.7
-    assert_rows(read_table(spark, str(tmp_path / "report")), [(len(found), error, baseline, ordered)])
-    assert set(ranker.RankingModel.load(spark, str(tmp_path / "model")).coefficients) > set(ranker.FEATURES)
+    report = read_table(spark, str(tmp_path / "report"))
+    assert_rows(report, [(len(found), error, baseline, ordered)])
+    model = ranker.RankingModel.load(spark, str(tmp_path / "model"))
+    assert set(model.coefficients) > set(ranker.FEATURES)
 
 
 @pytest.mark.parametrize("query", [learning.classify_subjects, learning.learned_ranking])

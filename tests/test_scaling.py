@@ -81,9 +81,8 @@ def test_running_totals_carry_across_blocks(spark, monkeypatch, bits, reach):
         totals = [None, *accumulate(amount or 0 for amount in amounts)]
         expected += [(group, *row) for row in zip(places, amounts, totals)]
     table = brute_force.table(spark, "group place amount", [row[:3] for row in expected])
-    folded = ordering.fold_preceding(
-        table, "group", "place", "amount", ordering.SUM, "total", ordering.value_range(table, "place")
-    )
+    span = ordering.value_range(table, "place")
+    folded = ordering.fold_preceding(table, "group", "place", "amount", ordering.SUM, "total", span)
     assert_rows(folded, expected)
 
 

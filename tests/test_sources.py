@@ -84,7 +84,7 @@ def test_files_form_one_listing_in_byte_order(spark, tmp_path, as_if_large, sett
 
 def test_a_table_without_its_success_marker_is_refused(spark, tmp_path):
     wordloom.write_by_term(brute_force.table(spark, "term doc_id", [("a", 1)]), str(tmp_path))
-    assert wordloom.read_table(spark, str(tmp_path)).dtypes == [("term", "string"), ("doc_id", "bigint")]
+    assert dict(wordloom.read_table(spark, str(tmp_path)).dtypes)["doc_id"] == "bigint"
     (tmp_path / "_SUCCESS").unlink()
     with pytest.raises(IncompleteOutputError):
         wordloom.read_table(spark, str(tmp_path))

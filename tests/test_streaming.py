@@ -1,6 +1,7 @@
 """Streaming jobs under late, repeated and interrupted delivery."""
 
 import math
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,6 +60,9 @@ def test_the_folder_index_is_current_after_each_batch(spark, folder, tmp_path):
     for arrivals in ({"a +%": "x y", "b": "y"}, {"empty": ""}, {"k=v": "x\r\nz"}):
         ignored = {f"_draft{len(texts)}": "no", f"sub/{len(texts)}": "no"}
         watched = brute_force.write_folder(tmp_path / "watched", arrivals)
+        if "k=v" in arrivals:
+            # A file that is moved in keeps its old modification time.
+            os.utime(tmp_path / "watched/k=v", (1e9, 1e9))
         job = FolderIndex(spark, folder, watched)
         job.catch_up(job.source())
         texts.update(arrivals)
@@ -69,7 +73,8 @@ def test_the_folder_index_is_current_after_each_batch(spark, folder, tmp_path):
 def test_document_frequencies_follow_late_and_repeated_changes(spark, folder, deliver):
     job = ChangeFeed(spark, folder)
     texts = {"a": "x y", "b": "y gone"}
-    job.index.create(brute_force.table(spark, "doc_id", zip(texts)), brute_force.corpus(spark, texts))
+    corpus = brute_force.corpus(spark, texts)
+    job.index.create(corpus.select("doc_id"), corpus)
     removal, addition = (1, "b", "remove", at(5), None), (2, "c", "put", at(1), "y new")
     deliver(job, CHANGES, removal, addition, addition)
     deliver(job, CHANGES, removal, (3, "b", "put", at(4), "stale"), (4, "d", "put", at(0), None))
@@ -109,11 +114,13 @@ def test_a_late_request_joins_two_sessions(spark, folder, deliver):
     job = SearchSessions(spark, folder, brute_force.table(spark, "term", [("x",)]))
 
     def sessions():
-        start, end = ((F.unix_seconds(t) - NEW_YEAR.timestamp()) / 60 for t in ("started_at", "ended_at"))
+        seconds = (F.unix_seconds(name) for name in ("started_at", "ended_at"))
+        start, end = ((instant - NEW_YEAR.timestamp()) / 60 for instant in seconds)
         return job.result().select("user_id", start, end, "n_requests", "n_unanswered")
 
     repeated = (1, 7, at(0), "x y")
-    others = [(2, 7, at(60), None), (3, 7, at(90.5), "y"), (4, 8, at(30), "x"), (5, None, at(0), "x")]
+    others = [(2, 7, at(60), None), (3, 7, at(90.5), "y"), (4, 8, at(30), "x")]
+    others += [(5, None, at(0), "x")]
     deliver(job, REQUESTS, repeated, *others)
     untouched = [(7, 90.5, 90.5, 1, 1), (8, 30.0, 30.0, 1, 0)]
     assert_rows(sessions(), [(7, 0.0, 0.0, 1, 0), (7, 60.0, 60.0, 1, 1), *untouched])

@@ -16,7 +16,7 @@ TEXTS = {"A.txt": "b a a\na", "a.txt": "b é2 café", "k=v #####": "B c", "empty
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    """Runs a command in which ``@name`` is a path below the test's folder; ``@in`` holds the texts."""
+    """Runs a command in which ``@name`` is a path in the test's folder; ``@in`` has the texts."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     write_folder(tmp_path / "in", TEXTS)
     return lambda line, *rest: cli.main([*line.replace("@", f"{tmp_path}/").split(), *rest])
@@ -44,6 +44,12 @@ def test_word_count_replaces_earlier_output(run, tmp_path):
     assert_records(tmp_path / "out", brute_force.counts(TEXTS))
 
 
+def test_a_folder_of_other_files_is_not_replaced(run, tmp_path):
+    write_folder(tmp_path / "out", {"part-0": "", "thesis.tex": "years of work"})
+    assert run("word-count @in @out") == 1
+    assert (tmp_path / "out/thesis.tex").exists()
+
+
 def test_term_frequency_uses_the_natural_logarithm(run, tmp_path):
     assert run("term-frequency @in @out") == 0
     assert_records(tmp_path / "out", frequencies(math.log))
@@ -81,7 +87,8 @@ def test_search_merges_names_by_case_unless_told_not_to(run, tmp_path, monkeypat
 def test_stored_frequencies_count_with_their_repeats(run, tmp_path):
     write_folder(tmp_path / "tf", {"p0": "x#####A\t1\nx#####a\t1\ny#####A\t2", "p1": "x#####a\t1"})
     assert run("tfidf-from-tf @tf @index") == 0
-    assert stored_lines(tmp_path / "index") == ["x#####a\t0.0"] * 3 + [f"y#####a\t{2 * math.log10(3)}"]
+    expected = ["x#####a\t0.0"] * 3 + [f"y#####a\t{2 * math.log10(3)}"]
+    assert stored_lines(tmp_path / "index") == expected
 
 
 @pytest.mark.parametrize(
@@ -119,10 +126,11 @@ def test_a_stopped_build_resumes_without_the_text(run, tmp_path, monkeypatch):
     assert_records(tmp_path / "index", brute_force.index(TEXTS))
     stored_index = part_names(tmp_path / "index")
     assert run("tfidf @in @tf @index --resume") == 0
-    assert (part_names(tmp_path / "tf"), part_names(tmp_path / "index")) == (stored_tf, stored_index)
+    assert part_names(tmp_path / "tf") == stored_tf
+    assert part_names(tmp_path / "index") == stored_index
 
 
-def test_resume_replaces_the_index_of_an_earlier_build(spark, run, tmp_path):
+def test_resume_replaces_the_index_of_an_earlier_build(run, tmp_path):
     assert run("tfidf @in @tf @index") == 0
     write_folder(tmp_path / "other", {"z": "zebra"})
     assert run("tfidf @other @tf @index --resume") == 0

@@ -82,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
         "--allow-unmarked", action="store_true", help="accept an index without a success marker"
     )
     watch.add_argument("--once", action="store_true", help="take in what has landed, then stop")
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    names = sorted(ready_made_queries())
+    query.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("output_folder")
     return parser
@@ -97,7 +98,12 @@ def _index_table(
 
 
 def _search_batch(
-    spark: SparkSession, index_folder: str, table: str, output_folder: str, id_col: str, text_col: str
+    spark: SparkSession,
+    index_folder: str,
+    table: str,
+    output_folder: str,
+    id_col: str,
+    text_col: str,
 ) -> None:
     """Store every match of a Parquet table of queries against a typed index."""
     filesystem.require_apart(spark, table, output_folder)

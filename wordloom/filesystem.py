@@ -42,6 +42,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of ``folder`` match a glob pattern."""
+    system, location = _resolve(spark, join(literal(folder), pattern))
+    return len(system.globStatus(location) or ())
+
+
 def last_folder_with(spark: SparkSession, parent: str, marker: str) -> str | None:
     """The name of the last subfolder of ``parent``, in name order, that holds a ``marker`` file."""
     system, pattern = _resolve(spark, join(literal(parent), "*", marker))

@@ -11,8 +11,7 @@ VALUE_SEPARATOR = "\t"
 
 # Control characters and the space are ignored at both ends of a record.
 _PADDING = "".join(map(chr, range(0x21)))
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_RECORD = rf"(?s)\A[^#]++{KEY_SEPARATOR}.+{VALUE_SEPARATOR}({_NUMBER})\z"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def format_record(term: Column, doc_id: Column, value: Column) -> Column:
@@ -25,37 +24,17 @@ def format_score(doc_id: Column, score: Column) -> Column:
     return F.concat(doc_id.cast("string"), F.lit(VALUE_SEPARATOR), score.cast("string"))
 
 
-def is_blank(record: Column) -> Column:
-    """Whether a line is null or holds nothing but padding."""
-    return F.coalesce(_trimmed(record) == "", F.lit(True))
-
-
-def is_valid(record: Column) -> Column:
-    """Whether a line has a term, a document and a finite decimal value."""
-    return F.coalesce(F.abs(record_value(record)) < float("inf"), F.lit(False))
-
-
-def record_term(record: Column) -> Column:
-    """The lower-cased term of a valid record."""
-    return F.lower(_term_as_written(record))
-
-
-def record_doc_id(record: Column) -> Column:
-    """The document of a valid record: all between the first separator and the last tab."""
-    text = _trimmed(record)
-    before = F.length(_term_as_written(record)) + len(KEY_SEPARATOR)
-    after = F.length(F.substring_index(text, VALUE_SEPARATOR, -1)) + len(VALUE_SEPARATOR)
-    return text.substr(before + 1, F.length(text) - before - after)
-
-
-def record_value(record: Column) -> Column:
-    """The value of a record, or null if the line is not laid out as one."""
-    return F.regexp_extract(_trimmed(record), _RECORD, 1).try_cast("double")
+def trimmed(record: Column) -> Column:
+    """A line without its padding."""
+    return F.btrim(record, F.lit(_PADDING))
 
 
-def _trimmed(record: Column) -> Column:
-    return F.btrim(record, F.lit(_PADDING))
+def is_blank(record: Column) -> Column:
+    """Whether a line is null or holds nothing but padding."""
+    return F.coalesce(trimmed(record) == "", F.lit(True))
 
 
-def _term_as_written(record: Column) -> Column:
-    return F.substring_index(_trimmed(record), KEY_SEPARATOR, 1)
+def finite_number(text: Column) -> Column:
+    """The value of a finite decimal number, and null for all else that a cast would accept."""
+    value = text.try_cast("double")
+    return F.when((F.abs(value) < float("inf")) & text.rlike(_NUMBER), value)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 LogBase = Literal["e", 10]
 
+# Scores closer than this may count as equal in a ranking.
+RANKING_PRECISION = 1e-6
+
 
 def log_tf(n: Column, base: LogBase = 10) -> Column:
     """Log-scaled term frequency, ``1 + log(n)``. TF-IDF weights always use base 10."""

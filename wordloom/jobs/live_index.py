@@ -30,7 +30,7 @@ TABLES = {
 
 
 class LiveIndex:
-    """The index kept in one folder. Readers see the previous version until an update is complete."""
+    """The index kept in one folder. Readers see the old version until an update is complete."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -9,7 +9,7 @@ from wordloom import filesystem
 from wordloom.operators.weights import index_per_collection
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize, scratch_scope
-from wordloom.sources.outputs import marking_writer, require_complete
+from wordloom.sources.outputs import output_writer, require_complete
 from wordloom.sources.tables import write_by_term
 
 _SCHEMA = "owner_name string, term string, doc_id string, tfidf double, collection string"
@@ -27,8 +27,8 @@ class OwnerIndexes:
         with scratch_scope(self.spark):
             # Ranges rather than one task per owner, so that a large owner is written by many tasks.
             ordered = _indexes(documents, corpus).orderBy("collection", "term", "doc_id")
-            writer = marking_writer(ordered, "overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("collection").parquet(self.folder)
+            writer = output_writer(ordered, self.folder, "overwrite").partitionBy("collection")
+            writer.option("partitionOverwriteMode", "static").parquet(self.folder)
 
     def rebuild(self, owner: str | None, documents: DataFrame, corpus: DataFrame) -> None:
         """Replace one owner's index, tokenising only that owner's text."""
@@ -44,7 +44,8 @@ class OwnerIndexes:
 
     def read(self, owner: str | None) -> DataFrame:
         """One owner's index; no other owner's files are opened."""
-        return self._scan().where(F.col("collection") == self._collection_of(owner)).drop("collection")
+        is_owned = F.col("collection") == self._collection_of(owner)
+        return self._scan().where(is_owned).drop("collection")
 
     def _scan(self) -> DataFrame:
         require_complete(self.spark, self.folder)

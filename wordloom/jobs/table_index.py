@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom import filesystem
-from wordloom.operators.archives import last_records, rejected_records
+from wordloom.operators.archives import last_records
 from wordloom.operators.search import search_batch
 from wordloom.operators.weights import tfidf
 from wordloom.scaling.scratch import scratch_scope
+from wordloom.sources.records import invalid_records
 from wordloom.sources.tables import read_table, write_by_term, write_table
 
 
@@ -41,5 +42,5 @@ def import_index(archive: DataFrame, index_folder: str, rejects_folder: str) ->
     Where a term and document are recorded more than once, the last record holds.
     """
     filesystem.require_apart(archive.sparkSession, index_folder, rejects_folder)
-    write_table(rejected_records(archive), rejects_folder)
+    write_table(invalid_records(archive), rejects_folder)
     write_by_term(last_records(archive, "tfidf"), index_folder)

@@ -48,22 +48,25 @@ class RankingModel:
         if examples.isEmpty():
             return cls(dict.fromkeys([*FEATURES, _INTERCEPT], 0.0))
         points = examples.select("grade", array_to_vector(F.array(*FEATURES)).alias("features"))
-        fit = LinearRegression(labelCol="grade", regParam=regularization, solver="normal").fit(points)
+        ridge = LinearRegression(labelCol="grade", regParam=regularization, solver="normal")
+        fit = ridge.fit(points)
         values = [*fit.coefficients, fit.intercept]
         # Rounding hides the order in which the cluster added up, so that reruns agree.
         return cls({name: round(float(v), 7) for name, v in zip([*FEATURES, _INTERCEPT], values)})
 
     def rank(self, candidates: DataFrame) -> DataFrame:
-        """Replace the features by ``predicted_grade`` and by ``rank`` among all of a query's rows."""
-        linear = sum(self.coefficients[name] * F.col(name) for name in FEATURES)
-        grade = F.greatest(F.lit(0.0), F.least(linear + self.coefficients[_INTERCEPT], F.lit(BEST_GRADE)))
+        """Replace the features by ``predicted_grade`` and by the ``rank`` within the query."""
+        parts = (self.coefficients[name] * F.col(name) for name in FEATURES)
+        linear = sum(parts, start=F.lit(self.coefficients[_INTERCEPT]))
+        grade = F.greatest(F.lit(0.0), F.least(linear, F.lit(BEST_GRADE)))
         graded = candidates.withColumn("predicted_grade", F.round(grade, 9)).drop(*FEATURES)
         order = [rounded_score("predicted_grade").desc(), "doc_id"]
         return number_rows(graded, order, "rank", start=1, within="query_id")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as ``(feature, coefficient)``, replacing an earlier one."""
-        columns = {"feature": list(self.coefficients), "coefficient": list(self.coefficients.values())}
+        names, values = zip(*self.coefficients.items())
+        columns = {"feature": list(names), "coefficient": list(values)}
         write_table(spark.createDataFrame(pa.table(columns)), folder)
 
     @classmethod
@@ -78,7 +81,9 @@ def with_features(pairs: DataFrame, corpus: DataFrame, terms: DataFrame, n_docs:
     overlap = (
         match_terms(weight_counts(counts, n_docs, reused=True), terms)
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("n_found"), F.sum("n").alias("n_hits"), F.sum("tfidf").alias("score"))
+        .agg(
+            F.count("*").alias("n_found"), F.sum("n").alias("n_hits"), F.sum("tfidf").alias("score")
+        )
     )
     query_lengths = terms.groupBy("query_id").agg(F.count("*").alias("query_length"))
     described = join_evenly(pairs, lengths, "doc_id", "left", spread_by="query_id", reused=True)
@@ -92,9 +97,10 @@ def with_features(pairs: DataFrame, corpus: DataFrame, terms: DataFrame, n_docs:
 def ranking_report(ranked: DataFrame, baseline_grade: float) -> DataFrame:
     """One row on how well ranked pairs agree with their true ``grade``.
 
-    ``squared_error`` is the predictions' mean squared error over ``n_pairs``, and ``baseline_error``
-    that of always predicting ``baseline_grade``. ``ordered_share`` says how often, of two differently
-    graded documents of a query, the better ranks first. It comes from running counts, not pairs.
+    ``squared_error`` is the predictions' mean squared error over ``n_pairs``, and
+    ``baseline_error`` that of always predicting ``baseline_grade``. ``ordered_share`` says how
+    often, of two differently graded documents of a query, the better ranks first. It comes from
+    running counts, so the documents are never paired up.
     """
     levels = ranked.withColumn("level", F.explode(F.lit(list(range(BEST_GRADE)))))
     levels = levels.where("grade >= level").selectExpr(
@@ -109,8 +115,10 @@ def ranking_report(ranked: DataFrame, baseline_grade: float) -> DataFrame:
             F.expr("double(sum(better)) * sum(1 - better) AS n_cases"),
         )
     )
-    return ranked.agg(
+    errors = ranked.agg(
         F.count("*").alias("n_pairs"),
         F.avg((F.col("predicted_grade") - F.col("grade")) ** 2).alias("squared_error"),
         F.avg((F.col("grade") - baseline_grade) ** 2).alias("baseline_error"),
-    ).withColumn("ordered_share", contests.selectExpr("try_divide(sum(n_right), sum(n_cases))").scalar())
+    )
+    ordered_share = contests.selectExpr("try_divide(sum(n_right), sum(n_cases))").scalar()
+    return errors.withColumn("ordered_share", ordered_share)

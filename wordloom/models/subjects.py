@@ -21,6 +21,7 @@ from wordloom.sources.tables import read_table, write_table
 MAX_SUBJECTS = 1000
 
 _SUBJECTS_MARKER = "_SUBJECTS"
+_WEIGHTS_SCHEMA = "term string, weights array<double>"
 
 
 @dataclass(frozen=True)
@@ -35,22 +36,21 @@ class SubjectModel:
         """Learn from ``(doc_id, subject)``. Repeated and conflicting labels all count."""
         labels = labels.where(F.col("subject").isNotNull())
         subjects = _subjects_by_size(labels)
+        if not subjects:
+            return cls([], counts.sparkSession.createDataFrame([], _WEIGHTS_SCHEMA))
+        is_other = {f"not_{i}": F.col("subject") != name for i, name in enumerate(subjects)}
         votes = labels.groupBy("doc_id").agg(
-            F.count("*").alias("all"),
-            *(F.count_if(F.col("subject") == name).alias(f"s{i}") for i, name in enumerate(subjects)),
+            *(F.count_if(condition).alias(column) for column, condition in is_other.items())
         )
-        columns = votes.columns[2:]
+        # Per term and subject: how many labels of other subjects are on documents with that term.
         elsewhere = materialize(
             join_evenly(counts, materialize(votes), "doc_id", spread_by="term")
             .groupBy("term")
-            .agg(F.sum("all").alias("all"), *(F.expr(f"sum(`all` - {c}) AS {c}") for c in columns))
+            .agg(*((F.sum(column) + smoothing).alias(column) for column in is_other))
         )
-        totals = elsewhere.agg(F.count("*"), *(F.sum(F.col(c) + smoothing) for c in columns)).first()
-        surprises = [
-            F.ln((total or 1) / (F.col(c) + smoothing)) for c, total in zip(columns, totals[1:])
-        ]
-        weights = F.array(*surprises).cast("array<double>").alias("weights")
-        return cls(subjects, elsewhere.select("term", weights))
+        totals = elsewhere.agg(*map(F.sum, is_other)).first()
+        surprises = [F.ln(F.lit(total) / F.col(column)) for column, total in zip(is_other, totals)]
+        return cls(subjects, elsewhere.select("term", F.array(*surprises).alias("weights")))
 
     def predict(self, counts: DataFrame, documents: DataFrame) -> DataFrame:
         """``(doc_id, subject)`` for every row of ``documents``.

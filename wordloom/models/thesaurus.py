@@ -11,54 +11,72 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.search import best_of, match_terms, score_terms
 from wordloom.operators.vectors import unit_vectors
-from wordloom.scaling.joins import join_evenly
+from wordloom.scaling.joins import join_evenly, join_popular_in_place
 from wordloom.scaling.ranking import top_k
 from wordloom.scaling.scratch import materialize
 
 
-def similar_terms(vectors: DataFrame, terms: DataFrame, k: int, min_shared: int = 2) -> DataFrame:
+def similar_terms(
+    vectors: DataFrame, terms: DataFrame, k: int, min_similarity: float = 0.05, min_shared: int = 2
+) -> DataFrame:
     """``(query_id, term, similarity, rank)``: the ``k`` other terms closest to each query.
 
-    ``vectors`` is the result of ``unit_vectors`` and ``similarity`` a cosine. Sharing fewer than
-    ``min_shared`` documents with a query is taken for chance.
+    ``vectors`` is the result of ``unit_vectors`` and ``similarity`` a cosine. One below
+    ``min_similarity``, or resting on fewer than ``min_shared`` documents, is taken for chance.
     """
-    weight = F.col("weight")
-    lengths = vectors.groupBy("term").agg(
-        F.sqrt(F.sum(weight * weight)).alias("length"), F.count("*").alias("n_docs")
+    extents = vectors.groupBy("term").agg(
+        F.count("*").alias("df"),
+        F.expr("sqrt(sum(weight * weight)) AS length"),
+        F.sum("weight").alias("total"),
     )
-    profiles = join_evenly(vectors, materialize(lengths), "term", spread_by="doc_id")
-    profiles = materialize(profiles.selectExpr("term", "doc_id", "n_docs", "weight / length AS part"))
+    profiles = join_popular_in_place(
+        vectors, materialize(extents), "term", "df", spread_by="doc_id", reused=True
+    ).selectExpr("term", "doc_id", "df", "weight / length AS part", "total / length AS all_parts")
 
     meanings = materialize(score_terms(profiles, terms, "part"))
-    norms = meanings.groupBy("query_id").agg(F.expr("sqrt(sum(score * score)) AS norm"))
-    meanings = join_evenly(meanings, materialize(norms), "query_id", spread_by="doc_id", reused=True)
-    meanings = meanings.selectExpr("query_id", "doc_id", "score / norm AS query_part")
+    scales = meanings.groupBy("query_id").agg(
+        F.expr("sqrt(sum(score * score)) AS norm"), F.max("score").alias("peak")
+    )
+    meanings = join_evenly(
+        meanings, materialize(scales), "query_id", spread_by="doc_id", reused=True
+    ).selectExpr("query_id", "doc_id", "score / norm AS query_part", "peak / norm AS largest_part")
 
-    eligible = profiles.where(F.col("n_docs") >= min_shared)
+    eligible = profiles.where(F.col("df") >= min_shared)
     cosines = (
         join_evenly(eligible, meanings, "doc_id", spread_by="term", spread_right_by="query_id")
+        # This product bounds the cosine, and in a large corpus it rules out most of the vocabulary.
+        .where(F.col("all_parts") * F.col("largest_part") >= min_similarity)
         .groupBy("query_id", "term")
         .agg(F.expr("sum(part * query_part) AS similarity"), F.count("*").alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
+        .where((F.col("similarity") >= min_similarity) & (F.col("n_shared") >= min_shared))
         .join(terms, ["query_id", "term"], "left_anti")
     )
     return top_k(cosines.drop("n_shared"), "query_id", "similarity", "term", k)
 
 
-def semantic_search(index: DataFrame, terms: DataFrame, k: int = 10, n_similar: int = 60) -> DataFrame:
-    """``(query_id, doc_id, score, via_term, rank)``: the best documents without any query term.
+def semantic_search(
+    index: DataFrame, terms: DataFrame, k: int = 10, n_similar: int = 60
+) -> DataFrame:
+    """``(query_id, doc_id, rank, score, via_term)``: the best documents without any query term.
 
     A document scores by its weights for the query's ``n_similar`` closest terms, each times its
     similarity. ``via_term`` is the one that adds the most.
     """
-    vectors = unit_vectors(index.select("term", "doc_id", "tfidf"))
+    pair, added = ["query_id", "doc_id"], F.col("weight") * F.col("similarity")
+    vectors = materialize(unit_vectors(index).select("term", "doc_id", "weight"))
     similar = materialize(similar_terms(vectors, terms, n_similar).drop("rank"))
-    added = F.col("weight") * F.col("similarity")
-    strongest = F.min(F.struct(-F.round(added, 9), "term"))["term"]
+    # The query's own terms come along without a similarity, which marks the documents to leave out.
+    wanted = similar.unionByName(terms, allowMissingColumns=True)
+    weightless = index.where(F.col("tfidf") == 0).select("term", "doc_id")
     scores = (
-        match_terms(vectors, similar)
-        .groupBy("query_id", "doc_id")
-        .agg(F.sum(added).alias("score"), strongest.alias("via_term"))
+        match_terms(vectors.unionByName(weightless, allowMissingColumns=True), wanted)
+        .groupBy(*pair)
+        .agg(F.sum(added).alias("score"), F.bool_or(F.isnull("similarity")).alias("is_literal"))
+        .where("score > 0 AND NOT is_literal")
+    )
+    hits = best_of(scores, k).join(similar, "query_id")
+    reasons = join_evenly(
+        vectors, materialize(hits), ["term", "doc_id"], spread_by=(), spread_right_by="query_id"
     )
-    literal = match_terms(index, terms).select("query_id", "doc_id").distinct()
-    return best_of(scores.join(literal, ["query_id", "doc_id"], "left_anti"), k)
+    strongest = top_k(reasons.withColumn("added", added), pair, "added", "term", 1, name="order")
+    return strongest.select(*pair, "rank", "score", F.col("term").alias("via_term"))

@@ -27,11 +27,6 @@ def last_records(archive: DataFrame, value_col: str) -> DataFrame:
     )
 
 
-def rejected_records(archive: DataFrame) -> DataFrame:
-    """The lines that are not valid records, unchanged."""
-    return archive.where(~records.is_valid(F.col("record")))
-
-
 def audit_archive(archive: DataFrame) -> DataFrame:
     """Per shard: ``n_lines, n_blank, n_malformed, n_valid, n_repeated, n_out_of_order``.
 
@@ -39,7 +34,8 @@ def audit_archive(archive: DataFrame) -> DataFrame:
     order if its term sorts before that of the shard's previous valid record.
     """
     lines = archive.groupBy("shard").agg(
-        F.count("*").alias("n_lines"), F.count_if(records.is_blank(F.col("record"))).alias("n_blank")
+        F.count("*").alias("n_lines"),
+        F.count_if(records.is_blank(F.col("record"))).alias("n_blank"),
     )
     valid = materialize(parse_records(archive, "value").drop("value"))
     placed = valid.select("shard", "line_offset", F.struct("line_offset", "term").alias("entry"))

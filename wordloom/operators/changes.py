@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
-from wordloom.operators.weights import doc_word_count, with_tf
+from wordloom.operators.weights import doc_word_count, weight_terms, with_tf
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize
 
@@ -55,9 +55,8 @@ def version_counts(document_versions: DataFrame) -> DataFrame:
 
 
 def weight_versions(counts: DataFrame, idf_table: DataFrame) -> DataFrame:
-    """Add ``tfidf`` to ``version_counts`` with a corpus's unchanged IDF; other terms are dropped."""
-    joined = join_evenly(with_tf(counts), materialize(idf_table), "term", spread_by="change_id")
-    return joined.withColumn("tfidf", F.col("tf") * F.col("idf"))
+    """Add ``tfidf`` to ``version_counts`` by a corpus's unchanged IDF; other terms are dropped."""
+    return weight_terms(with_tf(materialize(counts)), idf_table, spread_by="change_id")
 
 
 def documents_after(documents: DataFrame, latest: DataFrame) -> DataFrame:

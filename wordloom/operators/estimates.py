@@ -74,7 +74,8 @@ def frequent_terms(
     merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
-    counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "n_total")
+    heaviest = f"inline(approx_top_k_estimate(sketch, {most_reported}))"
+    counted = merged.selectExpr(heaviest, "n_total")
     frequent = counted.where(F.col("count") >= min_share * F.col("n_total"))
     return frequent.toDF("term", "approx_occurrences", "n_total")
 
@@ -128,4 +129,4 @@ def hit_counts(postings: DataFrame, terms: DataFrame, precision: int = 12) -> Da
 
 def _merge_lane(table: DataFrame) -> Column:
     """Groups the tasks' sketches, so that they merge in two steps rather than all in one task."""
-    return F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(table.sparkSession))).alias("lane")
+    return (F.spark_partition_id() % shuffle_partitions(table.sparkSession)).alias("lane")

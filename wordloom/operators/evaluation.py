@@ -51,10 +51,10 @@ def compare_rankings(old: DataFrame, new: DataFrame) -> DataFrame:
 def division_impact(index: DataFrame, terms: DataFrame, n_docs: int, k: int = 10) -> DataFrame:
     """How results move if the IDF's quotient is not rounded down.
 
-    Gives ``(query_id, doc_id, score, real_score, rank, real_rank)`` for the documents that are among
-    a query's ``k`` best either way. Their ranks are among all matches. They are found by counting
-    the matches that beat each of these few documents, so no query's matches are ever sorted.
-    ``index`` must carry ``tf`` and ``df``.
+    Gives ``(query_id, doc_id, score, real_score, rank, real_rank)`` for the documents that are
+    among a query's ``k`` best either way. Their ranks are among all matches. They are found by
+    counting the matches that beat each of these few documents, so no task needs all the matches of
+    a query. ``index`` must carry ``tf`` and ``df``.
     """
     real_weight = F.col("tf") * idf(F.col("df"), n_docs, integer_division=False)
     matches = materialize(

@@ -35,9 +35,11 @@ def term_positions(corpus: DataFrame) -> DataFrame:
 
 def positional_index(positions: DataFrame) -> DataFrame:
     """``(term, doc_id, n, positions)``, with each term's positions in a document ascending."""
-    return positions.groupBy("term", "doc_id").agg(
+    # Document first: the rows arrive grouped that way, which makes the sort before packing cheap.
+    lists = positions.groupBy("doc_id", "term").agg(
         F.count("*").alias("n"), F.sort_array(F.collect_list("position")).alias("positions")
     )
+    return lists.select("term", "doc_id", "n", "positions")
 
 
 def indexed_positions(index: DataFrame) -> DataFrame:
@@ -111,7 +113,8 @@ def proximity_search(positions: DataFrame, terms: DataFrame) -> DataFrame:
     stretch = F.struct(
         (end - F.col("position") + 1).alias("span"), F.col("position").alias("first_position")
     )
-    best = starts.where(end < _NEVER).groupBy("query_id", "doc_id").agg(F.min(stretch).alias("best"))
+    complete = starts.where(end < _NEVER)
+    best = complete.groupBy("query_id", "doc_id").agg(F.min(stretch).alias("best"))
     return best.select("query_id", "doc_id", "best.*")
 
 

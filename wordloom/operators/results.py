@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
+from wordloom.functions.weights import RANKING_PRECISION
 from wordloom.operators.search import match_terms
 from wordloom.operators.weights import document_frequency
-from wordloom.scaling.joins import join_evenly
+from wordloom.scaling.joins import join_evenly, join_popular_in_place
 from wordloom.scaling.ranking import top_k
 from wordloom.scaling.scratch import materialize
 
@@ -58,18 +59,37 @@ def related_terms(counts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame
 
     ``dice`` is the Dice coefficient between the documents that match the query and those that hold
     the term; ``n_both`` counts the documents that do both. A query's own terms are left out.
+
+    A trial with the most widespread terms sets a bar for each query. A term that is too rare to
+    reach it even if all its documents matched is never counted, which spares most of the vocabulary
+    and changes no result.
     """
     held = materialize(counts.select("term", "doc_id"))
     frequencies = materialize(document_frequency(held))
-    postings = join_evenly(held, frequencies, "term", spread_by="doc_id", reused=True)
     matches = materialize(match_terms(held, terms).select("query_id", "doc_id").distinct())
     totals = materialize(matches.groupBy("query_id").agg(F.count("*").alias("n_matches")))
-    matches = join_evenly(matches, totals, "query_id", spread_by="doc_id", reused=True)
-    together = join_evenly(postings, matches, "doc_id", spread_by="term", spread_right_by="query_id")
-    counted = together.groupBy("query_id", "term", "n_matches", "df").agg(
-        F.count("*").alias("n_both")
-    )
-    dice = 2 * F.col("n_both") / (F.col("n_matches") + F.col("df"))
-    scored = counted.select("query_id", "term", "n_both", dice.alias("dice"))
-    others = scored.join(terms, ["query_id", "term"], "left_anti")
-    return top_k(others, "query_id", "dice", "term", k)
+
+    def best_among(candidates: DataFrame, bars: DataFrame) -> DataFrame:
+        postings = join_popular_in_place(
+            held, candidates, "term", "df", spread_by="doc_id", reused=True
+        )
+        barred = join_evenly(matches, bars, "query_id", spread_by="doc_id", reused=True)
+        scored = (
+            join_evenly(postings, barred, "doc_id", spread_by="term", spread_right_by="query_id")
+            .where(_dice(F.least("n_matches", "df")) >= F.col("bar") - RANKING_PRECISION)
+            .groupBy("query_id", "term", "n_matches", "df")
+            .agg(F.count("*").alias("n_both"))
+            .select("query_id", "term", "n_both", _dice(F.col("n_both")).alias("dice"))
+            .join(terms, ["query_id", "term"], "left_anti")
+        )
+        return top_k(scored, "query_id", "dice", "term", k)
+
+    widespread = materialize(frequencies.orderBy(F.desc("df"), "term").limit(2 * k))
+    trial = best_among(widespread, totals.withColumn("bar", F.lit(0.0)))
+    reached = trial.where(F.col("rank") == k).select("query_id", F.col("dice").alias("bar"))
+    bars = totals.join(reached, "query_id", "left").fillna(0.0, ["bar"])
+    return best_among(frequencies, materialize(bars))
+
+
+def _dice(n_both: Column) -> Column:
+    return 2 * n_both / (F.col("n_matches") + F.col("df"))

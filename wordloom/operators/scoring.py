@@ -22,7 +22,7 @@ def cosine_search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     """
     query_tf = materialize(with_tf(doc_word_count(queries.withColumnRenamed("query_id", "doc_id"))))
     needed = join_evenly(index, query_tf, "term", "left_semi", spread_by="doc_id", reused=True)
-    weighted = weight_terms(query_tf, needed.select("term", "idf").distinct())
+    weighted = weight_terms(query_tf, needed.select("term", "df", "idf").distinct())
     norm = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy("doc_id")))
     probes = weighted.where(F.col("tfidf") > 0).select(
         F.col("doc_id").alias("query_id"), "term", (F.col("tfidf") / norm).alias("query_weight")

@@ -32,19 +32,19 @@ def search(index: DataFrame, query: str) -> DataFrame:
 
 
 def explain_search(index: DataFrame, query: str) -> DataFrame:
-    """The matching index rows, each with its ``share`` of the document's score; null if that is 0."""
+    """The matching index rows, each with its ``share`` of the document's score, if not 0."""
     score = F.expr("sum(tfidf) OVER (PARTITION BY doc_id)")
     return match_postings(index, query).withColumn("share", F.try_divide("tfidf", score))
 
 
 def search_batch(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """``(query_id, doc_id, score)`` for every match of every query, from one pass over the index."""
+    """``(query_id, doc_id, score)`` for every match of every query in a table."""
     terms = query_terms(queries)
     return score_terms(postings_of(index, terms), terms)
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
-    """``(query_id, term)``, once per distinct term. It is stored, as every search reads it twice."""
+    """``(query_id, term)``, once per distinct term; stored, because searches read it repeatedly."""
     return materialize(queries.select("query_id", F.explode(text.term_set("text")).alias("term")))
 
 
@@ -81,7 +81,7 @@ def best_of(scores: DataFrame, k: int) -> DataFrame:
 def ranked_search(index: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, doc_id, score, rank, n_matches)``: the best documents and the count of all."""
     scores = score_terms(index, terms)
-    # Counting the score column keeps both branches alike up to the shuffle, which Spark then shares.
+    # Counting the scores keeps both branches alike up to the shuffle, which Spark then shares.
     totals = scores.groupBy("query_id").agg(F.count("score").alias("n_matches"))
     return best_of(scores, k).join(totals, "query_id")
 

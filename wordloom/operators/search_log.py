@@ -33,7 +33,7 @@ def exposure(
 
 
 def request_terms(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row per distinct ``term``, with ``is_known`` if ``vocabulary`` has it.
+    """Replace ``text`` by one row per distinct ``term``, which ``is_known`` if in ``vocabulary``.
 
     A request without terms keeps one row, whose term is null and not known.
     """

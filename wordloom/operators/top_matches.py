@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
+from wordloom.functions.weights import RANKING_PRECISION
 from wordloom.operators.postings import champion_lists
 from wordloom.operators.search import best_of, match_terms, score_terms
 from wordloom.operators.weights import document_frequency
@@ -24,8 +25,6 @@ from wordloom.scaling.scratch import materialize
 _RARE_RATIO = 32
 # Setting common terms apart takes about this many passes over the postings, so it must save more.
 _OVERHEAD_PASSES = 4
-# Scores closer than this may swap places in a ranking.
-_RANKING_PRECISION = 1e-6
 
 
 class DistinctQueries:
@@ -131,7 +130,7 @@ def _near_leaders(
     candidates = materialize(candidates.withColumn("score", F.lit(0.0)))
     found = materialize(best_of(_add_weights(candidates, terms, postings), k))
 
-    lightest = heads.groupBy("term").agg((F.min("tfidf") + _RANKING_PRECISION).alias("lightest"))
+    lightest = heads.groupBy("term").agg((F.min("tfidf") + RANKING_PRECISION).alias("lightest"))
     ceilings = (
         join_evenly(terms, materialize(lightest), "term", spread_by="query_id")
         .groupBy("query_id")

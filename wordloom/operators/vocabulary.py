@@ -56,7 +56,7 @@ def corpus_summary(documents: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def vocabulary_growth(documents: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(month_start, n_files, n_postings, n_new_terms, n_terms_so_far)`` per month with a document.
+    """``(month_start, n_files, n_postings, n_new_terms, n_terms_so_far)`` per month with a file.
 
     A document belongs to the UTC month of its ``modified_at``, and a term is new in the first month
     that has a document holding it.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.weights import LogBase, idf, log_tf
 from wordloom.operators.tokens import neighbour_pairs, term_occurrences
-from wordloom.scaling.joins import fits_broadcast, join_evenly
+from wordloom.scaling.joins import fits_broadcast, join_evenly, join_popular_in_place
 from wordloom.scaling.scratch import materialize
 
 
@@ -71,12 +71,17 @@ def inverse_document_frequency(
     postings: DataFrame, n_docs: int, integer_division: bool = True
 ) -> DataFrame:
     """``(term, df, idf)`` for a corpus of ``n_docs`` documents."""
-    return document_frequency(postings).withColumn("idf", idf(F.col("df"), n_docs, integer_division))
+    rarity = idf(F.col("df"), n_docs, integer_division)
+    return document_frequency(postings).withColumn("idf", rarity)
 
 
-def weight_terms(tf: DataFrame, idf_table: DataFrame, reused: bool = False) -> DataFrame:
-    """Join term frequencies to their terms' ``idf`` and add ``tfidf``; other terms are dropped."""
-    joined = join_evenly(tf, materialize(idf_table), "term", spread_by="doc_id", reused=reused)
+def weight_terms(
+    tf: DataFrame, idf_table: DataFrame, reused: bool = False, spread_by: str = "doc_id"
+) -> DataFrame:
+    """Join term frequencies to ``(term, df, idf)`` and add ``tfidf``; other terms are dropped."""
+    joined = join_popular_in_place(
+        tf, materialize(idf_table), "term", "df", spread_by=spread_by, reused=reused
+    )
     return joined.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 

@@ -27,7 +27,7 @@ def import_index_records(
     """A text index migrated to a typed table in ``index``, with its bad lines in ``rejected``."""
     output = output or scratch_path(spark, "import")
     index_folder, rejects_folder = (filesystem.join(output, name) for name in ("index", "rejected"))
-    import_index(Warehouse(spark, data_dir).table("index_records"), index_folder, rejects_folder)
+    import_index(Warehouse(spark, data_dir).archive("index_records"), index_folder, rejects_folder)
     return by_file(read_table(spark, index_folder), "*")
 
 
@@ -35,7 +35,7 @@ INDEX_AUDIT_SQL = f"""
 WITH {sql.valid_records("index_records")},
 flags AS (
     SELECT shard, line_offset, term,
-        row_number() OVER (PARTITION BY term, file_name ORDER BY shard, line_offset) > 1 AS repeated,
+        rank() OVER (PARTITION BY term, file_name ORDER BY shard, line_offset) > 1 AS repeated,
         term < lag(term) OVER (PARTITION BY shard ORDER BY line_offset) AS misplaced
     FROM valid
 )
@@ -51,7 +51,7 @@ FROM trimmed LEFT JOIN flags USING (shard, line_offset) GROUP BY ALL
 
 def audit_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank, malformed, repeated and misplaced lines in each shard of a stored text index."""
-    return archives.audit_archive(Warehouse(spark, data_dir).table("index_records"))
+    return archives.audit_archive(Warehouse(spark, data_dir).archive("index_records"))
 
 
 MERGED_INDEX_SQL = f"""
@@ -72,7 +72,7 @@ def merge_collections(spark: SparkSession, data_dir: str, output: str | None = N
     """One stored index over the live corpus and an archive whose text is gone."""
     warehouse = Warehouse(spark, data_dir)
     tf = term_frequency(warehouse.corpus, base=10)
-    merged = archives.merge_archive(tf, warehouse.files, warehouse.table("tf_records"))
+    merged = archives.merge_archive(tf, warehouse.files, warehouse.archive("tf_records"))
     return by_file(stored(merged, output, write_by_term), "*")
 
 

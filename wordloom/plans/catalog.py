@@ -7,7 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wordloom.plans import archives, evaluation, indexing, learning, search_log, searching, statistics
+from wordloom.plans import (
+    archives,
+    evaluation,
+    indexing,
+    learning,
+    search_log,
+    searching,
+    statistics,
+)
 
 _MODULES = (indexing, archives, searching, statistics, search_log, evaluation, learning)
 

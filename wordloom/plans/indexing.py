@@ -14,7 +14,7 @@ from wordloom.operators import changes, positions, postings, vectors, weights
 from wordloom.operators.tokens import tokenize
 from wordloom.plans import sql
 from wordloom.plans.common import by_file, stored, whole_index
-from wordloom.scaling.scratch import materialize, scratch_path
+from wordloom.scaling.scratch import scratch_path
 from wordloom.sources.records import read_listing, write_term_table
 from wordloom.sources.tables import write_by_term
 from wordloom.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ _BLOCK_SIZE = 256
 POSTING_BLOCKS_SQL = f"""
 WITH {sql.INDEX},
 numbered AS (
-    SELECT *, (row_number() OVER (PARTITION BY term ORDER BY file_name) - 1) // {_BLOCK_SIZE} AS block
+    SELECT *, (rank() OVER (PARTITION BY term ORDER BY file_name) - 1) // {_BLOCK_SIZE} AS block
     FROM weights
 )
 SELECT term, block, list(struct_pack(file_name, tf) ORDER BY file_name) AS postings
@@ -170,7 +170,7 @@ FROM corpus_files LEFT JOIN packed USING (file_name)
 
 
 def file_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every file as a sparse unit vector, stored in ``vectors`` beside the term ids in ``terms``."""
+    """Every file as a sparse unit vector, stored in ``vectors`` with the term ids in ``terms``."""
     warehouse = Warehouse(spark, data_dir)
     output = output or scratch_path(spark, "vectors")
     index = weights.build_index(warehouse.corpus, warehouse.n_docs)
@@ -208,7 +208,7 @@ FROM version_terms JOIN frequencies USING (term) GROUP BY ALL
 def weight_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming file versions weighted by the corpus as it is, without rebuilding its index."""
     warehouse = Warehouse(spark, data_dir)
-    counts = materialize(changes.version_counts(changes.versions(warehouse.table("file_changes"))))
+    counts = changes.version_counts(changes.versions(warehouse.table("file_changes")))
     corpus_counts = weights.doc_word_count(warehouse.corpus)
     idf_table = weights.inverse_document_frequency(corpus_counts, warehouse.n_docs)
     weighted = changes.weight_versions(counts, idf_table)

@@ -207,7 +207,7 @@ SELECT query_id, {_BY_SCORE}::INT AS rank, file_name, score FROM cosines QUALIFY
 
 
 def cosine_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best files for every saved query by cosine, which takes away long files' advantage."""
+    """The ten best files for every saved query by cosine, so long files have no advantage."""
     warehouse = Warehouse(spark, data_dir)
     index = build_index(warehouse.corpus, warehouse.n_docs)
     return by_file(scoring.cosine_search(index, warehouse.saved_queries), *_RANKING)
@@ -216,7 +216,8 @@ def cosine_search(spark: SparkSession, data_dir: str) -> DataFrame:
 BM25_TOP_TEN_SQL = f"""
 WITH {sql.INDEX}, {sql.QUERY_TERMS},
 sized AS (
-    SELECT *, sum(n) OVER (PARTITION BY file_name) / (sum(n) OVER () / n_docs) AS stretch FROM weights
+    SELECT *, sum(n) OVER (PARTITION BY file_name) / (sum(n) OVER () / n_docs) AS stretch
+    FROM weights
 ),
 scores AS (
     SELECT query_id, file_name, sum(

@@ -52,7 +52,9 @@ valid AS (
 INDEX = index()
 
 QUERY_TERMS = f"""
-query_terms AS (SELECT DISTINCT query_id, unnest({terms("query_text")}) AS term FROM saved_queries)"""
+query_terms AS (
+    SELECT DISTINCT query_id, unnest({terms("query_text")}) AS term FROM saved_queries
+)"""
 
 REQUEST_TERMS = f"""
 requests AS (SELECT DISTINCT * FROM search_log),

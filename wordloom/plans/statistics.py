@@ -14,7 +14,8 @@ from wordloom.sources.warehouse import Warehouse
 
 DOCUMENT_FREQUENCY_SQL = f"""
 WITH {sql.INDEX}
-SELECT term, count(DISTINCT file_name) AS df, count(*) AS n_occurrences FROM occurrences GROUP BY ALL
+SELECT term, count(DISTINCT file_name) AS df, count(*) AS n_occurrences
+FROM occurrences GROUP BY ALL
 """
 
 
@@ -71,7 +72,8 @@ def term_dictionary(spark: SparkSession, data_dir: str, output: str | None = Non
 VOCABULARY_GROWTH_SQL = f"""
 WITH {sql.INDEX},
 dated AS (
-    SELECT file_name, date_trunc('month', make_timestamp(epoch_us(modified_at)))::DATE AS month_start
+    SELECT file_name,
+        date_trunc('month', make_timestamp(epoch_us(modified_at)))::DATE AS month_start
     FROM corpus_files
 ),
 postings AS (

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.scaling.scratch import materialize, size_of
+from wordloom.scaling.scratch import materialize, row_bytes, size_of
 
 BROADCAST_SETTING = "spark.wordloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -71,17 +71,47 @@ def join_evenly(
     keys = column_list(on)
     if how not in _JOIN_TYPES or (spread_right_by and how != "inner"):
         raise ValueError(f"cannot spread a {how} join this way")
-    if fits_broadcast(right):
+    budget, size = broadcast_budget(left.sparkSession), size_of(right).bytes
+    if size > budget and how in ("left_semi", "left_anti"):
+        right = materialize(right.select(*keys).distinct())
+        size = size_of(right).bytes
+    if size <= budget:
         return left.join(F.broadcast(right), keys, how)
 
     key_hash = _key_hash(keys, left, right)
     hot = _hot_keys(_key_loads(left, right if spread_right_by else None, key_hash))
     salted_left = _salt(left, key_hash, hot, column_list(spread_by), "_left", "_right")
     salted_right = _salt(right, key_hash, hot, column_list(spread_right_by), "_right", "_left")
-    joined = salted_left.join(salted_right.hint("merge"), [*keys, *_SALTS], how).drop(*_SALTS)
+    # Hashing spares the sort but cannot spill, so each partition's share has to fit the budget.
+    method = "shuffle_hash" if size <= budget * shuffle_partitions(left.sparkSession) else "merge"
+    joined = salted_left.join(salted_right.hint(method), [*keys, *_SALTS], how).drop(*_SALTS)
     return materialize(joined) if reused else joined
 
 
+def join_popular_in_place(
+    left: DataFrame,
+    right: DataFrame,
+    on: Columns,
+    popularity: str,
+    *,
+    spread_by: Columns,
+    reused: bool = False,
+) -> DataFrame:
+    """A many-to-one inner ``join_evenly`` for a ``right`` that counts each key's left rows.
+
+    If ``right`` is too large to broadcast, its rows with the highest ``popularity`` still are, as
+    many as fit. Word use is so skewed that they cover most postings, which then need no shuffle.
+    """
+    cutoff = None if fits_broadcast(right) else _lowest_that_fits(right, popularity)
+    if cutoff is None:
+        return join_evenly(left, right, on, spread_by=spread_by, reused=reused)
+    keys, is_popular = column_list(on), _tier(popularity) >= cutoff
+    popular = F.broadcast(right.where(is_popular))
+    others = left.join(popular, keys, "left_anti")
+    shuffled = join_evenly(others, right.where(~is_popular), on, spread_by=spread_by, reused=reused)
+    return left.join(popular, keys).unionByName(shuffled)
+
+
 @contextmanager
 def repeated_join(
     left: DataFrame, like: DataFrame, on: Columns, *, spread_by: Columns
@@ -112,6 +142,22 @@ def repeated_join(
         cached.unpersist()
 
 
+def _tier(popularity: str) -> Column:
+    return F.floor(F.log2(F.greatest(popularity, F.lit(1))))
+
+
+def _lowest_that_fits(table: DataFrame, popularity: str) -> int | None:
+    """The lowest of the at most 64 tiers from which up all rows fit in a broadcast, if any do."""
+    room, lowest = broadcast_budget(table.sparkSession), None
+    tiers = table.groupBy(_tier(popularity)).agg(F.sum(row_bytes(table))).collect()
+    for tier, size in sorted(tiers, reverse=True):
+        room -= size
+        if room < 0:
+            break
+        lowest = tier
+    return lowest
+
+
 def _key_hash(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
     """A hash of the join key that is the same on both sides."""
     for key in keys:
@@ -134,7 +180,7 @@ def _hot_keys(loads: DataFrame) -> DataFrame:
     """For each hot key, into how many shares to deal its left and its right rows.
 
     A key is hot if it holds more than one piece of the work. There are fewer such keys than pieces
-    whatever the data, so the result can always be broadcast.
+    whatever the data, so they can always be collected and broadcast.
     """
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(loads.sparkSession)
     work = F.col("left_rows").cast("double") * F.col("right_rows")
@@ -148,7 +194,7 @@ def _hot_keys(loads: DataFrame) -> DataFrame:
         F.ceil(F.col("cells") / right_shares).cast("int").alias("_left"),
         right_shares.cast("int").alias("_right"),
     )
-    return F.broadcast(materialize(shares))
+    return F.broadcast(loads.sparkSession.createDataFrame(shares.toArrow()))
 
 
 def _salt(

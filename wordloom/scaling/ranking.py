@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +11,10 @@ from wordloom.scaling.joins import Columns, column_list, shuffle_partitions
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def top_k(table: DataFrame, by: Columns, score: str, tie_break: str, k: int) -> DataFrame:
-    """Keep the ``k`` best rows of each group and number them from 1 in a ``rank`` column.
+def top_k(
+    table: DataFrame, by: Columns, score: str, tie_break: str, k: int, name: str = "rank"
+) -> DataFrame:
+    """Keep the ``k`` best rows of each group and number them from 1 in the column ``name``.
 
     Rows rank by ``score`` rounded to six decimals, descending, and then by ``tie_break``, which
     must be unique within a group.
@@ -26,14 +26,11 @@ def top_k(table: DataFrame, by: Columns, score: str, tie_break: str, k: int) ->
         raise ValueError(f"k must be at least 1, got {k}")
     spark, keys = table.sparkSession, column_list(by)
     order = [rounded_score(score).desc(), F.col(tie_break)]
-    if k >= int(spark.conf.get(_GROUP_LIMIT_SETTING)):
-        salt = F.pmod(F.xxhash64(tie_break), F.lit(shuffle_partitions(spark)))
-        table = _first_rows(table, [*keys, salt], order, k)
-    return _first_rows(table, keys, order, k)
 
+    def cut(rows: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn(name, rank).where(F.col(name) <= k)
 
-def _first_rows(
-    table: DataFrame, keys: Sequence[Column | str], order: Sequence[Column], k: int
-) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return table.withColumn("rank", rank).where(F.col("rank") <= k)
+    if k >= int(spark.conf.get(_GROUP_LIMIT_SETTING)):
+        table = cut(table, *keys, F.pmod(F.xxhash64(tie_break), F.lit(shuffle_partitions(spark))))
+    return cut(table, *keys)

@@ -58,6 +58,12 @@ def size_of(table: DataFrame) -> TableSize:
     return _stored_sizes.get(table) or TableSize(*table.agg(*_size_metrics(table)).first())
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row of ``table`` takes."""
+    fields = [_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema]
+    return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *fields]))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused shared path that lasts until the current scope, or else the application, ends."""
     folder = _scope_folder.get() or _application_folder(spark)
@@ -99,9 +105,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def _size_metrics(table: DataFrame) -> list[Column]:
-    fields = [_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *fields])
-    return [F.expr("count(1) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")]
+    total = F.coalesce(F.sum(row_bytes(table)), F.lit(0))
+    return [F.count("*").alias("rows"), total.alias("bytes")]
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:

@@ -29,7 +29,9 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``read_corpus`` as a stream that takes in each file once, when it lands."""
-    lines = spark.readStream.options(**_READ_OPTIONS).text(filesystem.literal(folder))
+    # By default Spark passes over a file that lands with a modification time of over a week ago.
+    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
+    lines = reader.text(filesystem.literal(folder))
     return _as_corpus(lines.where(_is_directly_in(spark, folder, F.col("_metadata.file_path"))))
 
 

@@ -1,4 +1,4 @@
-"""Telling finished output from output that a failed or running job has left."""
+"""Replacing output safely, and telling finished output from what a failed job has left."""
 
 from __future__ import annotations
 
@@ -8,13 +8,24 @@ from wordloom import filesystem
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# What jobs leave in their folders besides markers: part files, or a subfolder per collection.
+_OUTPUT_ENTRIES = "{part-*,collection=*}"
+
 
 class IncompleteOutputError(RuntimeError):
     """A folder was to be read, but the job that writes it has not finished."""
 
 
-def marking_writer(table: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer that marks its folder on success, even where the cluster's default is not to."""
+def output_writer(table: DataFrame, folder: str, mode: str) -> DataFrameWriter:
+    """A writer for ``folder`` that marks it on success, even where a cluster's default is not to.
+
+    Overwriting is for earlier output only: a folder that holds anything else is refused, so that a
+    mistyped path cannot cost anyone their files.
+    """
+    spark = table.sparkSession
+    visible = filesystem.count_matches(spark, folder, "[^_.]*") if mode == "overwrite" else 0
+    if visible and visible > filesystem.count_matches(spark, folder, _OUTPUT_ENTRIES):
+        raise ValueError(f"{folder} holds files that are not the output of a job")
     return table.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 

@@ -13,21 +13,26 @@ from wordloom.functions import records
 from wordloom.scaling.joins import shuffle_partitions
 from wordloom.scaling.ordering import number_rows
 from wordloom.sources.folders import read_corpus, scan_lines
-from wordloom.sources.outputs import marking_writer
+from wordloom.sources.outputs import output_writer
 
 # Part files are numbered with five digits; any more of them would not sort by name.
 _MAX_PART_FILES = 100_000
 
 
 def parse_records(lines: DataFrame, value_col: str, record_col: str = "record") -> DataFrame:
-    """Replace ``record_col`` by ``term``, ``doc_id`` and ``value_col``, skipping invalid lines."""
-    record = F.col(record_col)
-    return lines.where(records.is_valid(record)).select(
-        records.record_term(record).alias("term"),
-        records.record_doc_id(record).alias("doc_id"),
-        records.record_value(record).alias(value_col),
-        *(name for name in lines.columns if name != record_col),
-    )
+    """Replace ``record_col`` by ``term``, ``doc_id`` and ``value_col``, skipping invalid lines.
+
+    The term is all before the first ``#``, lower-cased. The document runs from the key separator to
+    the last tab, so it may hold either. Neither may be empty, and the value is a finite number.
+    """
+    valid = _with_fields(lines, record_col).where(F.col("_value").isNotNull())
+    kept = [name for name in lines.columns if name != record_col]
+    return valid.select("term", "doc_id", F.col("_value").alias(value_col), *kept)
+
+
+def invalid_records(lines: DataFrame, record_col: str = "record") -> DataFrame:
+    """The lines that ``parse_records`` skips, unchanged."""
+    return _with_fields(lines, record_col).where(F.col("_value").isNull()).select(*lines.columns)
 
 
 def read_term_table(
@@ -66,7 +71,7 @@ def read_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """``(position, record)``: the folder's lines, numbered from 1 through its files in name order."""
+    """``(position, record)``: all lines, numbered from 1 through the files in name order."""
     lines = scan_lines(spark, folder).select(
         "_metadata.file_name",
         "_metadata.file_block_start",
@@ -102,6 +107,28 @@ def write_scores(scores: DataFrame, folder: str, mode: str = "overwrite") -> Non
     _write_sorted(scores.select("doc_id", "score"), line, folder, mode)
 
 
+def _with_fields(lines: DataFrame, record_col: str) -> DataFrame:
+    """Add ``term``, ``doc_id`` and ``_value``, which is null unless the line is a valid record."""
+    line, head, tail, middle = map(F.col, ("_line", "_head", "_tail", "_middle"))
+    separator = records.KEY_SEPARATOR
+    middle_length = F.length(line) - F.length(head) - F.length(tail) - len(records.VALUE_SEPARATOR)
+    has_key = (head != "") & middle.startswith(separator) & (middle != separator)
+    fields = F.struct(
+        F.lower(head).alias("term"),
+        F.substr(middle, F.lit(len(separator) + 1)).alias("doc_id"),
+        F.when(has_key, F.col("_number")).alias("_value"),
+    )
+    return (
+        lines.withColumn("_line", records.trimmed(F.col(record_col)))
+        .withColumn("_head", F.substring_index(line, separator[0], 1))
+        .withColumn("_tail", F.substring_index(line, records.VALUE_SEPARATOR, -1))
+        .withColumn("_middle", line.substr(F.length(head) + 1, middle_length))
+        .withColumn("_number", records.finite_number(tail))
+        # Filters cannot move below a generator, where they would parse each line a second time.
+        .select(*lines.columns, F.inline(F.array(fields)))
+    )
+
+
 def _write_sorted(table: DataFrame, line: Column, folder: str, mode: str) -> None:
-    writer = marking_writer(order_by_key(table).select(line), mode)
+    writer = output_writer(order_by_key(table).select(line), folder, mode)
     writer.option("maxRecordsPerFile", 0).text(folder)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom import filesystem
-from wordloom.sources.outputs import marking_writer, require_complete
+from wordloom.sources.outputs import output_writer, require_complete
 
 
 def write_table(table: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Store any result as it is partitioned."""
-    marking_writer(table, mode).parquet(folder)
+    output_writer(table, folder, mode).parquet(folder)
 
 
 def write_by_term(table: DataFrame, folder: str, mode: str = "overwrite") -> None:

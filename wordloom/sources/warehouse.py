@@ -97,7 +97,19 @@ class Warehouse:
         """``(query_id, user_id, asked_at, text)`` per logged search, without repeat deliveries."""
         return self.table("search_log").drop("received_at").distinct()
 
+    def archive(self, name: str) -> DataFrame:
+        """``(shard, line_offset, record)`` for ``tf_records`` or ``index_records``."""
+        return self._on_all_cores(self.table(name), "shard", _neighbourhood())
+
     def _on_all_cores(self, table: DataFrame, *keys: Column | str) -> DataFrame:
-        """Spread out a table with fewer splits than there are cores; a large one is left alone."""
+        """Spread out a table with too few row groups to keep the cores busy; leave others alone."""
         cores = self.spark.sparkContext.defaultParallelism
-        return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, *keys)
+        busy = table.rdd.getNumPartitions()
+        if cores / 2 < busy <= 2 * cores:
+            # Splits go by bytes, so those within a single row group turn out to be empty.
+            busy = table.select(F.spark_partition_id()).distinct().count()
+        return table if busy > cores / 2 else table.repartition(cores, *keys)
+
+
+def _neighbourhood() -> Column:
+    return F.shiftright("line_offset", _NEIGHBOUR_BITS)

@@ -51,7 +51,9 @@ class FolderIndex(StreamJob):
         version.properties["n_docs"] = count_documents(self.spark, self.watched_folder)
 
     def result(self) -> DataFrame:
-        """``(term, doc_id, tfidf)``."""
+        """``(term, doc_id, tfidf)``; empty until the first file has landed."""
+        if not self.index.exists():
+            return self.spark.createDataFrame([], "term string, doc_id string, tfidf double")
         return self.index.weights()
 
 

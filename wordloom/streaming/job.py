@@ -84,6 +84,6 @@ def first_deliveries(batch: DataFrame, version: Version, key: str, event_time: s
 def time_span(rows: DataFrame, instant: Column | str) -> tuple[int, int]:
     """The first and last instant in microseconds.
 
-    State is stored in these too, because Parquet keeps no statistics for Spark's default timestamps.
+    State is stored in these too, as Parquet keeps no statistics for Spark's default timestamps.
     """
     return value_range(rows.select(F.unix_micros(instant).alias("micros")), "micros")

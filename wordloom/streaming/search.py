@@ -46,10 +46,13 @@ class QueryAlerts(StreamJob):
         self._terms = materialize(query_terms(queries).withColumn("n_terms", n_terms))
 
     def update(self, batch: DataFrame, version: Version) -> None:
-        counts = version_counts(first_deliveries(versions(batch), version, "change_id", "changed_at"))
+        fresh = first_deliveries(versions(batch), version, "change_id", "changed_at")
+        counts = version_counts(fresh)
+        matches = join_evenly(
+            counts, self._terms, "term", spread_by="change_id", spread_right_by="query_id"
+        )
         alerts = (
-            join_evenly(counts, self._terms, "term", spread_by="change_id", spread_right_by="query_id")
-            .groupBy("change_id", "query_id", "doc_id", "changed_at", "n_terms")
+            matches.groupBy("change_id", "query_id", "doc_id", "changed_at", "n_terms")
             .agg(F.count("*").alias("n_found"), F.sum("n").alias("n_hits"))
             .where(F.col("n_found") == F.col("n_terms"))
         )

@@ -35,7 +35,7 @@ class TrendingTerms(StreamJob):
         version.write("daily_counts", counts)
 
     def result(self, k: int = 10) -> DataFrame:
-        """``(day, rank, term, n_requests, n_previous)``: each day's top terms and the day before."""
+        """``(day, rank, term, n_requests, n_previous)``: top terms, with the day before's count."""
         daily = self.store.current().read("daily_counts")
         day_before = daily.select(
             F.date_add("day", 1).alias("day"), "term", F.col("n_requests").alias("n_previous")
@@ -115,7 +115,8 @@ class SearchSessions(StreamJob):
         users = requests.select("user_id").distinct()
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return join_evenly(rows.where(in_reach), users, "user_id", "left_semi", spread_by="first")
+            near = rows.where(in_reach)
+            return join_evenly(near, users, "user_id", "left_semi", spread_by="first")
 
         return version.read("sessions", narrow)
 
