@@ -92,16 +92,18 @@ def test_centrality_solves_its_equation(spark, request, large):
     assert [row.centrality for row in sorted(found.collect())] == pytest.approx(solution, rel=1e-3)
 
 
-def test_related_documents_are_close_to_the_true_neighbours(spark):
+@pytest.mark.parametrize(("min_quality", "reached"), [(0.7, 0.9), (1.0, 0.999999)])
+def test_related_documents_are_close_to_the_true_neighbours(spark, min_quality, reached):
     texts = brute_force.themed_texts(200)
     texts.update({f"copy{i}": "one text in many copies" for i in range(100)}, loner="unique")
     docs, _, matrix = brute_force.unit_matrix(texts)
     cosines = matrix @ matrix.T - np.eye(len(docs))
-    found = related_documents(build_index(brute_force.corpus(spark, texts), len(texts))).collect()
+    index = build_index(brute_force.corpus(spark, texts), len(texts))
+    found = related_documents(index, min_quality=min_quality, audit_size=len(texts)).collect()
     for doc in docs:
         related = sorted((row for row in found if row.doc_id == doc), key=lambda row: row.rank)
         truth = {r.related_id: cosines[docs.index(doc), docs.index(r.related_id)] for r in related}
         assert len(truth) == len(related) == (0 if doc == "loner" else 5)
         assert list(truth.items()) == brute_force.ranking(truth)
         assert [row.similarity for row in related] == pytest.approx(list(truth.values()))
-    assert sum(row.similarity for row in found) >= 0.9 * np.sort(cosines)[:, -5:].sum()
+    assert sum(row.similarity for row in found) >= reached * np.sort(cosines)[:, -5:].sum()

@@ -1,6 +1,7 @@
 """Positions, phrases and proximity against a scan of each whole document."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.comparison import assert_rows
 from wordloom.operators import positions
 from wordloom.operators.search import query_terms
 from wordloom.scaling import ordering
+from wordloom.scaling.scratch import materialize
 
 QUERIES = ["a b", "a a", "a b a", "c, 12 d", "d c b a", "a", "a nowhere", None]
 
@@ -45,13 +47,24 @@ def test_positions_run_on_across_lines(occurrences, texts):
     assert_rows(occurrences.drop("following"), expected)
 
 
+def test_blocks_are_bounded_and_chain_into_whole_lists(occurrences, texts):
+    expected = defaultdict(list)
+    for doc, text in texts.items():
+        for position, term in enumerate(brute_force.terms(text), 1):
+            expected[term, doc].append(position)
+    blocks = materialize(positions.position_blocks(occurrences, block_size=16))
+    assert blocks.where("size(positions) > 16").isEmpty()
+    lists = positions.whole_position_lists(blocks)
+    assert_rows(lists, [(*key, len(found), found) for key, found in expected.items()])
+
+
 def test_phrases_may_overlap_and_span_lines(spark, occurrences, texts):
     found = positions.phrase_search(occurrences, brute_force.queries(spark, QUERIES))
     assert_rows(found, phrase_hits(texts))
 
 
 def test_phrases_are_found_in_a_positional_index(spark, occurrences, texts):
-    restored = positions.indexed_positions(positions.positional_index(occurrences))
+    restored = positions.indexed_positions(positions.position_blocks(occurrences, 16))
     found = positions.phrase_search(restored, brute_force.queries(spark, QUERIES))
     assert_rows(found, phrase_hits(texts))
 

@@ -7,8 +7,8 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import stored_lines, write_folder
-from tests.comparison import assert_same_rows
-from wordloom import cli
+from tests.comparison import assert_rows, assert_same_rows
+from wordloom import cli, read_table
 from wordloom.jobs import text_index
 
 TEXTS = {"A.txt": "b a a\na", "a.txt": "b é2 café", "k=v #####": "B c", "empty": "", "n": "42"}
@@ -84,6 +84,13 @@ def test_search_merges_names_by_case_unless_told_not_to(run, tmp_path, monkeypat
     assert stored_lines(tmp_path / "out") == []
 
 
+def test_a_table_of_queries_is_answered_from_a_text_index(spark, run, tmp_path):
+    write_folder(tmp_path / "index", {"part-0": "x#####A\t1\ny#####A\t2", "_SUCCESS": ""})
+    brute_force.queries(spark, ["x y", "y", "z"]).write.parquet(str(tmp_path / "asked"))
+    assert run("search-batch @index @asked @out --text-index --text-col text") == 0
+    assert_rows(read_table(spark, str(tmp_path / "out")), [(0, "A", 3.0), (1, "A", 2.0)])
+
+
 def test_stored_frequencies_count_with_their_repeats(run, tmp_path):
     write_folder(tmp_path / "tf", {"p0": "x#####A\t1\nx#####a\t1\ny#####A\t2", "p1": "x#####a\t1"})
     assert run("tfidf-from-tf @tf @index") == 0

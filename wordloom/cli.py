@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch", _watch, "input_folder", "store_folder")
     query = add("query", _query)
 
-    for command in (tfidf, from_tf, everything):
+    for command in (tfidf, from_tf, everything, table):
         command.add_argument(
             "--documents", dest="n_docs", type=int, metavar="N", help="use N instead of counting"
         )
@@ -81,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument(
         "--allow-unmarked", action="store_true", help="accept an index without a success marker"
     )
+    batch.add_argument("--text-index", action="store_true", help="the index is text records")
     watch.add_argument("--once", action="store_true", help="take in what has landed, then stop")
     names = sorted(ready_made_queries())
     query.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
@@ -89,26 +91,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _index_table(
-    spark: SparkSession, table: str, index_folder: str, id_col: str, text_col: str
-) -> None:
+def _index_table(spark: SparkSession, table: str, index_folder: str, **options: Any) -> None:
     """Store the TF-IDF index of a Parquet table as a typed table."""
     filesystem.require_apart(spark, table, index_folder)
-    table_index.index_table(_read(spark, table), index_folder, id_col, text_col)
+    table_index.index_table(_read(spark, table), index_folder, **options)
 
 
 def _search_batch(
-    spark: SparkSession,
-    index_folder: str,
-    table: str,
-    output_folder: str,
-    id_col: str,
-    text_col: str,
+    spark: SparkSession, table: str, output_folder: str, id_col: str, text_col: str, **options: Any
 ) -> None:
-    """Store every match of a Parquet table of queries against a typed index."""
+    """Store every match of a Parquet table of queries against a stored index."""
     filesystem.require_apart(spark, table, output_folder)
     queries = _read(spark, table).select(id_col, text_col).toDF("query_id", "text")
-    table_index.run_search_batch(spark, index_folder, queries, output_folder)
+    table_index.run_search_batch(spark, queries=queries, output_folder=output_folder, **options)
 
 
 def _watch(spark: SparkSession, input_folder: str, store_folder: str, once: bool) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,12 @@ def term_set(text: Column | str) -> Column:
     return F.coalesce(F.sort_array(F.array_distinct(terms(text))), F.array())
 
 
+def is_one_of(column: str, values: Sequence[str]) -> Column:
+    """``isin`` for strings, parsed in one go rather than with several JVM calls per value."""
+    literals = ", ".join(f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values)
+    return F.expr(f"`{column}` IN ({literals})") if values else F.lit(False)
+
+
 def _terms_followed_by(text: Column | str, suffix: str) -> Column:
     # Every token is consumed but only terms are captured. Skipping the others instead would make
     # the matcher retry at each of their characters, which is quadratic in a long run of digits.

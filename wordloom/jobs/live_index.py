@@ -14,7 +14,7 @@ from wordloom import filesystem
 from wordloom.functions.weights import idf
 from wordloom.operators.changes import CHANGE_ORDER, latest_changes
 from wordloom.operators.weights import doc_word_count, weight_terms, with_tf
-from wordloom.scaling.joins import join_evenly
+from wordloom.scaling.joins import look_up
 from wordloom.scaling.scratch import materialize, scratch_scope, size_of
 from wordloom.sources.outputs import SUCCESS_MARKER, IncompleteOutputError, is_complete
 from wordloom.sources.tables import read_table, write_by_term
@@ -52,8 +52,10 @@ class LiveIndex:
                 "CAST(NULL AS BIGINT) AS change_id",
                 "true AS is_live",
             )
-            version.properties["n_docs"] = version.write("documents", unchanged).count()
-            add_text(version, corpus)
+            # In document order, so that an update can skip the files of all other documents.
+            listed = version.write("documents", unchanged.orderBy("doc_id"), bulk=True)
+            version.properties["n_docs"] = listed.count()
+            _write_counts(version, _new_counts(corpus).orderBy("doc_id", "term"), bulk=True)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a feed of changes in, without reading any other text. Repeating it does nothing."""
@@ -86,7 +88,7 @@ class LiveIndex:
 
 def add_text(version: Version, corpus: DataFrame) -> None:
     """Add the whole text of documents that have none in the index yet to an open version."""
-    _write_counts(version, doc_word_count(corpus).withColumn("held", F.lit(1).cast("long")))
+    _write_counts(version, _new_counts(corpus))
 
 
 def apply_changes(version: Version, changes: DataFrame) -> None:
@@ -96,8 +98,7 @@ def apply_changes(version: Version, changes: DataFrame) -> None:
         return
     old = version.read("counts", _only_documents(news, spread_by="term"))
     taken_out = old.selectExpr("term", "doc_id", "-n AS n", "-held AS held")
-    put_in = doc_word_count(news).withColumn("held", F.lit(1))
-    _write_counts(version, TABLES["counts"](taken_out.unionByName(put_in)))
+    _write_counts(version, TABLES["counts"](taken_out.unionByName(_new_counts(news))))
     version.write("documents", news.select("doc_id", *CHANGE_ORDER, "is_live"))
     growth = news.agg(F.count_if("is_live") - F.count_if("was_live")).first()[0]
     version.properties["n_docs"] += growth
@@ -114,13 +115,16 @@ def _newer_changes(version: Version, changes: DataFrame) -> DataFrame:
 
 
 def _only_documents(documents: DataFrame, spread_by: str) -> Merge:
-    names = documents.select("doc_id")
-    return lambda rows: join_evenly(rows, names, "doc_id", "left_semi", spread_by=spread_by)
+    return lambda rows: look_up(rows, documents, "doc_id", spread_by=spread_by)
 
 
-def _write_counts(version: Version, differences: DataFrame) -> None:
-    stored = version.write("counts", differences)
-    version.write("terms", TABLES["terms"](stored.withColumnRenamed("held", "df")))
+def _new_counts(corpus: DataFrame) -> DataFrame:
+    return doc_word_count(corpus).withColumn("held", F.lit(1).cast("long"))
+
+
+def _write_counts(version: Version, differences: DataFrame, bulk: bool = False) -> None:
+    stored = version.write("counts", differences, bulk)
+    version.write("terms", TABLES["terms"](stored.withColumnRenamed("held", "df")), bulk)
 
 
 def _term_statistics(version: Version) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
+from wordloom.functions.lists import chained
 from wordloom.operators.search import match_terms
 from wordloom.operators.tokens import with_following
 from wordloom.scaling.joins import join_evenly
@@ -33,17 +34,37 @@ def term_positions(corpus: DataFrame) -> DataFrame:
     return occurrences.select("doc_id", position.alias("position"), "pair.*")
 
 
-def positional_index(positions: DataFrame) -> DataFrame:
-    """``(term, doc_id, n, positions)``, with each term's positions in a document ascending."""
+def position_blocks(positions: DataFrame, block_size: int = 2**16) -> DataFrame:
+    """``(term, doc_id, block, positions)``: the positional index, in the form to store and search.
+
+    A row lists a term's positions, ascending, within one stretch of ``block_size`` positions of a
+    document, so neither rows nor tasks grow with the longest document.
+    """
+    block = F.expr(f"(position - 1) div {block_size}").alias("block")
     # Document first: the rows arrive grouped that way, which makes the sort before packing cheap.
-    lists = positions.groupBy("doc_id", "term").agg(
-        F.count("*").alias("n"), F.sort_array(F.collect_list("position")).alias("positions")
+    lists = positions.groupBy("doc_id", block, "term").agg(
+        F.sort_array(F.collect_list("position")).alias("positions")
+    )
+    return lists.select("term", "doc_id", "block", "positions")
+
+
+def whole_position_lists(blocks: DataFrame) -> DataFrame:
+    """``(term, doc_id, n, positions)``: stored ``position_blocks`` chained into one list each.
+
+    Only the documents with more than one block are shuffled. A list has to fit in one row.
+    """
+    long_documents = materialize(blocks.where(F.col("block") > 0).select("doc_id").distinct())
+    short, long = (
+        join_evenly(blocks, long_documents, "doc_id", how, spread_by=["term", "block"])
+        for how in ("left_anti", "left_semi")
     )
-    return lists.select("term", "doc_id", "n", "positions")
+    chains = long.groupBy("term", "doc_id").agg(chained("positions", by="block"))
+    lists = short.drop("block").unionByName(chains)
+    return lists.select("term", "doc_id", F.size("positions").cast("long").alias("n"), "positions")
 
 
 def indexed_positions(index: DataFrame) -> DataFrame:
-    """A stored ``positional_index`` in the shape of ``term_positions``, to search it."""
+    """Stored ``position_blocks`` in the shape of ``term_positions``, to search them."""
     following = F.lit(None).cast("string").alias("following")
     return index.select("doc_id", F.explode("positions").alias("position"), "term", following)
 

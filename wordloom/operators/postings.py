@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.functions.lists import chained
 from wordloom.operators.weights import document_frequency
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.ordering import number_rows
@@ -37,9 +38,7 @@ def inverted_index(tf: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """
     lists, long = _short_lists_and_long_blocks(tf, block_size)
     if long is not None:
-        in_order = F.sort_array(F.collect_list(F.struct("block", "postings")))
-        chained = long.groupBy("term").agg(F.flatten(in_order["postings"]).alias("postings"))
-        lists = lists.unionByName(chained)
+        lists = lists.unionByName(long.groupBy("term").agg(chained("postings", by="block")))
     return lists.select("term", F.size("postings").cast("long").alias("df"), "postings")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.lists import listed
 from wordloom.functions.weights import bm25
 from wordloom.operators.search import best_of, score_terms
 from wordloom.operators.vectors import document_norms, unit_vectors
@@ -69,7 +70,6 @@ def feedback_search(
     new = totals.join(terms, ["query_id", "term"], "left_anti")
     added = materialize(top_k(new, "query_id", "total", "term", n_added))
     widened = terms.unionByName(added.select("query_id", "term"))
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    lists = added.groupBy("query_id").agg(in_order.alias("added_terms"))
+    lists = added.groupBy("query_id").agg(listed("term", by="rank").alias("added_terms"))
     results = best_of(score_terms(index, widened), k).join(lists, "query_id", "left")
     return results.withColumn("added_terms", F.coalesce("added_terms", F.array()))

@@ -6,24 +6,19 @@ play no role.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
-from wordloom.scaling.joins import broadcast_budget, fits_broadcast, join_evenly
+from wordloom.scaling.joins import fits_broadcast, join_evenly, look_up
 from wordloom.scaling.ranking import top_k
-from wordloom.scaling.scratch import materialize, size_of
-
-# Up to this size a list of terms becomes a filter that the scan of a stored index can act on.
-_PUSHDOWN_BYTES = 64 * 1024
+from wordloom.scaling.scratch import materialize
 
 
 def match_postings(index: DataFrame, query: str) -> DataFrame:
     """The index rows whose term is in the query. The filter reaches the scan of a stored index."""
     words = index.sparkSession.sql("VALUES (0)").select(text.term_set(F.lit(query))).first()[0]
-    return index.where(_term_is_one_of(words))
+    return index.where(text.is_one_of("term", words))
 
 
 def search(index: DataFrame, query: str) -> DataFrame:
@@ -50,10 +45,7 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 def postings_of(index: DataFrame, terms: DataFrame) -> DataFrame:
     """The rows of a stored index that any of ``terms`` needs."""
-    wanted = materialize(terms.select("term").distinct())
-    if size_of(wanted).bytes <= min(_PUSHDOWN_BYTES, broadcast_budget(index.sparkSession)):
-        return index.where(_term_is_one_of([row.term for row in wanted.collect()]))
-    return join_evenly(index, wanted, "term", "left_semi", spread_by="doc_id", reused=True)
+    return look_up(index, terms, "term", spread_by="doc_id", reused=True)
 
 
 def match_terms(index: DataFrame, terms: DataFrame) -> DataFrame:
@@ -84,9 +76,3 @@ def ranked_search(index: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     # Counting the scores keeps both branches alike up to the shuffle, which Spark then shares.
     totals = scores.groupBy("query_id").agg(F.count("score").alias("n_matches"))
     return best_of(scores, k).join(totals, "query_id")
-
-
-def _term_is_one_of(words: Sequence[str]) -> Column:
-    # One parsed expression, because Column.isin makes several calls to the JVM for each value.
-    literals = ", ".join(f"CAST(X'{word.encode().hex()}' AS STRING)" for word in words)
-    return F.expr(f"term IN ({literals})") if words else F.lit(False)

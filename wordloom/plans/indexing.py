@@ -110,8 +110,8 @@ FROM positions GROUP BY ALL
 def positional_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Where each term stands in each file, stored for phrase and proximity search."""
     occurrences = positions.term_positions(Warehouse(spark, data_dir).corpus)
-    index = positions.positional_index(occurrences).sortWithinPartitions("term", "doc_id")
-    return by_file(stored(index, output), "*")
+    blocks = stored(positions.position_blocks(occurrences).sortWithinPartitions("term"), output)
+    return by_file(positions.whole_position_lists(blocks), "*")
 
 
 WORD_PAIR_INDEX_SQL = f"""

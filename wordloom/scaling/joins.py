@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import is_one_of
 from wordloom.scaling.scratch import materialize, row_bytes, size_of
 
 BROADCAST_SETTING = "spark.wordloom.broadcastBytes"
@@ -22,6 +23,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Hot keys are cut into pieces this many times smaller than an even share of the work, so that
 # pieces which hash to the same partition do not add up to a straggler.
 _PIECES_PER_PARTITION = 8
+# Up to this size a list of keys is written into the plan.
+_PUSHDOWN_BYTES = 64 * 1024
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALTS = ("_left", "_right")
 
@@ -112,6 +115,21 @@ def join_popular_in_place(
     return left.join(popular, keys).unionByName(shuffled)
 
 
+def look_up(
+    stored: DataFrame, wanted: DataFrame, key: str, *, spread_by: Columns, reused: bool = False
+) -> DataFrame:
+    """The rows of a stored table whose ``key`` is in ``wanted``.
+
+    A short list of string keys becomes a filter on the scan, which then skips most of a table that
+    is sorted by that key. Anything else is a semi-join.
+    """
+    keys = materialize(wanted.select(key).dropna().distinct())
+    limit = min(_PUSHDOWN_BYTES, broadcast_budget(stored.sparkSession))
+    if keys.dtypes != [(key, "string")] or size_of(keys).bytes > limit:
+        return join_evenly(stored, keys, key, "left_semi", spread_by=spread_by, reused=reused)
+    return stored.where(is_one_of(key, [value for (value,) in keys.collect()]))
+
+
 @contextmanager
 def repeated_join(
     left: DataFrame, like: DataFrame, on: Columns, *, spread_by: Columns

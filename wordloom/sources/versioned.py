@@ -24,6 +24,7 @@ COMMIT_MARKER = "_COMMIT"
 # So many parts of one generation are rewritten as a single part of the next. Readers then open a
 # number of parts that is logarithmic in the number of updates, and old rows are rarely rewritten.
 PARTS_PER_MERGE = 8
+_BULK_GENERATION = 5
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -81,9 +82,13 @@ class Version:
         rows = narrow(self._scan(table, self.parts[table]))
         return self.store.tables[table](rows) if len(self.parts[table]) > 1 else rows
 
-    def write(self, table: str, changes: DataFrame) -> DataFrame:
-        """Add changes, at most one per key, to an open version, and return them as stored."""
-        part = self._store_part(table, changes, generation=0)
+    def write(self, table: str, changes: DataFrame, bulk: bool = False) -> DataFrame:
+        """Add changes, at most one per key, to an open version, and return them as stored.
+
+        Mark a table's first part as ``bulk`` if it is far larger than the updates will be, so that
+        it is not rewritten along with the first few of them.
+        """
+        part = self._store_part(table, changes, _BULK_GENERATION if bulk else 0)
         parts = [*self.parts.get(table, []), part]
         while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE][1] == parts[-1][1]:
             merged = self.store.tables[table](self._scan(table, parts[-PARTS_PER_MERGE:]))
