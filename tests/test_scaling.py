@@ -59,6 +59,13 @@ def test_broadcasts_go_by_bytes_not_rows(spark, settings):
     assert not fits_broadcast(scratch.materialize(spark.sql("SELECT sequence(1, 70000) AS a")))
 
 
+def test_a_table_is_measured_again_if_its_metrics_were_lost(spark, monkeypatch):
+    table = scratch.materialize(spark.range(9).selectExpr("string(id)"))
+    observed = scratch.size_of(table)
+    monkeypatch.setattr(scratch, "_has_arrived", lambda observation: False)
+    assert scratch.size_of(table) == observed
+
+
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_k_breaks_near_ties_by_name(spark, k):
     rows = [(None if i % 9 else "small", i, i % 5 + i * 1e-12) for i in range(1500)]

@@ -87,7 +87,7 @@ def test_search_merges_names_by_case_unless_told_not_to(run, tmp_path, monkeypat
 def test_a_table_of_queries_is_answered_from_a_text_index(spark, run, tmp_path):
     write_folder(tmp_path / "index", {"part-0": "x#####A\t1\ny#####A\t2", "_SUCCESS": ""})
     brute_force.queries(spark, ["x y", "y", "z"]).write.parquet(str(tmp_path / "asked"))
-    assert run("search-batch @index @asked @out --text-index --text-col text") == 0
+    assert run("search-batch @index @asked @out --text-col text") == 0
     assert_rows(read_table(spark, str(tmp_path / "out")), [(0, "A", 3.0), (1, "A", 2.0)])
 
 

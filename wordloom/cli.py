@@ -82,7 +82,6 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument(
         "--allow-unmarked", action="store_true", help="accept an index without a success marker"
     )
-    batch.add_argument("--text-index", action="store_true", help="the index is text records")
     watch.add_argument("--once", action="store_true", help="take in what has landed, then stop")
     names = sorted(ready_made_queries())
     query.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")

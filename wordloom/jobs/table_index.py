@@ -10,9 +10,9 @@ from wordloom.operators.archives import last_records
 from wordloom.operators.search import search_batch
 from wordloom.operators.weights import tfidf
 from wordloom.scaling.scratch import scratch_scope
-from wordloom.sources.outputs import require_complete
-from wordloom.sources.records import invalid_records, read_index
-from wordloom.sources.tables import read_table, write_by_term, write_table
+from wordloom.sources.indexes import open_index
+from wordloom.sources.records import invalid_records
+from wordloom.sources.tables import write_by_term, write_table
 
 
 def index_table(
@@ -29,18 +29,12 @@ def index_table(
 
 
 def run_search_batch(
-    spark: SparkSession,
-    index_folder: str,
-    queries: DataFrame,
-    output_folder: str,
-    text_index: bool = False,
+    spark: SparkSession, index_folder: str, queries: DataFrame, output_folder: str
 ) -> None:
-    """Store every match of every ``(query_id, text)`` query against a typed or a text index."""
+    """Store every match of every ``(query_id, text)`` query against a stored index."""
     filesystem.require_apart(spark, index_folder, output_folder)
-    require_complete(spark, index_folder)
-    index = read_index(spark, index_folder) if text_index else read_table(spark, index_folder)
     with scratch_scope(spark):
-        write_table(search_batch(index, queries), output_folder)
+        write_table(search_batch(open_index(spark, index_folder), queries), output_folder)
 
 
 def import_index(archive: DataFrame, index_folder: str, rejects_folder: str) -> None:

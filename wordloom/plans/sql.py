@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL from which the reference statements are put together."""
+"""Pieces of DuckDB SQL from which the statements beside the queries are put together."""
 
 from __future__ import annotations
 

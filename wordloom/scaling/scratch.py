@@ -7,6 +7,7 @@ and has a known size, which is what decides whether it may be broadcast.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WORD_BYTES = 8
 # What a row costs beyond its fields once it is an entry of a hash table.
 _ROW_OVERHEAD_BYTES = 24
+_METRICS_WAIT_SECONDS = 5
 
 
 class TableSize(NamedTuple):
@@ -37,25 +39,27 @@ class TableSize(NamedTuple):
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_stored_sizes: WeakKeyDictionary[DataFrame, TableSize] = WeakKeyDictionary()
+_stored: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` now and return a view of the stored result."""
-    if table in _stored_sizes:
+    if table in _stored:
         return table
     spark = table.sparkSession
     path = scratch_path(spark, "table")
     observation = Observation()
     table.observe(observation, *_size_metrics(table)).write.parquet(path)
     stored = spark.read.schema(table.schema).parquet(filesystem.literal(path))
-    _stored_sizes[stored] = TableSize(**observation.get)
+    _stored[stored] = observation
     return stored
 
 
 def size_of(table: DataFrame) -> TableSize:
     """Measure a table. This is free for a result of ``materialize`` and one pass otherwise."""
-    return _stored_sizes.get(table) or TableSize(*table.agg(*_size_metrics(table)).first())
+    if table in _stored and _has_arrived(_stored[table]):
+        return TableSize(**_stored[table].get)
+    return TableSize(*table.agg(*_size_metrics(table)).first())
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -104,6 +108,16 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _has_arrived(observation: Observation) -> bool:
+    """Wait briefly for metrics. ``get`` alone would hang if a busy listener queue dropped them."""
+    metrics, deadline = observation._jo.future(), time.monotonic() + _METRICS_WAIT_SECONDS
+    while not metrics.isCompleted():
+        if time.monotonic() > deadline:
+            return False
+        time.sleep(0.002)
+    return True
+
+
 def _size_metrics(table: DataFrame) -> list[Column]:
     total = F.coalesce(F.sum(row_bytes(table)), F.lit(0))
     return [F.count("*").alias("rows"), total.alias("bytes")]

@@ -6,16 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Corpora are many small files: read and list hundreds of them per task, not a handful.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+}
+
 _SETTINGS = {
+    **SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Corpora are many small files: read and list hundreds of them per task, not a handful.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Jobs run many small queries; with the default of 100, loops keep recompiling the same code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column costs several JVM round trips each.
+    # Recording a Python call site for every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,0 +1,24 @@
+"""Opening a stored index for searches, whichever format it has."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wordloom import filesystem
+from wordloom.sources.outputs import require_complete
+from wordloom.sources.records import read_index
+
+
+def open_index(
+    spark: SparkSession, folder: str, fold_doc_id: bool = False, allow_unmarked: bool = False
+) -> DataFrame:
+    """``(term, doc_id, tfidf)`` from a typed table or from text records.
+
+    ``fold_doc_id`` lower-cases the names in text records. An index whose job has not finished is
+    refused; ``allow_unmarked`` is for one that was copied without its success marker.
+    """
+    if not allow_unmarked:
+        require_complete(spark, folder)
+    if filesystem.count_matches(spark, folder, "part-*.parquet"):
+        return spark.read.parquet(filesystem.literal(folder))
+    return read_index(spark, folder, fold_doc_id)
