@@ -27,19 +27,26 @@ def many_queries():
     """Most of them mix a few very common words with rarer and unknown ones."""
     rng = random.Random(3)
     rarer = [f"c{i}" for i in range(20, 260)] + [f"t1w{i}" for i in range(25)]
+    common = ["c0", "c1", "c2", "c3", "c4", "c5", "c9"]
     return [
-        " ".join(rng.sample(["c0", "c1", "c2", "c9"], rng.randint(0, 3)) + rng.sample(rarer, i % 4))
+        " ".join(rng.sample(common, rng.randint(0, 3)) + rng.sample(rarer, i % 4))
         for i in range(200)
     ]
 
 
 @pytest.fixture
-def uses_shared_leaders(monkeypatch):
-    """Fails a test whose queries are so cheap that they are simply scored in full."""
-    calls, split = [], top_matches._rare_and_common
-    monkeypatch.setattr(top_matches, "_rare_and_common", lambda *a: calls.append(a) or split(*a))
-    yield
-    assert calls
+def tiers(monkeypatch):
+    """Scales the tiers down, and lists the cutoffs at which common terms were set apart."""
+    cutoffs, split = [], top_matches._with_common_sets
+
+    def record_and_split(known, cutoff):
+        cutoffs.append(cutoff)
+        return split(known, cutoff)
+
+    monkeypatch.setattr(top_matches, "_with_common_sets", record_and_split)
+    monkeypatch.setattr(top_matches, "_TIER_RATIO", 4)
+    monkeypatch.setattr(top_matches, "_OVERHEAD_PER_CORE", 0)
+    return cutoffs
 
 
 @pytest.mark.parametrize("query", ["c0 t1w3", "T1W3, c0! c0", "c", "2018", "", "it's \\ ${x}"])
@@ -82,7 +89,7 @@ def test_requests_with_the_same_terms_are_answered_once(spark):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_shared_leaders_are_exact(spark, index, many_queries, uses_shared_leaders, request, large):
+def test_shared_leaders_are_exact(spark, index, many_queries, tiers, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     terms = query_terms(brute_force.queries(spark, many_queries))
@@ -92,11 +99,13 @@ def test_shared_leaders_are_exact(spark, index, many_queries, uses_shared_leader
         for rank, hit in enumerate(brute_force.ranking(brute_force.scores(WEIGHTS, text))[:3], 1)
     ]
     assert_rows(best_matches(index, terms, k=3, short_list=12), expected)
+    assert tiers == [12, 48]
 
 
-def test_approximate_matches_keep_their_promise(spark, index, many_queries, uses_shared_leaders):
+def test_approximate_matches_keep_their_promise(spark, index, many_queries, tiers):
     terms = query_terms(brute_force.queries(spark, many_queries))
     found = best_matches(index, terms, k=3, min_quality=0.9, short_list=4).collect()
+    assert tiers[0] == 4
     for number, text in enumerate(many_queries):
         truth = brute_force.scores(WEIGHTS, text)
         hits = {row.doc_id: row.score for row in found if row.query_id == number}

@@ -1,15 +1,17 @@
 """The best few documents for very many queries, such as a whole search log.
 
 Scoring every match of every query costs the number of queries times the length of their posting
-lists, and both grow with a deployment. Nearly all of that is spent on a few long lists, so they are
-handled apart. A query's *common* terms are those with its longest lists; the others are *rare*.
-A document without a rare term scores what the common terms give it, so it can only be among the
-best if it is among the best for the common terms alone. Those leaders are found once for each set
-of common terms, however many queries share it.
+lists, and both grow with a deployment. Nearly all of that is spent on the long lists, so they are
+handled apart. Call their terms *common* and the others *rare*. A document without a rare term
+scores what the common terms give it, so it can only be among the best if it is among the best for
+the common terms alone. Those leaders are found once for each set of common terms, however many
+queries share it. That is the same problem again, with fewer queries and a higher bar for *common*.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ from wordloom.operators.weights import document_frequency
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize
 
-# A list is rare for a query if the query has another that is this many times longer.
-_RARE_RATIO = 32
-# Setting common terms apart takes about this many passes over the postings, so it must save more.
+# Each time common terms are set apart, lists must be this many times longer to stay common.
+_TIER_RATIO = 32
+# Setting common terms apart costs about this many passes over the postings, plus a fixed delay in
+# which a core could have scored this many. It is done only where it saves more than that.
 _OVERHEAD_PASSES = 4
+_OVERHEAD_PER_CORE = 1_000_000
 
 
 class DistinctQueries:
@@ -68,24 +72,93 @@ def best_matches(
     """
     if not 0 < min_quality <= 1:
         raise ValueError(f"min_quality must be above 0 and at most 1, got {min_quality}")
-    short_list = max(short_list, k)
     postings = postings.select("term", "doc_id", "tfidf")
-    lengths = materialize(document_frequency(postings))
-    known = join_evenly(terms, lengths, "term", spread_by="query_id", reused=True)
-    if not _long_lists_dominate(known, lengths, short_list):
-        return best_of(score_terms(postings, terms), k)
-
-    rare, common = _rare_and_common(known, short_list)
-    shared = materialize(common.select(F.col("set_id").alias("query_id"), "term").distinct())
-    if min_quality < 1:
-        leaders = _near_leaders(postings, shared, k, min_quality, short_list)
-    else:
-        leaders = best_of(score_terms(postings, shared), k)
-    leaders = materialize(leaders.select(F.col("query_id").alias("set_id"), "doc_id"))
-    members = common.select("query_id", "set_id").distinct()
-    followed = join_evenly(members, leaders, "set_id", spread_by="query_id").drop("set_id")
-    candidates = _summed(score_terms(postings, rare), followed.withColumn("score", F.lit(0.0)))
-    return best_of(_add_weights(materialize(candidates), common.drop("set_id"), postings), k)
+    search = _TieredSearch(postings, materialize(document_frequency(postings)), k)
+    return search.best(terms, max(short_list, k), min_quality)
+
+
+@dataclass(frozen=True)
+class _TieredSearch:
+    """Searches for the ``k`` best in ``postings``; ``lengths`` has each term's ``df`` there."""
+
+    postings: DataFrame
+    lengths: DataFrame
+    k: int
+
+    def best(self, terms: DataFrame, cutoff: int, min_quality: float = 1.0) -> DataFrame:
+        """Each query's best documents, where terms in more than ``cutoff`` documents are common."""
+        known = join_evenly(terms, self.lengths, "term", spread_by="query_id", reused=True)
+        if not self._long_lists_dominate(known, cutoff):
+            return best_of(score_terms(self.postings, terms), self.k)
+
+        marked = _with_common_sets(known, cutoff)
+        common = marked.where(F.col("df") > cutoff)
+        mixed = marked.where((F.col("df") <= cutoff) & F.col("set_id").isNotNull())
+        all_rare = marked.where(F.col("set_id").isNull())
+
+        shared = materialize(common.select(F.col("set_id").alias("query_id"), "term").distinct())
+        if min_quality < 1:
+            leaders = self._nearly_best(shared, cutoff, min_quality)
+        else:
+            leaders = self.best(shared, cutoff * _TIER_RATIO)
+        leaders = materialize(leaders.selectExpr("query_id AS set_id", "doc_id", "0D AS score"))
+        members = common.select("query_id", "set_id").distinct()
+        followed = join_evenly(members, leaders, "set_id", spread_by="query_id").drop("set_id")
+        candidates = _summed(score_terms(self.postings, mixed), followed)
+        scores = self._add_weights(candidates, common).union(score_terms(self.postings, all_rare))
+        return best_of(scores, self.k)
+
+    def _long_lists_dominate(self, known: DataFrame, cutoff: int) -> bool:
+        """Whether scoring every query in full would read the long lists many times over."""
+        reads = known.where(F.col("df") > cutoff).selectExpr("sum(double(df)) AS n")
+        delay = _OVERHEAD_PER_CORE * known.sparkSession.sparkContext.defaultParallelism
+        overhead = _OVERHEAD_PASSES * self.lengths.agg(F.sum("df")).scalar() + delay
+        return bool(reads.select(F.col("n") > overhead).first()[0])
+
+    def _nearly_best(self, terms: DataFrame, depth: int, min_quality: float) -> DataFrame:
+        """The best among the ``depth`` heaviest postings of each term, where that is good enough.
+
+        A document outside all those heads scores at most the sum of their lightest weights, which
+        bounds the best possible result. Queries that cannot be shown to reach ``min_quality`` of
+        that bound are searched exactly.
+        """
+        long_lists = self.lengths.where(F.col("df") > depth)
+        long = join_evenly(self.postings, long_lists, "term", "left_semi", spread_by="doc_id")
+        heads = materialize(champion_lists(long, depth, by="tfidf").drop("rank"))
+        candidates = match_terms(heads, terms).selectExpr("query_id", "doc_id", "0D AS score")
+        found = materialize(best_of(self._add_weights(candidates.distinct(), terms), self.k))
+
+        lightest = heads.groupBy("term").agg(F.min("tfidf").alias("lightest"))
+        ceilings = (
+            join_evenly(terms, materialize(lightest), "term", spread_by="query_id")
+            .groupBy("query_id")
+            .agg(F.sum(F.col("lightest") + RANKING_PRECISION).alias("ceiling"))
+        )
+        is_proven = F.sum("score") >= min_quality * F.sum(F.greatest("score", "ceiling"))
+        checked = found.join(ceilings, "query_id").groupBy("query_id").agg(is_proven.alias("good"))
+        proven = materialize(checked.where("good").select("query_id"))
+        doubtful = materialize(terms.join(proven, "query_id", "left_anti"))
+        exact = self.best(doubtful, depth * _TIER_RATIO)
+        return found.join(proven, "query_id", "left_semi").unionByName(exact)
+
+    def _add_weights(self, candidates: DataFrame, terms: DataFrame) -> DataFrame:
+        """Add to each candidate's score what ``terms`` give it, looking up just those postings."""
+        candidates, terms = materialize(candidates), terms.select("query_id", "term")
+        probes = join_evenly(
+            candidates.drop("score"), terms, "query_id", spread_by="doc_id", reused=True
+        )
+        found = join_evenly(
+            self.postings, probes, ["term", "doc_id"], spread_by=(), spread_right_by="query_id"
+        )
+        return _summed(candidates, found.selectExpr("query_id", "doc_id", "tfidf AS score"))
+
+
+def _with_common_sets(known: DataFrame, cutoff: int) -> DataFrame:
+    """Add to each query's terms a ``set_id`` for its common terms; null if it has none."""
+    common_term = F.when(F.col("df") > cutoff, F.col("term"))
+    common_terms = F.sort_array(F.collect_list(common_term).over(Window.partitionBy("query_id")))
+    set_id = F.when(F.size("common") > 0, _fingerprint(F.col("common"))).alias("set_id")
+    return materialize(known.withColumn("common", common_terms).select(*known.columns, set_id))
 
 
 def _fingerprint(sorted_terms: Column) -> Column:
@@ -93,66 +166,6 @@ def _fingerprint(sorted_terms: Column) -> Column:
     return F.unhex(F.left(F.sha2(F.array_join(sorted_terms, " "), 256), F.lit(32)))
 
 
-def _long_lists_dominate(known: DataFrame, lengths: DataFrame, short_list: int) -> bool:
-    """Whether scoring every query in full would read the long lists many times over."""
-    n_postings = lengths.agg(F.sum("df")).scalar()
-    reads = known.where(F.col("df") > short_list).agg(F.sum(F.col("df").cast("double")).alias("n"))
-    return bool(reads.select(F.col("n") > _OVERHEAD_PASSES * n_postings).first()[0])
-
-
-def _rare_and_common(known: DataFrame, short_list: int) -> tuple[DataFrame, DataFrame]:
-    """Each query's rare terms, and its common terms with a ``set_id`` for their set."""
-    query = Window.partitionBy("query_id")
-    is_common = (F.col("df") > short_list) & (F.col("df") * _RARE_RATIO > F.max("df").over(query))
-    common_terms = F.collect_list(F.when(F.col("is_common"), F.col("term"))).over(query)
-    marked = materialize(
-        known.withColumn("is_common", is_common).withColumn(
-            "set_id", _fingerprint(F.sort_array(common_terms))
-        )
-    )
-    return (
-        marked.where(~F.col("is_common")).select("query_id", "term"),
-        marked.where("is_common").select("query_id", "term", "set_id"),
-    )
-
-
-def _near_leaders(
-    postings: DataFrame, terms: DataFrame, k: int, min_quality: float, depth: int
-) -> DataFrame:
-    """Leaders taken from the ``depth`` heaviest postings of each term, where that is good enough.
-
-    A document outside all those heads scores at most the sum of their lightest weights, which
-    bounds the best possible result. Queries that cannot be shown to reach ``min_quality`` of that
-    bound are scored in full.
-    """
-    heads = materialize(champion_lists(postings, depth, by="tfidf").drop("rank"))
-    candidates = match_terms(heads, terms).select("query_id", "doc_id").distinct()
-    candidates = materialize(candidates.withColumn("score", F.lit(0.0)))
-    found = materialize(best_of(_add_weights(candidates, terms, postings), k))
-
-    lightest = heads.groupBy("term").agg((F.min("tfidf") + RANKING_PRECISION).alias("lightest"))
-    ceilings = (
-        join_evenly(terms, materialize(lightest), "term", spread_by="query_id")
-        .groupBy("query_id")
-        .agg(F.sum("lightest").alias("ceiling"))
-    )
-    is_proven = F.sum("score") >= min_quality * F.sum(F.greatest("score", "ceiling"))
-    verdicts = found.join(ceilings, "query_id").groupBy("query_id").agg(is_proven.alias("proven"))
-    proven = materialize(verdicts.where("proven").select("query_id"))
-    doubtful = materialize(terms.join(proven, "query_id", "left_anti"))
-    exact = best_of(score_terms(postings, doubtful), k)
-    return found.join(proven, "query_id", "left_semi").unionByName(exact)
-
-
-def _add_weights(candidates: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add to each candidate's score what ``terms`` give it, by looking up just those postings."""
-    probes = join_evenly(candidates.drop("score"), terms, "query_id", spread_by="doc_id")
-    found = join_evenly(
-        postings, materialize(probes), ["term", "doc_id"], spread_by=(), spread_right_by="query_id"
-    )
-    return _summed(candidates, found.select("query_id", "doc_id", F.col("tfidf").alias("score")))
-
-
 def _summed(first: DataFrame, second: DataFrame) -> DataFrame:
     parts = first.unionByName(second)
     return parts.groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"))

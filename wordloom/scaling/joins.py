@@ -85,8 +85,9 @@ def join_evenly(
     hot = _hot_keys(_key_loads(left, right if spread_right_by else None, key_hash))
     salted_left = _salt(left, key_hash, hot, column_list(spread_by), "_left", "_right")
     salted_right = _salt(right, key_hash, hot, column_list(spread_right_by), "_right", "_left")
-    # Hashing spares the sort but cannot spill, so each partition's share has to fit the budget.
-    method = "shuffle_hash" if size <= budget * shuffle_partitions(left.sparkSession) else "merge"
+    # Hashing spares the sort but cannot spill: it needs even shares that each fit the budget.
+    can_hash = not spread_right_by and size <= budget * shuffle_partitions(left.sparkSession)
+    method = "shuffle_hash" if can_hash else "merge"
     joined = salted_left.join(salted_right.hint(method), [*keys, *_SALTS], how).drop(*_SALTS)
     return materialize(joined) if reused else joined
 
