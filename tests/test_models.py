@@ -53,6 +53,14 @@ def test_latent_directions_are_orthonormal_and_nearly_optimal(vectors, max_featu
     assert spreads.sum() >= 0.95 * (np.linalg.svd(matrix, compute_uv=False)[:6] ** 2).sum()
 
 
+def test_copies_with_more_terms_than_there_are_features_keep_their_spread(spark):
+    long = [" ".join(f"w{i}{kind}" for i in range(1000)) for kind in "ab"]
+    vectors = unit_vectors(index_of(spark, {str(copy): long[copy % 2] for copy in range(6)}))
+    space, rows = fit_latent_space(vectors, 2, Features.of(vectors, max_features=400))
+    assert space.features.size <= 400
+    assert (as_matrix(rows, list("012345")) ** 2).sum() >= 0.95 * 6
+
+
 def test_a_stored_space_projects_new_text_and_pads_with_zeros(spark, tmp_path):
     texts = {"a": "x y", "b": "y x", "c": "y z z"}
     space, rows = fit_latent_space(unit_vectors(index_of(spark, texts)), 4)

@@ -91,6 +91,12 @@ def test_a_table_of_queries_is_answered_from_a_text_index(spark, run, tmp_path):
     assert_rows(read_table(spark, str(tmp_path / "out")), [(0, "A", 3.0), (1, "A", 2.0)])
 
 
+def test_a_watched_folders_index_can_be_searched(run, tmp_path):
+    assert run("watch @in @store --once") == 0
+    assert run("search @store @out", "b café") == 0
+    assert_records(tmp_path / "out", brute_force.scores(brute_force.index(TEXTS), "b café"))
+
+
 def test_stored_frequencies_count_with_their_repeats(run, tmp_path):
     write_folder(tmp_path / "tf", {"p0": "x#####A\t1\nx#####a\t1\ny#####A\t2", "p1": "x#####a\t1"})
     assert run("tfidf-from-tf @tf @index") == 0

@@ -48,10 +48,10 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
-def last_folder_with(spark: SparkSession, parent: str, marker: str) -> str | None:
-    """The name of the last subfolder of ``parent``, in name order, that holds a ``marker`` file."""
-    system, pattern = _resolve(spark, join(literal(parent), "*", marker))
-    found = system.globStatus(pattern)
+def last_folder_with(spark: SparkSession, parent: str, pattern: str, marker: str) -> str | None:
+    """The last name, among the subfolders that match ``pattern``, of one with a ``marker`` file."""
+    system, location = _resolve(spark, join(literal(parent), pattern, marker))
+    found = system.globStatus(location)
     return found[len(found) - 1].getPath().getParent().getName() if found else None
 
 

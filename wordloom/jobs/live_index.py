@@ -18,7 +18,7 @@ from wordloom.scaling.joins import look_up
 from wordloom.scaling.scratch import materialize, scratch_scope, size_of
 from wordloom.sources.outputs import SUCCESS_MARKER, IncompleteOutputError, is_complete
 from wordloom.sources.tables import read_table, write_by_term
-from wordloom.sources.versioned import Merge, Version, VersionedStore, latest, summed
+from wordloom.sources.versioned import VERSION_NAMES, Merge, Version, VersionedStore, latest, summed
 
 TABLES = {
     # The last change applied to each document. Removals stay, so an older change cannot undo them.
@@ -80,10 +80,11 @@ class LiveIndex:
 
     def published(self) -> DataFrame:
         """The weights that were last published in full."""
-        name = filesystem.last_folder_with(self.spark, self._published_folder, SUCCESS_MARKER)
+        folder = self._published_folder
+        name = filesystem.last_folder_with(self.spark, folder, VERSION_NAMES, SUCCESS_MARKER)
         if name is None:
-            raise IncompleteOutputError(f"nothing has been published in {self._published_folder}")
-        return read_table(self.spark, filesystem.join(self._published_folder, name))
+            raise IncompleteOutputError(f"nothing has been published in {folder}")
+        return read_table(self.spark, filesystem.join(folder, name))
 
 
 def add_text(version: Version, corpus: DataFrame) -> None:

@@ -1,10 +1,11 @@
-"""Opening a stored index for searches, whichever format it has."""
+"""Opening a stored index for searches, whichever job wrote it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom import filesystem
+from wordloom.jobs.live_index import LiveIndex
 from wordloom.sources.outputs import require_complete
 from wordloom.sources.records import read_index
 
@@ -12,11 +13,14 @@ from wordloom.sources.records import read_index
 def open_index(
     spark: SparkSession, folder: str, fold_doc_id: bool = False, allow_unmarked: bool = False
 ) -> DataFrame:
-    """``(term, doc_id, tfidf)`` from a typed table or from text records.
+    """``(term, doc_id, tfidf)`` from a live index, a typed table or text records.
 
     ``fold_doc_id`` lower-cases the names in text records. An index whose job has not finished is
     refused; ``allow_unmarked`` is for one that was copied without its success marker.
     """
+    live = LiveIndex(spark, folder)
+    if live.exists():
+        return live.weights()
     if not allow_unmarked:
         require_complete(spark, folder)
     if filesystem.count_matches(spark, folder, "part-*.parquet"):

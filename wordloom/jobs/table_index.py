@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom import filesystem
+from wordloom.jobs.stored_index import open_index
 from wordloom.operators.archives import last_records
 from wordloom.operators.search import search_batch
 from wordloom.operators.weights import tfidf
 from wordloom.scaling.scratch import scratch_scope
-from wordloom.sources.indexes import open_index
 from wordloom.sources.records import invalid_records
 from wordloom.sources.tables import write_by_term, write_table
 

@@ -133,9 +133,11 @@ def index_per_collection(corpus: DataFrame, members: DataFrame) -> DataFrame:
     )
     frequencies = counts.groupBy("collection", "term").agg(F.count("*").alias("df"))
     idf_table = join_evenly(frequencies, sizes, "collection", spread_by="term").select(
-        "collection", "term", idf(F.col("df"), F.col("n_docs")).alias("idf")
+        "collection", "term", "df", idf(F.col("df"), F.col("n_docs")).alias("idf")
+    )
+    joined = join_popular_in_place(
+        counts, materialize(idf_table), ["collection", "term"], "df", spread_by="doc_id"
     )
-    joined = join_evenly(counts, materialize(idf_table), ["collection", "term"], spread_by="doc_id")
     weight = log_tf(F.col("n")) * F.col("idf")
     return joined.select("collection", "term", "doc_id", weight.alias("tfidf"))
 

@@ -20,6 +20,7 @@ from wordloom import filesystem
 from wordloom.sources.tables import write_table
 
 COMMIT_MARKER = "_COMMIT"
+VERSION_NAMES = "v[0-9]*"
 
 # So many parts of one generation are rewritten as a single part of the next. Readers then open a
 # number of parts that is logarithmic in the number of updates, and old rows are rarely rewritten.
@@ -118,7 +119,7 @@ class VersionedStore:
 
     def current(self) -> Version:
         """The newest committed version; an empty one if there is none."""
-        name = filesystem.last_folder_with(self.spark, self.folder, COMMIT_MARKER)
+        name = filesystem.last_folder_with(self.spark, self.folder, VERSION_NAMES, COMMIT_MARKER)
         if name is None:
             return Version(self)
         marker = filesystem.join(self.folder, name, COMMIT_MARKER)

@@ -73,8 +73,7 @@ class Warehouse:
     @cached_property
     def corpus(self) -> DataFrame:
         """``(doc_id, line_offset, text)`` for every line of every file."""
-        neighbours = F.shiftright("line_offset", _NEIGHBOUR_BITS)
-        return self._on_all_cores(self.table("corpus_lines"), "doc_id", neighbours)
+        return self._on_all_cores(self.table("corpus_lines"), "doc_id", _neighbourhood())
 
     @cached_property
     def listed_corpus(self) -> DataFrame:
