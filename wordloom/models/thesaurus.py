@@ -11,24 +11,32 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.search import best_of, match_terms, score_terms
 from wordloom.operators.vectors import unit_vectors
+from wordloom.operators.weights import corpus_size
 from wordloom.scaling.joins import join_evenly, join_popular_in_place
 from wordloom.scaling.ranking import top_k
 from wordloom.scaling.scratch import materialize
 
 
 def similar_terms(
-    vectors: DataFrame, terms: DataFrame, k: int, min_similarity: float = 0.05, min_shared: int = 2
+    vectors: DataFrame,
+    terms: DataFrame,
+    k: int,
+    min_similarity: float = 0.05,
+    min_shared: int = 2,
+    max_share: float = 0.4,
 ) -> DataFrame:
     """``(query_id, term, similarity, rank)``: the ``k`` other terms closest to each query.
 
     ``vectors`` is the result of ``unit_vectors`` and ``similarity`` a cosine. One below
     ``min_similarity``, or resting on fewer than ``min_shared`` documents, is taken for chance.
+    A term in more than ``max_share`` of the documents is a function word and has no meaning here.
     """
     extents = vectors.groupBy("term").agg(
         F.count("*").alias("df"),
         F.expr("sqrt(sum(weight * weight)) AS length"),
         F.sum("weight").alias("total"),
     )
+    extents = extents.where(F.col("df") <= max_share * corpus_size(vectors).scalar())
     profiles = join_popular_in_place(
         vectors, materialize(extents), "term", "df", spread_by="doc_id", reused=True
     ).selectExpr("term", "doc_id", "df", "weight / length AS part", "total / length AS all_parts")

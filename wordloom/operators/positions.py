@@ -41,11 +41,8 @@ def position_blocks(positions: DataFrame, block_size: int = 2**16) -> DataFrame:
     document, so neither rows nor tasks grow with the longest document.
     """
     block = F.expr(f"(position - 1) div {block_size}").alias("block")
-    # Document first: the rows arrive grouped that way, which makes the sort before packing cheap.
-    lists = positions.groupBy("doc_id", block, "term").agg(
-        F.sort_array(F.collect_list("position")).alias("positions")
-    )
-    return lists.select("term", "doc_id", "block", "positions")
+    in_order = F.sort_array(F.collect_list("position"))
+    return positions.groupBy("term", "doc_id", block).agg(in_order.alias("positions"))
 
 
 def whole_position_lists(blocks: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Hot keys are cut into pieces this many times smaller than an even share of the work, so that
 # pieces which hash to the same partition do not add up to a straggler.
 _PIECES_PER_PARTITION = 8
+# The part of a table that is looked at to find its hot keys. Every row is joined regardless.
+_COUNTED_FRACTION = 0.05
 # Up to this size a list of keys is written into the plan.
 _PUSHDOWN_BYTES = 64 * 1024
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -187,8 +189,12 @@ def _key_hash(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
 
 
 def _key_loads(left: DataFrame, right: DataFrame | None, key_hash: Column) -> DataFrame:
-    """Rows per hashed key on each side; a side that is not given has one row per key."""
-    loads = left.groupBy(key_hash.alias("_key")).agg(F.count("*").alias("left_rows"))
+    """Rows per hashed key on each side; a side that is not given has one row per key.
+
+    In that case only each key's share matters, and a fraction of the rows is enough to estimate it.
+    """
+    counted = left.sample(_COUNTED_FRACTION, seed=0) if right is None else left
+    loads = counted.groupBy(key_hash.alias("_key")).agg(F.count("*").alias("left_rows"))
     if right is None:
         return loads.withColumn("right_rows", F.lit(1))
     right_loads = right.groupBy(key_hash.alias("_key")).agg(F.count("*").alias("right_rows"))
