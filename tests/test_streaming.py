@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.odd_tables import NEW_YEAR, at
-from wordloom import tfidf
+from wordloom import cli, read_table, tfidf
+from wordloom.plans.feeds import FEEDS
+from wordloom.sources.warehouse import Warehouse
 from wordloom.streaming.indexing import ChangeFeed, FolderIndex, WordCounts
 from wordloom.streaming.search import Answers, QueryAlerts
 from wordloom.streaming.usage import SearchSessions, TrendingTerms
@@ -127,3 +130,17 @@ def test_a_late_request_joins_two_sessions(spark, folder, deliver):
     deliver(job, REQUESTS, repeated, (6, 7, at(30), "X"))
     deliver(job, REQUESTS, (7, 7, at(10), ""))
     assert_rows(sessions(), [(7, 0.0, 60.0, 4, 2), *untouched])
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_feed_resumes_from_the_command_line(spark, odd_warehouse, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    table = FEEDS[name](Warehouse(spark, odd_warehouse), str(store)).table
+    shutil.copy(f"{odd_warehouse}/{table}.parquet", inbox)
+    command = ["follow", name, odd_warehouse, str(inbox), str(store), "--once"]
+    assert cli.main(command) == 0
+    first = read_table(spark, str(store / "result")).collect()
+    assert first and cli.main(command) == 0
+    assert_rows(read_table(spark, str(store / "result")), first)

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.errors import PySparkException
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom import filesystem
 from wordloom.jobs import table_index, text_index
 from wordloom.plans.catalog import ready_made_queries
+from wordloom.plans.feeds import FEEDS
 from wordloom.session import build_session
 from wordloom.sources.outputs import IncompleteOutputError
 from wordloom.sources.tables import write_table
+from wordloom.sources.warehouse import Warehouse
 from wordloom.streaming.indexing import FolderIndex
 
 _log = logging.getLogger("wordloom")
@@ -33,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         job(build_session(), **options)
-    except (IncompleteOutputError, PySparkException, ValueError) as error:
+    except (IncompleteOutputError, LookupError, PySparkException, ValueError) as error:
         _log.error("%s", error)
         return 1
     return 0
@@ -43,10 +45,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, job: Callable[..., object], *paths: str) -> argparse.ArgumentParser:
+    def add(
+        name: str, job: Callable[..., object], *paths: str, names: Iterable[str] = ()
+    ) -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
+        if names:
+            command.add_argument("name", choices=sorted(names), metavar="name", help="%(choices)s")
         for path in paths:
             command.add_argument(path)
         return command
@@ -60,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
     table = add("index-table", _index_table, "table", "index_folder")
     batch = add("search-batch", _search_batch, "index_folder", "table", "output_folder")
     watch = add("watch", _watch, "input_folder", "store_folder")
-    query = add("query", _query)
+    follow = add("follow", _follow, "data_dir", "inbox", "store_folder", names=FEEDS)
+    add("query", _query, "data_dir", "output_folder", names=ready_made_queries())
 
     for command in (tfidf, from_tf, everything, table):
         command.add_argument(
@@ -82,11 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument(
         "--allow-unmarked", action="store_true", help="accept an index without a success marker"
     )
-    watch.add_argument("--once", action="store_true", help="take in what has landed, then stop")
-    names = sorted(ready_made_queries())
-    query.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("output_folder")
+    for command in (watch, follow):
+        command.add_argument("--once", action="store_true", help="take in what has landed and stop")
     return parser
 
 
@@ -114,6 +118,19 @@ def _watch(spark: SparkSession, input_folder: str, store_folder: str, once: bool
         job.start(job.source()).awaitTermination()
 
 
+def _follow(
+    spark: SparkSession, name: str, data_dir: str, inbox: str, store_folder: str, once: bool
+) -> None:
+    """Run a streaming job on the Parquet files that land in an inbox; `--once` stores `result`."""
+    filesystem.require_apart(spark, inbox, store_folder)
+    feed = FEEDS[name](Warehouse(spark, data_dir), store_folder)
+    if once:
+        feed.job.catch_up(feed.source(inbox))
+        write_table(feed.job.result(), filesystem.join(store_folder, "result"))
+    else:
+        feed.job.start(feed.source(inbox)).awaitTermination()
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output_folder: str) -> None:
     """Run a ready-made query; its rows go to `result`, and any index or model to `stored`."""
     filesystem.require_apart(spark, data_dir, output_folder)

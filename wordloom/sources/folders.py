@@ -17,20 +17,23 @@ from wordloom import filesystem
 # the data and ignore the files beside it. Files in subfolders are pruned before they are opened.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[^_.]*"}
 
+# By default a stream passes over a file that lands with a modification time of over a week ago.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, text)``, one row per line of every document.
 
     Lines end at LF, CRLF or CR. A byte-order mark is dropped and invalid UTF-8 becomes U+FFFD.
-    Large files are split between tasks. Empty files give no rows; see ``count_documents``.
+    Large files are split between tasks, and names such as ``*.gz`` are decompressed. Empty files
+    give no rows; see ``count_documents``.
     """
     return _as_corpus(scan_lines(spark, folder))
 
 
 def watch_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``read_corpus`` as a stream that takes in each file once, when it lands."""
-    # By default Spark passes over a file that lands with a modification time of over a week ago.
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE)
     lines = reader.text(filesystem.literal(folder))
     return _as_corpus(lines.where(_is_directly_in(spark, folder, F.col("_metadata.file_path"))))
 

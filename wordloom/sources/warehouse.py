@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom import filesystem
 from wordloom.scaling.joins import join_evenly
+from wordloom.sources.folders import ANY_FILE_AGE
 
 SCHEMAS = {
     "corpus_files": "file_name string, owner_name string, modified_at timestamp",
@@ -43,9 +44,10 @@ _OPERATOR_NAMES = {
 _NEIGHBOUR_BITS = 14
 
 
-def with_operator_names(table: DataFrame) -> DataFrame:
-    """Rename the columns of a warehouse table, or of a stream of its rows, for the operators."""
-    return table.toDF(*(_OPERATOR_NAMES.get(name, name) for name in table.columns))
+def watch_table(spark: SparkSession, name: str, inbox: str) -> DataFrame:
+    """A stream of new rows of one of the tables, which land in ``inbox`` as Parquet files."""
+    rows = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
+    return _with_operator_names(rows.parquet(filesystem.literal(inbox)))
 
 
 class Warehouse:
@@ -58,7 +60,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``, with all its rows."""
         path = filesystem.literal(filesystem.join(self.folder, f"{name}.parquet"))
-        return with_operator_names(self.spark.read.schema(SCHEMAS[name]).parquet(path))
+        return _with_operator_names(self.spark.read.schema(SCHEMAS[name]).parquet(path))
 
     @cached_property
     def files(self) -> DataFrame:
@@ -110,5 +112,9 @@ class Warehouse:
         return table if busy > cores / 2 else table.repartition(cores, *keys)
 
 
+def _with_operator_names(table: DataFrame) -> DataFrame:
+    return table.toDF(*(_OPERATOR_NAMES.get(name, name) for name in table.columns))
+
+
 def _neighbourhood() -> Column:
     return F.shiftright("line_offset", _NEIGHBOUR_BITS)
