@@ -14,7 +14,7 @@ from wordloom import filesystem
 from wordloom.functions.weights import idf
 from wordloom.operators.changes import CHANGE_ORDER, latest_changes
 from wordloom.operators.weights import doc_word_count, weight_terms, with_tf
-from wordloom.scaling.joins import look_up
+from wordloom.scaling.joins import fits_broadcast, look_up
 from wordloom.scaling.scratch import materialize, scratch_scope, size_of
 from wordloom.sources.outputs import SUCCESS_MARKER, IncompleteOutputError, is_complete
 from wordloom.sources.tables import read_table, write_by_term
@@ -132,6 +132,18 @@ def _term_statistics(version: Version) -> DataFrame:
     return version.read("terms").withColumn("idf", idf(F.col("df"), version.properties["n_docs"]))
 
 
+def _counts(version: Version) -> DataFrame:
+    """The current counts. Those of documents that never changed need no merging, so no shuffle."""
+    rows = version.changes("counts")
+    if not version.has("documents"):
+        return rows
+    changed = version.changes("documents").where(F.col("change_id").isNotNull()).select("doc_id")
+    if not fits_broadcast(changed):
+        return version.read("counts")
+    merged = TABLES["counts"](rows.join(F.broadcast(changed), "doc_id", "left_semi"))
+    return merged.unionByName(rows.join(F.broadcast(changed), "doc_id", "left_anti"))
+
+
 def _weights(version: Version) -> DataFrame:
-    index = weight_terms(with_tf(version.read("counts")), _term_statistics(version))
+    index = weight_terms(with_tf(_counts(version)), _term_statistics(version))
     return index.select("term", "doc_id", "tfidf")

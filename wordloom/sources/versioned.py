@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom import filesystem
+from wordloom.sources.outputs import IncompleteOutputError
 from wordloom.sources.tables import write_table
 
 COMMIT_MARKER = "_COMMIT"
@@ -76,11 +77,15 @@ class Version:
         """Whether anything was ever written to ``table``."""
         return table in self.parts
 
+    def changes(self, table: str) -> DataFrame:
+        """All that was written to a table, not yet merged."""
+        if not self.has(table):
+            raise IncompleteOutputError(f"{self.store.folder} holds no {table} yet")
+        return self._scan(table, self.parts[table])
+
     def read(self, table: str, narrow: Merge = appended) -> DataFrame:
         """The rows of a table. ``narrow`` may select keys before their changes are merged."""
-        if not self.has(table):
-            raise LookupError(f"{self.store.folder} holds no {table} yet")
-        rows = narrow(self._scan(table, self.parts[table]))
+        rows = narrow(self.changes(table))
         return self.store.tables[table](rows) if len(self.parts[table]) > 1 else rows
 
     def write(self, table: str, changes: DataFrame, bulk: bool = False) -> DataFrame:
