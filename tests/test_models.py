@@ -19,6 +19,7 @@ from wordloom.operators.search import query_terms
 from wordloom.operators.vectors import unit_vectors
 from wordloom.operators.weights import build_index
 from wordloom.plans import learning
+from wordloom.scaling.joins import BROADCAST_SETTING
 
 TEXTS = brute_force.themed_texts(160)
 
@@ -96,6 +97,10 @@ def test_copies_leave_no_cluster_unused_that_could_be_filled(spark, n_different)
     assert [row.similarity for row in found] == pytest.approx([1] * len(texts))
 
 
+def test_a_single_document_is_a_cluster_of_its_own(spark):
+    assert_rows(cluster_documents(unit_vectors(index_of(spark, {"a": "x"}))), [("a", 0, 1.0)])
+
+
 def test_topics_recover_the_themes(spark):
     topics = fit_topics(doc_word_count(brute_force.corpus(spark, TEXTS)), n_topics=4)
     leading = topics.leading_terms().collect()
@@ -170,7 +175,7 @@ def test_held_out_labels_never_inform_a_model(spark, odd_warehouse, tmp_path, qu
     assert_rows(query(spark, altered), query(spark, odd_warehouse).collect(), tolerance=0)
 
 
-@pytest.mark.parametrize(
+each_model = pytest.mark.parametrize(
     "query",
     [
         learning.approx_related_files,
@@ -182,5 +187,16 @@ def test_held_out_labels_never_inform_a_model(spark, odd_warehouse, tmp_path, qu
         learning.topic_model,
     ],
 )
+
+
+@each_model
 def test_an_empty_warehouse_gives_no_rows(spark, empty_warehouse, query):
     assert_rows(query(spark, empty_warehouse), [])
+
+
+@each_model
+def test_tables_too_large_to_broadcast_change_nothing(spark, odd_warehouse, settings, query):
+    expected = query(spark, odd_warehouse).collect()
+    settings({BROADCAST_SETTING: "600"})
+    assert expected
+    assert_rows(query(spark, odd_warehouse), expected, tolerance=1e-6)
