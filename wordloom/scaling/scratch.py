@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -44,15 +44,14 @@ _stored: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` now and return a view of the stored result."""
-    if table in _stored:
-        return table
-    spark = table.sparkSession
+    return table if table in _stored else _store(table, scratch_path(table.sparkSession, "table"))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(build())``, freeing the scratch tables that ``build`` made on its way."""
     path = scratch_path(spark, "table")
-    observation = Observation()
-    table.observe(observation, *_size_metrics(table)).write.parquet(path)
-    stored = spark.read.schema(table.schema).parquet(filesystem.literal(path))
-    _stored[stored] = observation
-    return stored
+    with scratch_scope(spark):
+        return _store(build(), path)
 
 
 def size_of(table: DataFrame) -> TableSize:
@@ -89,6 +88,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _store(table: DataFrame, path: str) -> DataFrame:
+    observation = Observation()
+    table.observe(observation, *_size_metrics(table)).write.parquet(path)
+    stored = table.sparkSession.read.schema(table.schema).parquet(filesystem.literal(path))
+    _stored[stored] = observation
+    return stored
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = _checkpoint_root(spark)
     key = (spark.sparkContext.applicationId, root)
