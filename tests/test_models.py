@@ -9,10 +9,9 @@ import pytest
 from tests import brute_force, odd_tables
 from tests.comparison import assert_rows, run_sql, table_rows
 from wordloom import doc_word_count, read_table
-from wordloom.models import ranker, thesaurus
+from wordloom.models import latent, ranker, thesaurus, topics
 from wordloom.models.clusters import cluster_documents
 from wordloom.models.latent import LatentSpace, fit_latent_space
-from wordloom.models.matrix import Features
 from wordloom.models.subjects import SubjectModel
 from wordloom.models.topics import fit_topics
 from wordloom.operators.search import query_terms
@@ -39,13 +38,10 @@ def vectors(spark):
     return unit_vectors(index_of(spark, TEXTS))
 
 
-@pytest.mark.parametrize("max_features", [1000, 240], ids=["exact", "shared-features"])
-def test_latent_directions_are_orthonormal_and_nearly_optimal(vectors, max_features):
+def test_latent_directions_are_orthonormal_and_nearly_optimal(vectors):
     docs, vocabulary, matrix = brute_force.unit_matrix(TEXTS)
-    space, rows = fit_latent_space(vectors, 6, Features.of(vectors, max_features))
-    terms = sorted(space.features.table.select("term", "feature", "n_sharing").collect())
-    assert [row.term for row in terms] == vocabulary
-    directions = np.array([space.directions[:, row.feature] / row.n_sharing**0.5 for row in terms])
+    space, rows = fit_latent_space(vectors, 6)
+    directions = as_matrix(space.terms.select("term", "vector"), vocabulary)
     coordinates = as_matrix(rows, docs)
     spreads = (coordinates**2).sum(axis=0)
     assert directions.T @ directions == pytest.approx(np.eye(6))
@@ -54,12 +50,32 @@ def test_latent_directions_are_orthonormal_and_nearly_optimal(vectors, max_featu
     assert spreads.sum() >= 0.95 * (np.linalg.svd(matrix, compute_uv=False)[:6] ** 2).sum()
 
 
-def test_copies_with_more_terms_than_there_are_features_keep_their_spread(spark):
-    long = [" ".join(f"w{i}{kind}" for i in range(1000)) for kind in "ab"]
-    vectors = unit_vectors(index_of(spark, {str(copy): long[copy % 2] for copy in range(6)}))
-    space, rows = fit_latent_space(vectors, 2, Features.of(vectors, max_features=400))
-    assert space.features.size <= 400
-    assert (as_matrix(rows, list("012345")) ** 2).sum() >= 0.95 * 6
+def test_a_vocabulary_of_light_terms_keeps_its_spread(spark, tmp_path):
+    random, themes = np.random.default_rng(0), range(20)
+    held = random.permuted(np.tile(np.arange(6000) < 1500, (20, 20, 1)), axis=2)
+    lines = [
+        (f"{theme}-{number}", 0, " ".join(f"t{theme}w{word}" for word in np.flatnonzero(words)))
+        for theme in themes
+        for number, words in enumerate(held[theme])
+    ]
+    files = [(name, None, odd_tables.NEW_YEAR) for name, _, _ in lines]
+    warehouse = odd_tables.write_warehouse(tmp_path, {"corpus_files": files, "corpus_lines": lines})
+    weights = held * np.log10(1 + 400 // held.sum(axis=1, keepdims=True).clip(1))
+    units = weights / np.linalg.norm(weights, axis=2, keepdims=True)
+    best = np.sort(np.linalg.svd(units, compute_uv=False) ** 2, axis=None)[-20:].sum()
+
+    found = learning.latent_semantic_vectors(spark, warehouse).collect()
+    assert held.any(axis=1).sum() > 119_000
+    assert np.square([row.coordinates for row in found]).sum() >= 0.95 * best
+
+
+def test_a_loop_that_does_not_settle_raises(spark, vectors, monkeypatch):
+    monkeypatch.setattr(latent, "_MAX_PASSES", 1)
+    monkeypatch.setattr(topics, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="directions did not settle"):
+        fit_latent_space(vectors, 2)
+    with pytest.raises(RuntimeError, match="topics did not settle"):
+        fit_topics(doc_word_count(brute_force.corpus(spark, {"a": "x"})), n_topics=1)
 
 
 def test_a_stored_space_projects_new_text_and_pads_with_zeros(spark, tmp_path):
@@ -88,6 +104,14 @@ def test_clusters_are_settled_repeatable_and_follow_the_themes(vectors):
     assert_rows(cluster_documents(vectors.repartition(3)), found.collect())
 
 
+def test_eight_clusters_fit_the_sample_a_tenth_better_than_one(spark, medium_warehouse):
+    statement = """SELECT file_name, string_agg(line, ' ')
+        FROM corpus_files LEFT JOIN corpus_lines USING (file_name) GROUP BY ALL"""
+    _, _, matrix = brute_force.unit_matrix(dict(table_rows(run_sql(medium_warehouse, statement))))
+    found = learning.cluster_files(spark, medium_warehouse).collect()
+    assert np.mean([row.similarity for row in found]) >= 1.1 * np.linalg.norm(matrix.mean(axis=0))
+
+
 @pytest.mark.parametrize("n_different", [1, 5])
 def test_copies_leave_no_cluster_unused_that_could_be_filled(spark, n_different):
     texts = {f"copy{i}": "w0 shared" for i in range(60)}
@@ -102,11 +126,12 @@ def test_a_single_document_is_a_cluster_of_its_own(spark):
 
 
 def test_topics_recover_the_themes(spark):
-    topics = fit_topics(doc_word_count(brute_force.corpus(spark, TEXTS)), n_topics=4)
-    leading = topics.leading_terms().collect()
+    model = fit_topics(doc_word_count(brute_force.corpus(spark, TEXTS)), n_topics=4)
+    assert model.terms.count() == 4 * len({term for term, _ in brute_force.counts(TEXTS)})
+    leading = model.leading_terms().collect()
     themes = {topic: {term[:2] for term in terms} for topic, terms in leading}
     assert sorted(map(sorted, themes.values())) == [["t0"], ["t1"], ["t2"], ["t3"]]
-    mixes = topics.mixes.collect()
+    mixes = model.mixes.collect()
     assert len(mixes) == 4 * 160
     assert sum(row.share for row in mixes) == pytest.approx(160)
     for row in mixes:
@@ -124,6 +149,29 @@ def test_semantic_search_finds_the_theme_without_the_words(spark):
         assert row.via_term in held and held.isdisjoint(asked[row.query_id].split())
 
 
+def test_semantic_search_answers_a_word_that_half_the_files_hold(spark):
+    texts = {f"with{i}": f"the half sea {'salt' * (i % 2)} own{i}" for i in range(20)}
+    texts |= {f"like{i}": f"the sea salt like{i}" for i in range(5)}
+    texts |= {f"other{i}": f"the hill other{i}" for i in range(15)}
+    terms = query_terms(brute_force.queries(spark, ["half"]))
+    found = thesaurus.semantic_search(index_of(spark, texts), terms, k=5).collect()
+    assert {row.doc_id for row in found} == {f"like{i}" for i in range(5)}
+
+
+def test_terms_that_no_query_can_reach_are_left_out_of_the_thesaurus(spark):
+    extents = brute_force.table(spark, "term all_parts", [("rare", 1.0), ("frequent", 6.0)])
+    scales = brute_force.table(spark, "largest_part", [(0.001,), (0.01,)])
+    assert_rows(thesaurus._within_reach(extents, scales, 0.05), [("frequent", 6.0)])
+
+
+def test_thousands_of_subjects_are_told_apart(spark):
+    labels = [(f"file{i}", f"subject{i}") for i in range(2500)]
+    corpus = brute_force.corpus(spark, {doc: f"{subject} x{doc[-2:]}" for doc, subject in labels})
+    counts = doc_word_count(corpus)
+    model = SubjectModel.fit(counts, brute_force.table(spark, "doc_id subject", labels))
+    assert_rows(model.predict(counts, corpus), labels)
+
+
 def test_subjects_are_right_for_most_held_out_files(spark, medium_warehouse, tmp_path):
     found = learning.classify_subjects(spark, medium_warehouse, str(tmp_path))
     predicted = dict(map(tuple, found.collect()))

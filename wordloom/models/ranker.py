@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.weights import rounded_score
 from wordloom.operators.search import match_terms
-from wordloom.operators.weights import counts_and_lengths, weight_counts
+from wordloom.operators.weights import (
+    counts_and_lengths,
+    inverse_document_frequency,
+    weight_terms,
+    with_tf,
+)
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.ordering import SUM, fold_preceding, number_rows, value_range
 from wordloom.scaling.scratch import materialize
@@ -77,9 +82,13 @@ class RankingModel:
 
 def with_features(pairs: DataFrame, corpus: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
     """Add ``FEATURES`` to ``(query_id, doc_id)`` pairs, whether or not they share a term."""
+    pairs = materialize(pairs)
     counts, lengths = counts_and_lengths(corpus, terms)
+    # Document frequencies need all documents; from there on only those in a pair matter.
+    paired = join_evenly(counts, pairs, "doc_id", "left_semi", spread_by="term", reused=True)
+    index = weight_terms(with_tf(paired), inverse_document_frequency(counts, n_docs), reused=True)
     overlap = (
-        match_terms(weight_counts(counts, n_docs, reused=True), terms)
+        match_terms(index, terms)
         .groupBy(*_PAIR)
         .agg(
             F.count("*").alias("n_found"), F.sum("n").alias("n_hits"), F.sum("tfidf").alias("score")

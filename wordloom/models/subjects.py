@@ -2,87 +2,88 @@
 
 Each subject is described by the documents of all the other subjects, which keeps large subjects
 from swallowing small ones (Rennie, Shih, Teevan and Karger, 2003). Training is a single count, and
-the model is a table with one row per term, so no vocabulary is too large for it.
+the model has a row only where a term and a subject meet, so there can be any number of both.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom import filesystem
+from wordloom.functions.weights import rounded_score
 from wordloom.scaling.joins import join_evenly
-from wordloom.scaling.scratch import materialize, size_of
-from wordloom.sources.outputs import IncompleteOutputError
+from wordloom.scaling.scratch import materialize
 from wordloom.sources.tables import read_table, write_table
 
-MAX_SUBJECTS = 1000
-
-_SUBJECTS_MARKER = "_SUBJECTS"
-_WEIGHTS_SCHEMA = "term string, weights array<double>"
-
 
 @dataclass(frozen=True)
 class SubjectModel:
-    """``subjects``, most frequent first, and ``(term, weights)`` with one weight for each."""
+    """``subjects`` has ``(subject, n_labels, base)`` and ``weights`` ``(term, subject, weight)``.
 
-    subjects: list[str]
+    Each known term of a document adds to a subject's score its ``base``, and any ``weight`` too.
+    """
+
+    subjects: DataFrame
     weights: DataFrame
 
     @classmethod
     def fit(cls, counts: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> SubjectModel:
         """Learn from ``(doc_id, subject)``. Repeated and conflicting labels all count."""
-        labels = labels.where(F.col("subject").isNotNull())
-        subjects = _subjects_by_size(labels)
-        if not subjects:
-            return cls([], counts.sparkSession.createDataFrame([], _WEIGHTS_SCHEMA))
-        is_other = {f"not_{i}": F.col("subject") != name for i, name in enumerate(subjects)}
-        votes = labels.groupBy("doc_id").agg(
-            *(F.count_if(condition).alias(column) for column, condition in is_other.items())
-        )
-        # Per term and subject: how many labels of other subjects are on documents with that term.
-        elsewhere = materialize(
-            join_evenly(counts, materialize(votes), "doc_id", spread_by="term")
-            .groupBy("term")
-            .agg(*((F.sum(column) + smoothing).alias(column) for column in is_other))
+        votes = materialize(labels.dropna(subset="subject").groupBy("doc_id", "subject").count())
+        labelled = join_evenly(counts, votes, "doc_id", spread_by="term", spread_right_by="subject")
+        within = materialize(labelled.groupBy("term", "subject").agg(F.sum("count").alias("own")))
+        overall = materialize(within.groupBy("term").agg((F.sum("own") + smoothing).alias("all")))
+        weights = join_evenly(within, overall, "term", spread_by="subject").select(
+            "term", "subject", F.ln(F.col("all") / (F.col("all") - F.col("own"))).alias("weight")
         )
-        totals = elsewhere.agg(*map(F.sum, is_other)).first()
-        surprises = [F.ln(F.lit(total) / F.col(column)) for column, total in zip(is_other, totals)]
-        return cls(subjects, elsewhere.select("term", F.array(*surprises).alias("weights")))
+        sizes = votes.groupBy("subject").agg(F.sum("count").alias("n_labels"))
+        masses = within.groupBy("subject").agg(F.sum("own").alias("mass"))
+        base = F.ln(overall.agg(F.sum("all")).scalar() - F.zeroifnull("mass")).alias("base")
+        subjects = sizes.join(masses, "subject", "left").select("subject", "n_labels", base)
+        return cls(materialize(subjects), materialize(weights))
 
     def predict(self, counts: DataFrame, documents: DataFrame) -> DataFrame:
-        """``(doc_id, subject)`` for every row of ``documents``.
+        """``(doc_id, subject)`` for every row of ``documents``; ties go to the more frequent.
 
         A document without a known term gets the most frequent subject, or null if there are none.
         """
-        names = documents.select("doc_id")
-        if not self.subjects:
-            return names.withColumn("subject", F.lit(None).cast("string"))
-        sums = [F.expr(f"round(sum(weights[{i}]), 6)") for i in range(len(self.subjects))]
-        scores = (
-            join_evenly(counts, self.weights, "term", spread_by="doc_id")
+        preference = [-F.col("n_labels"), F.col("subject")]
+        commonest, likeliest = self.subjects.agg(
+            F.min_by("subject", F.struct(*preference)),
+            F.min_by("subject", F.struct(-F.col("base"), *preference)),
+        ).first()
+        # Of the subjects that share no term with a document, only that with the top base can win.
+        standby = self.weights.select("term", F.lit(likeliest), F.lit(0.0)).distinct()
+        with_standby = self.weights.union(standby).groupBy("term", "subject")
+        weights = materialize(with_standby.agg(F.sum("weight").alias("weight")))
+        evidence = (
+            join_evenly(counts, weights, "term", spread_by="doc_id", spread_right_by="subject")
+            .groupBy("doc_id", "subject")
+            .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_terms"))
+            .withColumn("n_known", F.max("n_terms").over(Window.partitionBy("doc_id")))
+        )
+        score = rounded_score(F.col("n_known") * F.col("base") + F.col("weight"))
+        best = (
+            join_evenly(materialize(evidence), self.subjects, "subject", spread_by="doc_id")
             .groupBy("doc_id")
-            .agg(F.array(*sums).alias("scores"))
+            .agg(F.min_by("subject", F.struct(-score, *preference)).alias("subject"))
         )
-        best = F.coalesce(F.array_position("scores", F.array_max("scores")), F.lit(1))
-        subject = F.element_at(F.lit(self.subjects), best.cast("int"))
-        return names.join(scores, "doc_id", "left").select("doc_id", subject.alias("subject"))
+        subject = F.coalesce("subject", F.lit(commonest)).alias("subject")
+        return documents.select("doc_id").join(best, "doc_id", "left").select("doc_id", subject)
 
     def save(self, folder: str) -> None:
-        """Store the model, replacing an earlier one."""
-        write_table(self.weights, folder)
-        marker = filesystem.join(folder, _SUBJECTS_MARKER)
-        filesystem.write_marker(self.weights.sparkSession, marker, {"subjects": self.subjects})
+        """Store the model as the tables ``subjects`` and ``weights``, replacing earlier ones."""
+        write_table(self.subjects, filesystem.join(folder, "subjects"))
+        write_table(self.weights, filesystem.join(folder, "weights"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SubjectModel:
         """Read a model stored by ``save``."""
-        marker = filesystem.read_marker(spark, filesystem.join(folder, _SUBJECTS_MARKER))
-        if marker is None:
-            raise IncompleteOutputError(f"{folder} holds no complete subject model")
-        return cls(marker["subjects"], read_table(spark, folder))
+        folders = (filesystem.join(folder, name) for name in ("subjects", "weights"))
+        return cls(*(read_table(spark, table) for table in folders))
 
 
 def label_accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -96,10 +97,3 @@ def label_accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_labels"), n_correct.alias("n_correct"))
         .withColumn("accuracy", F.col("n_correct") / F.col("n_labels"))
     )
-
-
-def _subjects_by_size(labels: DataFrame) -> list[str]:
-    sizes = materialize(labels.groupBy("subject").count())
-    if size_of(sizes).rows > MAX_SUBJECTS:
-        raise ValueError(f"a model can tell at most {MAX_SUBJECTS} subjects apart")
-    return [subject for subject, _ in sorted(sizes.collect(), key=lambda row: (-row[1], row[0]))]

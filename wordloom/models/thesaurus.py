@@ -18,48 +18,51 @@ from wordloom.scaling.scratch import materialize
 
 
 def similar_terms(
-    vectors: DataFrame,
-    terms: DataFrame,
-    k: int,
-    min_similarity: float = 0.05,
-    min_shared: int = 2,
-    max_share: float = 0.4,
+    vectors: DataFrame, terms: DataFrame, k: int, min_similarity: float = 0.05
 ) -> DataFrame:
     """``(query_id, term, similarity, rank)``: the ``k`` other terms closest to each query.
 
-    ``vectors`` is the result of ``unit_vectors`` and ``similarity`` a cosine. One below
-    ``min_similarity``, or resting on fewer than ``min_shared`` documents, is taken for chance.
-    A term in more than ``max_share`` of the documents is a function word and has no meaning here.
+    ``vectors`` is the result of ``unit_vectors``. A cosine below ``min_similarity`` is taken for
+    chance. ``similarity`` is that cosine, weighed down if it rests on few documents or if the term
+    is widespread, as function words are. Within a query, too, widespread terms count for less.
     """
-    extents = vectors.groupBy("term").agg(
-        F.count("*").alias("df"),
-        F.expr("sqrt(sum(weight * weight)) AS length"),
-        F.sum("weight").alias("total"),
+    share = F.count("*") / (corpus_size(vectors).first().n_docs + 1)
+    extents = materialize(
+        vectors.groupBy("term").agg(
+            F.count("*").alias("df"),
+            F.expr("sqrt(sum(weight * weight)) AS length"),
+            F.expr("sum(weight) / sqrt(sum(weight * weight)) AS all_parts"),
+            ((1 - share) ** 2).alias("focus"),
+        )
     )
-    extents = extents.where(F.col("df") <= max_share * corpus_size(vectors).scalar())
-    profiles = join_popular_in_place(
-        vectors, materialize(extents), "term", "df", spread_by="doc_id", reused=True
-    ).selectExpr("term", "doc_id", "df", "weight / length AS part", "total / length AS all_parts")
-
-    meanings = materialize(score_terms(profiles, terms, "part"))
-    scales = meanings.groupBy("query_id").agg(
-        F.expr("sqrt(sum(score * score)) AS norm"), F.max("score").alias("peak")
+
+    def profiles(chosen: DataFrame) -> DataFrame:
+        return join_popular_in_place(
+            vectors, materialize(chosen), "term", "df", spread_by="doc_id", reused=True
+        ).selectExpr("term", "doc_id", "weight / length AS part", "all_parts", "focus")
+
+    asked = profiles(extents.join(terms.select("term").distinct(), "term"))
+    meanings = materialize(score_terms(asked, terms, F.col("part") * F.col("focus")))
+    scales = materialize(
+        meanings.groupBy("query_id").agg(
+            F.expr("sqrt(sum(score * score)) AS norm"),
+            F.expr("max(score) / sqrt(sum(score * score)) AS largest_part"),
+        )
     )
-    meanings = join_evenly(
-        meanings, materialize(scales), "query_id", spread_by="doc_id", reused=True
-    ).selectExpr("query_id", "doc_id", "score / norm AS query_part", "peak / norm AS largest_part")
+    meanings = join_evenly(meanings, scales, "query_id", spread_by="doc_id", reused=True)
 
-    eligible = profiles.where(F.col("df") >= min_shared)
+    eligible = profiles(_within_reach(extents, scales, min_similarity))
     cosines = (
         join_evenly(eligible, meanings, "doc_id", spread_by="term", spread_right_by="query_id")
-        # This product bounds the cosine, and in a large corpus it rules out most of the vocabulary.
         .where(F.col("all_parts") * F.col("largest_part") >= min_similarity)
-        .groupBy("query_id", "term")
-        .agg(F.expr("sum(part * query_part) AS similarity"), F.count("*").alias("n_shared"))
-        .where((F.col("similarity") >= min_similarity) & (F.col("n_shared") >= min_shared))
+        .groupBy("query_id", "term", "focus")
+        .agg(F.expr("sum(part * score / norm) AS cosine"), F.count("*").alias("n_shared"))
+        .where(F.col("cosine") >= min_similarity)
         .join(terms, ["query_id", "term"], "left_anti")
     )
-    return top_k(cosines.drop("n_shared"), "query_id", "similarity", "term", k)
+    similarity = "cosine * focus * n_shared / (n_shared + 2) AS similarity"
+    weighed = cosines.selectExpr("query_id", "term", similarity)
+    return top_k(weighed, "query_id", "similarity", "term", k)
 
 
 def semantic_search(
@@ -88,3 +91,12 @@ def semantic_search(
     )
     strongest = top_k(reasons.withColumn("added", added), pair, "added", "term", 1, name="order")
     return strongest.select(*pair, "rank", "score", F.col("term").alias("via_term"))
+
+
+def _within_reach(extents: DataFrame, scales: DataFrame, min_similarity: float) -> DataFrame:
+    """The terms that could be similar to some query; in a large corpus, few are.
+
+    A cosine is at most the sum of the term's parts times the largest part of the query.
+    """
+    largest_part = scales.agg(F.max("largest_part")).scalar()
+    return extents.where(F.col("all_parts") * largest_part >= min_similarity)
