@@ -109,6 +109,10 @@ def awkward_rows() -> dict[str, list[tuple]]:
             (".dot", at(3), b"hidden"),
             ("day=1/inner.txt", at(4), b"nested"),
             ("empty", at(9), b""),
+            ("notes.gz", at(5), b"plain ul"),
+            ("b._COPYING_", at(6), b"whole brathel"),
+            ("old/bom.txt", at(7), b"ul again"),
+            ("old/_hidden", at(7), b"hidden"),
         ],
         "file_changes": changes + changes[:4],
         "file_subjects": [(n, rng.choice(["x", "X", None]), n < "f") for n in listed * 2],

@@ -1,5 +1,6 @@
 """Reading folders of text, and storing and reloading term tables."""
 
+import gzip
 import random
 
 import pytest
@@ -8,10 +9,12 @@ import wordloom
 from tests import brute_force
 from tests.brute_force import stored_lines, write_folder
 from tests.comparison import assert_rows
-from wordloom.sources import records
+from wordloom.sources import raw_files, records
+from wordloom.sources.folders import DECOMPRESS_SETTING
 from wordloom.sources.outputs import IncompleteOutputError
 
 ODD_NAMES = ["A.txt", "a.txt", "my file", "k=v", "a+b%20.txt", "x#####y", "ü[1]{*}?", " padded "]
+ODD_NAMES += ["notes.gz", "a +%20[1].BZ2", "b._COPYING_", "c.zstd"]
 
 
 @pytest.mark.parametrize("folder_name", ["plain", "odd [1]{a,b} %20 #?=*"])
@@ -23,6 +26,55 @@ def test_only_visible_files_at_the_top_are_documents(spark, tmp_path, folder_nam
     assert wordloom.count_documents(spark, f"file://{folder}") == len(ODD_NAMES) + 1
 
 
+@pytest.mark.parametrize("name", ["a.txt", "ü[1]{*}?", "notes.gz", "b._COPYING_"])
+def test_a_single_file_is_a_corpus_of_one(spark, tmp_path, name):
+    path = f"{write_folder(tmp_path, dict.fromkeys(ODD_NAMES, 'x'))}/{name}"
+    assert_rows(wordloom.read_corpus(spark, path), [(name, "x")])
+    assert wordloom.count_documents(spark, path) == 1
+
+
+@pytest.mark.parametrize(
+    ("pattern", "selected"),
+    [
+        ("*.txt", ["a.txt", "empty.txt"]),
+        ("[aB].???", ["a.txt", "B.TXT"]),
+        ("{*.txt,a*,old*}", ["a.txt", "empty.txt", "old.gz", "old/a.txt", "old/c._COPYING_"]),
+        ("{B*,*/*/*}", ["B.TXT", "old/deep/d.txt"]),
+        ("*d/", ["old/a.txt", "old/c._COPYING_"]),
+    ],
+)
+def test_a_pattern_selects_files_and_the_files_of_folders(spark, tmp_path, pattern, selected):
+    paths = ["a.txt", "B.TXT", "_h.txt", "old.gz", "old/a.txt", "old/c._COPYING_", "old/.h"]
+    paths += ["old/deep/d.txt", "_hid/e.txt"]
+    path = f"{write_folder(tmp_path, {**dict(zip(paths, paths)), 'empty.txt': ''})}/{pattern}"
+    lines = [(name.split("/")[-1], name) for name in selected if name != "empty.txt"]
+    assert_rows(wordloom.read_corpus(spark, path), lines)
+    assert wordloom.count_documents(spark, path) == len(selected)
+
+
+@pytest.mark.parametrize("name", ["missing", "*.none", "_hidden"])
+def test_an_input_that_selects_nothing_is_an_error(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError):
+        wordloom.read_corpus(spark, f"{write_folder(tmp_path, {'_hidden': 'x'})}/{name}")
+
+
+def test_decompression_is_on_request(spark, tmp_path, settings):
+    settings({DECOMPRESS_SETTING: "true"})
+    folder = write_folder(tmp_path, {"a.gz": gzip.compress(b"packed"), "b._COPYING_": "plain"})
+    assert_rows(wordloom.read_corpus(spark, folder), [("a.gz", "packed"), ("b._COPYING_", "plain")])
+
+
+def test_byte_ranges_give_the_lines_of_the_text_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "SPLIT_BYTES", 7)
+    monkeypatch.setattr(raw_files, "_PEEK_BYTES", 3)
+    # Bytes made up for the test, with every kind of line end and some broken UTF-8.
+    pieces = [b"\r", b"\n", b"\r\n", b"a", b"word word word", "é".encode(), b"\xe9"]
+    content = b"\xef\xbb\xbf" + b"".join(random.Random(5).choices(pieces, k=600)) + b"\r"
+    corpus = wordloom.read_corpus(spark, write_folder(tmp_path, {"a": content, "a.gz": content}))
+    plain, ranged = (corpus.where(corpus.doc_id == name).select("text") for name in ("a", "a.gz"))
+    assert_rows(ranged, plain.collect())
+
+
 def test_a_folder_without_documents_is_an_empty_corpus(spark, tmp_path):
     assert_rows(wordloom.read_corpus(spark, str(tmp_path)), [])
     assert wordloom.count_documents(spark, str(tmp_path)) == 0

@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.comparison import assert_rows
 from tests.odd_tables import NEW_YEAR, at
 from wordloom import cli, read_table, tfidf
+from wordloom.jobs import live_index
 from wordloom.plans.feeds import FEEDS
 from wordloom.sources.warehouse import Warehouse
 from wordloom.streaming.indexing import ChangeFeed, FolderIndex, WordCounts
@@ -59,8 +60,8 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(spark, folder, deliver, step
 
 
 def test_the_folder_index_is_current_after_each_batch(spark, folder, tmp_path):
-    texts = {}
-    for arrivals in ({"a +%": "x y", "b": "y"}, {"empty": ""}, {"k=v": "x\r\nz"}):
+    texts, odd_names = {}, {"notes.gz": "x", "b._COPYING_": "w"}
+    for arrivals in ({"a +%": "x y", "b": "y"}, {"empty": ""}, {"k=v": "x\r\nz"}, odd_names):
         ignored = {f"_draft{len(texts)}": "no", f"sub/{len(texts)}": "no"}
         watched = brute_force.write_folder(tmp_path / "watched", arrivals)
         if "k=v" in arrivals:
@@ -73,6 +74,23 @@ def test_the_folder_index_is_current_after_each_batch(spark, folder, tmp_path):
         brute_force.write_folder(tmp_path / "watched", ignored)
 
 
+def test_files_that_land_during_a_batch_wait_for_the_next(spark, folder, tmp_path, monkeypatch):
+    early, late = {"a": "x"}, {f"late{i}": "y" * (i % 2) for i in range(8)}
+    job = FolderIndex(spark, folder, brute_force.write_folder(tmp_path / "watched", early))
+    add_text = live_index.add_text
+
+    def land_more_and_add(version, corpus):
+        brute_force.write_folder(tmp_path / "watched", late)
+        add_text(version, corpus)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(live_index, "add_text", land_more_and_add)
+        job.catch_up(job.source())
+    assert_rows(job.result(), brute_force.flat(brute_force.index(early)))
+    job.catch_up(job.source())
+    assert_rows(job.result(), brute_force.flat(brute_force.index(early | late)))
+
+
 def test_document_frequencies_follow_late_and_repeated_changes(spark, folder, deliver):
     job = ChangeFeed(spark, folder)
     texts = {"a": "x y", "b": "y gone"}

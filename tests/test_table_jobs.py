@@ -10,6 +10,7 @@ from wordloom.jobs import live_index
 from wordloom.jobs.live_index import LiveIndex
 from wordloom.jobs.owner_indexes import OwnerIndexes
 from wordloom.jobs.table_index import import_index
+from wordloom.sources import versioned
 
 TEXTS = {"a": "x y y", "b": "y z", "c": None, "d": "z z w"}
 
@@ -119,3 +120,28 @@ def test_the_old_index_stays_readable_when_an_update_fails(spark, live, monkeypa
     live.publish()
     assert_rows(live.published(), expected_index({**TEXTS, "a": "other"}))
     assert_rows(before, expected_index(TEXTS))
+
+
+def test_a_search_weights_only_its_terms_or_reads_the_published_copy(spark, live):
+    wanted = brute_force.table(spark, "term", [("y",)])
+    live.publish()
+    assert all("/published/" in file for file in live.weights(wanted).inputFiles())
+    live.apply(changes(spark, (1, "d", "put", at(0), "y other")))
+    expected = expected_index({**TEXTS, "d": "y other"})
+    assert_rows(live.weights(wanted), [row for row in expected if row[0] == "y"])
+
+
+def test_pruning_removes_only_what_the_same_object_wrote(spark, live, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PARTS_PER_MERGE", 2)
+    for step in range(2):
+        live.apply(changes(spark, (step, "a", "put", at(step), f"text{step}")))
+        live.publish()
+    superseded = live.superseded()
+    assert len(superseded) == 7
+    LiveIndex(spark, str(tmp_path)).prune()
+    assert live.superseded() == superseded
+    live.prune()
+    assert live.superseded() == []
+    assert_rows(live.published(), expected_index({**TEXTS, "a": "text1"}))
+    live.apply(changes(spark, (9, "a", "put", at(9), "last")))
+    assert_rows(live.weights(), expected_index({**TEXTS, "a": "last"}))

@@ -44,6 +44,18 @@ def test_word_count_replaces_earlier_output(run, tmp_path):
     assert_records(tmp_path / "out", brute_force.counts(TEXTS))
 
 
+def test_jobs_read_one_file_or_a_pattern(run, tmp_path):
+    assert run("tfidf @in/A.txt @tf @index") == 0
+    assert_records(tmp_path / "index", brute_force.index({"A.txt": TEXTS["A.txt"]}))
+    assert run("tfidf @in/{?.txt,e*} @tf @index") == 0
+    weights = brute_force.index({name: TEXTS[name] for name in ("A.txt", "a.txt", "empty")})
+    assert_records(tmp_path / "index", weights)
+    (part,) = part_names(tmp_path / "index")
+    for index in (f"index/{part}", "ind*/part-*", "ind?x"):
+        assert run(f"search @{index} @out b --keep-case") == 0
+        assert_records(tmp_path / "out", brute_force.scores(weights, "b"))
+
+
 def test_a_folder_of_other_files_is_not_replaced(run, tmp_path):
     write_folder(tmp_path / "out", {"part-0": "", "thesis.tex": "years of work"})
     assert run("word-count @in @out") == 1
@@ -113,6 +125,8 @@ def test_stored_frequencies_count_with_their_repeats(run, tmp_path):
         "tfidf @in @index @index",
         "all @missing @index query",
         "word-count @in @in",
+        "word-count @in/*.none @out",
+        "word-count @*/*.txt @out",
         "word-count @in @",
         "search @in @index query",
     ],

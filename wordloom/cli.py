@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         job(build_session(), **options)
-    except (IncompleteOutputError, PySparkException, ValueError) as error:
+    except (FileNotFoundError, IncompleteOutputError, PySparkException, ValueError) as error:
         _log.error("%s", error)
         return 1
     return 0
@@ -57,12 +57,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    add("word-count", text_index.run_word_count, "input_folder", "output_folder")
-    add("term-frequency", text_index.run_term_frequency, "input_folder", "output_folder")
-    tfidf = add("tfidf", text_index.run_tfidf, "input_folder", "tf_folder", "index_folder")
+    add("word-count", text_index.run_word_count, "input_path", "output_folder")
+    add("term-frequency", text_index.run_term_frequency, "input_path", "output_folder")
+    tfidf = add("tfidf", text_index.run_tfidf, "input_path", "tf_folder", "index_folder")
     from_tf = add("tfidf-from-tf", text_index.run_tfidf_from_tf, "tf_folder", "index_folder")
     search = add("search", text_index.run_search, "index_folder", "output_folder")
-    everything = add("all", text_index.run_all, "input_folder", "output_folder")
+    everything = add("all", text_index.run_all, "input_path", "output_folder")
     table = add("index-table", _index_table, "table", "index_folder")
     batch = add("search-batch", _search_batch, "index_folder", "table", "output_folder")
     watch = add("watch", _watch, "input_folder", "store_folder")

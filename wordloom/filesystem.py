@@ -8,11 +8,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from itertools import permutations
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# After a wildcard this passes over all files in the JVM. An unescaped dot would be normalised away.
+_ITSELF = r"/\."
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -36,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
@@ -48,6 +58,37 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def count_files(spark: SparkSession, pattern: str, names: str) -> int:
+    """How many files match ``pattern`` and have a base name that matches ``names``."""
+    return len(_glob(spark, pattern, names)) - len(matching_folders(spark, pattern, names))
+
+
+def matching_files(spark: SparkSession, pattern: str, names: str) -> list[tuple[str, int]]:
+    """The path and size of each file that ``count_files`` counts."""
+    files = (entry for entry in _glob(spark, pattern, names) if entry.isFile())
+    return [(file.getPath().toString(), file.getLen()) for file in files]
+
+
+def matching_folders(spark: SparkSession, pattern: str, names: str = "*") -> list[str]:
+    """The folders that match ``pattern`` and have a base name that matches ``names``."""
+    entries = _glob(spark, pattern.rstrip("/") + _ITSELF, names)
+    return sorted({entry.getPath().toString() for entry in entries if entry.isDirectory()})
+
+
+def alternatives(spark: SparkSession, pattern: str) -> list[str]:
+    """A pattern as several, in none of which a slash stands within braces."""
+    return sorted(set(_hadoop(spark, "GlobExpander").expand(pattern)))
+
+
+def may_overlap(spark: SparkSession, pattern: str, folder: str) -> bool:
+    """Whether a pattern could match ``folder``, something in it, or a folder around it."""
+    names, compiled = qualified(spark, folder).split("/"), _hadoop(spark, "GlobPattern")
+    return any(
+        all(compiled(part).matches(name) for part, name in zip(one.split("/"), names))
+        for one in alternatives(spark, qualified(spark, pattern))
+    )
+
+
 def last_folder_with(spark: SparkSession, parent: str, pattern: str, marker: str) -> str | None:
     """The last name, among the subfolders that match ``pattern``, of one with a ``marker`` file."""
     system, location = _resolve(spark, join(literal(parent), pattern, marker))
@@ -105,6 +146,38 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+class OwnFolder:
+    """A folder that is about to be written. It can be removed later only if it was new now."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = qualified(spark, path)
+        self._system, self._location = _resolve(spark, path)
+        self._is_new = not self._system.exists(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder, unless it was there before."""
+        if self._is_new:
+            self._system.delete(self._location, True)
+
+
+def remove_own(folders: Sequence[OwnFolder], unneeded: Sequence[str]) -> list[OwnFolder]:
+    """Remove those of ``folders`` that are ``unneeded``, and return the others."""
+    paths = set(unneeded)
+    for folder in folders:
+        if folder.path in paths:
+            folder.remove()
+    return [folder for folder in folders if folder.path not in paths]
+
+
+def _glob(spark: SparkSession, pattern: str, names: str) -> Sequence[Any]:
+    system, location = _resolve(spark, pattern)
+    return system.globStatus(location, _hadoop(spark, "GlobFilter")(names)) or ()
+
+
+def _hadoop(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -18,7 +18,15 @@ from wordloom.scaling.joins import fits_broadcast, look_up
 from wordloom.scaling.scratch import materialize, scratch_scope, size_of
 from wordloom.sources.outputs import SUCCESS_MARKER, IncompleteOutputError, is_complete
 from wordloom.sources.tables import read_table, write_by_term
-from wordloom.sources.versioned import VERSION_NAMES, Merge, Version, VersionedStore, latest, summed
+from wordloom.sources.versioned import (
+    VERSION_NAMES,
+    Merge,
+    Version,
+    VersionedStore,
+    appended,
+    latest,
+    summed,
+)
 
 TABLES = {
     # The last change applied to each document. Removals stay, so an older change cannot undo them.
@@ -36,6 +44,7 @@ class LiveIndex:
         self.spark = spark
         self.store = VersionedStore(spark, folder, TABLES)
         self._published_folder = filesystem.join(folder, "published")
+        self._own_copies: list[filesystem.OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether a starting corpus has been stored."""
@@ -66,9 +75,19 @@ class LiveIndex:
         """``(term, df, idf)`` for the terms that some document holds now."""
         return _term_statistics(self.store.current())
 
-    def weights(self) -> DataFrame:
-        """The current ``(term, doc_id, tfidf)``."""
-        return _weights(self.store.current())
+    def weights(self, for_terms: DataFrame | None = None) -> DataFrame:
+        """The current ``(term, doc_id, tfidf)``, or at least its rows ``for_terms``.
+
+        A search reads the published copy while that is current, and otherwise weights its own
+        terms only.
+        """
+        version = self.store.current()
+        folder = filesystem.join(self._published_folder, version.name)
+        if is_complete(self.spark, folder):
+            return read_table(self.spark, folder)
+        if for_terms is None:
+            return _weights(version)
+        return _weights(version, lambda t: look_up(t, for_terms, "term", spread_by=t.columns))
 
     def publish(self) -> None:
         """Store the current weights in term order for searches, beside those published before."""
@@ -76,6 +95,7 @@ class LiveIndex:
         folder = filesystem.join(self._published_folder, version.name)
         if not is_complete(self.spark, folder):
             with scratch_scope(self.spark):
+                self._own_copies.append(filesystem.OwnFolder(self.spark, folder))
                 write_by_term(_weights(version), folder)
 
     def published(self) -> DataFrame:
@@ -86,6 +106,21 @@ class LiveIndex:
             raise IncompleteOutputError(f"nothing has been published in {folder}")
         return read_table(self.spark, filesystem.join(folder, name))
 
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions need: merged parts and older published copies."""
+        copies = filesystem.join(filesystem.literal(self._published_folder), VERSION_NAMES)
+        folders = filesystem.matching_folders(self.spark, copies)
+        finished = [folder for folder in folders if is_complete(self.spark, folder)]
+        return self.store.superseded() + finished[:-1]
+
+    def prune(self) -> None:
+        """Remove those ``superseded`` folders that this object wrote. Call it when none is read.
+
+        What earlier runs left is never removed; ``superseded`` goes on listing it for its owner.
+        """
+        self.store.prune()
+        self._own_copies = filesystem.remove_own(self._own_copies, self.superseded())
+
 
 def add_text(version: Version, corpus: DataFrame) -> None:
     """Add the whole text of documents that have none in the index yet to an open version."""
@@ -128,22 +163,23 @@ def _write_counts(version: Version, differences: DataFrame, bulk: bool = False)
     version.write("terms", TABLES["terms"](stored.withColumnRenamed("held", "df")), bulk)
 
 
-def _term_statistics(version: Version) -> DataFrame:
-    return version.read("terms").withColumn("idf", idf(F.col("df"), version.properties["n_docs"]))
+def _term_statistics(version: Version, narrow: Merge = appended) -> DataFrame:
+    rarity = idf(F.col("df"), version.properties["n_docs"])
+    return version.read("terms", narrow).withColumn("idf", rarity)
 
 
-def _counts(version: Version) -> DataFrame:
+def _counts(version: Version, narrow: Merge) -> DataFrame:
     """The current counts. Those of documents that never changed need no merging, so no shuffle."""
-    rows = version.changes("counts")
+    rows = narrow(version.changes("counts"))
     if not version.has("documents"):
         return rows
     changed = version.changes("documents").where(F.col("change_id").isNotNull()).select("doc_id")
     if not fits_broadcast(changed):
-        return version.read("counts")
+        return TABLES["counts"](rows)
     merged = TABLES["counts"](rows.join(F.broadcast(changed), "doc_id", "left_semi"))
     return merged.unionByName(rows.join(F.broadcast(changed), "doc_id", "left_anti"))
 
 
-def _weights(version: Version) -> DataFrame:
-    index = weight_terms(with_tf(_counts(version)), _term_statistics(version))
+def _weights(version: Version, narrow: Merge = appended) -> DataFrame:
+    index = weight_terms(with_tf(_counts(version, narrow)), _term_statistics(version, narrow))
     return index.select("term", "doc_id", "tfidf")

@@ -6,23 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom import filesystem
 from wordloom.jobs.live_index import LiveIndex
+from wordloom.sources.folders import selected_folders
 from wordloom.sources.outputs import require_complete
 from wordloom.sources.records import read_index
 
+_TABLE_FILES = "part-*.parquet"
+
 
 def open_index(
-    spark: SparkSession, folder: str, fold_doc_id: bool = False, allow_unmarked: bool = False
+    spark: SparkSession,
+    path: str,
+    fold_doc_id: bool = False,
+    allow_unmarked: bool = False,
+    for_terms: DataFrame | None = None,
 ) -> DataFrame:
     """``(term, doc_id, tfidf)`` from a live index, a typed table or text records.
 
-    ``fold_doc_id`` lower-cases the names in text records. An index whose job has not finished is
-    refused; ``allow_unmarked`` is for one that was copied without its success marker.
+    Of the last two, ``path`` may also be a single part file or a pattern. ``fold_doc_id``
+    lower-cases the names in text records. A folder whose job has not finished is refused;
+    ``allow_unmarked`` is for one that was copied without its success marker. ``for_terms`` spares
+    a live index the weighting of all other terms.
     """
-    live = LiveIndex(spark, folder)
+    live = LiveIndex(spark, path)
     if live.exists():
-        return live.weights()
-    if not allow_unmarked:
+        return live.weights(for_terms)
+    folders = selected_folders(spark, path)
+    for folder in () if allow_unmarked else folders:
         require_complete(spark, folder)
-    if filesystem.count_matches(spark, folder, "part-*.parquet"):
-        return spark.read.parquet(filesystem.literal(folder))
-    return read_index(spark, folder, fold_doc_id)
+    pattern = filesystem.literal(path) if filesystem.exists(spark, path) else path
+    in_folders = (filesystem.count_matches(spark, folder, _TABLE_FILES) for folder in folders)
+    if any(in_folders) or filesystem.count_files(spark, pattern, _TABLE_FILES):
+        return spark.read.parquet(pattern)
+    return read_index(spark, path, fold_doc_id)

@@ -9,8 +9,10 @@ from wordloom import filesystem
 from wordloom.jobs.stored_index import open_index
 from wordloom.operators.archives import last_records
 from wordloom.operators.search import search_batch
+from wordloom.operators.tokens import distinct_terms
 from wordloom.operators.weights import tfidf
 from wordloom.scaling.scratch import scratch_scope
+from wordloom.sources.folders import require_outside
 from wordloom.sources.records import invalid_records
 from wordloom.sources.tables import write_by_term, write_table
 
@@ -32,9 +34,10 @@ def run_search_batch(
     spark: SparkSession, index_folder: str, queries: DataFrame, output_folder: str
 ) -> None:
     """Store every match of every ``(query_id, text)`` query against a stored index."""
-    filesystem.require_apart(spark, index_folder, output_folder)
+    require_outside(spark, index_folder, output_folder)
     with scratch_scope(spark):
-        write_table(search_batch(open_index(spark, index_folder), queries), output_folder)
+        index = open_index(spark, index_folder, for_terms=distinct_terms(queries))
+        write_table(search_batch(index, queries), output_folder)
 
 
 def import_index(archive: DataFrame, index_folder: str, rejects_folder: str) -> None:

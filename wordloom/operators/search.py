@@ -6,7 +6,7 @@ play no role.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
@@ -15,6 +15,11 @@ from wordloom.scaling.ranking import top_k
 from wordloom.scaling.scratch import materialize
 
 
+def terms_of(spark: SparkSession, query: str) -> DataFrame:
+    """Each distinct ``term`` of one query."""
+    return spark.sql("VALUES (0)").select(F.explode(text.term_set(F.lit(query))).alias("term"))
+
+
 def match_postings(index: DataFrame, query: str) -> DataFrame:
     """The index rows whose term is in the query. The filter reaches the scan of a stored index."""
     words = index.sparkSession.sql("VALUES (0)").select(text.term_set(F.lit(query))).first()[0]

@@ -1,74 +1,115 @@
-"""A folder of text files as a corpus.
+"""Text files as a corpus.
 
-The documents of a folder are the files directly in it whose names do not start with an underscore
-or a dot. Each is identified by its base name, exactly as written.
+An input is a folder, a single file, or a pattern with ``*``, ``?``, ``[]`` or ``{}``. A path that
+exists is never taken for a pattern. The documents are the files that it selects and those directly
+in the folders that it selects, except where a name starts with an underscore or a dot. Each is
+identified by its base name, exactly as written.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
+import re
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom import filesystem
+from wordloom.sources import raw_files
+
+DECOMPRESS_SETTING = "spark.wordloom.decompress"
+
+# Endings that make Spark's text reader decompress a file, and the one that makes it skip a file.
+_COMPRESSED = ("bz2", "deflate", "gz", "gzip", "lz4", "lzo", "lzo_deflate", "snappy", "zst", "zstd")
+_SKIPPED = "_COPYING_"
+_VISIBLE = "[^_.]*"
 
 # Recursive lookup turns off partition discovery, which would take a subfolder named "k=v" for
 # the data and ignore the files beside it. Files in subfolders are pruned before they are opened.
-_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[^_.]*"}
+_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": _VISIBLE}
 
-# By default a stream passes over a file that lands with a modification time of over a week ago.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-
-def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, text)``, one row per line of every document.
 
     Lines end at LF, CRLF or CR. A byte-order mark is dropped and invalid UTF-8 becomes U+FFFD.
-    Large files are split between tasks, and names such as ``*.gz`` are decompressed. Empty files
-    give no rows; see ``count_documents``.
+    Large files are split between tasks. Bytes are plain text whatever the file is called, unless
+    ``spark.wordloom.decompress`` is true. Empty files give no rows; see ``count_documents``.
     """
-    return _as_corpus(scan_lines(spark, folder))
-
+    decompress = spark.conf.get(DECOMPRESS_SETTING, "false").lower() == "true"
+    any_case = (re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", end) for end in _COMPRESSED)
+    endings = [_SKIPPED] if decompress else [_SKIPPED, *any_case]
+    # Spark reports file names as they appear in a URI, where "+" stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("doc_id")
+    is_ordinary = ~F.col("_metadata.file_name").rlike(rf"\.(?:{'|'.join(endings)})$")
 
-def watch_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_corpus`` as a stream that takes in each file once, when it lands."""
-    reader = spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE)
-    lines = reader.text(filesystem.literal(folder))
-    return _as_corpus(lines.where(_is_directly_in(spark, folder, F.col("_metadata.file_path"))))
+    parts, awkward = [], []
+    for selection in _selections(spark, path):
+        lines = selection.scan(spark).where(is_ordinary)
+        parts.append(lines.select(name, F.make_valid_utf8("value").alias("text")))
+        names = f"{_VISIBLE}.{{{','.join(endings)}}}"
+        awkward += filesystem.matching_files(spark, selection.files, names)
+    if awkward:
+        files = pa.table(list(map(list, zip(*awkward))), names=["path", "size"])
+        parts.append(raw_files.read_lines(spark.createDataFrame(files)))
+    return reduce(DataFrame.union, parts)
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw ``value`` of each line of the folder's documents, with Spark's ``_metadata``."""
-    lines = spark.read.options(**_READ_OPTIONS).text(filesystem.literal(folder))
-    return lines.where(_is_directly_in(spark, folder, F.col("_metadata.file_path")))
+    """The raw ``value`` of each line in a job's output folder, with Spark's ``_metadata``."""
+    return _Selection.of_folder(filesystem.qualified(spark, folder)).scan(spark)
 
 
-def count_documents(spark: SparkSession, folder: str, corpus: DataFrame | None = None) -> int:
-    """The number of documents in a folder, empty ones included.
+def count_documents(spark: SparkSession, path: str) -> int:
+    """The number of files that an input selects, empty ones included. No name is fetched."""
+    return sum(selection.count(spark) for selection in _selections(spark, path))
 
-    Pass the result of ``read_corpus`` to count the very files it reads, without listing them again.
-    """
-    scan = scan_lines(spark, folder) if corpus is None else corpus
-    # No reader gives a row for an empty file, so the count comes from the scan's own file listing.
-    # It stays in the JVM: DataFrame.inputFiles would fetch the names one call at a time.
-    jvm = spark._jvm
-    listing = spark._jsparkSession.createDataset(
-        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
-        jvm.org.apache.spark.sql.Encoders.STRING(),
-    )
-    files = DataFrame(listing.toDF(), spark)
-    return files.where(_is_directly_in(spark, folder, F.col("value"))).count()
-
-
-def _as_corpus(lines: DataFrame) -> DataFrame:
-    # Spark reports file names as they appear in a URI, where "+" stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("doc_id"), F.make_valid_utf8("value").alias("text"))
+
+def selected_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that an input selects as a whole."""
+    if filesystem.exists(spark, path):
+        return [filesystem.qualified(spark, path)] if filesystem.is_folder(spark, path) else []
+    return filesystem.matching_folders(spark, path, _VISIBLE)
+
+
+def require_outside(spark: SparkSession, path: str, *outputs: str) -> None:
+    """Refuse output folders that overlap each other or anything that the input could select."""
+    filesystem.require_apart(spark, path, *outputs)
+    for output in () if filesystem.exists(spark, path) else outputs:
+        if filesystem.may_overlap(spark, path, output):
+            raise ValueError(f"{output} must lie outside {path}")
+
+
+@dataclass(frozen=True)
+class _Selection:
+    """The visible files that match the pattern ``files``; Spark finds them below ``roots``."""
+
+    roots: str
+    files: str
+
+    @classmethod
+    def of_folder(cls, folder: str) -> _Selection:
+        return cls(filesystem.literal(folder), filesystem.join(filesystem.literal(folder), "*"))
+
+    def count(self, spark: SparkSession) -> int:
+        return filesystem.count_files(spark, self.files, _VISIBLE)
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        depth = re.sub(r"^[^/]*(//[^/]*)?", "", self.files).count("/")
+        at_that_depth = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}$"
+        lines = spark.read.options(**_READ_OPTIONS).text(self.roots)
+        return lines.where(F.col("_metadata.file_path").rlike(at_that_depth))
 
 
-def _is_directly_in(spark: SparkSession, folder: str, file_uri: Column) -> Column:
-    """Whether a file somewhere below ``folder`` is exactly one level down."""
-    location = filesystem.qualified(spark, folder).replace("?", "_").replace("#", "_")
-    depth = urlsplit(location).path.count("/") + 1
-    return file_uri.rlike(rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}$")
+def _selections(spark: SparkSession, path: str) -> list[_Selection]:
+    whole = filesystem.qualified(spark, path)
+    exists = filesystem.exists(spark, path)
+    patterns = [filesystem.literal(whole)] if exists else filesystem.alternatives(spark, whole)
+    files = (_Selection(pattern, pattern) for pattern in patterns)
+    found = [selection for selection in files if selection.count(spark)]
+    found += map(_Selection.of_folder, selected_folders(spark, path))
+    if not found:
+        raise FileNotFoundError(f"{path} selects no file or folder that is not hidden")
+    return found

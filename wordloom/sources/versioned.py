@@ -104,7 +104,7 @@ class Version:
 
     def _store_part(self, table: str, rows: DataFrame, generation: int) -> tuple[str, int]:
         folder = f"{self.name}/{table}-{generation}"
-        write_table(rows, filesystem.join(self.store.folder, folder))
+        self.store.write_part(rows, folder)
         self.schemas[table] = rows.schema.jsonValue()
         return folder, generation
 
@@ -121,6 +121,7 @@ class VersionedStore:
         self.spark = spark
         self.folder = folder
         self.tables = tables
+        self._own_parts: list[filesystem.OwnFolder] = []
 
     def current(self) -> Version:
         """The newest committed version; an empty one if there is none."""
@@ -139,3 +140,25 @@ class VersionedStore:
         content = {name: value for name, value in vars(version).items() if name != "store"}
         marker = filesystem.join(self.folder, version.name, COMMIT_MARKER)
         filesystem.write_marker(self.spark, marker, content)
+
+    def write_part(self, rows: DataFrame, name: str) -> None:
+        """Store rows in a subfolder, for an open version."""
+        folder = filesystem.join(self.folder, name)
+        self._own_parts.append(filesystem.OwnFolder(self.spark, folder))
+        write_table(rows, folder)
+
+    def superseded(self) -> list[str]:
+        """The folders of committed parts that the current version no longer uses."""
+        current = self.current()
+        in_use = {name for parts in current.parts.values() for name, _ in parts}
+        pattern = filesystem.join(filesystem.literal(self.folder), VERSION_NAMES, "*")
+        found = {f: f.split("/")[-2:] for f in filesystem.matching_folders(self.spark, pattern)}
+        return [
+            folder
+            for folder, (version, part) in found.items()
+            if version <= current.name and f"{version}/{part}" not in in_use
+        ]
+
+    def prune(self) -> None:
+        """Remove those ``superseded`` parts that this object wrote. Call it when none is read."""
+        self._own_parts = filesystem.remove_own(self._own_parts, self.superseded())

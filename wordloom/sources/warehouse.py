@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wordloom import filesystem
 from wordloom.scaling.joins import join_evenly
-from wordloom.sources.folders import ANY_FILE_AGE
 
 SCHEMAS = {
     "corpus_files": "file_name string, owner_name string, modified_at timestamp",
@@ -42,11 +41,13 @@ _OPERATOR_NAMES = {
 
 # Lines whose offsets agree above this bit stay together when a small corpus is spread out.
 _NEIGHBOUR_BITS = 14
+# By default a stream passes over a file that lands with a modification time of over a week ago.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def watch_table(spark: SparkSession, name: str, inbox: str) -> DataFrame:
     """A stream of new rows of one of the tables, which land in ``inbox`` as Parquet files."""
-    rows = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
+    rows = spark.readStream.schema(SCHEMAS[name]).options(**_ANY_FILE_AGE)
     return _with_operator_names(rows.parquet(filesystem.literal(inbox)))
 
 

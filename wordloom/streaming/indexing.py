@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom import filesystem
 from wordloom.jobs import live_index
 from wordloom.jobs.live_index import LiveIndex
 from wordloom.operators.weights import doc_word_count, with_tf
-from wordloom.sources.folders import count_documents, watch_corpus
-from wordloom.sources.versioned import Version, summed
+from wordloom.sources.raw_files import read_lines, watch_listing
+from wordloom.sources.versioned import Version, appended, summed
 from wordloom.streaming.job import StreamJob
 
 
@@ -30,25 +31,30 @@ class FolderIndex(StreamJob):
     """The TF-IDF index of a folder in which new files land, complete and for good.
 
     Each file's text is read once. Weights are made from the stored counts on reading, so files that
-    landed early are always weighted by the present number of files and document frequencies.
+    landed early are always weighted by the present number of files and document frequencies. The
+    files of a batch, empty ones too, are committed together with their counts, so every version
+    is the index of exactly the files that were taken in.
     """
 
-    tables = live_index.TABLES
+    tables = {**live_index.TABLES, "files": appended}
 
     def __init__(self, spark: SparkSession, folder: str, watched_folder: str):
         filesystem.require_apart(spark, folder, watched_folder)
         super().__init__(spark, folder)
-        self.watched_folder = watched_folder
+        self.watched_folder = filesystem.qualified(spark, watched_folder)
         self.index = LiveIndex(spark, folder)
 
     def source(self) -> DataFrame:
         """The stream to start this job on."""
-        return watch_corpus(self.spark, self.watched_folder)
+        return watch_listing(self.spark, self.watched_folder)
 
     def update(self, batch: DataFrame, version: Version) -> None:
-        live_index.add_text(version, batch)
-        # An empty file sets off a batch but adds no row to it, so the folder has to be asked.
-        version.properties["n_docs"] = count_documents(self.spark, self.watched_folder)
+        listed = batch.withColumn("doc_id", F.substring_index("path", "/", -1))
+        if version.has("files"):
+            listed = listed.join(version.read("files"), "doc_id", "left_anti")
+        new_files = version.write("files", listed.select("doc_id", "path", "size"))
+        live_index.add_text(version, read_lines(new_files))
+        version.properties["n_docs"] = version.properties.get("n_docs", 0) + new_files.count()
 
     def result(self) -> DataFrame:
         """``(term, doc_id, tfidf)``; empty until the first file has landed."""
