@@ -7,10 +7,11 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import assert_rows, run_sql, table_rows
+from wordloom.operators import similarity
 from wordloom.operators.centrality import term_centrality
 from wordloom.operators.similarity import related_documents
 from wordloom.operators.weights import build_index
-from wordloom.plans import search_log, sql, statistics
+from wordloom.plans import learning, search_log, sql, statistics
 
 
 @pytest.fixture(params=["medium_warehouse", "odd_warehouse", "empty_warehouse"])
@@ -99,7 +100,7 @@ def test_related_documents_are_close_to_the_true_neighbours(spark, min_quality,
     docs, _, matrix = brute_force.unit_matrix(texts)
     cosines = matrix @ matrix.T - np.eye(len(docs))
     index = build_index(brute_force.corpus(spark, texts), len(texts))
-    found = related_documents(index, min_quality=min_quality, audit_size=len(texts)).collect()
+    found = related_documents(index, min_quality=min_quality, margin=0.05).collect()
     for doc in docs:
         related = sorted((row for row in found if row.doc_id == doc), key=lambda row: row.rank)
         truth = {r.related_id: cosines[docs.index(doc), docs.index(r.related_id)] for r in related}
@@ -107,3 +108,31 @@ def test_related_documents_are_close_to_the_true_neighbours(spark, min_quality,
         assert list(truth.items()) == brute_force.ranking(truth)
         assert [row.similarity for row in related] == pytest.approx(list(truth.values()))
     assert sum(row.similarity for row in found) >= reached * np.sort(cosines)[:, -5:].sum()
+
+
+def test_the_audit_grows_with_confidence_and_precision():
+    sizes = [similarity.audit_size(*asked) for asked in [(0.95, 0.1), (0.99, 0.1), (0.99, 0.05)]]
+    assert sizes == [68, 136, 542]
+
+
+def test_a_wider_search_compares_no_pair_again(spark, monkeypatch):
+    rounds, compare = [], similarity._pair_cosines
+
+    def record_and_compare(pairs, vectors):
+        rounds.append(pairs.collect())
+        return compare(pairs, vectors)
+
+    monkeypatch.setattr(similarity, "_pair_cosines", record_and_compare)
+    texts = brute_force.themed_texts(60)
+    related_documents(build_index(brute_force.corpus(spark, texts), len(texts)), min_quality=1)
+    assert len(rounds) > 1 and max(Counter(sum(rounds, [])).values()) == 1
+
+
+def test_related_files_of_the_sample_reach_their_quality(spark, medium_warehouse):
+    statement = """SELECT file_name, string_agg(line, ' ')
+        FROM corpus_files LEFT JOIN corpus_lines USING (file_name) GROUP BY ALL"""
+    docs, _, matrix = brute_force.unit_matrix(dict(exact(medium_warehouse, statement)))
+    best = np.sort(matrix @ matrix.T - np.eye(len(docs)))[:, -5:].sum()
+    found = learning.approx_related_files(spark, medium_warehouse).collect()
+    assert len(docs) > similarity.audit_size(0.99, 0.1)
+    assert sum(row.similarity for row in found) >= 0.7 * best

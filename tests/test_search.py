@@ -66,6 +66,15 @@ def test_the_quotient_in_the_idf_is_rounded_down(spark):
     assert_rows(scores, [("a", low), ("b", high), ("c", low)], tolerance=1e-12)
 
 
+def test_known_scores_of_eight_documents(spark):
+    texts = {"a": "x x y y y y", "b": "x " * 44 + "y " * 54 + "once"}
+    texts |= dict.fromkeys("cdefgh", "z")
+    index = materialize(tfidf(brute_force.corpus(spark, texts)))
+    expected = [("a", 2.029172820795612), ("b", 3.757555406896782)]
+    assert_rows(search(index, "x y"), expected, tolerance=1e-12)
+    assert_rows(search(index, "once"), [("b", 0.9542425094393249)], tolerance=1e-12)
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_a_batch_equals_its_single_queries(spark, index, request, large):
     if large:
@@ -112,3 +121,13 @@ def test_approximate_matches_keep_their_promise(spark, index, many_queries, tier
         assert len(hits) == min(3, len(truth))
         assert hits == pytest.approx({doc: truth[doc] for doc in hits})
         assert sum(hits.values()) >= 0.9 * sum(sorted(truth.values())[-3:])
+
+
+def test_approximate_matches_do_not_depend_on_costs(spark, index, many_queries, monkeypatch):
+    terms, results = query_terms(brute_force.queries(spark, many_queries)), []
+    for overhead in (0, 10**12):
+        monkeypatch.setattr(top_matches, "_OVERHEAD_PER_CORE", overhead)
+        results.append(materialize(best_matches(index, terms, k=3, min_quality=0.5, short_list=3)))
+    assert_rows(results[0], results[1].collect())
+    exact = best_matches(index, terms, k=3)
+    assert not results[1].drop("score").exceptAll(exact.drop("score")).isEmpty()

@@ -68,7 +68,7 @@ def best_matches(
     ``postings`` are the index rows of ``terms``, with weights of zero or more. Lists of at most
     ``short_list`` postings are always read in full. Scores are always true scores. With
     ``min_quality`` below 1 the choice of documents may be approximate, but each query's scores add
-    up to at least that share of the best possible sum.
+    up to at least that share of the best possible sum. No row depends on the size of the cluster.
     """
     if not 0 < min_quality <= 1:
         raise ValueError(f"min_quality must be above 0 and at most 1, got {min_quality}")
@@ -88,7 +88,8 @@ class _TieredSearch:
     def best(self, terms: DataFrame, cutoff: int, min_quality: float = 1.0) -> DataFrame:
         """Each query's best documents, where terms in more than ``cutoff`` documents are common."""
         known = join_evenly(terms, self.lengths, "term", spread_by="query_id", reused=True)
-        if not self._long_lists_dominate(known, cutoff):
+        # Cost may choose between two exact methods, but never whether to approximate.
+        if min_quality == 1 and not self._long_lists_dominate(known, cutoff):
             return best_of(score_terms(self.postings, terms), self.k)
 
         marked = _with_common_sets(known, cutoff)
