@@ -118,6 +118,12 @@ def join_popular_in_place(
     return left.join(popular, keys).unionByName(shuffled)
 
 
+def most_popular(table: DataFrame, popularity: str) -> DataFrame:
+    """The rows with the highest ``popularity``, about as many as fit in a broadcast."""
+    cutoff = _lowest_that_fits(table, popularity)
+    return table.where(F.lit(False) if cutoff is None else _tier(popularity) >= cutoff)
+
+
 def look_up(
     stored: DataFrame, wanted: DataFrame, key: str, *, spread_by: Columns, reused: bool = False
 ) -> DataFrame:
