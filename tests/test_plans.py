@@ -13,15 +13,18 @@ STATEMENTS = {
     indexing.posting_blocks: indexing.POSTING_BLOCKS_SQL,
     indexing.champion_lists: indexing.CHAMPION_LISTS_SQL,
     indexing.positional_index: indexing.POSITIONAL_INDEX_SQL,
+    indexing.position_blocks: indexing.POSITION_BLOCKS_SQL,
     indexing.word_pair_index: indexing.WORD_PAIR_INDEX_SQL,
     indexing.index_per_owner: indexing.OWNER_INDEXES_SQL,
     indexing.file_vectors: indexing.FILE_VECTORS_SQL,
+    indexing.vector_blocks: indexing.VECTOR_BLOCKS_SQL,
     indexing.sorted_count_export: indexing.SORTED_COUNT_RECORDS_SQL,
     indexing.weight_new_files: indexing.VERSION_WEIGHTS_SQL,
     indexing.index_upsert: indexing.UPDATED_INDEX_SQL,
     archives.import_index_records: archives.IMPORTED_INDEX_SQL,
     archives.audit_stored_index: archives.INDEX_AUDIT_SQL,
     archives.merge_collections: archives.MERGED_INDEX_SQL,
+    archives.reconcile_stored_tf: archives.RECONCILED_FILES_SQL,
     archives.file_name_conflicts: archives.NAME_CONFLICTS_SQL,
     searching.keyword_search: searching.KEYWORD_SCORES_SQL,
     searching.matched_postings: searching.MATCHED_POSTINGS_SQL,
@@ -31,6 +34,7 @@ STATEMENTS = {
     searching.boolean_search: searching.BOOLEAN_SCORES_SQL,
     searching.prefix_search: searching.PREFIX_SCORES_SQL,
     searching.phrase_search: searching.PHRASE_HITS_SQL,
+    searching.indexed_phrase_search: searching.PHRASE_HITS_SQL,
     searching.proximity_search: searching.SHORTEST_SPANS_SQL,
     searching.cosine_search: searching.COSINE_TOP_TEN_SQL,
     searching.bm25_search: searching.BM25_TOP_TEN_SQL,
@@ -50,6 +54,8 @@ STATEMENTS = {
     search_log.search_log_replay: search_log.FILE_EXPOSURE_SQL,
     search_log.unknown_query_terms: search_log.UNKNOWN_TERMS_SQL,
     search_log.spelling_suggestions: search_log.SPELLING_SUGGESTIONS_SQL,
+    search_log.search_completions: search_log.COMPLETIONS_SQL,
+    search_log.point_in_time_search: search_log.PAST_TOP_TEN_SQL,
     evaluation.search_quality: evaluation.RANKING_QUALITY_SQL,
     evaluation.idf_division_impact: evaluation.DIVISION_IMPACT_SQL,
     evaluation.ranking_drift: evaluation.RANKING_DRIFT_SQL,

@@ -47,6 +47,12 @@ def test_positions_run_on_across_lines(occurrences, texts):
     assert_rows(occurrences.drop("following"), expected)
 
 
+def test_wanted_terms_keep_their_positions(spark, occurrences, texts):
+    wanted = brute_force.table(spark, "term", [("b",), ("d",), ("d",)])
+    found = positions.positions_of(brute_force.corpus(spark, texts), wanted)
+    assert_rows(found, occurrences.where("term IN ('b', 'd')").collect())
+
+
 def test_blocks_are_bounded_and_chain_into_whole_lists(occurrences, texts):
     expected = defaultdict(list)
     for doc, text in texts.items():

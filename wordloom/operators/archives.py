@@ -81,6 +81,39 @@ def merge_archive(tf: DataFrame, documents: DataFrame, archive: DataFrame) -> Da
     return index.select("term", "doc_id", "origin", "tfidf")
 
 
+def reconcile_archive(
+    tf: DataFrame, documents: DataFrame, archive: DataFrame, tolerance: float = 1e-6
+) -> DataFrame:
+    """``(doc_id, status, n_added, n_removed, n_changed, n_equal)``: ``tf`` against an archive.
+
+    The counts are of terms only in ``tf``, only stored, stored with another value, and the rest. A
+    name that is not among ``documents`` is ``orphaned``. The others are ``current`` if nothing
+    differs, ``unindexed`` if nothing is stored, and otherwise ``stale``.
+    """
+    today, stored = F.col("tf"), F.col("stored")
+    differs = F.abs(today - stored) > tolerance
+    conditions = {
+        "n_added": stored.isNull(),
+        "n_removed": today.isNull(),
+        "n_changed": differs,
+        "n_equal": ~differs,
+    }
+    tallies = (
+        tf.join(last_records(archive, "stored"), ["term", "doc_id"], "full")
+        .groupBy("doc_id")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+    )
+    listed = documents.select("doc_id", F.lit(True).alias("is_listed"))
+    status = (
+        F.when(F.col("is_listed").isNull(), "orphaned")
+        .when(F.expr("n_added + n_removed + n_changed = 0"), "current")
+        .when(F.expr("n_removed + n_changed + n_equal = 0"), "unindexed")
+        .otherwise("stale")
+    )
+    everyone = listed.join(tallies, "doc_id", "full").fillna(0, list(conditions))
+    return everyone.select("doc_id", status.alias("status"), *conditions)
+
+
 def name_conflicts(documents: DataFrame) -> DataFrame:
     """The document names that older readers of text records would merge or misread.
 

@@ -34,6 +34,32 @@ def term_positions(corpus: DataFrame) -> DataFrame:
     return occurrences.select("doc_id", position.alias("position"), "pair.*")
 
 
+def positions_of(corpus: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of ``term_positions`` whose ``term`` is in ``terms``.
+
+    The text is tokenised once. Of each row only its number of terms and the places of the wanted
+    ones are kept, so that no shuffle grows with the rest of the text.
+    """
+    # Filters cannot move below a generator, where they would tokenise each row a second time.
+    lines = corpus.select("*", F.explode(F.array(text.terms("text"))).alias("terms"))
+    occurrences = lines.select(
+        "doc_id",
+        "line_offset",
+        F.array_size("terms").alias("n_terms"),
+        F.posexplode(with_following(F.col("terms"))).alias("place", "pair"),
+    ).select("doc_id", "line_offset", "n_terms", "place", "pair.*")
+    wanted = materialize(terms.select("term", F.lit(True).alias("is_wanted")).distinct())
+    marked = join_evenly(occurrences, wanted, "term", "left", spread_by=["doc_id", "line_offset"])
+    kept = materialize(marked.where("is_wanted OR place = 0"))
+
+    sizes = kept.where("place = 0").select("doc_id", "line_offset", "n_terms")
+    offsets = value_range(sizes, "line_offset")
+    placed = fold_preceding(sizes, "doc_id", "line_offset", "n_terms", SUM, "before", offsets)
+    position = F.coalesce("before", F.lit(0)) + F.col("place") + 1
+    found = kept.where("is_wanted").join(placed, ["doc_id", "line_offset"])
+    return found.select("doc_id", position.alias("position"), "term", "following")
+
+
 def position_blocks(positions: DataFrame, block_size: int = 2**16) -> DataFrame:
     """``(term, doc_id, block, positions)``: the positional index, in the form to store and search.
 

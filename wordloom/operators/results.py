@@ -70,12 +70,8 @@ def related_terms(counts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame
     totals = materialize(matches.groupBy("query_id").agg(F.count("*").alias("n_matches")))
 
     def best_among(candidates: DataFrame, bars: DataFrame) -> DataFrame:
-        postings = join_popular_in_place(
-            held, candidates, "term", "df", spread_by="doc_id", reused=True
-        )
-        barred = join_evenly(matches, bars, "query_id", spread_by="doc_id", reused=True)
         scored = (
-            join_evenly(postings, barred, "doc_id", spread_by="term", spread_right_by="query_id")
+            _pairs_within_reach(held, candidates, matches, bars)
             .where(_dice(F.least("n_matches", "df")) >= F.col("bar") - RANKING_PRECISION)
             .groupBy("query_id", "term", "n_matches", "df")
             .agg(F.count("*").alias("n_both"))
@@ -87,8 +83,29 @@ def related_terms(counts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame
     widespread = materialize(frequencies.orderBy(F.desc("df"), "term").limit(2 * k))
     trial = best_among(widespread, totals.withColumn("bar", F.lit(0.0)))
     reached = trial.where(F.col("rank") == k).select("query_id", F.col("dice").alias("bar"))
-    bars = totals.join(reached, "query_id", "left").fillna(0.0, ["bar"])
-    return best_among(frequencies, materialize(bars))
+    bars = materialize(totals.join(reached, "query_id", "left").fillna(0.0, ["bar"]))
+    return best_among(frequencies, bars)
+
+
+def _pairs_within_reach(
+    held: DataFrame, frequencies: DataFrame, matches: DataFrame, bars: DataFrame
+) -> DataFrame:
+    """Each query's matching documents with those of their terms that could reach its bar.
+
+    A term's ``df`` must lie within a range for that. Its order of magnitude is part of the join
+    key, so the pairs outside the range are never formed.
+    """
+    bar = F.greatest(F.col("bar") - 2 * RANKING_PRECISION, F.lit(0.0))
+    lowest = F.floor(F.log2(F.greatest(bar * F.col("n_matches") / (2 - bar), F.lit(1.0))))
+    tiered = frequencies.withColumn("tier", F.floor(F.log2("df")))
+    highest = F.lit(tiered.agg(F.max("tier")).first()[0] or 0)
+    viable = materialize(tiered.where(F.col("tier") >= bars.agg(F.min(lowest)).scalar()))
+    postings = join_popular_in_place(held, viable, "term", "df", spread_by="doc_id", reused=True)
+    barred = join_evenly(matches, bars, "query_id", spread_by="doc_id", reused=True)
+    wanted = barred.withColumn("tier", F.explode(F.sequence(lowest, highest)))
+    return join_evenly(
+        postings, wanted, ["doc_id", "tier"], spread_by="term", spread_right_by="query_id"
+    )
 
 
 def _dice(n_both: Column) -> Column:

@@ -62,3 +62,25 @@ def unknown_terms(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
             F.max("asked_at").alias("last_asked_at"),
         )
     )
+
+
+def term_demand(requests: DataFrame) -> DataFrame:
+    """``(term, n_requests)``: how many requests hold each term."""
+    asked = requests.select(F.explode(text.term_set("text")).alias("term"))
+    return asked.groupBy("term").agg(F.count("*").alias("n_requests"))
+
+
+def completions(demand: DataFrame, frequencies: DataFrame, k: int = 5) -> DataFrame:
+    """``(prefix, rank, term, n_requests, df)``: the most searched indexed terms per beginning.
+
+    Ties go to the term in more documents. Each partition keeps its own ``k`` best per prefix before
+    the shuffle, so a prefix of one letter does not gather its share of the vocabulary.
+    """
+    lengths = F.explode(F.sequence(F.lit(1), F.length("term"))).alias("length")
+    beginnings = demand.join(frequencies, "term").select("*", lengths)
+    best_first = Window.partitionBy("prefix").orderBy(F.desc("n_requests"), F.desc("df"), "term")
+    return (
+        beginnings.withColumn("prefix", F.left("term", "length"))
+        .select("prefix", F.row_number().over(best_first).alias("rank"), "term", "n_requests", "df")
+        .where(F.col("rank") <= k)
+    )

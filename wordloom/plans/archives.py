@@ -76,6 +76,34 @@ def merge_collections(spark: SparkSession, data_dir: str, output: str | None = N
     return by_file(stored(merged, output, write_by_term), "*")
 
 
+RECONCILED_FILES_SQL = f"""
+WITH {sql.index(sql.LISTED_LINES)}, {sql.valid_records("tf_records")},
+archived AS (
+    SELECT term, file_name, last(value ORDER BY shard, line_offset) AS old FROM valid GROUP BY ALL
+),
+tallies AS (
+    SELECT file_name, bool_or(modified_at IS NOT NULL) AS listed,
+        count(tf) FILTER (old IS NULL) AS n_added, count(old) FILTER (tf IS NULL) AS n_removed,
+        count(*) FILTER (abs(tf - old) > 1e-6) AS n_changed,
+        count(*) FILTER (abs(tf - old) <= 1e-6) AS n_equal
+    FROM weights FULL JOIN archived USING (term, file_name) FULL JOIN corpus_files USING (file_name)
+    GROUP BY ALL
+)
+SELECT file_name, CASE WHEN NOT listed THEN 'orphaned'
+    WHEN n_added + n_removed + n_changed = 0 THEN 'current'
+    WHEN n_removed + n_changed + n_equal = 0 THEN 'unindexed' ELSE 'stale' END AS status,
+    n_added, n_removed, n_changed, n_equal
+FROM tallies
+"""
+
+
+def reconcile_stored_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files must be indexed, indexed again or dropped, going by an old run's frequencies."""
+    warehouse = Warehouse(spark, data_dir)
+    tf, archive = term_frequency(warehouse.listed_corpus, base=10), warehouse.archive("tf_records")
+    return by_file(archives.reconcile_archive(tf, warehouse.files, archive), "*")
+
+
 NAME_CONFLICTS_SQL = r"""
 SELECT file_name, lower(file_name) AS folded_name,
     count(*) OVER (PARTITION BY lower(file_name)) - 1 AS n_twins,

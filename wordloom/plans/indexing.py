@@ -68,6 +68,8 @@ def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BLOCK_SIZE = 256
+_POSITIONS_PER_BLOCK = 4096
+_TERMS_PER_BLOCK = 512
 
 POSTING_BLOCKS_SQL = f"""
 WITH {sql.INDEX},
@@ -114,6 +116,21 @@ def positional_index(spark: SparkSession, data_dir: str, output: str | None = No
     return by_file(positions.whole_position_lists(blocks), "*")
 
 
+POSITION_BLOCKS_SQL = f"""
+WITH {sql.POSITIONS}
+SELECT term, file_name, (pos - 1) // {_POSITIONS_PER_BLOCK} AS block,
+    list(pos ORDER BY pos) AS positions
+FROM positions GROUP BY ALL
+"""
+
+
+def position_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored positional index by stretches of 4,096 positions, so no row grows with a file."""
+    occurrences = positions.term_positions(Warehouse(spark, data_dir).corpus)
+    blocks = positions.position_blocks(occurrences, _POSITIONS_PER_BLOCK)
+    return by_file(stored(blocks, output, write_by_term), "*")
+
+
 WORD_PAIR_INDEX_SQL = f"""
 WITH {sql.POSITIONS},
 pairs AS (
@@ -179,6 +196,27 @@ def file_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
     return by_file(stored(packed, filesystem.join(output, "vectors")), "*")
 
 
+VECTOR_BLOCKS_SQL = f"""
+WITH {sql.INDEX},
+entries AS (
+    SELECT *, dense_rank() OVER (ORDER BY term) - 1 AS term_id, count(*) OVER own AS n_terms,
+        sqrt(sum(tfidf * tfidf) OVER own) AS length
+    FROM weights WINDOW own AS (PARTITION BY file_name)
+)
+SELECT file_name, if(n_terms > {_TERMS_PER_BLOCK}, term_id // {_TERMS_PER_BLOCK}, 0) AS block,
+    max(length) AS norm, n_terms, list(term_id ORDER BY term_id) AS term_ids,
+    list(tfidf / length ORDER BY term_id) AS weights
+FROM entries WHERE length > 0 GROUP BY ALL
+"""
+
+
+def vector_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit vectors of the files in rows of at most 512 terms, so no row grows with a file."""
+    warehouse = Warehouse(spark, data_dir)
+    index = weights.build_index(warehouse.corpus, warehouse.n_docs)
+    return by_file(vectors.vector_blocks(index, vectors.number_terms(index), _TERMS_PER_BLOCK), "*")
+
+
 SORTED_COUNT_RECORDS_SQL = f"""
 WITH {sql.INDEX}
 SELECT row_number() OVER (ORDER BY term, file_name) AS position,

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordloom.operators import estimates, search_log, spelling
+from wordloom.operators import estimates, history, search_log, spelling
 from wordloom.operators.tokens import distinct_terms
 from wordloom.operators.top_matches import DistinctQueries, best_matches
 from wordloom.operators.weights import build_index, doc_word_count, document_frequency
 from wordloom.plans import sql
-from wordloom.plans.common import by_file
+from wordloom.plans.common import by_file, stored
+from wordloom.scaling.scratch import materialize
+from wordloom.sources.tables import write_by_term
 from wordloom.sources.warehouse import Warehouse
 
 FILE_EXPOSURE_SQL = f"""
@@ -93,3 +96,72 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     frequencies = document_frequency(doc_word_count(warehouse.corpus))
     return spelling.spelling_suggestions(distinct_terms(warehouse.table("search_log")), frequencies)
+
+
+COMPLETIONS_SQL = f"""
+WITH {sql.INDEX}, {sql.REQUEST_TERMS},
+candidates AS (
+    SELECT term, count(*) AS n_requests, df FROM query_terms JOIN frequencies USING (term)
+    GROUP BY ALL
+),
+beginnings AS (SELECT *, term[:unnest(range(1, length(term) + 1))] AS prefix FROM candidates)
+SELECT prefix,
+    row_number() OVER (PARTITION BY prefix ORDER BY n_requests DESC, df DESC, term)::INT AS rank,
+    term, n_requests, df
+FROM beginnings QUALIFY rank <= 5
+"""
+
+
+def search_completions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A stored type-ahead table: per word beginning, the five most searched words with matches."""
+    warehouse = Warehouse(spark, data_dir)
+    demand = materialize(search_log.term_demand(warehouse.requests))
+    frequencies = document_frequency(doc_word_count(warehouse.corpus, only_terms=demand))
+    return stored(search_log.completions(demand, frequencies), output)
+
+
+PAST_TOP_TEN_SQL = f"""
+WITH {sql.REQUEST_TERMS},
+events AS (
+    SELECT file_name, epoch_us(changed_at) AS since, action = 'put' AS live, body FROM file_changes
+    WHERE action IN ('put', 'remove')
+    QUALIFY row_number() OVER (PARTITION BY file_name, changed_at ORDER BY change_id DESC) = 1
+    UNION ALL SELECT file_name, {history.ALWAYS}, true, string_agg(line, ' ')
+    FROM corpus_files LEFT JOIN corpus_lines USING (file_name) GROUP BY file_name
+),
+versions AS (
+    SELECT *,
+        lead(since, 1, {history.FOREVER}) OVER (PARTITION BY file_name ORDER BY since) AS until
+    FROM events QUALIFY live
+),
+counts AS (
+    SELECT *, count(*) AS n
+    FROM (SELECT file_name, since, until, unnest({sql.terms("body")}) AS term FROM versions)
+    GROUP BY ALL
+),
+moments AS (
+    SELECT request_id AS query_id, epoch_us(asked_at) AS instant, count(*) AS n_docs
+    FROM requests JOIN versions ON since <= epoch_us(asked_at) AND epoch_us(asked_at) < until
+    GROUP BY ALL
+),
+matches AS (
+    SELECT query_id, file_name,
+        (1 + log10(n)) * log10(1 + n_docs // count(*) OVER (PARTITION BY query_id, term)) AS tfidf
+    FROM moments JOIN query_terms USING (query_id) JOIN counts USING (term)
+    WHERE since <= instant AND instant < until
+),
+scores AS (SELECT query_id AS request_id, file_name, sum(tfidf) AS score FROM matches GROUP BY ALL)
+SELECT request_id, {sql.place("request_id", "score", "file_name")}::INT AS rank, file_name, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
+def point_in_time_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each logged request's ten best files at its time, from a stored index of all versions."""
+    warehouse = Warehouse(spark, data_dir)
+    changes = warehouse.table("file_changes")
+    versions = history.versioned_index(warehouse.files, warehouse.listed_corpus, changes)
+    answers = history.search_as_of(stored(versions, output, write_by_term), warehouse.requests)
+    return by_file(answers, F.col("query_id").alias("request_id"), "rank", "file_name", "score")

@@ -12,8 +12,8 @@ from wordloom.operators import positions, query_syntax, results, scoring, search
 from wordloom.operators.tokens import distinct_terms
 from wordloom.operators.weights import build_index, counts_and_lengths, doc_word_count
 from wordloom.plans import sql
-from wordloom.plans.common import DEFAULT_QUERY, by_file, saved_query_index, whole_index
-from wordloom.scaling.scratch import scratch_path
+from wordloom.plans.common import DEFAULT_QUERY, by_file, saved_query_index, stored, whole_index
+from wordloom.scaling.scratch import materialize, scratch_path
 from wordloom.sources.tables import read_table, write_by_term
 from wordloom.sources.warehouse import Warehouse
 
@@ -162,10 +162,22 @@ SELECT query_id, file_name, count(*) AS n_hits, min(start) AS first_position FRO
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in which a saved query's words stand in a row, and how often they do."""
     warehouse = Warehouse(spark, data_dir)
-    occurrences = positions.term_positions(warehouse.corpus)
+    occurrences = positions.positions_of(warehouse.corpus, distinct_terms(warehouse.saved_queries))
     return by_file(positions.phrase_search(occurrences, warehouse.saved_queries), "*")
 
 
+def indexed_phrase_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """``phrase_search`` from a stored positional index, of which only the query terms are read."""
+    warehouse = Warehouse(spark, data_dir)
+    blocks = positions.position_blocks(positions.term_positions(warehouse.corpus))
+    terms = distinct_terms(warehouse.saved_queries)
+    needed = search.postings_of(stored(blocks, output, write_by_term), terms)
+    hits = positions.phrase_search(positions.indexed_positions(needed), warehouse.saved_queries)
+    return by_file(hits, "*")
+
+
 SHORTEST_SPANS_SQL = f"""
 WITH {sql.POSITIONS}, {sql.QUERY_TERMS},
 ends AS (SELECT query_id, file_name, pos AS stop FROM query_terms JOIN positions USING (term)),
@@ -184,7 +196,7 @@ def proximity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that hold all of a saved query's words, and how close together those come."""
     warehouse = Warehouse(spark, data_dir)
     terms = search.query_terms(warehouse.saved_queries)
-    occurrences = positions.term_positions(warehouse.corpus)
+    occurrences = positions.positions_of(warehouse.corpus, terms)
     return by_file(positions.proximity_search(occurrences, terms), "*")
 
 
@@ -350,5 +362,5 @@ def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _index_for(warehouse: Warehouse, query: str) -> DataFrame:
     """The part of the index that one query needs."""
-    asked = warehouse.spark.sql("VALUES (0) AS asked (query_id)").withColumn("text", F.lit(query))
-    return build_index(warehouse.corpus, warehouse.n_docs, only_terms=search.query_terms(asked))
+    terms = materialize(search.terms_of(warehouse.spark, query))
+    return build_index(warehouse.corpus, warehouse.n_docs, only_terms=terms)
