@@ -26,9 +26,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The result has the statement's columns and, in any order, its rows."""
+    """The result has the statement's columns and types and, in any order, its rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(table_rows(actual), table_rows(expected))
 
 
@@ -52,6 +53,17 @@ def table_rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def _kind(kind: pa.DataType) -> Any:
+    """A type without what the engines spell differently; DuckDB widens sums of integers."""
+    if pa.types.is_list(kind):
+        return [_kind(kind.value_type)]
+    if pa.types.is_struct(kind):
+        return {field.name: _kind(field.type) for field in kind}
+    if pa.types.is_timestamp(kind):
+        return "timestamp"
+    return pa.int64() if kind == pa.decimal128(38, 0) else kind
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, (float, list, dict, type(None)))]
     floats = [value for value in row if isinstance(value, float)]
