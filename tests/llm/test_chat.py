@@ -95,7 +95,9 @@ def test_an_empty_log_gives_no_rows_and_no_plan_uses_python(spark):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
-@pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("<a>", "\\b", "<c>"), ("<a>", "<b>", "##")])
+@pytest.mark.parametrize(
+    "markers", [("<", "<b>", "<c>"), ("<a>", "\\b", "<c>"), ("<a>", "<b>", "##")]
+)
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

@@ -26,9 +26,10 @@ def clusters():
     labels = (random.random(len(vectors)) < 0.2).astype(int)
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    is_link = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    is_link = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(is_link, False)
     roots = smallest_reachable(len(units), np.argwhere(is_link).tolist())
-    rows = [(i, vector.tolist(), int(label)) for i, (vector, label) in enumerate(zip(vectors, labels))]
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     return rows, Counter((i, is_link[i].sum(), root, root == i) for i, root in enumerate(roots))
 
 
@@ -48,7 +49,7 @@ def test_odd_vectors(spark):
     rows = [(i, vector, 1) for i, vector in enumerate(unusable)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (None, [2.0, 4.0], 1)]
+    rows += [(30, [1.0, 2.0], 1)] * 2 + [(31, [1e300, 2e300], 1), (None, [2.0, 4.0], 1)]
     linked = [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (None, 3, 30, False)]
     assert bag(embedding_classes(table(spark, rows))) == Counter(alone + linked)
 

@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, bag, documents, with_clashes
-from wordloom.llm.language import Training, identify_languages, keep_identified, train_language_model
+from wordloom.llm.language import (
+    Training,
+    identify_languages,
+    keep_identified,
+    train_language_model,
+)
 from wordloom.llm.queries import document_languages, load
 
 
@@ -24,8 +29,8 @@ def unseen(spark, medium_warehouse):
 
 
 def test_held_out_accuracy(spark, medium_warehouse):
-    judged = document_languages(spark, medium_warehouse).join(load(spark, medium_warehouse), "doc_id")
-    held_out = judged.where("held_out").collect()
+    judged = document_languages(spark, medium_warehouse).where("held_out")
+    held_out = judged.join(load(spark, medium_warehouse), "doc_id").collect()
     assert len(held_out) > 200
     assert np.mean([row.lang_pred == row.lang for row in held_out]) > 0.97
     assert np.mean([row.accepted for row in held_out]) > 0.98
@@ -33,8 +38,12 @@ def test_held_out_accuracy(spark, medium_warehouse):
 
 def test_scores_on_short_snippets_are_calibrated(model, unseen):
     random = Random(13)
-    snippets = [(row.lang, row.text[at : at + random.randrange(4, 20)]) for row in unseen for at in (200, 400)]
-    results = np.array([(p == lang, score) for lang, text in snippets for p, score in [model.predict(text)]])
+    predictions = [
+        (row.lang, *model.predict(row.text[start : start + random.randrange(4, 20)]))
+        for row in unseen
+        for start in (200, 400)
+    ]
+    results = np.array([(predicted == lang, score) for lang, predicted, score in predictions])
     is_sure = results[:, 1] > 0.9
     assert abs(results[:, 0].mean() - results[:, 1].mean()) < 0.06
     assert results[is_sure, 0].mean() > 0.95 > results[~is_sure, 0].mean()
@@ -60,7 +69,8 @@ def test_odd_rows(spark, model, unseen):
 
 def test_the_sample_does_not_depend_on_partitioning(spark, small_warehouse, unseen):
     docs, training = load(spark, small_warehouse), Training(max_rows=60, steps=300)
-    first, second = (train_language_model(with_clashes(d), training) for d in (docs, docs.repartition(3)))
+    first = train_language_model(docs, training)
+    second = train_language_model(with_clashes(docs).repartition(3), training)
     assert first.languages == ["de", "en", "es", "fr"]
     assert first.predict(unseen[0].text[:15]) == second.predict(unseen[0].text[:15])
 
@@ -70,4 +80,5 @@ def test_with_one_language_or_none_only_texts_without_letters_go(spark, lang):
     docs = documents(spark, [(1, "some words"), (2, "123"), (3, None)])
     model = train_language_model(docs.withColumn("lang", F.lit(lang)), Training(steps=10))
     verdicts = identify_languages(docs, model).select("doc_id", "lang_pred", "accepted")
-    assert sorted(verdicts.collect()) == [(1, lang or "und", True), (2, "und", False), (3, "und", False)]
+    expected = [(1, lang or "und", True), (2, "und", False), (3, "und", False)]
+    assert sorted(verdicts.collect()) == expected

@@ -50,7 +50,8 @@ def test_every_notice_in_the_sample_is_found_and_nothing_else(spark, medium_ware
         "MIT License": "MIT",
         "All rights reserved": "proprietary",
     }
-    rows = document_licenses(spark, medium_warehouse).join(load(spark, medium_warehouse), "doc_id").collect()
+    scanned = document_licenses(spark, medium_warehouse)
+    rows = scanned.join(load(spark, medium_warehouse), "doc_id").collect()
     assert sum(row.has_license for row in rows) > 10
     for row in rows:
         assert row.licenses == [family for sign, family in signs.items() if sign in row.text]

@@ -20,7 +20,9 @@ def brute_force(rows, rule=LineRule()):
         for line in (text or "").split("\n"):
             holders[key(line)] |= {doc_id} - {None}
     keepers = {
-        k: max(ids) for k, ids in holders.items() if len(k) >= rule.min_chars and len(ids) >= rule.min_docs
+        k: max(ids)
+        for k, ids in holders.items()
+        if len(k) >= rule.min_chars and len(ids) >= rule.min_docs
     }
     result = Counter()
     for doc_id, text in rows:
@@ -41,7 +43,8 @@ def corpus():
 
     rows = [(i, "\n".join(line() for _ in range(random.randrange(1, 9)))) for i in range(-5, 150)]
     rows += enumerate(ODD_TEXTS, 200)
-    return [*rows, *rows[:9], (None, common[0]), (3, common[0]), (300, f"{common[1]}\nok\n" * 20_000)]
+    rows += [*rows[:9], (None, common[0]), (3, common[0])]
+    return [*rows, (300, f"{common[1]}\nok\n" * 20_000)]
 
 
 @pytest.mark.parametrize("n_batches", [1, 4])

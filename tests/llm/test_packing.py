@@ -44,7 +44,8 @@ def test_pieces_make_up_every_document(spark, small_warehouse, settings, name):
     texts += ["".join(random.choices(" \t\n\x1c\x85\xa0　'.sdl1é語🙂", k=30)) for _ in range(300)]
     texts += [row.text for row in load(spark, small_warehouse).collect()]
     docs = with_clashes(documents(spark, enumerate(texts)))
-    pieces = pack_documents(docs, tokenizer_path(name), 128, end_id=7, group_bytes=100_000).collect()
+    packed = pack_documents(docs, tokenizer_path(name), 128, end_id=7, group_bytes=100_000)
+    pieces = packed.collect()
 
     assert_gapless(pieces, 128)
     ids = defaultdict(list)

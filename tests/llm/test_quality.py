@@ -19,7 +19,7 @@ def brute_force(text):
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
+    repeated = len({i + k for i, w in enumerate(windows) if counts[w] > 1 for k in range(5)})
     return (
         len(words),
         sum(map(len, words)),
@@ -32,7 +32,7 @@ def brute_force(text):
 
 def test_measures_equal_brute_force(spark):
     random = Random(11)
-    texts = [*ODD_TEXTS, "ha " * 200_000, prose(random, 200_000), "a b c d e a b c d e", "x" * 10**6]
+    texts = [*ODD_TEXTS, "ha " * 200_000, prose(random, 200_000), "a b c d e " * 2, "x" * 10**6]
     pieces = ["a", "b", "A", "#|", "é🙂", " ", " ", " ", "\n", "\r", "\xa0"]
     texts += ["".join(random.choices(pieces, k=random.randrange(400))) for _ in range(200)]
     texts += [prose(random, random.randrange(60), vocabulary=3) for _ in range(200)]
@@ -66,7 +66,8 @@ def test_lines_go_first_and_documents_that_lose_too_much_follow(spark):
     mostly_menu = "\n".join([prose(random, 12), " | ".join(prose(random, 40).split())])
     docs = with_clashes(documents(spark, [(1, f"{menu}\n{body}\n"), (2, mostly_menu), (3, None)]))
     verdicts = assess_quality(docs).select("doc_id", "n_removed_lines", "reason")
-    assert sorted(verdicts.collect()) == [(1, 1, None), (2, 1, "lost_too_much"), (3, 0, "too_short")]
+    expected = [(1, 1, None), (2, 1, "lost_too_much"), (3, 0, "too_short")]
+    assert sorted(verdicts.collect()) == expected
     assert bag(keep_good_documents(docs)) == bag(with_clashes(documents(spark, [(1, f"{body}\n")])))
     assert keep_good_documents(documents(spark, [])).collect() == []
 
@@ -74,7 +75,8 @@ def test_lines_go_first_and_documents_that_lose_too_much_follow(spark):
 def test_verdicts_agree_with_the_labels(spark, medium_warehouse):
     labels = load(spark, medium_warehouse, "labels")
     judged = document_quality(spark, medium_warehouse).join(labels, "doc_id")
-    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    by_label = judged.where("NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 

@@ -40,7 +40,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     odd = [(100 + i, text, None) for i, text in enumerate(ODD_TEXTS)] + [(120, "buy " * 50, "aa")]
     foreign = [(130, line(40, ("ж", "щи", "ды", "ю", "фэ")), None)]
     sharing = [(140 + i, f"{banner}\n{line(60)}", "aa") for i in range(6)]
-    copies = [(150, base, "aa"), (151, base + " kamo.", "aa"), (None, base, "aa"), (150, base, "aa")]
+    copies = [(150, base, "aa")] * 2 + [(151, base + " kamo.", "aa"), (None, base, "aa")]
     rows = [(*row, None, len(row[1] or "")) for row in clean + odd + foreign + sharing + copies]
     docs = with_clashes(spark.createDataFrame(rows, SCHEMA))
 
@@ -54,7 +54,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
         return sorted((row[0] for row in some_rows), key=str)
 
     assert ids(results["quality_rules"]) == ids(clean + foreign + sharing + copies)
-    assert ids(results["language_id"]) == ids(results["line_dedup"]) == ids(clean + sharing + copies)
+    for name in ("language_id", "line_dedup"):
+        assert ids(results[name]) == ids(clean + sharing + copies)
     assert [row.doc_id for row in results["line_dedup"] if banner in row.text] == [145]
     kept = results["near_duplicates"]
     assert ids(kept) == ids(clean + sharing + copies[:1])

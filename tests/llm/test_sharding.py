@@ -81,7 +81,8 @@ def test_resharding_balances_and_leaves_unaffected_files_alone(spark, tmp_path,
 def test_odd_rows(spark, tmp_path, as_if_large):
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (None, "x"), (1, "é" * 500_000)]
     docs = documents(spark, rows)
-    old = ShardedSet.create(docs.withColumn("slot", F.lit(9)), F.col("doc_id") % 2, str(tmp_path / "a"))
+    slotted = docs.withColumn("slot", F.lit(9))
+    old = ShardedSet.create(slotted, F.col("doc_id") % 2, str(tmp_path / "a"))
     assert_holds(old.reshard(8, str(tmp_path / "b")), docs)
 
 

@@ -59,16 +59,16 @@ def tiles(members: DataFrame) -> DataFrame:
     and ``TILE``, with the member's ``block``: a tile is for the pairs between its blocks ``low``
     and ``high``, or within the block if they are the same.
     """
-    weight = (F.col("size") + _MEMBER_WEIGHT) / BLOCK_WEIGHT
+    active, n_active, n_idle = F.col("active"), F.col("n_active"), F.col("n_idle")
+    share = F.least((F.col("size") + _MEMBER_WEIGHT) / BLOCK_WEIGHT, F.lit(1))
     counts = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("active"), F.least(weight, F.lit(1))))).alias("n_active"),
-        F.ceil(F.sum(F.when(F.col("active"), 0).otherwise(F.least(weight, F.lit(1))))).alias("n_idle"),
+        F.ceil(F.sum(F.when(active, share))).alias("n_active"),
+        F.ceil(F.sum(F.when(active, 0).otherwise(share))).alias("n_idle"),
         F.count("*").alias("n_members"),
     )
     wanted = materialize(counts.where("n_active > 0 AND n_members > 1"))
     counted = join_evenly(members, wanted, "group", spread_by="node")
 
-    active, n_active, n_idle = F.col("active"), F.col("n_active"), F.col("n_idle")
     lot = F.xxhash64("node")
     block = F.when(active, F.pmod(lot, n_active)).otherwise(n_active + F.pmod(lot, n_idle))
     partners = F.sequence(F.lit(0), F.when(active, n_active + n_idle).otherwise(n_active) - 1)

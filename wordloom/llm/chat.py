@@ -154,7 +154,7 @@ def _event(seq: Column, kind: Column, role: Column, text: Column) -> Column:
 
 
 def _fold(events: Column) -> Column:
-    """The one event that does what the sorted ``events`` do: the last reset and the deltas since."""
+    """One event that does what the sorted ``events`` do: the last reset and the deltas since."""
 
     def since(first: Column) -> Column:
         role = F.try_element_at(F.array_compact(events["role"]), F.lit(-1))

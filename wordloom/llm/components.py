@@ -32,6 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def label_members(members: DataFrame, edges: DataFrame, id_column: str) -> DataFrame:
     """Add ``component_id``: the smallest id among the members that a member's ``node`` can reach.
 
+    Also adds the ``component_size`` in members, and the component's smallest node as ``root``.
     Members of one node are connected. A member whose node is null is a component of its own.
     """
     rooted = join_evenly(members, connected_components(edges), "node", "left", spread_by=id_column)
@@ -51,5 +52,5 @@ def label_members(members: DataFrame, edges: DataFrame, id_column: str) -> DataF
 
 def _downward(edges: DataFrame, one: Column, another: Column) -> DataFrame:
     """Each link once, from its larger end ``node`` to its smaller end ``other``."""
-    ends = edges.select(F.greatest(one, another).alias("node"), F.least(one, another).alias("other"))
+    ends = edges.select(F.greatest(one, another), F.least(one, another)).toDF("node", "other")
     return materialize(ends.where(F.col("node") != F.col("other")).distinct())

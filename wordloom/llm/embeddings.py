@@ -100,7 +100,8 @@ def embedding_classes(
         twins = distinct.select("node", F.col("copies") - 1)
         counts = found.select("node", "n_links").union(twins).where("n_links > 0").groupBy("node")
         totals = materialize(counts.agg(F.sum("n_links").alias("n_links")))
-        members = label_members(rows.select("vec_id", "node"), found.select("node", "other"), "vec_id")
+        edges = found.select("node", "other")
+        members = label_members(rows.select("vec_id", "node"), edges, "vec_id")
         return join_evenly(members, totals, "node", "left", spread_by="vec_id").select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -112,7 +113,7 @@ def embedding_classes(
 
 
 def _same_step(ratio: float) -> float:
-    """The chance that one projection cannot part two points, if a step is ``ratio`` of their gap."""
+    """The chance that two points project into one step, if that is ``ratio`` times their gap."""
     tail = math.sqrt(2 / math.pi) / ratio * -math.expm1(-(ratio**2) / 2)
     return math.erf(ratio / math.sqrt(2)) - tail
 
@@ -167,7 +168,7 @@ def _compare(neighbourhoods: DataFrame, distinct: DataFrame, min_cosine: float)
         return _tile_links(tile.sort_by("node"), min_cosine)
 
     filled = join_evenly(placed, candidates, "node", spread_by=TILE).groupBy(*TILE)
-    return materialize(filled.applyInArrow(link_within, "node binary, n_links bigint, other binary"))
+    return materialize(filled.applyInArrow(link_within, "node binary, n_links long, other binary"))
 
 
 def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:

@@ -63,9 +63,8 @@ def drop_near_duplicates(
     ties = materialize(grouped.where(is_first).groupBy("root").count().where("count > 1"))
     if ties.isEmpty():
         return kept.select("row.*")
-    untied, tied = (
-        join_evenly(kept, ties, "root", how, spread_by="row_key") for how in ("left_anti", "left_semi")
-    )
+    untied = join_evenly(kept, ties, "root", "left_anti", spread_by="row")
+    tied = join_evenly(kept, ties, "root", "left_semi", spread_by="row")
     chosen = tied.groupBy("root").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return untied.select("row.*").union(chosen.select("row.*"))
 
@@ -122,18 +121,19 @@ def _suspects(texts: DataFrame, shingle_words: int, scheme: PartEnum, n_elements
     def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start, stop in bounded_ranges(bytes_of(batch["text"])[1], _SLICE_BYTES):
             items, firsts = np.unique(batch["item"][start:stop].to_numpy(), return_index=True)
-            keys, holders = [], []
-            for item, elements in zip(items, _sets(batch["text"].take(start + firsts), shingle_words)):
+            keys, holders, distinct = [], [], batch["text"].take(start + firsts)
+            for item, elements in zip(items, _sets(distinct, shingle_words)):
                 for signatures, needed in scheme.sign(elements):
                     keys.append(signatures)
                     holders.append((item, needed))
             if keys:
-                yield np.concatenate(keys), np.repeat(np.array(holders, HOLDER), list(map(len, keys)))
+                yield np.concatenate(keys), np.array(holders, HOLDER).repeat(list(map(len, keys)))
 
     n_keys = int(n_elements * scheme.signatures_per_element())
     shared = shared_keys(texts.select(_item(), "text"), sign, n_keys)
     by_text = shared.groupBy("item", F.col("tag").alias("needed"))
-    return materialize(by_text.agg(F.collect_set("key").alias("keys")).where("size(keys) >= needed"))
+    gathered = by_text.agg(F.collect_set("key").alias("keys"))
+    return materialize(gathered.where("size(keys) >= needed"))
 
 
 def _pivot_pairs(suspects: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class Training:
 
 
 class LanguageModel:
-    """A classifier that is fitted to ``(language, text)`` examples and calibrated on some of them."""
+    """A classifier fitted to ``(language, text)`` examples and calibrated on some of them."""
 
     def __init__(self, examples: Sequence[tuple[str, str]], training: Training = Training()):
         categories = (unicodedata.category(chr(point)) for point in range(sys.maxunicode + 1))
@@ -58,10 +58,11 @@ class LanguageModel:
         random = np.random.default_rng(training.seed)
         # Embeddings start at zero, so a subword that was never seen says nothing.
         self._embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
-        self._output = random.standard_normal((training.dimensions, len(self.languages)), np.float32)
+        shape = (training.dimensions, len(self.languages))
+        self._output = random.standard_normal(shape, np.float32)
         self._scale, self._length_power, self._longest, self._min_known = 1.0, 0.0, 1, 0.0
 
-        texts = [[text for name, text in examples if name == language] for language in self.languages]
+        texts = [[text for name, text in examples if name == own] for own in self.languages]
         if texts:
             stride = _CALIBRATION_STRIDE
             fitted = [[t for i, t in enumerate(own, 1) if i % stride] for own in texts]
@@ -84,7 +85,7 @@ class LanguageModel:
         return self.languages[chances.argmax()], float(chances.max()) if is_familiar else 0.0
 
     def _subwords(self, text: str) -> np.ndarray:
-        """The buckets of all n-grams within words, which count the gaps around them as their own."""
+        """The buckets of all n-grams within words, each with the gaps before and after it."""
         points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
         in_word = self._is_in_word[points]
         points = points * in_word + np.uint32(1)
@@ -161,7 +162,8 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     start = F.pmod(F.hash("text"), slack + 1) + 1
     excerpt = F.col("text").substr(start, F.lit(training.excerpt_chars))
     with scratch_scope(labelled.sparkSession):
-        counted = join_evenly(rows, materialize(rows.groupBy("lang").count()), "lang", spread_by="text")
+        sizes = materialize(rows.groupBy("lang").count())
+        counted = join_evenly(rows, sizes, "lang", spread_by="text")
         drawn = counted.withColumn("place", chance * F.col("count"))
         near_front = drawn.where(F.col("place") < training.max_rows)
         excerpts = near_front.select("place", "lang", excerpt.alias("text")).distinct()

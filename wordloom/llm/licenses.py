@@ -29,7 +29,9 @@ BACKGROUND_CHARS = 600
 # A paragraph runs on over line breaks, until a blank line or a line that ends a sentence.
 _PARAGRAPH_BREAK = re.compile(r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))")
 _TO_WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
-_LICENCE_CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|public domain|redistribut|cc[ -]by"
+_LICENCE_CUE = (
+    r"(?i)licen[cs]|copyright|rights reserved|permission|public domain|redistribut|cc[ -]by"
+)
 _LONGEST_NGRAM = 3
 _SLICE_BYTES = 1 << 20
 _EXAMPLES_PER_CLASS = 250
@@ -73,7 +75,7 @@ class LicenseModel:
         return _sigmoid(self._logits(paragraphs))
 
     def match(self, paragraph: str, family: str) -> float:
-        """The largest share of any of a family's templates, in word pairs, that a paragraph holds."""
+        """The most that a paragraph holds of any template of a family, as a share of word pairs."""
         pairs = _word_pairs(paragraph)
         return max(len(template & pairs) / len(template) for template in self._templates[family])
 
@@ -149,7 +151,7 @@ def train_license_model(docs: DataFrame, max_rows: int = 2000, seed: int = 0) ->
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_match: float = 0.6
 ) -> DataFrame:
-    """Add ``notices``, found in every paragraph of the text, and their sorted families, ``licenses``.
+    """Add the ``notices`` in all paragraphs of the text, and their sorted families, ``licenses``.
 
     A notice has its paragraph's ``start`` and ``length`` in code points, a ``family``, that
     family's ``probability``, and the ``match`` with its templates. A paragraph may give notices of
@@ -179,7 +181,8 @@ def scan_licenses(
             chances = shared.value.probabilities([paragraph for _, _, paragraph in found])
             for hit in np.flatnonzero(chances.max(axis=1) >= min_probability):
                 row, start, paragraph = found[hit]
-                notices[row] += [(start, len(paragraph), *f) for f in findings(paragraph, chances[hit])]
+                for finding in findings(paragraph, chances[hit]):
+                    notices[row].append((start, len(paragraph), *finding))
         return pa.array(notices, pa.list_(_NOTICE_TYPE))
 
     summary = let(

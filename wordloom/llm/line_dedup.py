@@ -65,14 +65,14 @@ def without_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> Data
     """The rows of ``docs``, with their own columns and the text that ``dedup_lines`` leaves."""
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = dedup_lines(docs.select("doc_id", "text", others), rule)
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 class LineIndex:
     """The lines of a growing corpus, kept in ``folder``. There is one writer at a time.
 
     A run has, per hash, its number of documents and the largest of their ids. A batch counts once
-    its manifest is written, so one that fails can be added again. No document may be in two batches.
+    its manifest is written, so a failed one can be added again. No document may be in two batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: LineRule = LineRule()):
@@ -124,7 +124,7 @@ class LineIndex:
         return frequent.select("hash", "keeper")
 
     def clean(self, docs: DataFrame) -> DataFrame:
-        """What ``dedup_lines`` on all batches so far would return for ``docs``, which are in them."""
+        """What ``dedup_lines`` on all batches so far would return for ``docs`` among them."""
         lines = _hashed_lines(docs, self.rule)
         drops = materialize_only(self.spark, lambda: _drops(materialize(lines), self.repeated()))
         return _without(docs, drops)
@@ -154,7 +154,7 @@ class LineIndex:
 
 
 def _merge_pair(newer: DataFrame, older: DataFrame) -> DataFrame:
-    # A join, not a grouped union: Spark 4.1 can leave equal keys of a union of bucketed scans apart.
+    # Not a grouped union: over bucketed scans, Spark 4.1 can leave equal keys of one apart.
     both = newer.join(older.toDF("hash", "n_older", "older_keeper").hint("merge"), "hash", "full")
     return both.select(
         "hash",

@@ -94,7 +94,7 @@ def assemble_sequences(pieces: DataFrame, max_tokens: int = 1024, pad_id: int =
 
 
 def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
-    """The bin of each item and its offset there; items go, longest first, in the first bin with room.
+    """Each item's bin and offset there. Items go, longest first, into the first bin with room.
 
     The bins are the leaves of a tournament tree in which every node has the most room below it, so
     one walk down finds the bin and one walk up restores the tree.
@@ -160,7 +160,7 @@ def _id_lists(encoded: list[bytes]) -> pa.ListArray:
 
 
 def _groups(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted rows into one batch per group; into several if repeated rows have swollen it."""
+    """One batch per group of the sorted rows, or several if repeated rows have swollen it."""
     held, current, size = [], None, 0
     for batch in batches:
         start, row_sizes = 0, np.diff(bytes_of(batch["text"])[1]) + _ROW_BYTES

@@ -22,7 +22,7 @@ from wordloom.llm.batches import mix
 
 @dataclass(frozen=True)
 class PartEnum:
-    """The scheme for a similarity ``threshold``; a signature omits ``omitted`` of ``parts`` parts."""
+    """The scheme for a ``threshold``; a signature leaves out ``omitted`` of a group's ``parts``."""
 
     threshold: Fraction
     parts: int = 3

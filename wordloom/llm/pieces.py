@@ -13,7 +13,7 @@ from wordloom.llm.batches import binary_array, bounded_ranges, bytes_of, element
 _SLICE = 1 << 20
 _IS_ASCII_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 # The first byte in UTF-8 of every character that some pattern dialect counts as white space.
-_MAY_START_SPACE = np.isin(range(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), *b"\xc2\xe1\xe2\xe3"])
+_MAY_START_SPACE = np.isin(range(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
 
 
 def word_starts(texts: pa.Array) -> np.ndarray:

@@ -176,9 +176,10 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
     def covered(places: Column) -> Column:
-        own = F.transform(places, lambda p, i: F.least(F.get(places, i + 1) - p, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(own, F.lit(0), lambda total, n: total + n)
+        gaps = F.transform(places, lambda place, i: F.get(places, i + 1) - place)
+        return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     placed = F.transform(windows, lambda w, i: F.struct(w.alias("hash"), i.alias("place")))
     all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_distinct, 0).otherwise(let(let(F.sort_array(placed), repeated_places), covered))
+    repeats = let(F.sort_array(placed), repeated_places)
+    return F.when(all_distinct, 0).otherwise(let(repeats, covered))

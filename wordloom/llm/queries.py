@@ -66,7 +66,9 @@ def chat_digests(events: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, its number of tokens and hashes of their ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(RANK_FILE, tokenizer_dir))
     return bpe.encode(load(spark, data_dir), vocabulary).select(
@@ -80,12 +82,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it loses to line dedup and a hash of what remains."""
     cleaned = dedup_lines(load(spark, data_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 REPEATED_LINES_SQL = r"""
 WITH split AS (
-    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT row_number() OVER () AS row_id, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ), keyed AS (
     SELECT row_id, doc_id, place, line, translate(
@@ -100,7 +103,8 @@ WITH split AS (
     FROM keyed LEFT JOIN repeated USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY row_id, doc_id
 """
 
@@ -177,8 +181,10 @@ def shard_slots(shards: ShardedSet) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, with a checksum of each piece."""
     pieces = pack_documents(load(spark, data_dir), tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")

@@ -61,8 +61,8 @@ class ShardedSet:
 
     def read(self) -> DataFrame:
         """All rows with their ``shard`` and ``slot``, which counts from 0 without gaps in each."""
-        starts = self.manifest.select("file", "shard", _before("rows").alias("first_slot"))
-        rows = join_evenly(self._scan(self.manifest), materialize(starts), "file", spread_by="index")
+        starts = materialize(self.manifest.withColumn("first_slot", _before("rows")))
+        rows = join_evenly(self._scan(self.manifest), starts, "file", spread_by="index")
         return rows.select("row.*", "shard", (F.col("first_slot") + F.col("index")).alias("slot"))
 
     def sizes(self) -> dict[int, int]:
@@ -95,13 +95,13 @@ class ShardedSet:
             return self._commit(untouched.unionByName(written), self.schema, folder)
 
     def _affected_files(self, plan: list[Transfer]) -> DataFrame:
-        """``(file, stretches)`` for files that lose rows: up to which byte they go to which shard."""
+        """``(file, stretches)`` for files that lose rows: up to which byte they go where."""
         stretches = []
         for _, transfers in groupby(plan, lambda transfer: transfer.source):
-            begin = 0
+            end = 0
             for source, target, amount in sorted(transfers, key=lambda t: t.source != t.target):
-                stretches.append({"shard": source, "to": target, "begin": begin, "end": begin + amount})
-                begin += amount
+                begin, end = end, end + amount
+                stretches.append({"shard": source, "to": target, "begin": begin, "end": end})
         schema = pa.schema({"shard": "int32", "to": "int32", "begin": "int64", "end": "int64"})
         planned = self.spark.createDataFrame(pa.Table.from_pylist(stretches, schema))
         files = self.manifest.withColumn("start", _before("bytes"))
@@ -147,7 +147,8 @@ class ShardedSet:
     def _commit(cls, manifest: DataFrame, schema: StructType, folder: str) -> ShardedSet:
         spark = manifest.sparkSession
         manifest.write.parquet(filesystem.join(folder, "manifest"))
-        filesystem.write_marker(spark, filesystem.join(folder, _LAYOUT), {"schema": schema.jsonValue()})
+        layout = {"schema": schema.jsonValue()}
+        filesystem.write_marker(spark, filesystem.join(folder, _LAYOUT), layout)
         return cls(spark, folder)
 
 
@@ -165,7 +166,8 @@ def _write_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows into a subfolder per ``shard``, and return the manifest entries of the files."""
     data = filesystem.join(folder, "data")
     rows.write.partitionBy("shard").option("compression", "zstd").parquet(data)
-    stored = rows.sparkSession.read.schema("text string, shard int").parquet(filesystem.literal(data))
+    reader = rows.sparkSession.read.schema("text string, shard int")
+    stored = reader.parquet(filesystem.literal(data))
     return stored.groupBy(F.col("_metadata.file_path").alias("file"), "shard").agg(
         F.count("*").alias("rows"), F.sum(document_size()).alias("bytes")
     )
