@@ -174,9 +174,14 @@ def _sets_for(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
 
 
 def _links(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Pairs of nodes that connect the same texts as all links within the groups would."""
-    members = join_evenly(pairs, sets, "item", spread_by="group")
+    """Pairs of nodes that connect the same texts as all links within the groups would.
+
+    The short lists of who is needed where go to the sets, so that a set moves only to be compared.
+    """
+    members = join_evenly(sets, pairs, "item", spread_by=(), spread_right_by="group", reused=True)
+    groups = materialize(pairs.select("group").distinct())
     pivots = sets.toDF("group", "pivot", "pivot_elements")
+    pivots = materialize(join_evenly(pivots, groups, "group", "left_semi", spread_by="pivot"))
     size, pivot_size = (F.size(name).cast("long") for name in ("elements", "pivot_elements"))
     overlap = F.size(F.array_intersect("elements", "pivot_elements")).cast("long")
     compared = materialize(
@@ -193,7 +198,7 @@ def _links(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
         return _tile_links(tile.sort_by("node"), scheme)
 
     placed = tiles(compared.select(F.col("pivot").alias("group"), "node", "size", "active"))
-    filled = join_evenly(placed, sets, "node", spread_by=TILE)
+    filled = join_evenly(sets, materialize(placed), "node", spread_by=(), spread_right_by=TILE)
     others = filled.groupBy(*TILE).applyInArrow(link_within, "node binary, other binary")
     return compared.where(~F.col("active")).select("node", "pivot").union(others)
 
