@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 _LONGEST_SUBWORD = 4
 _ROWS_PER_SUM = 1 << 14
 _SHORTEST_CROP = 12
+_SHORTEST_WITH_QUOTE = 100
+_QUOTING_SHARE = 0.8
 _EMBEDDING_RATE = 20.0
 _OUTPUT_RATE = 0.05
 # One sampled text in so many is kept out of training, to calibrate on.
@@ -41,7 +43,7 @@ class Training:
 
     max_rows: int = 4000
     excerpt_chars: int = 1000
-    steps: int = 6000
+    steps: int = 12_000
     bucket_bits: int = 17
     dimensions: int = 16
     seed: int = 0
@@ -109,18 +111,27 @@ class LanguageModel:
             total += np.ones(len(rows), np.float32) @ rows
         return total / max(1, len(subwords))
 
-    def _crop(self, texts: list[str], random: np.random.Generator) -> np.ndarray:
-        """The subwords of a stretch of one of ``texts``; short and long ones are equally likely."""
-        text = texts[random.integers(len(texts))]
+    def _example(
+        self, texts: list[list[str]], language: int, random: np.random.Generator
+    ) -> np.ndarray:
+        """The subwords of a stretch of text in a language; short and long ones are equally likely.
+
+        Long ones may quote any language at less length, which teaches that the larger part counts.
+        """
+        text = texts[language][random.integers(len(texts[language]))]
         length = round(_SHORTEST_CROP * max(1, len(text) / _SHORTEST_CROP) ** random.random())
-        start = random.integers(max(1, len(text) - length + 1))
-        return self._subwords(text[start : start + length])
+        example = _crop(text, length, random)
+        if length >= _SHORTEST_WITH_QUOTE and random.random() < _QUOTING_SHARE:
+            others = texts[random.integers(len(texts))]
+            quoted = others[random.integers(len(others))]
+            example += " " + _crop(quoted, round(length * random.random() ** 0.5), random)
+        return self._subwords(example)
 
     def _descend(self, texts: list[list[str]], steps: int, random: np.random.Generator) -> None:
         """Stochastic gradient descent on the log loss, taking the languages in turn."""
         for step in range(steps):
             language, pace = step % len(texts), 1 - step / steps
-            buckets, counts = np.unique(self._crop(texts[language], random), return_counts=True)
+            buckets, counts = np.unique(self._example(texts, language, random), return_counts=True)
             shares = (counts / max(1, counts.sum())).astype(np.float32)
             mean = shares @ self._embeddings[buckets]
             error = _softmax(mean @ self._output)
@@ -132,7 +143,7 @@ class LanguageModel:
     def _calibrate(self, texts: list[list[str]], random: np.random.Generator) -> None:
         """Fit a temperature that depends on length, and see how much of a true text is known."""
         truth = np.arange(_CALIBRATION_CROPS) % len(texts)
-        crops = [self._crop(texts[language], random) for language in truth]
+        crops = [self._example(texts, language, random) for language in truth]
         logits = np.array([self._mean(crop) @ self._output for crop in crops])
         lengths = np.array([[max(1, len(crop))] for crop in crops])
         self._longest = int(lengths.max())
@@ -200,6 +211,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return identify_languages(rows, model, min_score).where("accepted").select("row.*")
 
 
+def _crop(text: str, length: int, random: np.random.Generator) -> str:
+    start = random.integers(max(1, len(text) - length + 1))
+    return text[start : start + length]
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return powers / powers.sum(axis=-1, keepdims=True)
