@@ -29,7 +29,9 @@ def vocabulary():
 
 def assert_like_tiktoken(spark, texts, vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token}
-    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     encoded = bpe.encode(with_clashes(documents(spark, enumerate(texts))), vocabulary)
     rows = encoded.withColumn("decoded", bpe.decode("ids", vocabulary)).collect()
     assert len(rows) == len(texts)
@@ -49,7 +51,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary, small_ware
     assert_like_tiktoken(spark, texts, vocabulary)
 
 
-def test_another_vocabulary(spark):
+def test_another_vocabulary_with_no_room_for_a_broadcast(spark, as_if_large):
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     assert_like_tiktoken(spark, [*ODD_TEXTS, "Привет, мир! 你好，世界。" * 20], vocabulary)
 
@@ -63,7 +65,8 @@ def test_rows_are_independent(spark, vocabulary):
 
 def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark, vocabulary):
     def decoded(ids):
-        return spark.range(1).select(bpe.decode(F.lit(ids).cast("array<int>"), vocabulary)).first()[0]
+        column = bpe.decode(F.lit(ids).cast("array<int>"), vocabulary)
+        return spark.range(1).select(column).first()[0]
 
     assert decoded([vocabulary.byte_ids[0xF0]]) == b"\xf0"
     assert decoded(None) is None
@@ -79,7 +82,7 @@ def test_malformed_vocabularies_are_refused():
         bpe.Vocabulary({**single_bytes, b"abc": 256})
 
 
-def test_encoding_needs_no_shuffle(spark, small_warehouse):
+def test_neither_text_nor_tokens_are_shuffled(spark, small_warehouse):
     assert "Exchange" not in plan_of(bpe_round_trip(spark, small_warehouse).select("n_tokens"))
 
 

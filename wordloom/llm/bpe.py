@@ -1,26 +1,33 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 Each block of documents is reduced to its distinct words. The ranked merges are folded over the
-bytes of those words in the JVM, with the ranks as a literal, and the documents are put together
-from the results. Nothing is shuffled, so common words and copies only make the work smaller.
+bytes of those words in the JVM, with the ranks as a literal map, and the documents are put together
+from the results. Words that recur across blocks are folded only once, as many as fit in a
+broadcast, and the others in their block. Only distinct words are shuffled, never text or tokens.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.batches import bounded_ranges, bytes_of, list_array
+from wordloom.llm.batches import bounded_ranges, bytes_of, elements_of, list_array
 from wordloom.llm.columns import let, text_or_empty
 from wordloom.llm.pieces import distinct_pieces, substitute, word_starts
+from wordloom.llm.shipping import ship
+from wordloom.scaling.joins import most_popular
+from wordloom.scaling.scratch import materialize
 
 # How the public byte-level vocabularies split text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,8 +65,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Rows are independent, so null and repeated ids pass through;
     other columns are ignored. Among pairs of equal rank the leftmost merges first.
     """
-    blocks = _word_blocks(docs, vocabulary)
-    encoded_words = F.transform("words", lambda word: _merge(word, vocabulary))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    splitter = _Splitter(vocabulary)
+    blocks = _word_blocks(texts, splitter, _encode_recurring_words(texts, splitter, vocabulary))
+    encoded_words = F.concat("known", F.transform("pending", lambda w: _merge(w, vocabulary)))
 
     def assemble(words: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -84,37 +93,80 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(ids, piece), "").cast("binary")
 
 
-def _word_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per block of documents, the bytes of its distinct words and where each text has them."""
-    splitter = regex.compile(SPLIT_PATTERN)
-    joinable = np.zeros((256, 256), bool)
-    for left, right in vocabulary.merges:
-        joinable[vocabulary.tokens[left][-1], vocabulary.tokens[right][0]] = True
+class _Splitter:
+    """Reduces blocks of texts to their distinct words."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._joinable = np.zeros((256, 256), bool)
+        for left, right in vocabulary.merges:
+            self._joinable[vocabulary.tokens[left][-1], vocabulary.tokens[right][0]] = True
+
+    def blocks(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.Array, pa.Array, Callable[[], pa.ListArray]]]:
+        """Per block: its ids, its distinct words, and a way to get their places in each text."""
+        for batch in batches:
+            for start, stop in bounded_ranges(bytes_of(batch["text"])[1], _BLOCK_BYTES):
+                chunks, chunk_places = distinct_pieces(batch["text"][start:stop], word_starts)
+                words, places = distinct_pieces(chunks, self._match_starts)
+                yield batch["doc_id"][start:stop], words, partial(substitute, chunk_places, places)
 
-    def match_starts(chunks: pa.Array) -> np.ndarray:
+    def _match_starts(self, chunks: pa.Array) -> np.ndarray:
         texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
-        data, offsets = bytes_of(pa.array([w for text in texts for w in splitter.findall(text)]))
+        data, offsets = bytes_of(pa.array(chain(*map(self._pattern.findall, texts))))
         # A word also falls apart between bytes that no merge joins, which keeps long runs short.
-        starts = np.append(True, ~joinable[data[:-1], data[1:]])
+        starts = np.append(True, ~self._joinable[data[:-1], data[1:]])
         starts[offsets[:-1]] = True
         return starts
 
+
+def _encode_recurring_words(
+    texts: DataFrame, splitter: _Splitter, vocabulary: Vocabulary
+) -> pa.RecordBatch:
+    """``(word, ids)`` for the words in the most blocks, within the measured broadcast budget."""
+
+    def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"word": words}) for _, words, _ in splitter.blocks(batches))
+
+    counts = texts.mapInArrow(block_words, "word binary").groupBy("word").count()
+    recurring = most_popular(materialize(counts.where("count > 1")), "count")
+    spread = recurring.repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
+    as_bytes = spread.withColumn("ids", F.arrow_udf(_byte_lists, "array<smallint>")("word"))
+    encoded = materialize(as_bytes.withColumn("ids", _merge(F.col("ids"), vocabulary)))
+    table = most_popular(encoded, "count").toArrow()
+    return pa.record_batch({name: table[name].combine_chunks() for name in ("word", "ids")})
+
+
+def _word_blocks(texts: DataFrame, splitter: _Splitter, recurring: pa.RecordBatch) -> DataFrame:
+    """Per block: the ids of ``known`` words, the bytes of ``pending`` ones, and places in both."""
+    shared = ship(texts.sparkSession, recurring)
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in bounded_ranges(bytes_of(batch["text"])[1], _BLOCK_BYTES):
-                chunks, chunk_places = distinct_pieces(batch["text"][start:stop], word_starts)
-                words, word_places = distinct_pieces(chunks, match_starts)
-                data, offsets = bytes_of(words)
-                fields = [batch["doc_id"][start:stop], substitute(chunk_places, word_places)]
-                columns = {
-                    "words": list_array(data.astype(np.int16), offsets),
-                    "docs": pa.StructArray.from_arrays(fields, ["doc_id", "places"]),
-                }
-                yield pa.record_batch({k: list_array(v, [0, len(v)]) for k, v in columns.items()})
-
-    schema = "words array<array<smallint>>, docs array<struct<doc_id: bigint, places: array<int>>>"
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(blocks, schema)
+        for doc_ids, words, find_places in splitter.blocks(batches):
+            matches = pc.index_in(shared.value["word"], words)
+            known = matches.drop_null().to_numpy()
+            pending = np.delete(np.arange(len(words)), known)
+            new_places = np.argsort(np.concatenate([known, pending])).astype(np.int32)
+            places, offsets = elements_of(find_places())
+            fields = [doc_ids, list_array(new_places[places], offsets)]
+            columns = {
+                "known": shared.value["ids"].filter(matches.is_valid()),
+                "pending": _byte_lists(words.take(pending)),
+                "docs": pa.StructArray.from_arrays(fields, ["doc_id", "places"]),
+            }
+            yield pa.record_batch({k: list_array(v, [0, len(v)]) for k, v in columns.items()})
+
+    return texts.mapInArrow(
+        blocks,
+        "known array<array<int>>, pending array<array<smallint>>, "
+        "docs array<struct<doc_id: bigint, places: array<int>>>",
+    )
+
+
+def _byte_lists(words: pa.Array) -> pa.Array:
+    data, offsets = bytes_of(words)
+    return list_array(data.astype(np.int16), offsets)
 
 
 def _merge(word: Column, vocabulary: Vocabulary) -> Column:
@@ -146,12 +198,10 @@ def _best_merge(ids: Column, vocabulary: Vocabulary) -> Column:
     for (left, right), rank in vocabulary.merges.items():
         pair = left * width + right
         buckets[pair % _RANK_BUCKETS][pair] = rank << _PLACE_BITS
-    pairs = _literal([list(bucket) for bucket in buckets], "array<array<bigint>>")
-    ranks = _literal([list(bucket.values()) for bucket in buckets], "array<array<bigint>>")
+    rank_map = _literal(buckets, "array<map<string, bigint>>")
 
     def rank_and_place(pair: Column, place: Column) -> Column:
-        bucket = pair % _RANK_BUCKETS
-        return F.get(ranks[bucket], F.array_position(pairs[bucket], pair) - 1) + place
+        return rank_map[pair % _RANK_BUCKETS][pair.cast("string")] + place
 
     adjacent = F.transform(ids, lambda left, i: F.get(ids, i + 1) + left.cast("long") * width)
     return F.array_min(F.transform(adjacent, rank_and_place))
