@@ -1,17 +1,16 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Each block of documents is reduced to its distinct words. The ranked merges are folded over the
-bytes of those words in the JVM, with the ranks as a literal map, and the documents are put together
-from the results. Words that recur across blocks are folded only once, as many as fit in a
-broadcast, and the others in their block. Only distinct words are shuffled, never text or tokens.
+The corpus is reduced to its distinct words, and the ranked merges are folded over their bytes in
+the JVM, with the ranks as a literal map. The ids of the most frequent words are then broadcast, as
+many as fit, and put into the documents. Any other word is folded where it stands. Only distinct
+words are shuffled, never text or tokens.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
 from itertools import chain
 from pathlib import Path
 
@@ -27,12 +26,13 @@ from wordloom.llm.columns import let, text_or_empty
 from wordloom.llm.pieces import distinct_pieces, substitute, word_starts
 from wordloom.llm.shipping import ship
 from wordloom.scaling.joins import most_popular
-from wordloom.scaling.scratch import materialize
+from wordloom.scaling.scratch import materialize, scratch_scope
 
 # How the public byte-level vocabularies split text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BLOCK_BYTES = 16 << 20
+_CHUNKS_PER_BATCH = 1 << 18
 # Spark searches a map from end to end, so the rank map is cut into this (prime) number of buckets.
 _RANK_BUCKETS = 32_749
 # In a longer word, one step merges every occurrence of the best pair and not only the first.
@@ -67,17 +67,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     splitter = _Splitter(vocabulary)
-    blocks = _word_blocks(texts, splitter, _encode_recurring_words(texts, splitter, vocabulary))
-    encoded_words = F.concat("known", F.transform("pending", lambda w: _merge(w, vocabulary)))
+    runs = _runs(texts, splitter, _encode_recurring(texts, splitter, vocabulary))
 
-    def assemble(words: Column) -> Column:
-        def document(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["places"], lambda place: words[place]))
-            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
+    def ids_of(run: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, run).otherwise(_merge(run, vocabulary))
 
-        return F.transform("docs", document)
-
-    return blocks.select(F.inline(let(encoded_words, assemble)))
+    # A generator keeps the optimiser from repeating the fold for each use of the ids.
+    ids = F.explode(F.array(F.flatten(F.transform("runs", ids_of))))
+    return runs.select("doc_id", ids.alias("ids"))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -94,7 +91,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 class _Splitter:
-    """Reduces blocks of texts to their distinct words."""
+    """Cuts chunks of text, which are mostly single words, into the words that merge."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._pattern = regex.compile(SPLIT_PATTERN)
@@ -102,15 +99,11 @@ class _Splitter:
         for left, right in vocabulary.merges:
             self._joinable[vocabulary.tokens[left][-1], vocabulary.tokens[right][0]] = True
 
-    def blocks(
-        self, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.Array, pa.Array, Callable[[], pa.ListArray]]]:
-        """Per block: its ids, its distinct words, and a way to get their places in each text."""
-        for batch in batches:
-            for start, stop in bounded_ranges(bytes_of(batch["text"])[1], _BLOCK_BYTES):
-                chunks, chunk_places = distinct_pieces(batch["text"][start:stop], word_starts)
-                words, places = distinct_pieces(chunks, self._match_starts)
-                yield batch["doc_id"][start:stop], words, partial(substitute, chunk_places, places)
+    def words(self, chunks: pa.Array) -> pa.Array:
+        """For each chunk the list of its words, each as a list of bytes."""
+        words, places = distinct_pieces(chunks, self._match_starts)
+        data, offsets = bytes_of(words.take(places.flatten()))
+        return list_array(list_array(data.astype(np.int32), offsets), places.offsets)
 
     def _match_starts(self, chunks: pa.Array) -> np.ndarray:
         texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
@@ -121,52 +114,67 @@ class _Splitter:
         return starts
 
 
-def _encode_recurring_words(
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, pa.ListArray]]:
+    """Per block of documents: their ids, their distinct chunks, and where each text has those."""
+    for batch in batches:
+        for start, stop in bounded_ranges(bytes_of(batch["text"])[1], _BLOCK_BYTES):
+            block = batch[start:stop]
+            yield block["doc_id"], *distinct_pieces(block["text"], word_starts)
+
+
+def _encode_recurring(
     texts: DataFrame, splitter: _Splitter, vocabulary: Vocabulary
 ) -> pa.RecordBatch:
-    """``(word, ids)`` for the words in the most blocks, within the measured broadcast budget."""
+    """``(chunk, ids)`` for the chunks that recur most, within the measured broadcast budget."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunks, places in _blocks(batches):
+            yield pa.record_batch({"chunk": chunks, "n": np.bincount(elements_of(places)[0])})
 
-    def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"word": words}) for _, words, _ in splitter.blocks(batches))
+    @F.arrow_udf("array<array<int>>")
+    def words(chunks: pa.Array) -> pa.Array:
+        return splitter.words(chunks)
 
-    counts = texts.mapInArrow(block_words, "word binary").groupBy("word").count()
-    recurring = most_popular(materialize(counts.where("count > 1")), "count")
-    spread = recurring.repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
-    as_bytes = spread.withColumn("ids", F.arrow_udf(_byte_lists, "array<smallint>")("word"))
-    encoded = materialize(as_bytes.withColumn("ids", _merge(F.col("ids"), vocabulary)))
-    table = most_popular(encoded, "count").toArrow()
-    return pa.record_batch({name: table[name].combine_chunks() for name in ("word", "ids")})
+    spark, cores = texts.sparkSession, texts.sparkSession.sparkContext.defaultParallelism
+    by_chunk = texts.mapInArrow(count, "chunk binary, n bigint").groupBy("chunk")
+    ids = F.flatten(F.transform("words", lambda word: _merge(word, vocabulary)))
+    with scratch_scope(spark):
+        recurring = materialize(by_chunk.agg(F.sum("n").alias("n")).where("n > 1"))
+        spread = most_popular(recurring, "n").repartition(cores, "chunk")
+        encoded = spread.withColumn("words", words("chunk")).select("chunk", "n", ids.alias("ids"))
+        table = most_popular(materialize(encoded), "n").drop("n").toArrow()
+    return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 
-def _word_blocks(texts: DataFrame, splitter: _Splitter, recurring: pa.RecordBatch) -> DataFrame:
-    """Per block: the ids of ``known`` words, the bytes of ``pending`` ones, and places in both."""
+def _runs(texts: DataFrame, splitter: _Splitter, recurring: pa.RecordBatch) -> DataFrame:
+    """``(doc_id, runs)``: in turn, the ids of a stretch of known chunks and the bytes of a word."""
     shared = ship(texts.sparkSession, recurring)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, words, find_places in splitter.blocks(batches):
-            matches = pc.index_in(shared.value["word"], words)
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, chunks, places in _blocks(batches):
+            matches = pc.index_in(shared.value["chunk"], chunks)
             known = matches.drop_null().to_numpy()
-            pending = np.delete(np.arange(len(words)), known)
-            new_places = np.argsort(np.concatenate([known, pending])).astype(np.int32)
-            places, offsets = elements_of(find_places())
-            fields = [doc_ids, list_array(new_places[places], offsets)]
-            columns = {
-                "known": shared.value["ids"].filter(matches.is_valid()),
-                "pending": _byte_lists(words.take(pending)),
-                "docs": pa.StructArray.from_arrays(fields, ["doc_id", "places"]),
-            }
-            yield pa.record_batch({k: list_array(v, [0, len(v)]) for k, v in columns.items()})
-
-    return texts.mapInArrow(
-        blocks,
-        "known array<array<int>>, pending array<array<smallint>>, "
-        "docs array<struct<doc_id: bigint, places: array<int>>>",
-    )
-
-
-def _byte_lists(words: pa.Array) -> pa.Array:
-    data, offsets = bytes_of(words)
-    return list_array(data.astype(np.int16), offsets)
+            unknown = np.delete(np.arange(len(chunks)), known)
+            words = splitter.words(chunks.take(unknown))
+            known_ids = shared.value["ids"].filter(matches.is_valid())
+            parts = pa.concat_arrays([list_array(*elements_of(known_ids)), words.flatten()])
+            bounds = np.append(np.arange(len(known)), len(known) + words.offsets.to_numpy())
+            chunk_parts = list_array(np.arange(len(parts), dtype=np.int32), bounds)
+            chunk_parts = chunk_parts.take(np.argsort(np.append(known, unknown)))
+            for start, stop in bounded_ranges(places.offsets.to_numpy(), _CHUNKS_PER_BATCH):
+                runs = _alternate(substitute(places[start:stop], chunk_parts), parts, len(known))
+                yield pa.record_batch({"doc_id": doc_ids[start:stop], "runs": runs})
+
+    return texts.mapInArrow(assemble, "doc_id bigint, runs array<array<int>>")
+
+
+def _alternate(documents: pa.ListArray, parts: pa.ListArray, n_known: int) -> pa.ListArray:
+    """Spell out documents of numbered parts, cut before and after each part that is not known."""
+    numbers, bounds = elements_of(documents)
+    values, offsets = elements_of(parts.take(numbers))
+    unknown = np.flatnonzero(numbers >= n_known)
+    runs = list_array(values, offsets[np.sort(np.concatenate([bounds, unknown, unknown + 1]))])
+    return list_array(runs, np.arange(len(bounds)) + 2 * np.searchsorted(unknown, bounds))
 
 
 def _merge(word: Column, vocabulary: Vocabulary) -> Column:
