@@ -9,7 +9,9 @@ words are shuffled, never text or tokens.
 from __future__ import annotations
 
 import base64
+import heapq
 import json
+from array import array
 from collections.abc import Iterator, Mapping
 from itertools import chain
 from pathlib import Path
@@ -35,8 +37,8 @@ _BLOCK_BYTES = 16 << 20
 _CHUNKS_PER_BATCH = 1 << 18
 # Spark searches a map from end to end, so the rank map is cut into this (prime) number of buckets.
 _RANK_BUCKETS = 32_749
-# In a longer word, one step merges every occurrence of the best pair and not only the first.
-_SHORT_WORD = 48
+# Folding takes time quadratic in a word's length, so a longer one is cut up first.
+_LONGEST_WORD = 128
 _PLACE_BITS = 32
 
 
@@ -95,6 +97,7 @@ class _Splitter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._pattern = regex.compile(SPLIT_PATTERN)
+        self._byte_ids, self._merges = vocabulary.byte_ids, vocabulary.merges
         self._joinable = np.zeros((256, 256), bool)
         for left, right in vocabulary.merges:
             self._joinable[vocabulary.tokens[left][-1], vocabulary.tokens[right][0]] = True
@@ -111,8 +114,34 @@ class _Splitter:
         # A word also falls apart between bytes that no merge joins, which keeps long runs short.
         starts = np.append(True, ~self._joinable[data[:-1], data[1:]])
         starts[offsets[:-1]] = True
+        cuts = np.append(np.flatnonzero(starts), len(data))
+        for long in np.flatnonzero(np.diff(cuts) > _LONGEST_WORD):
+            word = slice(cuts[long], cuts[long + 1])
+            starts[word] = self._lasting_starts(data[word])
         return starts
 
+    def _lasting_starts(self, word: np.ndarray) -> list[bool]:
+        """The places in a word that no merge will cross, found with a heap in ``n log n`` steps."""
+        ids = [*(self._byte_ids[byte] for byte in word.tolist()), None]
+        before, after = array("i", range(-1, len(ids))), array("i", range(1, len(ids) + 1))
+        heap: list[int] = []
+
+        def offer(place: int) -> None:
+            if place >= 0 and (pair := (ids[place], ids[after[place]])) in self._merges:
+                heapq.heappush(heap, self._merges[pair] << _PLACE_BITS | place)
+
+        for place in range(len(word)):
+            offer(place)
+        while heap:
+            rank, place = divmod(heapq.heappop(heap), 1 << _PLACE_BITS)
+            right = after[place]
+            if self._merges.get((ids[place], ids[right])) == rank:
+                ids[place], ids[right] = rank, None
+                after[place], before[after[right]] = after[right], place
+                offer(place)
+                offer(before[place])
+        return [token is not None for token in ids[:-1]]
+
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, pa.ListArray]]:
     """Per block of documents: their ids, their distinct chunks, and where each text has those."""
@@ -218,14 +247,7 @@ def _best_merge(ids: Column, vocabulary: Vocabulary) -> Column:
 def _apply_merge(ids: Column, best: Column) -> Column:
     token = F.shiftright(best, _PLACE_BITS).cast("int")
     place = best.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
-    once = F.concat(F.slice(ids, 1, place), F.array(token), F.slice(ids, place + 3, F.size(ids)))
-
-    # Replacing text goes from left to right without overlap, just as merging does.
-    spelled = F.concat(F.lit("<"), F.array_join(ids.cast("array<string>"), "><"), F.lit(">"))
-    pair = F.format_string("<%d><%d>", ids[place], ids[place + 1])
-    replaced = F.replace(spelled, pair, F.format_string("<%d>", token))
-    everywhere = F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
-    return F.when(F.size(ids) <= _SHORT_WORD, once).otherwise(everywhere)
+    return F.concat(F.slice(ids, 1, place), F.array(token), F.slice(ids, place + 3, F.size(ids)))
 
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
