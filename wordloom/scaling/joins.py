@@ -62,6 +62,7 @@ def join_evenly(
     spread_by: Columns,
     spread_right_by: Columns = (),
     reused: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """``left.join(right, on, how)``: broadcast if ``right`` is small, otherwise salted.
 
@@ -72,6 +73,7 @@ def join_evenly(
 
     Both sides may be read twice; materialize any that is costly to compute. Set ``reused`` if the
     result will be read more than once: a salted join is then stored, so it is shuffled only once.
+    Unset ``may_broadcast`` if ``right`` is about as large as ``left``, as little would be saved.
     """
     keys = column_list(on)
     if how not in _JOIN_TYPES or (spread_right_by and how != "inner"):
@@ -80,7 +82,7 @@ def join_evenly(
     if size > budget and how in ("left_semi", "left_anti"):
         right = materialize(right.select(*keys).distinct())
         size = size_of(right).bytes
-    if size <= budget:
+    if size <= budget and may_broadcast:
         return left.join(F.broadcast(right), keys, how)
 
     key_hash = _key_hash(keys, left, right)
@@ -118,9 +120,12 @@ def join_popular_in_place(
     return left.join(popular, keys).unionByName(shuffled)
 
 
-def most_popular(table: DataFrame, popularity: str) -> DataFrame:
-    """The rows with the highest ``popularity``, about as many as fit in a broadcast."""
-    cutoff = _lowest_that_fits(table, popularity)
+def most_popular(table: DataFrame, popularity: str, size: Column | None = None) -> DataFrame:
+    """The rows with the highest ``popularity``, about as many as fit in a broadcast.
+
+    ``size`` is the bytes of a row, if it will not be broadcast as an entry of a hash table.
+    """
+    cutoff = _lowest_that_fits(table, popularity, size)
     return table.where(F.lit(False) if cutoff is None else _tier(popularity) >= cutoff)
 
 
@@ -173,12 +178,12 @@ def _tier(popularity: str) -> Column:
     return F.floor(F.log2(F.greatest(popularity, F.lit(1))))
 
 
-def _lowest_that_fits(table: DataFrame, popularity: str) -> int | None:
+def _lowest_that_fits(table: DataFrame, popularity: str, size: Column | None = None) -> int | None:
     """The lowest of the at most 64 tiers from which up all rows fit in a broadcast, if any do."""
     room, lowest = broadcast_budget(table.sparkSession), None
-    tiers = table.groupBy(_tier(popularity)).agg(F.sum(row_bytes(table))).collect()
-    for tier, size in sorted(tiers, reverse=True):
-        room -= size
+    tier_bytes = F.sum(row_bytes(table) if size is None else size)
+    for tier, taken in sorted(table.groupBy(_tier(popularity)).agg(tier_bytes).collect())[::-1]:
+        room -= taken
         if room < 0:
             break
         lowest = tier
