@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, smallest_reachable, with_clashes
-from wordloom.llm import candidates
+from wordloom.llm import candidates, jaccard
 from wordloom.llm.components import connected_components
 from wordloom.llm.jaccard import drop_near_duplicates, jaccard_classes
 from wordloom.llm.partenum import PartEnum
@@ -66,10 +66,32 @@ def test_three_word_shingles_at_ninety_percent(spark):
 
 def test_defaults_with_small_tiles_and_no_broadcasts(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(candidates, "BLOCK_WEIGHT", 3000)
+    monkeypatch.setattr(jaccard, "_CROWD", 3)
     texts = corpus()
     assert bag(jaccard_classes(documents(spark, enumerate(texts)))) == brute_force(texts, 5, 80)
 
 
+def test_a_crowd_just_short_of_the_threshold_is_not_compared_in_pairs(spark, monkeypatch):
+    random, tile_sizes = Random(18), []
+    base = prose(random, 150).split()
+
+    def edited(number, n_edits):
+        places = random.sample(range(2, 148, 3), n_edits)
+        return " ".join(f"own{number}" if i in places else word for i, word in enumerate(base))
+
+    def record_tiles(members):
+        tile_sizes.extend(candidates.tiles(members).groupBy(*candidates.TILE).count().collect())
+        return candidates.tiles(members)
+
+    monkeypatch.setattr(jaccard, "tiles", record_tiles)
+    texts = [edited(0, 0), *(edited(number, 1 + 2 * (number % 2)) for number in range(1, 3000))]
+    texts.append(texts[1] + " more")
+    found = jaccard_classes(documents(spark, enumerate(texts)), 3, 0.9)
+    expected = {number: number * (number % 2) for number in range(3000)} | {3000: 1}
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
+    assert sum(tile["count"] ** 2 for tile in tile_sizes) < 0.05 * len(texts) ** 2
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     random = Random(6)
     long, tied, nameless, other = prose(random, 200_000), *(prose(random, 30) for _ in range(3))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import binary_array, bytes_of, mix
@@ -80,6 +80,11 @@ def tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def by_tile(placed: DataFrame) -> GroupedData:
+    """Group rows by ``TILE`` on all partitions, as a tile is far more work than its bytes say."""
+    return placed.repartition(shuffle_partitions(placed.sparkSession), *TILE).groupBy(*TILE)
+
+
 def join_labels(labels: np.ndarray, member: int, linked: np.ndarray) -> None:
     """Give ``member``, the ``linked`` members and all that share their labels the lowest label."""
     joined = np.zeros(len(labels), bool)

@@ -4,7 +4,8 @@
 2. The others keep their rarest shared signatures, as many as it takes to miss no partner.
 3. The holders of a signature gather around one of them, its pivot, and are compared with it. That
    settles a crowd of near copies with one comparison each.
-4. Those that do not link to their pivot are compared with all others around it, in tiles.
+4. Those that do not link to their pivot are compared with the others around it, in tiles. In a
+   crowd they meet only the few that differ from the pivot in the same way.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from wordloom.functions.lists import listed
 from wordloom.llm.batches import bounded_ranges, bytes_of, elements_of, list_array, mix, offsets_of
-from wordloom.llm.candidates import HOLDER, TILE, join_labels, shared_keys, tiles
+from wordloom.llm.candidates import HOLDER, TILE, by_tile, join_labels, shared_keys, tiles
 from wordloom.llm.columns import fingerprint, text_or_empty
 from wordloom.llm.components import label_members
 from wordloom.llm.partenum import PartEnum
 from wordloom.scaling.joins import join_evenly
-from wordloom.scaling.scratch import materialize, materialize_only
+from wordloom.scaling.scratch import materialize, materialize_only, size_of
 
 _SLICE_BYTES = 2 << 20
+# Up to so many texts around a pivot, comparing them all is cheaper than sorting them out.
+_CROWD = 64
 
 
 def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -56,16 +60,17 @@ def drop_near_duplicates(
     grouped = _classes(docs, shingle_words, threshold).where("component_size > 1")
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     fates = materialize(grouped.select(row_key, "root", is_first.alias("is_first")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _node()).select("row", row_key)
-    marked = join_evenly(rows, fates, "row_key", "left", spread_by="row")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _node())
+    rows = rows.select("row", row_key, F.col("row").cast("string").alias("content"))
+    marked = join_evenly(rows, fates, "row_key", "left", spread_by="content")
     kept = marked.where(F.coalesce("is_first", F.lit(True)))
 
     ties = materialize(grouped.where(is_first).groupBy("root").count().where("count > 1"))
     if ties.isEmpty():
         return kept.select("row.*")
-    untied = join_evenly(kept, ties, "root", "left_anti", spread_by="row")
-    tied = join_evenly(kept, ties, "root", "left_semi", spread_by="row")
-    chosen = tied.groupBy("root").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    untied = join_evenly(kept, ties, "root", "left_anti", spread_by="content")
+    tied = join_evenly(kept, ties, "root", "left_semi", spread_by="content")
+    chosen = tied.groupBy("root").agg(F.min_by("row", "content").alias("row"))
     return untied.select("row.*").union(chosen.select("row.*"))
 
 
@@ -140,21 +145,19 @@ def _pivot_pairs(suspects: DataFrame) -> DataFrame:
     """``(group, item)``: any two similar texts are in one group, which is named after its pivot.
 
     If two texts have ``needed`` signatures in common, each can pass over its ``needed - 1`` most
-    frequent ones and they still have one. The pivot is the holder that shares the most signatures.
+    frequent ones and they still have one. The pivot is the holder whose signatures are the most
+    popular, which among near copies is the one closest to their original.
     """
-    centrality = F.struct(F.size("keys").alias("n_keys"), "item").alias("centrality")
-    held = suspects.select("item", "needed", centrality, F.explode("keys").alias("key"))
-    counts = held.groupBy("key").agg(
-        F.count("*").alias("n_holders"), F.max("centrality")["item"].alias("pivot")
-    )
-    counted = join_evenly(
-        held.drop("centrality"), materialize(counts.where("n_holders > 1")), "key", spread_by="item"
-    )
-    ranked = counted.groupBy("item", "needed").agg(
-        F.sort_array(F.collect_list(F.struct("n_holders", "key", "pivot")))["pivot"].alias("pivots")
-    )
-    rarest = F.slice("pivots", 1, F.greatest(F.size("pivots") - F.col("needed") + 1, F.lit(0)))
-    pairs = ranked.select(F.explode(F.array_distinct(rarest)).alias("group"), "item")
+    held = suspects.select("item", "needed", F.explode("keys").alias("key"))
+    counts = materialize(held.groupBy("key").count().where("count > 1"))
+    by_text = join_evenly(held, counts, "key", spread_by="item").groupBy("item", "needed")
+    ranked = by_text.agg(listed("key", "count").alias("keys"), F.sum("count").alias("popularity"))
+    rarest = F.slice("keys", 1, F.greatest(F.size("keys") - F.col("needed") + 1, F.lit(0)))
+    kept = materialize(ranked.select("item", "popularity", F.explode(rarest).alias("key")))
+
+    pivot = F.max(F.struct("popularity", "item"))["item"].alias("group")
+    pivots = materialize(kept.groupBy("key").agg(pivot))
+    pairs = join_evenly(kept, pivots, "key", spread_by="item").select("group", "item")
     return materialize(pairs.where(F.col("group") != F.col("item")).distinct())
 
 
@@ -183,26 +186,56 @@ def _links(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     pivots = sets.toDF("group", "pivot", "pivot_elements")
     pivots = materialize(join_evenly(pivots, groups, "group", "left_semi", spread_by="pivot"))
     size, pivot_size = (F.size(name).cast("long") for name in ("elements", "pivot_elements"))
-    overlap = F.size(F.array_intersect("elements", "pivot_elements")).cast("long")
+    is_linked = scheme.is_similar(size - F.size("own"), size, pivot_size)
     compared = materialize(
-        join_evenly(members, pivots, "group", spread_by="item").select(
-            "group",
-            "pivot",
-            "node",
-            size.alias("size"),
-            (~scheme.is_similar(overlap, size, pivot_size)).alias("active"),
-        )
+        join_evenly(members, pivots, "group", spread_by="item")
+        .withColumn("own", F.array_except("elements", "pivot_elements"))
+        .select("pivot", "node", size.alias("size"), "own", (~is_linked).alias("active"))
     )
 
     def link_within(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.sort_by("node"), scheme)
 
-    placed = tiles(compared.select(F.col("pivot").alias("group"), "node", "size", "active"))
-    filled = join_evenly(sets, materialize(placed), "node", spread_by=(), spread_right_by=TILE)
-    others = filled.groupBy(*TILE).applyInArrow(link_within, "node binary, other binary")
+    placed = materialize(tiles(_meetings(compared, scheme)))
+    filled = join_evenly(sets, placed, "node", spread_by=(), spread_right_by=TILE)
+    others = by_tile(filled).applyInArrow(link_within, "node binary, other binary")
     return compared.where(~F.col("active")).select("node", "pivot").union(others)
 
 
+def _meetings(compared: DataFrame, scheme: PartEnum) -> DataFrame:
+    """``(group, node, size, active)``: groups in which each active text meets all its partners.
+
+    What a text shares with its pivot may be too little for a link even to the smallest text there.
+    A partner must then have the lacking number of its ``own`` shingles, those outside the pivot,
+    and so has one that is not among the commonest. The holders of such a shingle gather around the
+    first of them.
+    """
+    around = compared.groupBy("pivot").agg(
+        F.min("size").alias("smallest"), F.count("*").alias("n"), F.bool_or("active").alias("open")
+    )
+    crowds = materialize(around.where(F.col("open") & (F.col("n") > _CROWD)))
+    lacking = scheme.least_overlap(F.col("size"), F.col("smallest")) - F.col("size") + F.size("own")
+    marked = join_evenly(compared, crowds, "pivot", "left", spread_by="node", reused=True)
+    marked = marked.withColumn("lacking", F.when(F.col("active") & (lacking > 0), lacking))
+    meets_all = (F.col("active") & F.col("lacking").isNull()).alias("active")
+    whole = marked.select(F.col("pivot").alias("group"), "node", "size", meets_all)
+    if not size_of(crowds).rows:
+        return whole
+
+    held = marked.dropna(subset="smallest").withColumn("own", F.explode("own"))
+    shingle = ["pivot", "own"]
+    counts = held.groupBy(*shingle).agg(
+        F.count("*").alias("n_holders"), fingerprint(F.min(F.xxhash64("node"))).alias("group")
+    )
+    commonest = Window.partitionBy("pivot", "node").orderBy(F.desc("n_holders"), "own")
+    is_probe = (F.row_number().over(commonest) >= F.col("lacking")).eqNullSafe(True)
+    held = join_evenly(held, materialize(counts.where("n_holders > 1")), shingle, spread_by="node")
+    held = materialize(held.select(*shingle, "group", "node", "size", is_probe.alias("active")))
+    probed = materialize(held.where("active").select(*shingle).distinct())
+    alike = join_evenly(held, probed, shingle, spread_by="node").groupBy("group", "node", "size")
+    return materialize(whole.union(alike.agg(F.bool_or("active"))))
+
+
 def _tile_links(tile: pa.Table, scheme: PartEnum) -> pa.Table:
     """Each member of a tile with the first member that it can reach there, if that is another."""
     values, offsets = elements_of(tile["elements"])
