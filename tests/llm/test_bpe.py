@@ -40,7 +40,10 @@ def assert_like_tiktoken(spark, texts, vocabulary):
         assert decoded == (texts[doc_id] or "").encode()
 
 
-def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary, small_warehouse, monkeypatch):
+def test_ids_equal_tiktoken_and_decode_to_the_text(
+    spark, vocabulary, small_warehouse, monkeypatch, settings
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     monkeypatch.setattr(bpe, "_BLOCK_BYTES", 50_000)
     random = Random(3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(row.text for row in load(spark, small_warehouse).collect())]
@@ -48,6 +51,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary, small_ware
     texts += ["a" * 20_001, "ab" * 5000, " " * 3001 + "x", "=" * 999, "0" * 777, "lorem " * 100_000]
     texts += ["".join(random.choices(string.ascii_lowercase, k=20_000))]
     texts += ["".join(random.choices(["the", "ing", "er", "on", "tion"], k=400))]
+    texts += ["".join(random.choices(string.digits, k=300_000)), "a" * 127, "=" * 128]
     assert_like_tiktoken(spark, texts, vocabulary)
 
 

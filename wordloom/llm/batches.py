@@ -58,3 +58,8 @@ def elements_of(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
         lists = lists.combine_chunks()
     offsets = lists.offsets.to_numpy()
     return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed; its allocator would hold it while the worker lives."""
+    pa.default_memory_pool().release_unused()

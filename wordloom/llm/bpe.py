@@ -18,22 +18,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import bounded_ranges, bytes_of, elements_of, list_array
 from wordloom.llm.columns import let, text_or_empty
-from wordloom.llm.pieces import distinct_pieces, substitute, word_starts
-from wordloom.llm.shipping import ship
+from wordloom.llm.pieces import distinct_pieces, sort_out, substitute, word_starts
+from wordloom.llm.shipping import ship, use_small_batches
 from wordloom.scaling.joins import most_popular
 from wordloom.scaling.scratch import materialize, scratch_scope
 
 # How the public byte-level vocabularies split text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 10 << 20
 _CHUNKS_PER_BATCH = 1 << 18
 # Spark searches a map from end to end, so the rank map is cut into this (prime) number of buckets.
 _RANK_BUCKETS = 32_749
@@ -68,6 +67,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     other columns are ignored. Among pairs of equal rank the leftmost merges first.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    use_small_batches(docs.sparkSession)
     splitter = _Splitter(vocabulary)
     runs = _runs(texts, splitter, _encode_recurring(texts, splitter, vocabulary))
 
@@ -145,32 +145,35 @@ class _Splitter:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, pa.ListArray]]:
     """Per block of documents: their ids, their distinct chunks, and where each text has those."""
-    for batch in batches:
-        for start, stop in bounded_ranges(bytes_of(batch["text"])[1], _BLOCK_BYTES):
-            block = batch[start:stop]
-            yield block["doc_id"], *distinct_pieces(block["text"], word_starts)
+    for first in batches:
+        held = [first]
+        while sum(batch.nbytes for batch in held) < _BLOCK_BYTES and (more := next(batches, None)):
+            held.append(more)
+        block = pa.concat_batches(held)
+        held.clear()
+        yield block["doc_id"], *distinct_pieces(block["text"], word_starts)
 
 
 def _encode_recurring(
     texts: DataFrame, splitter: _Splitter, vocabulary: Vocabulary
 ) -> pa.RecordBatch:
-    """``(chunk, ids)`` for the chunks that recur most, within the measured broadcast budget."""
+    """``(piece, ids)`` for the chunks that recur most, within the measured broadcast budget."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunks, places in _blocks(batches):
-            yield pa.record_batch({"chunk": chunks, "n": np.bincount(elements_of(places)[0])})
+            yield pa.record_batch({"piece": chunks, "n": np.bincount(elements_of(places)[0])})
 
     @F.arrow_udf("array<array<int>>")
     def words(chunks: pa.Array) -> pa.Array:
         return splitter.words(chunks)
 
     spark, cores = texts.sparkSession, texts.sparkSession.sparkContext.defaultParallelism
-    by_chunk = texts.mapInArrow(count, "chunk binary, n bigint").groupBy("chunk")
+    by_chunk = texts.mapInArrow(count, "piece binary, n bigint").groupBy("piece")
     ids = F.flatten(F.transform("words", lambda word: _merge(word, vocabulary)))
     with scratch_scope(spark):
         recurring = materialize(by_chunk.agg(F.sum("n").alias("n")).where("n > 1"))
-        spread = most_popular(recurring, "n").repartition(cores, "chunk")
-        encoded = spread.withColumn("words", words("chunk")).select("chunk", "n", ids.alias("ids"))
+        spread = most_popular(recurring, "n").repartition(cores, "piece")
+        encoded = spread.withColumn("words", words("piece")).select("piece", "n", ids.alias("ids"))
         table = most_popular(materialize(encoded), "n").drop("n").toArrow()
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
@@ -181,15 +184,11 @@ def _runs(texts: DataFrame, splitter: _Splitter, recurring: pa.RecordBatch) -> D
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, chunks, places in _blocks(batches):
-            matches = pc.index_in(shared.value["chunk"], chunks)
-            known = matches.drop_null().to_numpy()
-            unknown = np.delete(np.arange(len(chunks)), known)
-            words = splitter.words(chunks.take(unknown))
-            known_ids = shared.value["ids"].filter(matches.is_valid())
-            parts = pa.concat_arrays([list_array(*elements_of(known_ids)), words.flatten()])
+            known, unknown, order = sort_out(chunks, shared.value)
+            words = splitter.words(unknown)
+            parts = pa.concat_arrays([known, words.flatten()])
             bounds = np.append(np.arange(len(known)), len(known) + words.offsets.to_numpy())
-            chunk_parts = list_array(np.arange(len(parts), dtype=np.int32), bounds)
-            chunk_parts = chunk_parts.take(np.argsort(np.append(known, unknown)))
+            chunk_parts = list_array(np.arange(len(parts), dtype=np.int32), bounds).take(order)
             for start, stop in bounded_ranges(places.offsets.to_numpy(), _CHUNKS_PER_BATCH):
                 runs = _alternate(substitute(places[start:stop], chunk_parts), parts, len(known))
                 yield pa.record_batch({"doc_id": doc_ids[start:stop], "runs": runs})

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wordloom.llm.batches import binary_array, bytes_of, mix
+from wordloom.llm.batches import binary_array, bytes_of, mix, release_memory
 from wordloom.scaling.joins import join_evenly, shuffle_partitions
 from wordloom.scaling.scratch import materialize
 
@@ -24,7 +24,7 @@ TILE = ("group", "low", "high")
 BLOCK_WEIGHT = 1 << 18
 
 _MEMBER_WEIGHT = 128
-_KEYS_PER_BUCKET = 1 << 21
+_KEYS_PER_BUCKET = 1 << 20
 _HALF = np.uint64(32)
 
 Signer = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -134,6 +134,7 @@ def _unpack_shared(lane: pa.Table) -> pa.Table:
     # Copies of one item may come from several slices, and do not make its keys shared.
     items = holders["item"]
     between_items = (keys[1:] == keys[:-1]) & (items[1:] != items[:-1])
+    release_memory()
     is_shared = np.isin(keys, keys[1:][between_items])
     columns = {"key": keys, "item": items, "tag": holders["tag"]}
     return pa.table({name: values[is_shared] for name, values in columns.items()})

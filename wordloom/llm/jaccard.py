@@ -25,6 +25,7 @@ from wordloom.llm.candidates import HOLDER, TILE, by_tile, join_labels, shared_k
 from wordloom.llm.columns import fingerprint, text_or_empty
 from wordloom.llm.components import label_members
 from wordloom.llm.partenum import PartEnum
+from wordloom.llm.shipping import use_small_batches
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize, materialize_only, size_of
 
@@ -89,6 +90,7 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
 def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, got {shingle_words}")
+    use_small_batches(docs.sparkSession)
     scheme = PartEnum(Fraction(threshold).limit_denominator(10_000))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.columns import text_or_empty, with_fields
-from wordloom.llm.shipping import ship
+from wordloom.llm.shipping import ship, use_small_batches
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize, scratch_scope
 
@@ -191,6 +191,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     text ``und`` and, having no grounds, rejects only those. Languages that tie go by their names.
     Rows are independent. Other columns pass through unless they have one of the three names.
     """
+    use_small_batches(docs.sparkSession)
     shared = ship(docs.sparkSession, model)
 
     def judge(text: str) -> tuple[str, float, bool]:

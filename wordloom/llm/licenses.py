@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.batches import bounded_ranges, bytes_of, offsets_of
 from wordloom.llm.columns import let, text_or_empty, with_fields
 from wordloom.llm.license_texts import GRANTS, LOOKALIKES, NAMES, NOTICES, OTHER_NAMES
-from wordloom.llm.shipping import ship
+from wordloom.llm.shipping import ship, use_small_batches
 
 UNKNOWN = "unknown"
 CLASSES = (*sorted({*NAMES, *NOTICES}), UNKNOWN)
@@ -161,6 +161,7 @@ def scan_licenses(
     A null or empty text has no notices. Rows are independent, so repeated rows get equal results.
     Other columns pass through, nulls included, unless they have one of the two names.
     """
+    use_small_batches(docs.sparkSession)
     shared = ship(docs.sparkSession, model)
 
     def findings(paragraph: str, chances: np.ndarray) -> list[tuple[str, float, float]]:

@@ -21,15 +21,15 @@ from tokenizers import Tokenizer
 
 from wordloom.llm.batches import binary_array, bytes_of, elements_of, list_array, offsets_of
 from wordloom.llm.columns import text_or_empty
-from wordloom.llm.pieces import distinct_pieces, substitute, word_starts
-from wordloom.llm.shipping import ship
+from wordloom.llm.pieces import distinct_pieces, sort_out, substitute, word_starts
+from wordloom.llm.shipping import ship, use_small_batches
 
 GROUP_BYTES = 8 << 20
 
 _ID = np.dtype("<u4")
 # What a row adds to its group beyond its text, so that empty texts fill groups too.
 _ROW_BYTES = 64
-_CACHED_WORDS = 1 << 19
+_CACHE_BYTES = 20 << 20
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, ids binary"
@@ -59,6 +59,7 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
     n_groups = math.ceil((total or 1) / group_bytes)
+    use_small_batches(docs.sparkSession)
     encoder = ship(docs.sparkSession, _Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,7 @@ class _Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch({"piece": pa.array([], pa.binary()), "ids": _id_lists([])})
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
         # Only with the plain byte-level splitter do words have the same ids alone as in their text.
@@ -135,15 +136,12 @@ class _Encoder:
         if not self._by_word:
             return elements_of(_id_lists([self._ids(text.as_py()) for text in texts]))
         words, places = distinct_pieces(texts, word_starts)
-        known = self._known
-        encoded = [known.get(w) or self._learn(w) for w in words.to_numpy(zero_copy_only=False)]
-        return elements_of(substitute(places, _id_lists(encoded)))
-
-    def _learn(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode())
-        if len(self._known) < _CACHED_WORDS and len(word) <= _ROW_BYTES:
-            self._known[word] = ids
-        return ids
+        known, new_words, order = sort_out(words, self._known)
+        new_ids = _id_lists([self._ids(word.as_py().decode()) for word in new_words])
+        if self._known.nbytes + new_words.nbytes + new_ids.nbytes <= _CACHE_BYTES:
+            learnt = pa.record_batch({"piece": new_words, "ids": new_ids})
+            self._known = pa.concat_batches([self._known, learnt])
+        return elements_of(substitute(places, pa.concat_arrays([known, new_ids]).take(order)))
 
     def _ids(self, text: str) -> bytes:
         if self._tokenizer is None:

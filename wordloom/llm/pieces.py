@@ -6,8 +6,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from wordloom.llm.batches import binary_array, bounded_ranges, bytes_of, elements_of, list_array
+from wordloom.llm.batches import (
+    binary_array,
+    bounded_ranges,
+    bytes_of,
+    elements_of,
+    list_array,
+    release_memory,
+)
 
 # Temporary arrays are a few times as large as the slice that they are made for.
 _SLICE = 1 << 20
@@ -49,11 +57,27 @@ def distinct_pieces(
         ends.append(n_pieces + np.searchsorted(cuts, offsets[1:]))
         n_pieces += len(cuts) - 1
     encoded = pa.chunked_array(pieces, pa.binary()).dictionary_encode().combine_chunks()
+    pieces.clear()
+    release_memory()
     return encoded.dictionary, list_array(encoded.indices, np.concatenate(ends))
 
 
+def sort_out(pieces: pa.Array, known: pa.RecordBatch) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
+    """Look distinct pieces up in a table of ``(piece, ids)``.
+
+    Returns the ids of those it holds, the other pieces, and each piece's place in these two lists.
+    """
+    matches = pc.index_in(known["piece"], pieces)
+    found = matches.drop_null().to_numpy()
+    missing = np.delete(np.arange(len(pieces)), found)
+    ids = list_array(*elements_of(known["ids"].filter(matches.is_valid())))
+    release_memory()
+    return ids, pieces.take(missing), np.argsort(np.append(found, missing))
+
+
 def substitute(places: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
     """Replace each number in ``places`` by the elements of the list at that place."""
     flat_places, offsets = elements_of(places)
     values, value_offsets = elements_of(lists.take(flat_places))
+    release_memory()
     return list_array(values, value_offsets[offsets])

@@ -1,4 +1,4 @@
-"""Getting a model of fixed size to the executors."""
+"""Getting models and text to the Python workers, in pieces of bounded size."""
 
 from __future__ import annotations
 
@@ -8,9 +8,22 @@ from typing import Any, TypeVar
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 Model = TypeVar("Model")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batch size, unless it has been set. No result depends on it.
+
+    By default a batch is ten thousand documents, of which each task holds several copies outside
+    the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def ship(spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcast ``model`` together with its class. Each Python worker unpacks it once."""
     return spark.sparkContext.broadcast(_WithCode(model))
