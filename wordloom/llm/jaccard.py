@@ -152,15 +152,16 @@ def _pivot_pairs(suspects: DataFrame) -> DataFrame:
     """
     held = suspects.select("item", "needed", F.explode("keys").alias("key"))
     counts = materialize(held.groupBy("key").count().where("count > 1"))
-    by_text = join_evenly(held, counts, "key", spread_by="item").groupBy("item", "needed")
+    counted = join_evenly(held, counts, "key", spread_by="item", may_broadcast=False)
+    by_text = counted.groupBy("item", "needed")
     ranked = by_text.agg(listed("key", "count").alias("keys"), F.sum("count").alias("popularity"))
     rarest = F.slice("keys", 1, F.greatest(F.size("keys") - F.col("needed") + 1, F.lit(0)))
     kept = materialize(ranked.select("item", "popularity", F.explode(rarest).alias("key")))
 
     pivot = F.max(F.struct("popularity", "item"))["item"].alias("group")
     pivots = materialize(kept.groupBy("key").agg(pivot))
-    pairs = join_evenly(kept, pivots, "key", spread_by="item").select("group", "item")
-    return materialize(pairs.where(F.col("group") != F.col("item")).distinct())
+    pairs = join_evenly(kept, pivots, "key", spread_by="item", may_broadcast=False)
+    return materialize(pairs.where("`group` != item").select("group", "item").distinct())
 
 
 def _sets_for(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -190,7 +191,7 @@ def _links(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     size, pivot_size = (F.size(name).cast("long") for name in ("elements", "pivot_elements"))
     is_linked = scheme.is_similar(size - F.size("own"), size, pivot_size)
     compared = materialize(
-        join_evenly(members, pivots, "group", spread_by="item")
+        join_evenly(members, pivots, "group", spread_by="item", may_broadcast=False)
         .withColumn("own", F.array_except("elements", "pivot_elements"))
         .select("pivot", "node", size.alias("size"), "own", (~is_linked).alias("active"))
     )
