@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.batches import bounded_ranges, bytes_of, elements_of, list_array
 from wordloom.llm.columns import let, text_or_empty
 from wordloom.llm.pieces import distinct_pieces, sort_out, substitute, word_starts
-from wordloom.llm.shipping import ship, use_small_batches
+from wordloom.llm.shipping import use_small_batches
 from wordloom.scaling.joins import most_popular
 from wordloom.scaling.scratch import materialize, scratch_scope
 
@@ -172,15 +172,21 @@ def _encode_recurring(
     ids = F.flatten(F.transform("words", lambda word: _merge(word, vocabulary)))
     with scratch_scope(spark):
         recurring = materialize(by_chunk.agg(F.sum("n").alias("n")).where("n > 1"))
-        spread = most_popular(recurring, "n").repartition(cores, "piece")
+        spread = most_popular(recurring, "n", _entry_bytes(F.lit(2))).repartition(cores, "piece")
         encoded = spread.withColumn("words", words("piece")).select("piece", "n", ids.alias("ids"))
-        table = most_popular(materialize(encoded), "n").drop("n").toArrow()
+        fitting = most_popular(materialize(encoded), "n", _entry_bytes(F.size("ids")))
+        table = fitting.drop("n").toArrow()
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 
+def _entry_bytes(n_ids: Column) -> Column:
+    """What a piece, its ids and the offsets of both take in Arrow."""
+    return F.length("piece") + 4 * (n_ids + 2)
+
+
 def _runs(texts: DataFrame, splitter: _Splitter, recurring: pa.RecordBatch) -> DataFrame:
     """``(doc_id, runs)``: in turn, the ids of a stretch of known chunks and the bytes of a word."""
-    shared = ship(texts.sparkSession, recurring)
+    shared = texts.sparkSession.sparkContext.broadcast(recurring)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, chunks, places in _blocks(batches):
@@ -246,7 +252,8 @@ def _best_merge(ids: Column, vocabulary: Vocabulary) -> Column:
 def _apply_merge(ids: Column, best: Column) -> Column:
     token = F.shiftright(best, _PLACE_BITS).cast("int")
     place = best.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
-    return F.concat(F.slice(ids, 1, place), F.array(token), F.slice(ids, place + 3, F.size(ids)))
+    before, after = F.slice(ids, 1, place), F.slice(ids, place + 3, F.size(ids))
+    return F.flatten(F.array(before, F.array(token), after))
 
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
