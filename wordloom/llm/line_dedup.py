@@ -201,6 +201,7 @@ def _drops(lines: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, drops: DataFrame) -> DataFrame:
     rows = docs.drop(*_COUNTS).select(F.struct("*").alias("row"), _row_key())
+    rows = rows.withColumn("content", F.col("row").cast("string"))
     dropped = F.coalesce("dropped", F.array())
 
     def cleaned(lines: Column) -> Column:
@@ -212,5 +213,5 @@ def _without(docs: DataFrame, drops: DataFrame) -> DataFrame:
             .withField("n_dropped", F.size(dropped).cast("long"))
         )
 
-    joined = join_evenly(rows, drops, "row_key", "left", spread_by="row")
+    joined = join_evenly(rows, drops, "row_key", "left", spread_by="content")
     return joined.select(F.inline(F.array(let(F.split(text_or_empty("row.text"), "\n"), cleaned))))
