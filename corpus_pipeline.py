@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``docs``. Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``.
+the last return the columns of ``docs``, whatever they are called, with only ``text`` and
+``n_chars`` changed. Every stage reads whole texts and turns an empty table into an empty one.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 from __future__ import annotations
@@ -23,27 +26,45 @@ from wordloom.session import build_session
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that are not prose, and documents that are short, repetitive or mostly such."""
+    """Remove lines that are not prose, and documents that are short, repetitive or mostly such.
+
+    Null and empty texts go. Each row is judged alone, so repeated rows and other nulls stay.
+    """
     return _recounted(keep_good_documents(docs))
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that fit none of them."""
+    """Learn the languages from the labelled documents, and drop those that fit none of them.
+
+    Texts that are null or have no letter go. A row without ``lang`` is judged but not learnt from;
+    if no row has one, all texts with letters stay. Repeated rows share their fate.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that five or more documents hold in only one of them."""
+    """Leave each long line that five or more documents hold in only one of them.
+
+    No row goes, even if it loses all its lines; a null text becomes empty. Rows with one id count
+    as one document, and rows without an id as none.
+    """
     return _recounted(without_repeated_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    That is the one with the smallest id, and only one of its repeats; a missing id ranks last.
+    Texts that are null or have no word resemble nothing and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 1,024 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 1,024 tokens.
+
+    Every row is packed, also if it is repeated or has no id. A null or empty text is one end token.
+    """
     pieces = pack_documents(docs, tokenizer_path(TOKENIZER_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
