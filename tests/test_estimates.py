@@ -116,16 +116,16 @@ def test_the_audit_grows_with_confidence_and_precision():
 
 
 def test_a_wider_search_compares_no_pair_again(spark, monkeypatch):
-    rounds, compare = [], similarity._pair_cosines
+    searches, compare = [], similarity._pair_cosines
 
     def record_and_compare(pairs, vectors):
-        rounds.append(pairs.collect())
+        searches.append(pairs.collect())
         return compare(pairs, vectors)
 
     monkeypatch.setattr(similarity, "_pair_cosines", record_and_compare)
     texts = brute_force.themed_texts(60)
     related_documents(build_index(brute_force.corpus(spark, texts), len(texts)), min_quality=1)
-    assert len(rounds) > 1 and max(Counter(sum(rounds, [])).values()) == 1
+    assert len(searches) > 1 and max(Counter(sum(searches, [])).values()) == 1
 
 
 def test_related_files_of_the_sample_reach_their_quality(spark, medium_warehouse):
