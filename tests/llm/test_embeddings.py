@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.samples import bag, smallest_reachable, with_clashes
-from wordloom.llm import candidates
+from wordloom.llm import candidates, embeddings
 from wordloom.llm.embeddings import StableHash, embedding_classes
 
 
@@ -40,10 +40,22 @@ def test_links_and_components_equal_brute_force(spark):
 
 def test_the_same_with_small_tiles_and_no_broadcasts(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(candidates, "BLOCK_WEIGHT", 4000)
+    monkeypatch.setattr(embeddings, "_CROWD", 3)
     rows, expected = clusters()
     assert bag(embedding_classes(table(spark, rows))) == expected
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(tile, min_cosine):
+        raise AssertionError("no tile should be needed")
+
+    monkeypatch.setattr(embeddings, "_tile_links", refuse)
+    random = np.random.default_rng(19)
+    vectors = random.normal(size=16) + 1e-3 * random.normal(size=(2000, 16))
+    found = embedding_classes(table(spark, [(i, v, 0) for i, v in enumerate(vectors.tolist())]))
+    assert bag(found.select("n_links", "component_id")) == {(1999, 0): 2000}
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(i, vector, 1) for i, vector in enumerate(unusable)]

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.functions.lists import listed
 from wordloom.llm.batches import elements_of, mix
-from wordloom.llm.candidates import HOLDER, TILE, join_labels, shared_keys, tiles
-from wordloom.llm.columns import fingerprint
+from wordloom.llm.candidates import HOLDER, TILE, by_tile, join_labels, shared_keys, tiles
+from wordloom.llm.columns import fingerprint, let
 from wordloom.llm.components import label_members
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize, materialize_only, size_of
@@ -28,6 +29,9 @@ _MIN_RADIUS = 0.01
 # How many unrelated vectors a vector may expect to meet in one table.
 _STRANGERS_PER_TABLE = 1e-3
 _PROJECTIONS_PER_SLICE = 1 << 21
+# Up to so many vectors around a pivot, comparing them all is cheaper than finding their centre.
+_CROWD = 256
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -154,21 +158,54 @@ def _compare(neighbourhoods: DataFrame, distinct: DataFrame, min_cosine: float)
     candidates = materialize(join_evenly(distinct, neighbourhoods, "item", spread_by="node"))
     around = candidates.select("*", F.explode("pivots").alias("pivot")).select(
         F.struct("pivot", "scope").alias("group"),
-        "node",
-        F.size("embedding").alias("size"),
         F.col("pivots")[0].alias("first"),
+        *distinct.columns,
     )
-    earliest = materialize(around.groupBy("group").agg(F.min("first").alias("earliest")))
-    # Within a tight cluster nearly all have met around one pivot, which empties the other groups.
-    has_met = (F.col("first") == F.col("earliest")) & (F.col("first") < F.col("group.pivot"))
-    members = join_evenly(around, earliest, "group", spread_by="node", reused=True)
-    placed = tiles(members.select("group", "node", "size", (~has_met).alias("active")))
+    usual = around.groupBy("group").agg(F.mode("first", True).alias("usual"), F.expr("count(*) n"))
+    members = join_evenly(around, materialize(usual), "group", spread_by="node", reused=True)
+    # Within a tight cluster nearly all meet around one pivot, which empties the other groups.
+    is_usual, is_home = F.col("first") == F.col("usual"), F.col("first") == F.col("group.pivot")
+    cores = _cores(members.where(is_usual & is_home & (F.col("n") > _CROWD)), min_cosine)
+    members = join_evenly(members, cores, ["group", "node"], "left", spread_by="node")
+    is_settled = (is_usual & ~is_home) | F.col("other").isNotNull()
+    size, active = F.size("embedding").alias("size"), (~is_settled).alias("active")
+    placed = materialize(tiles(materialize(members.select("group", "node", size, active))))
 
     def link_within(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.sort_by("node"), min_cosine)
 
-    filled = join_evenly(placed, candidates, "node", spread_by=TILE).groupBy(*TILE)
-    return materialize(filled.applyInArrow(link_within, "node binary, n_links long, other binary"))
+    filled = join_evenly(candidates, placed, "node", spread_by=(), spread_right_by=TILE)
+    compared = by_tile(filled).applyInArrow(link_within, "node binary, n_links long, other binary")
+    return materialize(compared.union(cores.drop("group")))
+
+
+def _cores(crowds: DataFrame, min_cosine: float) -> DataFrame:
+    """``(group, node, n_links, other)`` for the members near the centre of their group.
+
+    All that lie within half the threshold's angle of one point link to each other, so their links
+    are counted without comparing them.
+    """
+    as_doubles = F.col("embedding").cast("array<double>")
+    largest = F.greatest(F.array_max(as_doubles), -F.array_min(as_doubles))
+    scaled = let(largest, lambda top: F.transform(as_doubles, lambda x: x / top))
+    units = materialize(crowds.select("group", "node", "copies", let(scaled, _unit).alias("unit")))
+    parts = units.select("group", F.posexplode("unit").alias("axis", "x"))
+    sums = parts.groupBy("group", "axis").agg(F.sum("x").alias("x")).groupBy("group")
+    centres = materialize(sums.agg(let(listed("x", by="axis"), _unit).alias("centre")))
+    is_near = _dot(F.col("unit"), F.col("centre")) > math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    near = join_evenly(units, centres, "group", spread_by="node", reused=True).where(is_near)
+    totals = near.groupBy("group").agg(F.sum("copies").alias("all"), F.min("node").alias("other"))
+    counted = join_evenly(near, materialize(totals), "group", spread_by="node")
+    return materialize(counted.selectExpr("group", "node", "`all` - copies AS n_links", "other"))
+
+
+def _dot(one: Column, another: Column) -> Column:
+    return F.aggregate(F.zip_with(one, another, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+
+
+def _unit(vector: Column) -> Column:
+    length = F.sqrt(_dot(vector, vector))
+    return let(length, lambda norm: F.transform(vector, lambda x: F.try_divide(x, norm)))
 
 
 def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
