@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
 from wordloom.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
 from wordloom.llm.queries import TOKENIZER_FILE, load, packed_pieces, tokenizer_path
+from wordloom.llm.shipping import TASK_BYTES, task_count
 
 
 @given(st.lists(st.integers(1, 20), max_size=40))
@@ -72,6 +73,17 @@ def test_repeated_and_nameless_rows_are_all_packed_however_they_are_partitioned(
     assert bag(first) == bag(second)
 
 
+def test_many_groups_share_tasks_without_changing_the_result(spark, settings):
+    docs = documents(spark, [(i, "Hello" + " world" * (i % 7)) for i in range(300)])
+    few = pack_documents(docs, tokenizer_path(TOKENIZER_FILE), 16, group_bytes=500)
+    settings({"spark.sql.shuffle.partitions": "19"})
+    more = pack_documents(docs, tokenizer_path(TOKENIZER_FILE), 16, group_bytes=500)
+    assert few.rdd.getNumPartitions() < more.rdd.getNumPartitions() == 19
+    assert bag(few) == bag(more)
+    assert task_count(spark, 3, 1) == 3
+    assert task_count(spark, 16_000_000, TASK_BYTES // 16) == 1_000_000
+
+
 def test_sequences_are_padded(spark):
     docs = documents(spark, [(1, "Hello world"), (2, None)])
     pieces = pack_documents(docs, tokenizer_path(TOKENIZER_FILE), 6)

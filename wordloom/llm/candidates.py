@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import binary_array, bytes_of, mix, release_memory
+from wordloom.llm.shipping import task_count
 from wordloom.scaling.joins import join_evenly, shuffle_partitions
 from wordloom.scaling.scratch import materialize
 
@@ -46,8 +47,8 @@ def shared_keys(rows: DataFrame, sign: Signer, n_keys: int) -> DataFrame:
                     yield _pack(hashes, holders, n_buckets)
 
     packed = rows.mapInArrow(scatter, "bucket int, lane int, keys binary, holders binary")
-    # The rows are few and large, so Spark is not left to put several buckets into one task.
-    lanes = packed.repartition(n_buckets, "lane").groupBy("lane")
+    n_tasks = task_count(rows.sparkSession, n_buckets, _KEYS_PER_BUCKET * (4 + HOLDER.itemsize))
+    lanes = packed.repartition(n_tasks, "lane").groupBy("lane")
     return lanes.applyInArrow(_unpack_shared, "key bigint, item bigint, tag int")
 
 

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from wordloom.llm.batches import binary_array, bytes_of, elements_of, list_array, offsets_of
 from wordloom.llm.columns import text_or_empty
 from wordloom.llm.pieces import distinct_pieces, sort_out, substitute, word_starts
-from wordloom.llm.shipping import ship, use_small_batches
+from wordloom.llm.shipping import ship, task_count, use_small_batches
 
 GROUP_BYTES = 8 << 20
 
@@ -73,7 +73,8 @@ def pack_documents(
             yield pieces
 
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    dealt = texts.withColumn("group", F.pmod(lot, F.lit(n_groups))).repartition(n_groups, "group")
+    n_tasks = task_count(docs.sparkSession, n_groups, group_bytes)
+    dealt = texts.withColumn("group", F.pmod(lot, F.lit(n_groups))).repartition(n_tasks, "group")
     return dealt.sortWithinPartitions("group", lot).mapInArrow(pack, _PIECE_SCHEMA)
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from typing import Any, TypeVar
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+from wordloom.scaling.joins import shuffle_partitions
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
+TASK_BYTES = 128 << 20
 
 Model = TypeVar("Model")
 
@@ -24,6 +28,16 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def task_count(spark: SparkSession, n_groups: int, group_bytes: int) -> int:
+    """Into how many partitions to deal groups that a worker takes one at a time.
+
+    Groups are small so that they fit a worker. A task for each would be millions of tasks on a
+    large corpus, so once the cluster is busy they share tasks of about ``TASK_BYTES``.
+    """
+    busy = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    return min(n_groups, max(busy, math.ceil(n_groups * group_bytes / TASK_BYTES)))
+
+
 def ship(spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcast ``model`` together with its class. Each Python worker unpacks it once."""
     return spark.sparkContext.broadcast(_WithCode(model))
