@@ -78,6 +78,25 @@ def test_resharding_balances_and_leaves_unaffected_files_alone(spark, tmp_path,
     assert_holds(shrunk, docs)
 
 
+def test_files_stay_small_when_one_text_fills_a_shard(spark, tmp_path):
+    docs = documents(spark, [(i, "x" * 1000) for i in range(1200)])
+    old = ShardedSet.create(docs, F.lit(0), str(tmp_path / "old"), file_bytes=100_000)
+    assert old.manifest.agg(F.max("bytes")).first()[0] < 150_000
+
+
+def test_existing_files_are_adopted_where_they_lie(spark, tmp_path):
+    docs, data = documents(spark, [*enumerate(ODD_TEXTS), (None, "x")]), str(tmp_path / "data")
+    numbered = docs.withColumn("shard", F.col("doc_id").cast("int") % 2)
+    numbered.write.partitionBy("shard").parquet(data)
+    old = ShardedSet.adopt(spark, data, str(tmp_path / "old"))
+    assert set(old.sizes()) == {0, 1} and all(data in row.file for row in old.manifest.collect())
+    assert_holds(old.reshard(3, str(tmp_path / "new")), docs)
+
+    numbered.write.parquet(str(tmp_path / "mixed"))
+    with pytest.raises(ValueError, match="several shards"):
+        ShardedSet.adopt(spark, str(tmp_path / "mixed"), str(tmp_path / "refused"))
+
+
 def test_odd_rows(spark, tmp_path, as_if_large):
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (None, "x"), (1, "é" * 500_000)]
     docs = documents(spark, rows)

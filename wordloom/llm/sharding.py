@@ -22,9 +22,11 @@ from wordloom import filesystem
 from wordloom.llm.columns import text_or_empty
 from wordloom.llm.transfers import Transfer, plan_transfers
 from wordloom.scaling.joins import join_evenly, shuffle_partitions
-from wordloom.scaling.scratch import materialize, scratch_scope
+from wordloom.scaling.scratch import materialize, scratch_scope, size_of
 from wordloom.sources.outputs import IncompleteOutputError
 
+FILE_BYTES = 128 << 20
+
 _LAYOUT = "_SHARDS"
 _MANIFEST_SCHEMA = "file string, shard int, rows bigint, bytes bigint"
 # Equal texts in a file move together unless they are more than this share of the smallest shard.
@@ -49,16 +51,33 @@ class ShardedSet:
         self.manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
 
     @classmethod
-    def create(cls, docs: DataFrame, shard: Column, folder: str) -> ShardedSet:
+    def create(
+        cls, docs: DataFrame, shard: Column, folder: str, file_bytes: int = FILE_BYTES
+    ) -> ShardedSet:
         """Store each row in the shard that ``shard`` names, or in shard 0 if that is null.
 
-        ``folder`` must be new. Columns called ``shard`` or ``slot`` are not stored.
+        ``folder`` must be new. Columns called ``shard`` or ``slot`` are not stored. On average a
+        file holds at most ``file_bytes`` before compression, however large its shard is.
         """
         rows = docs.withColumn("shard", F.coalesce(shard.cast("int"), F.lit(0))).drop("slot")
-        n_files = shuffle_partitions(docs.sparkSession)
+        n_files = math.ceil(size_of(rows).bytes / file_bytes)
+        n_files = max(n_files, shuffle_partitions(docs.sparkSession))
         ranged = rows.repartitionByRange(n_files, "shard", _text_hash(), "doc_id")
         return cls._commit(_write_files(ranged, folder), rows.drop("shard").schema, folder)
 
+    @classmethod
+    def adopt(cls, spark: SparkSession, data: str, folder: str) -> ShardedSet:
+        """Make a set in the new ``folder`` of the Parquet files in ``data/shard=N``, uncopied.
+
+        Files without such a number are in shard 0. A column called ``slot`` is not read.
+        """
+        stored = spark.read.parquet(filesystem.literal(data))
+        with scratch_scope(spark):
+            files = materialize(_list_files(spark, data))
+            if not files.groupBy("file").count().where("count > 1").isEmpty():
+                raise ValueError(f"a file in {data} holds rows of several shards")
+            return cls._commit(files, stored.drop("shard", "slot").schema, folder)
+
     def read(self) -> DataFrame:
         """All rows with their ``shard`` and ``slot``, which counts from 0 without gaps in each."""
         starts = materialize(self.manifest.withColumn("first_slot", _before("rows")))
@@ -166,8 +185,12 @@ def _write_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows into a subfolder per ``shard``, and return the manifest entries of the files."""
     data = filesystem.join(folder, "data")
     rows.write.partitionBy("shard").option("compression", "zstd").parquet(data)
-    reader = rows.sparkSession.read.schema("text string, shard int")
-    stored = reader.parquet(filesystem.literal(data))
-    return stored.groupBy(F.col("_metadata.file_path").alias("file"), "shard").agg(
+    return _list_files(rows.sparkSession, data)
+
+
+def _list_files(spark: SparkSession, data: str) -> DataFrame:
+    stored = spark.read.schema("text string, shard int").parquet(filesystem.literal(data))
+    shard = F.zeroifnull("shard").alias("shard")
+    return stored.groupBy(F.col("_metadata.file_path").alias("file"), shard).agg(
         F.count("*").alias("rows"), F.sum(document_size()).alias("bytes")
     )
