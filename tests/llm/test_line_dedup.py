@@ -97,3 +97,16 @@ def test_a_batch_adds_no_lines_that_are_settled(spark, tmp_path):
     ((compacted, _),) = index.runs
     entries = spark.read.parquet(str(tmp_path / compacted)).select("n_docs", "keeper")
     assert sorted(entries.collect()) == [(1, 1), (2, 9)]
+
+
+def test_pruning_removes_only_the_compacted_runs_that_the_index_wrote(spark, tmp_path):
+    rule, rows = LineRule(min_chars=1, min_docs=2), [(1, "common\nold"), (2, "common\nnew")]
+    earlier = LineIndex(spark, str(tmp_path), rule)
+    earlier.add(0, documents(spark, rows[:1]))
+    index = LineIndex(spark, str(tmp_path), rule)
+    index.add(1, documents(spark, rows[1:]))
+    assert len(index.superseded()) == 2 and earlier.superseded() == index.superseded()
+
+    index.prune()
+    assert {run.name for run in tmp_path.glob("run-*")} == {*dict(earlier.runs + index.runs)}
+    assert bag(index.clean(documents(spark, rows))) == brute_force(rows, rule)

@@ -82,6 +82,7 @@ class LineIndex:
         self.last_batch, self.n_buckets = -1, shuffle_partitions(spark)
         # From old to new, as (subfolder, level). Levels never rise along the list.
         self.runs: list[tuple[str, int]] = []
+        self._own_runs: list[filesystem.OwnFolder] = []
         latest = filesystem.last_folder_with(spark, self.folder, "batch-*", _MANIFEST)
         if latest:
             saved = filesystem.read_marker(spark, filesystem.join(self.folder, latest, _MANIFEST))
@@ -129,6 +130,17 @@ class LineIndex:
         drops = materialize_only(self.spark, lambda: _drops(materialize(lines), self.repeated()))
         return _without(docs, drops)
 
+    def superseded(self) -> list[str]:
+        """The folders of runs that have been compacted, or that a failed batch left behind."""
+        in_use = {name for name, _ in LineIndex(self.spark, self.folder, self.rule).runs}
+        pattern = filesystem.join(filesystem.literal(self.folder), "run-*")
+        folders = filesystem.matching_folders(self.spark, pattern)
+        return [folder for folder in folders if folder.rpartition("/")[2] not in in_use]
+
+    def prune(self) -> None:
+        """Remove those ``superseded`` runs that this object wrote. Call it when none is read."""
+        self._own_runs = filesystem.remove_own(self._own_runs, self.superseded())
+
     def _merged(self, runs: list[tuple[str, int]]) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], _RUN_SCHEMA)
@@ -136,11 +148,11 @@ class LineIndex:
 
     def _write(self, entries: DataFrame) -> str:
         name = f"run-{uuid.uuid4().hex}"
+        path = filesystem.join(self.folder, name)
+        self._own_runs.append(filesystem.OwnFolder(self.spark, path))
         writer = entries.repartition(self.n_buckets, "hash").write.format("parquet")
         with _table_name(self.spark) as table:
-            writer.bucketBy(self.n_buckets, "hash").sortBy("hash").saveAsTable(
-                table, path=filesystem.join(self.folder, name)
-            )
+            writer.bucketBy(self.n_buckets, "hash").sortBy("hash").saveAsTable(table, path=path)
         return name
 
     def _open(self, name: str) -> DataFrame:
