@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from wordloom import filesystem
 from wordloom.llm.columns import text_or_empty
+from wordloom.llm.tables import read_parquet
 from wordloom.llm.transfers import Transfer, plan_transfers
 from wordloom.scaling.joins import join_evenly, shuffle_partitions
 from wordloom.scaling.scratch import materialize, scratch_scope, size_of
@@ -71,7 +72,7 @@ class ShardedSet:
 
         Files without such a number are in shard 0. A column called ``slot`` is not read.
         """
-        stored = spark.read.parquet(filesystem.literal(data))
+        stored = read_parquet(spark, data)
         with scratch_scope(spark):
             files = materialize(_list_files(spark, data))
             if not files.groupBy("file").count().where("count > 1").isEmpty():
