@@ -20,8 +20,10 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
     [
         (queries.repeated_lines, queries.REPEATED_LINES_SQL),
         (queries.similar_documents, queries.SIMILAR_DOCUMENTS_SQL),
+        (queries.document_quality, queries.DOCUMENT_QUALITY_SQL),
+        (queries.similar_embeddings, queries.SIMILAR_EMBEDDINGS_SQL),
     ],
-    ids=["repeated_lines", "similar_documents"],
+    ids=["repeated_lines", "similar_documents", "document_quality", "similar_embeddings"],
 )
 def test_a_query_equals_its_sql(spark, medium_warehouse, query, statement):
     assert_matches_sql(query(spark, medium_warehouse), medium_warehouse, statement)

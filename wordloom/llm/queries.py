@@ -21,8 +21,9 @@ from wordloom.llm.language import identify_languages, train_language_model
 from wordloom.llm.licenses import scan_licenses, train_license_model
 from wordloom.llm.line_dedup import dedup_lines
 from wordloom.llm.packing import pack_documents
-from wordloom.llm.quality import assess_quality
+from wordloom.llm.quality import BOILERPLATE_PHRASES, assess_quality
 from wordloom.llm.sharding import ShardedSet, document_size
+from wordloom.llm.tables import read_parquet
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -30,7 +31,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 def load(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """All rows and columns of ``<table>.parquet``."""
-    return spark.read.parquet(filesystem.literal(filesystem.join(data_dir, f"{table}.parquet")))
+    return read_parquet(spark, filesystem.join(data_dir, f"{table}.parquet"))
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -155,11 +156,76 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(docs).drop("text", "clean_text")
 
 
+DOCUMENT_QUALITY_SQL = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), windows AS (
+    SELECT row_id, place, list(word) OVER (
+        PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+), repeats AS (
+    SELECT row_id, count(DISTINCT place + step) AS covered
+    FROM (FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY row_id, five) > 1),
+        range(5) AS steps(step)
+    GROUP BY row_id
+), lines AS (
+    SELECT row_id, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n,
+        len(regexp_extract_all(line, '[|»›·•]| > ')) AS separators,
+        len(regexp_extract_all(line, '[!?#*$%&<>=~^]')) AS marks,
+        n > 0 AND (
+            (separators > 0 AND n - separators <= 3 * (separators + 1))
+            OR (length(line) <= 160
+                AND regexp_matches(line, '(?i)\b({"|".join(BOILERPLATE_PHRASES)})\b'))
+            OR NOT regexp_matches(line, '[.!?:…。！？؟।]')
+            OR (marks >= 4 AND 100 * marks > 12 * length(line))) AS removed
+    FROM (SELECT row_id, unnest(string_split(body, chr(10))) AS line FROM texts)
+), cleaned AS (
+    SELECT row_id, count(*) FILTER (n > 0) - count(DISTINCT line) FILTER (n > 0) AS n_dup_lines,
+        count(*) FILTER (removed) AS n_removed_lines,
+        coalesce(sum(strlen(line) + 1) FILTER (NOT removed) - 1, 0) AS clean_bytes
+    FROM lines GROUP BY row_id
+), judged AS (
+    SELECT *, len(words) AS n_words, coalesce(covered, 0) AS n_repeat_words, CASE
+        WHEN n_words < 10 THEN 'too_short'
+        WHEN 100 * n_repeat_words > 20 * n_words THEN 'repetitive'
+        WHEN 100 * (strlen(body) - clean_bytes) > 30 * strlen(body) THEN 'lost_too_much'
+    END AS reason
+    FROM texts JOIN cleaned USING (row_id) LEFT JOIN repeats USING (row_id)
+)
+SELECT doc_id, n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, n_dup_lines, n_repeat_words,
+    n_removed_lines, coalesce(reason != 'lost_too_much', false) AS base_failed,
+    reason IS NULL AS kept, reason
+FROM judged
+"""
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of equally labelled vectors with a cosine of at least 0.98."""
     return embedding_classes(load(spark, data_dir, "embeddings"), min_cosine=0.98)
 
 
+SIMILAR_EMBEDDINGS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x != 0]) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id != b.vec_id AND CASE WHEN len(a.vector) = len(b.vector)
+        THEN list_cosine_similarity(a.vector, b.vector) >= 0.98 END
+), reach AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT reach.vec_id, links.other FROM reach JOIN links ON reach.other = links.vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reach GROUP BY vec_id
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the ``held_out`` quarter."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
