@@ -4,24 +4,27 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of ``docs``, whatever they are called, with only ``text`` and
 ``n_chars`` changed. Every stage reads whole texts and turns an empty table into an empty one.
 
-Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``.
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``; add ``--work FOLDER`` to make it resumable.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom import filesystem
 from wordloom.llm.jaccard import drop_near_duplicates
 from wordloom.llm.language import keep_identified, train_language_model
 from wordloom.llm.line_dedup import without_repeated_lines
 from wordloom.llm.packing import pack_documents
 from wordloom.llm.quality import keep_good_documents
-from wordloom.llm.queries import TOKENIZER_FILE, load, tokenizer_path
-from wordloom.scaling.scratch import materialize_only
+from wordloom.llm.queries import TOKENIZER_FILE, tokenizer_path
+from wordloom.llm.stages import run_stages
+from wordloom.scaling.scratch import scratch_path
 from wordloom.session import build_session
 
 
@@ -78,12 +81,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
-    docs = load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next.
+
+    The results are scratch tables, unless they go to a ``work_folder``. A later run with the same
+    one skips the stages that were finished.
+    """
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    source = filesystem.join(sf_dir, "documents.parquet")
+    return run_stages(spark, source, stages, work_folder or scratch_path(spark, "pipeline"))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -93,9 +99,20 @@ def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Run the pipeline from the command line, and log how many rows each stage kept."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a shared folder that keeps finished stages for a restart")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wordloom").setLevel(logging.INFO)
+    spark = build_session("corpus-pipeline")
+    if filesystem.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
+    run(spark, arguments.data_dir, arguments.work).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
