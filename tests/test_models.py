@@ -248,3 +248,22 @@ def test_tables_too_large_to_broadcast_change_nothing(spark, odd_warehouse, sett
     settings({BROADCAST_SETTING: "600"})
     assert expected
     assert_rows(query(spark, odd_warehouse), expected, tolerance=1e-6)
+
+
+def test_only_judged_documents_are_scored_for_ranking_features(spark, monkeypatch):
+    scored, match_terms = set(), ranker.match_terms
+
+    def watched(index, terms):
+        scored.update(row.doc_id for row in index.collect())
+        return match_terms(index, terms)
+
+    monkeypatch.setattr(ranker, "match_terms", watched)
+    expected = brute_force.scores(brute_force.index(TEXTS), "c0 c1")
+    judged = sorted(expected)[:3]
+    pairs = brute_force.table(spark, "query_id doc_id", [(0, doc) for doc in judged])
+    terms = query_terms(brute_force.queries(spark, ["c0 c1"]))
+    features = ranker.with_features(pairs, brute_force.corpus(spark, TEXTS), terms, len(TEXTS))
+
+    assert scored == set(judged) and len(expected) > 100
+    scores = [(doc, np.log1p(expected[doc])) for doc in judged]
+    assert_rows(features.select("doc_id", "tfidf_score"), scores)
