@@ -16,6 +16,7 @@ from wordloom.operators.top_matches import best_matches
 from wordloom.operators.weights import doc_word_count
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.ordering import MIN, SUM, fold_preceding, value_range
+from wordloom.scaling.periods import BUCKET, HOLDS_INSTANT, in_time_buckets
 from wordloom.scaling.scratch import materialize
 
 ALWAYS = -(2**62)
@@ -59,9 +60,10 @@ def versioned_index(documents: DataFrame, corpus: DataFrame, changes: DataFrame)
 def search_as_of(index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, doc_id, score, rank)``: each request's best documents at its ``asked_at``.
 
-    Frequencies at an instant come from running totals of the versions' starts and ends. Documents
-    that never changed differ between requests only by their terms' IDF, which for a common term
-    takes few values. They are searched once per term and IDF, sharing the work on long lists.
+    Frequencies at an instant come from running totals of the versions' starts and ends. Versions
+    that outlast all requests differ between them only by their terms' IDF, which for a common term
+    takes few values. They are searched once per term and IDF, sharing the work on long lists. Of
+    the other versions a request meets only those around its own time, however many a document has.
     """
     asked = materialize(
         requests.select(
@@ -71,7 +73,8 @@ def search_as_of(index: DataFrame, requests: DataFrame, k: int = 10) -> DataFram
         )
     )
     postings = materialize(postings_of(index, asked))
-    counted = materialize(_with_frequencies(asked, postings))
+    low, high = value_range(asked, "instant")
+    counted = materialize(_with_frequencies(asked, postings, low, high))
     is_size = F.col("term") == ANY_DOCUMENT
     sizes = counted.where(is_size).select("query_id", F.col("df").alias("n_docs"))
     terms = counted.where(~is_size & (F.col("df") > 0)).join(sizes, "query_id")
@@ -79,25 +82,25 @@ def search_as_of(index: DataFrame, requests: DataFrame, k: int = 10) -> DataFram
     terms = materialize(terms.withColumn("variant", F.concat_ws(" ", "term", "idf")))
 
     weight = log_tf(F.col("n")) * F.col("idf")
-    is_constant = (F.col("valid_from") == ALWAYS) & (F.col("valid_to") == FOREVER)
+    is_constant = (F.col("valid_from") <= low) & (F.col("valid_to") > high)
     variants = materialize(terms.select("term", "variant", "idf").distinct())
     constant = join_evenly(
         postings.where(is_constant), variants, "term", spread_by="doc_id", spread_right_by="variant"
     ).select(F.col("variant").alias("term"), "doc_id", weight.alias("tfidf"))
     by_variant = terms.selectExpr("query_id", "variant AS term")
     leaders = best_matches(materialize(constant), by_variant, k)
+    versions, probes = in_time_buckets(postings.where(~is_constant), terms.drop("variant"), "term")
     changing = (
-        match_terms(postings.where(~is_constant), terms.drop("variant"))
-        .where("valid_from <= instant AND instant < valid_to")
+        match_terms(versions, probes, also_on=BUCKET)
+        .where(HOLDS_INSTANT)
         .groupBy("query_id", "doc_id")
         .agg(F.sum(weight).alias("score"))
     )
     return best_of(changing.unionByName(leaders.drop("rank")), k)
 
 
-def _with_frequencies(asked: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add ``df``: how many versions hold the ``term`` at the ``instant``."""
-    low, high = value_range(asked, "instant")
+def _with_frequencies(asked: DataFrame, postings: DataFrame, low: int, high: int) -> DataFrame:
+    """Add ``df``: how many versions hold the ``term`` at the ``instant``, from low to high."""
     steps = postings.selectExpr("term", "stack(2, valid_from, 1, valid_to, -1) AS (instant, step)")
     # All that happened before the first request is one step, and what came after the last is moot.
     steps = steps.withColumn("instant", F.greatest("instant", F.lit(low)))

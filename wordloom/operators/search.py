@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
-from wordloom.scaling.joins import fits_broadcast, join_evenly, look_up
+from wordloom.scaling.joins import Columns, column_list, fits_broadcast, join_evenly, look_up
 from wordloom.scaling.ranking import top_k
 from wordloom.scaling.scratch import materialize
 
@@ -53,16 +53,17 @@ def postings_of(index: DataFrame, terms: DataFrame) -> DataFrame:
     return look_up(index, terms, "term", spread_by="doc_id", reused=True)
 
 
-def match_terms(index: DataFrame, terms: DataFrame) -> DataFrame:
+def match_terms(index: DataFrame, terms: DataFrame, also_on: Columns = ()) -> DataFrame:
     """Every index row beside every row of ``terms`` with its term, to be grouped by document.
 
     When the queries can be broadcast, the postings they need are shuffled by document once, before
     they are multiplied by the queries. Sums per query and document then need no further shuffle.
     """
+    keys = ["term", *column_list(also_on)]
     if not fits_broadcast(terms):
-        return join_evenly(index, terms, "term", spread_by="doc_id", spread_right_by="query_id")
-    needed = index.join(F.broadcast(terms), "term", "left_semi")
-    return needed.repartition("doc_id").join(F.broadcast(terms), "term")
+        return join_evenly(index, terms, keys, spread_by="doc_id", spread_right_by="query_id")
+    needed = index.join(F.broadcast(terms), keys, "left_semi")
+    return needed.repartition("doc_id").join(F.broadcast(terms), keys)
 
 
 def score_terms(index: DataFrame, terms: DataFrame, weight: Column | str = "tfidf") -> DataFrame:
