@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
+from wordloom.functions.weights import log_tf
 from wordloom.operators.weights import doc_word_count, weight_terms, with_tf
 from wordloom.scaling.joins import join_evenly
+from wordloom.scaling.ordering import number_rows
 from wordloom.scaling.scratch import materialize
 
 PUT = "put"
@@ -71,3 +73,56 @@ def counts_after(
     """The term counts once ``latest_changes`` are applied. Only the new texts are read."""
     kept = join_evenly(counts, latest.select("doc_id"), "doc_id", "left_anti", spread_by="term")
     return kept.unionByName(doc_word_count(latest, only_terms))
+
+
+def posting_changes(corpus: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each change does to the base-10 term frequencies of a corpus.
+
+    Gives ``(change_id, doc_id, changed_at, term, operation, old_tf, new_tf)`` wherever a term's
+    count differs just before and just after a change, superseded or not. The ``operation`` is
+    ``insert`` without an ``old_tf``, ``delete`` without a ``new_tf``, and otherwise ``update``.
+
+    Each version is counted once, as the new side of its own step and the old side of the next. So
+    no task follows a document through its history, and unchanged documents are not tokenized.
+    """
+    body = F.when(F.col("action") == PUT, F.col("text")).alias("text")
+    effective = changes.where(F.col("action").isin(PUT, REMOVE))
+    once = effective.select("doc_id", *CHANGE_ORDER, body).distinct()
+    steps = materialize(number_rows(once, CHANGE_ORDER, "step", start=1, within="doc_id"))
+    starts = materialize(steps.where("step = 1").select("doc_id", F.expr("0L AS step")))
+    originals = join_evenly(corpus, starts, "doc_id", spread_by=corpus.columns)
+    texts = [table.select("doc_id", "step", "text") for table in (originals, steps)]
+
+    both_sides = "stack(2, step, 0L, n, step + 1, n, 0L) AS (step, before, after)"
+    differences = (
+        version_counts(texts[0].union(texts[1]))
+        .selectExpr("doc_id", "term", both_sides)
+        .groupBy("doc_id", "step", "term")
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        .where("before != after")
+    )
+    causes = materialize(steps.drop("text"))
+    before, after = F.col("before"), F.col("after")
+    operation = F.when(before == 0, "insert").when(after == 0, "delete").otherwise("update")
+    caused = join_evenly(materialize(differences), causes, ["doc_id", "step"], spread_by="term")
+    return caused.select(
+        "change_id",
+        "doc_id",
+        "changed_at",
+        "term",
+        operation.alias("operation"),
+        F.when(before > 0, log_tf(before)).alias("old_tf"),
+        F.when(after > 0, log_tf(after)).alias("new_tf"),
+    )
+
+
+def apply_posting_changes(tf: DataFrame, feed: DataFrame) -> DataFrame:
+    """Bring a copy of ``(term, doc_id, tf)`` up to date with ``posting_changes``, without text.
+
+    Any beginning of the feed gives the frequencies as of then, and applying it again does nothing.
+    """
+    last = F.max_by(F.struct("new_tf"), F.struct(*CHANGE_ORDER))["new_tf"].alias("tf")
+    latest = materialize(feed.groupBy("term", "doc_id").agg(last))
+    key = ["term", "doc_id"]
+    untouched = join_evenly(tf.select(*key, "tf"), latest, key, "left_anti", spread_by=())
+    return untouched.unionByName(latest.dropna(subset="tf"))

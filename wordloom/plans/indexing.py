@@ -270,6 +270,36 @@ def index_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     return by_file(index.published(), "*")
 
 
+POSTING_CHANGES_SQL = f"""
+WITH steps AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY changed_at, change_id) AS step
+    FROM (SELECT DISTINCT * FROM file_changes WHERE action IN ('put', 'remove'))
+),
+texts AS (
+    SELECT file_name, 0 AS step, line FROM {sql.LISTED_LINES}
+    UNION ALL SELECT file_name, step, body FROM steps WHERE action = 'put'
+),
+after AS (
+    SELECT *, 1 + log10(count(*)) AS new_tf
+    FROM (SELECT file_name, step, unnest({sql.terms("line")}) AS term FROM texts) GROUP BY ALL
+),
+before AS (SELECT file_name, step + 1 AS step, term, new_tf AS old_tf FROM after)
+SELECT change_id, file_name, changed_at, term,
+    CASE WHEN old_tf IS NULL THEN 'insert' WHEN new_tf IS NULL THEN 'delete' ELSE 'update' END
+        AS operation,
+    old_tf, new_tf
+FROM before FULL JOIN after USING (file_name, step, term) JOIN steps USING (file_name, step)
+WHERE old_tf IS DISTINCT FROM new_tf
+"""
+
+
+def posting_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A stored table of the term frequencies that each file change inserts, updates or deletes."""
+    warehouse = Warehouse(spark, data_dir)
+    feed = changes.posting_changes(warehouse.listed_corpus, warehouse.table("file_changes"))
+    return by_file(stored(feed, output), "*")
+
+
 def _postings_by_file(lists: DataFrame) -> DataFrame:
     renamed = F.col("postings").cast("array<struct<file_name: string, tf: double>>")
     return lists.withColumn("postings", renamed)
