@@ -21,9 +21,11 @@ STATEMENTS = {
     indexing.sorted_count_export: indexing.SORTED_COUNT_RECORDS_SQL,
     indexing.weight_new_files: indexing.VERSION_WEIGHTS_SQL,
     indexing.index_upsert: indexing.UPDATED_INDEX_SQL,
+    indexing.posting_change_feed: indexing.POSTING_CHANGES_SQL,
     archives.import_index_records: archives.IMPORTED_INDEX_SQL,
     archives.audit_stored_index: archives.INDEX_AUDIT_SQL,
     archives.merge_collections: archives.MERGED_INDEX_SQL,
+    archives.purge_stored_index: archives.PURGED_INDEX_SQL,
     archives.reconcile_stored_tf: archives.RECONCILED_FILES_SQL,
     archives.file_name_conflicts: archives.NAME_CONFLICTS_SQL,
     searching.keyword_search: searching.KEYWORD_SCORES_SQL,

@@ -1,4 +1,4 @@
-"""Checking, cleaning and merging the text records that earlier runs have left.
+"""Checking, cleaning, purging and merging the text records that earlier runs have left.
 
 An archive is a table of stored lines: ``(shard, line_offset, record)``. Its order is that of the
 shard names, in bytes, and then of the offsets.
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions import records
+from wordloom.functions.weights import idf
 from wordloom.operators.weights import inverse_document_frequency, weight_terms
-from wordloom.scaling.joins import join_evenly
+from wordloom.scaling.joins import join_evenly, join_popular_in_place
 from wordloom.scaling.ordering import MAX, fold_preceding, value_range
-from wordloom.scaling.scratch import materialize
+from wordloom.scaling.scratch import materialize, size_of
 from wordloom.sources.records import parse_records
 
 
@@ -81,6 +82,32 @@ def merge_archive(tf: DataFrame, documents: DataFrame, archive: DataFrame) -> Da
     return index.select("term", "doc_id", "origin", "tfidf")
 
 
+def purge_index(index: DataFrame, removed: DataFrame) -> DataFrame:
+    """``(term, doc_id, tfidf)`` without the documents in ``removed``, as if built without them.
+
+    ``index`` has one row per term and document. A weight is a frequency times its term's IDF, and
+    both IDFs follow from the index's own rows, so the old one is divided out and the new one put
+    in. The documents are those that the index names: any without a term are not known to it.
+    """
+    index = materialize(index.select("term", "doc_id", "tfidf"))
+    documents = materialize(index.select("doc_id").distinct())
+    gone = documents.join(removed.select("doc_id"), "doc_id", "left_semi")
+    gone = materialize(gone.withColumn("is_gone", F.lit(True)))
+    n_before = size_of(documents).rows
+    n_after = n_before - size_of(gone).rows
+
+    marked = join_evenly(index, gone, "doc_id", "left", spread_by="term", reused=True)
+    stays = F.col("is_gone").isNull()
+    frequencies = marked.groupBy("term").agg(
+        F.count("*").alias("df_before"), F.count_if(stays).alias("df")
+    )
+    # As a ratio, an IDF that stays the same leaves its weights the same to the last bit.
+    ratio = idf(F.col("df"), n_after) / idf(F.col("df_before"), n_before)
+    ratios = materialize(frequencies.where("df > 0").select("term", "df", ratio.alias("ratio")))
+    kept = join_popular_in_place(marked.where(stays), ratios, "term", "df", spread_by="doc_id")
+    return kept.select("term", "doc_id", (F.col("tfidf") * F.col("ratio")).alias("tfidf"))
+
+
 def reconcile_archive(
     tf: DataFrame, documents: DataFrame, archive: DataFrame, tolerance: float = 1e-6
 ) -> DataFrame:

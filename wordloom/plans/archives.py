@@ -10,7 +10,8 @@ from wordloom.operators import archives
 from wordloom.operators.weights import term_frequency
 from wordloom.plans import sql
 from wordloom.plans.common import by_file, stored
-from wordloom.scaling.scratch import scratch_path
+from wordloom.scaling.scratch import scratch_path, scratch_scope
+from wordloom.sources.records import read_index, write_term_table
 from wordloom.sources.tables import read_table, write_by_term
 from wordloom.sources.warehouse import Warehouse
 
@@ -76,6 +77,34 @@ def merge_collections(spark: SparkSession, data_dir: str, output: str | None = N
     return by_file(stored(merged, output, write_by_term), "*")
 
 
+PURGED_INDEX_SQL = f"""
+WITH {sql.valid_records("index_records")},
+old AS (
+    SELECT term, file_name, last(value ORDER BY shard, line_offset) AS value,
+        file_name NOT IN (SELECT file_name FROM corpus_files) AS stays
+    FROM valid GROUP BY term, file_name
+),
+counted AS (
+    SELECT *, count(*) OVER by_term AS old_df, count(*) FILTER (stays) OVER by_term AS new_df,
+        (SELECT count(DISTINCT file_name) FROM old) AS old_size,
+        (SELECT count(DISTINCT file_name) FROM old WHERE stays) AS new_size
+    FROM old WINDOW by_term AS (PARTITION BY term)
+)
+SELECT term, file_name,
+    value * log10(1 + new_size // new_df) / log10(1 + old_size // old_df) AS tfidf
+FROM counted WHERE stays
+"""
+
+
+def purge_stored_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """An archive's text index, stored anew without the files that the live corpus supersedes."""
+    warehouse, output = Warehouse(spark, data_dir), output or scratch_path(spark, "purged")
+    with scratch_scope(spark):
+        index = archives.last_records(warehouse.archive("index_records"), "tfidf")
+        write_term_table(archives.purge_index(index, warehouse.files), output, "tfidf")
+    return by_file(read_index(spark, output), "*")
+
+
 RECONCILED_FILES_SQL = f"""
 WITH {sql.index(sql.LISTED_LINES)}, {sql.valid_records("tf_records")},
 archived AS (
