@@ -16,11 +16,14 @@ from wordloom.scaling.joins import join_evenly, join_popular_in_place
 from wordloom.scaling.ranking import top_k
 from wordloom.scaling.scratch import materialize
 
+N_SIMILAR = 60
+MIN_SIMILARITY = 0.05
+
 
 def similar_terms(
-    vectors: DataFrame, terms: DataFrame, k: int, min_similarity: float = 0.05
+    vectors: DataFrame, terms: DataFrame, k: int | None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """``(query_id, term, similarity, rank)``: the ``k`` other terms closest to each query.
+    """``(query_id, term, similarity)``: the ``k`` other terms closest to each query, or all.
 
     ``vectors`` is the result of ``unit_vectors``. A cosine below ``min_similarity`` is taken for
     chance. ``similarity`` is that cosine, weighed down if it rests on few documents or if the term
@@ -62,20 +65,27 @@ def similar_terms(
     )
     similarity = "cosine * focus * n_shared / (n_shared + 2) AS similarity"
     weighed = cosines.selectExpr("query_id", "term", similarity)
-    return top_k(weighed, "query_id", "similarity", "term", k)
+    if k is None:
+        return weighed
+    return top_k(weighed, "query_id", "similarity", "term", k).drop("rank")
 
 
 def semantic_search(
-    index: DataFrame, terms: DataFrame, k: int = 10, n_similar: int = 60
+    index: DataFrame,
+    terms: DataFrame,
+    k: int = 10,
+    n_similar: int | None = N_SIMILAR,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """``(query_id, doc_id, rank, score, via_term)``: the best documents without any query term.
 
     A document scores by its weights for the query's ``n_similar`` closest terms, each times its
-    similarity. ``via_term`` is the one that adds the most.
+    similarity. ``via_term`` is the one that adds the most. With ``n_similar=None`` and
+    ``min_similarity=0`` every term that shares a document with the query takes part.
     """
     pair, added = ["query_id", "doc_id"], F.col("weight") * F.col("similarity")
     vectors = materialize(unit_vectors(index).select("term", "doc_id", "weight"))
-    similar = materialize(similar_terms(vectors, terms, n_similar).drop("rank"))
+    similar = materialize(similar_terms(vectors, terms, n_similar, min_similarity))
     # The query's own terms come along without a similarity, which marks the documents to leave out.
     wanted = similar.unionByName(terms, allowMissingColumns=True)
     weightless = index.where(F.col("tfidf") == 0).select("term", "doc_id")
