@@ -78,6 +78,18 @@ def settings(spark) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def executed(capsys):
+    """Runs a DataFrame and returns its final physical plan."""
+
+    def plan(table):
+        table.collect()
+        table.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return plan
+
+
 @pytest.fixture
 def as_if_large(settings, monkeypatch) -> None:
     """Send tiny tables down the paths meant for large ones: no broadcasts, and many blocks."""

@@ -1,5 +1,6 @@
 """Reading folders of text, and storing and reloading term tables."""
 
+import bz2
 import gzip
 import random
 
@@ -9,8 +10,9 @@ import wordloom
 from tests import brute_force
 from tests.brute_force import stored_lines, write_folder
 from tests.comparison import assert_rows
+from wordloom import filesystem
 from wordloom.sources import raw_files, records
-from wordloom.sources.folders import DECOMPRESS_SETTING
+from wordloom.sources.folders import DECOMPRESS_SETTING, SKIP_COPIES_SETTING
 from wordloom.sources.outputs import IncompleteOutputError
 
 ODD_NAMES = ["A.txt", "a.txt", "my file", "k=v", "a+b%20.txt", "x#####y", "ü[1]{*}?", " padded "]
@@ -41,6 +43,8 @@ def test_a_single_file_is_a_corpus_of_one(spark, tmp_path, name):
         ("{*.txt,a*,old*}", ["a.txt", "empty.txt", "old.gz", "old/a.txt", "old/c._COPYING_"]),
         ("{B*,*/*/*}", ["B.TXT", "old/deep/d.txt"]),
         ("*d/", ["old/a.txt", "old/c._COPYING_"]),
+        ("{old/*.txt,old/a*,old/c*,old}", ["old/a.txt", "old/c._COPYING_"]),
+        ("{old,_hid/*}", ["old/a.txt", "old/c._COPYING_", "_hid/e.txt"]),
     ],
 )
 def test_a_pattern_selects_files_and_the_files_of_folders(spark, tmp_path, pattern, selected):
@@ -52,7 +56,7 @@ def test_a_pattern_selects_files_and_the_files_of_folders(spark, tmp_path, patte
     assert wordloom.count_documents(spark, path) == len(selected)
 
 
-@pytest.mark.parametrize("name", ["missing", "*.none", "_hidden"])
+@pytest.mark.parametrize("name", ["missing", "*.none", "_hidden", "_h*"])
 def test_an_input_that_selects_nothing_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError):
         wordloom.read_corpus(spark, f"{write_folder(tmp_path, {'_hidden': 'x'})}/{name}")
@@ -64,6 +68,72 @@ def test_decompression_is_on_request(spark, tmp_path, settings):
     assert_rows(wordloom.read_corpus(spark, folder), [("a.gz", "packed"), ("b._COPYING_", "plain")])
 
 
+def test_many_folders_are_one_scan_and_none_is_listed_outside_spark(
+    spark, tmp_path, executed, monkeypatch
+):
+    files = {f"day {i}/{i}.txt": f"line {i}" if i % 10 else "" for i in range(200)}
+    pattern, globs, glob = f"{write_folder(tmp_path, files)}/*", [], filesystem._glob
+    monkeypatch.setattr(filesystem, "_glob", lambda *call: globs.append(call[1]) or glob(*call))
+    listed = wordloom.TextFiles(spark, pattern)
+    plan = executed(listed.lines())
+    assert plan.count("FileScan") == 1 and "Arrow" not in plan
+    assert_rows(listed.lines(), [(f"{i}.txt", f"line {i}") for i in range(200) if i % 10])
+    assert listed.n_docs == 200 and len(globs) == 2 and not any("day" in path for path in globs)
+
+    write_folder(tmp_path, {"day 7/b._COPYING_": "x", "day 8/notes.gz": "y", "day 9/_h.gz": "z"})
+    listed = wordloom.TextFiles(spark, pattern)
+    assert listed.n_docs == listed.files().count() == 202
+    assert_rows(listed.lines().where("length(text) = 1"), [("b._COPYING_", "x"), ("notes.gz", "y")])
+
+
+def test_the_files_that_are_counted_are_those_that_are_read(spark, tmp_path, settings):
+    settings({"spark.sql.files.ignoreMissingFiles": "true"})
+    early = {"a +%": "x", "empty": "", "notes.gz": "y", "b._COPYING_": "z"}
+    listed = wordloom.TextFiles(spark, write_folder(tmp_path, early))
+    write_folder(tmp_path, {f"late {name}": "late" for name in early})
+    assert listed.n_docs == len(early)
+    assert sorted(row.doc_id for row in listed.files().collect()) == sorted(early)
+    assert_rows(listed.lines(), [entry for entry in early.items() if entry[1]])
+    (tmp_path / "a +%").unlink()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        listed.lines().collect()
+
+
+def test_partial_copies_can_be_left_out(spark, tmp_path, settings, monkeypatch):
+    settings({SKIP_COPIES_SETTING: "true"})
+    monkeypatch.setattr(filesystem, "_glob", None)
+    listed = wordloom.TextFiles(spark, write_folder(tmp_path, {"a": "x", "b._COPYING_": "y"}))
+    assert (listed.n_docs, listed.lines().collect()) == (1, [("a", "x")])
+
+
+def test_lines_keep_their_order_across_splits(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    monkeypatch.setattr(raw_files, "SPLIT_BYTES", 100)
+    numbers = list(map(str, range(300)))
+    folder = write_folder(tmp_path, dict.fromkeys(["a", "b.gz"], "\n".join(numbers)))
+    lines = wordloom.TextFiles(spark, folder).ordered_lines().collect()
+    assert [row.text for row in sorted(lines)] == numbers * 2
+
+
+def test_packed_files_give_the_lines_of_plain_ones(spark, tmp_path, executed):
+    contents = {"marked": b"\xef\xbb\xbfa\r\nb\rcaf\xe9\n", "empty": b""}
+    packers = {"gz": gzip.compress, "bz2": bz2.compress, "txt": bytes}
+    files = {f"{n}.{end}": pack(c) for n, c in contents.items() for end, pack in packers.items()}
+    files |= {f"joined.{end}": pack(b"a\nb") + pack(b"c") for end, pack in packers.items()}
+    listed = wordloom.TextFiles(spark, write_folder(tmp_path, files), decompress=True)
+    lines = [("marked", "a"), ("marked", "b"), ("marked", "caf\ufffd")]
+    lines += [("joined", "a"), ("joined", "bc")]
+    assert_rows(listed.lines(), [(f"{n}.{end}", line) for n, line in lines for end in packers])
+    assert listed.n_docs == 9 and "Arrow" not in executed(listed.lines())
+
+
+def test_a_packed_file_that_is_read_as_text_is_reported(spark, tmp_path, caplog):
+    wordloom.read_corpus(spark, write_folder(tmp_path, {"notes.gz": "plain"}))
+    assert not caplog.messages
+    wordloom.read_corpus(spark, write_folder(tmp_path, {"real.gz": gzip.compress(b"x")}))
+    assert "1 compressed files" in caplog.text
+
+
 def test_byte_ranges_give_the_lines_of_the_text_reader(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(raw_files, "SPLIT_BYTES", 7)
     monkeypatch.setattr(raw_files, "_PEEK_BYTES", 3)

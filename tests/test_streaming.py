@@ -14,7 +14,9 @@ from tests.odd_tables import NEW_YEAR, at
 from wordloom import cli, read_table, tfidf
 from wordloom.jobs import live_index
 from wordloom.plans.feeds import FEEDS
+from wordloom.sources import raw_files
 from wordloom.sources.warehouse import Warehouse
+from wordloom.streaming import indexing
 from wordloom.streaming.indexing import ChangeFeed, FolderIndex, WordCounts
 from wordloom.streaming.search import Answers, QueryAlerts
 from wordloom.streaming.usage import SearchSessions, TrendingTerms
@@ -60,7 +62,7 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(spark, folder, deliver, step
 
 
 def test_the_folder_index_is_current_after_each_batch(spark, folder, tmp_path):
-    texts, odd_names = {}, {"notes.gz": "x", "b._COPYING_": "w"}
+    texts, odd_names = {}, {"notes.gz": "x", "b._COPYING_": "w", "mark": "\ufeff", "blank": "\n"}
     for arrivals in ({"a +%": "x y", "b": "y"}, {"empty": ""}, {"k=v": "x\r\nz"}, odd_names):
         ignored = {f"_draft{len(texts)}": "no", f"sub/{len(texts)}": "no"}
         watched = brute_force.write_folder(tmp_path / "watched", arrivals)
@@ -74,17 +76,47 @@ def test_the_folder_index_is_current_after_each_batch(spark, folder, tmp_path):
         brute_force.write_folder(tmp_path / "watched", ignored)
 
 
+def test_ordinary_files_are_streamed_without_python(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(indexing, "read_lines", None)
+    texts = {f"f{i}": f"x w{i}" for i in range(40)}
+    job = FolderIndex(spark, folder, brute_force.write_folder(tmp_path / "odd [1] %", texts))
+    query = job.start(job.source(), availableNow=True)
+    query.awaitTermination()
+    rows = {s.description.split("[")[0]: s.numInputRows for s in query.recentProgress[0].sources}
+    assert rows.pop("FileStreamSource") == len(texts) and list(rows.values()) == [0]
+    assert_rows(job.result(), brute_force.flat(brute_force.index(texts)))
+
+
+def test_misread_files_are_taken_in_once(spark, folder, tmp_path):
+    texts = {}
+    for arrivals in ({"a.gz": "x", "empty": ""}, {"b.gz": "x y", "c": "y"}):
+        job = FolderIndex(spark, folder, brute_force.write_folder(tmp_path / "watched", arrivals))
+        job.catch_up(job.source())
+        texts |= arrivals
+    assert_rows(job.result(), brute_force.flat(brute_force.index(texts)))
+
+
+def test_many_empty_files_are_shared_among_tasks(tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "_FILES_PER_TASK", 25)
+    names = [f"f{i}" for i in range(100)]
+    watched = brute_force.write_folder(tmp_path, {**dict.fromkeys(names, ""), "full": "x"})
+    reader = raw_files._UnscannedReader(f"file:{watched}", r"\.gz$", r"\.gz$")
+    shares = [list(reader.read(p)) for p in reader.partitions({}, reader.latestOffset())]
+    assert sorted(name for share in shares for name, _ in share) == sorted(names)
+    assert max(map(len, shares)) < 50
+
+
 def test_files_that_land_during_a_batch_wait_for_the_next(spark, folder, tmp_path, monkeypatch):
     early, late = {"a": "x"}, {f"late{i}": "y" * (i % 2) for i in range(8)}
     job = FolderIndex(spark, folder, brute_force.write_folder(tmp_path / "watched", early))
-    add_text = live_index.add_text
+    add_counts = live_index.add_counts
 
-    def land_more_and_add(version, corpus):
+    def land_more_and_add(version, counts):
         brute_force.write_folder(tmp_path / "watched", late)
-        add_text(version, corpus)
+        add_counts(version, counts)
 
     with monkeypatch.context() as patch:
-        patch.setattr(live_index, "add_text", land_more_and_add)
+        patch.setattr(live_index, "add_counts", land_more_and_add)
         job.catch_up(job.source())
     assert_rows(job.result(), brute_force.flat(brute_force.index(early)))
     job.catch_up(job.source())

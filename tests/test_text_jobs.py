@@ -1,5 +1,7 @@
 """The folder jobs, run through the command line."""
 
+import bz2
+import gzip
 import io
 import math
 
@@ -109,6 +111,67 @@ def test_a_watched_folders_index_can_be_searched(run, tmp_path):
     assert_records(tmp_path / "out", brute_force.scores(brute_force.index(TEXTS), "b café"))
 
 
+def test_every_job_takes_compressed_input(spark, run, tmp_path):
+    texts = {"a.gz": "x y x", "b.bz2": "y", "c.txt": "z", "empty.gz": ""}
+    packers = {"gz": gzip.compress, "bz2": bz2.compress, "txt": bytes}
+    files = {name: packers[name.split(".")[1]](text.encode()) for name, text in texts.items()}
+    write_folder(tmp_path / "packed", files)
+    weights, counts = brute_force.index(texts), brute_force.counts(texts)
+    assert run("word-count @packed @out --decompress") == 0
+    assert_records(tmp_path / "out", counts)
+    assert run("term-frequency @packed @out --decompress") == 0
+    assert_records(tmp_path / "out", {key: 1 + math.log(n) for key, n in counts.items()})
+    assert run("tfidf @packed @tf @index") == run("tfidf @packed @tf @index --resume --decompress")
+    assert_records(tmp_path / "index", weights)
+    assert run("all @packed @all y --decompress") == 0
+    assert_records(tmp_path / "all/scores", brute_force.scores(weights, "y"))
+    assert run("watch @packed @live --once --decompress") == run("search @live @out x") == 0
+    assert_records(tmp_path / "out", brute_force.scores(weights, "x"))
+
+    for name in ("tf", "index"):
+        content = gzip.compress("\n".join(stored_lines(tmp_path / name)).encode())
+        write_folder(tmp_path / f"packed-{name}", {"part-0.gz": content, "_SUCCESS": ""})
+    assert run("tfidf-from-tf @packed-tf @out --documents 4 --decompress") == 0
+    assert_records(tmp_path / "out", weights)
+    assert run("search @packed-index @out y --decompress") == 0
+    assert_records(tmp_path / "out", brute_force.scores(weights, "y"))
+    brute_force.queries(spark, ["z"]).write.parquet(str(tmp_path / "asked"))
+    assert run("search-batch @packed-index @asked @out --text-col text --decompress") == 0
+    assert_rows(read_table(spark, str(tmp_path / "out")), [(0, "c.txt", weights["z", "c.txt"])])
+
+
+# Both files are damaged on purpose for the test.
+@pytest.mark.parametrize("content", [b"not gzip", gzip.compress(b"word " * 999)[:-12]], ids=len)
+def test_a_damaged_gzip_file_stops_the_build(run, tmp_path, settings, content):
+    settings({"spark.sql.files.ignoreCorruptFiles": "true"})
+    write_folder(tmp_path / "in", {"damaged.gz": content})
+    assert run("tfidf @in @tf @index --decompress") == 1
+    assert not (tmp_path / "index").exists()
+
+
+def test_a_purged_index_equals_one_built_without_the_files(spark, run, tmp_path):
+    texts = {"A": "x x y", "a": "x z", "b": "x y y y", "c": "w", "d": "x"}
+    write_folder(tmp_path / "texts", texts)
+    for name, names in {"gone": ["A", "A", "c", None, "other"], "none": ["B"]}.items():
+        brute_force.table(spark, "file_name", zip(names)).write.parquet(str(tmp_path / name))
+    assert run("tfidf @texts @tf @index") == run("purge @index @none @out") == 0
+    assert stored_lines(tmp_path / "out") == stored_lines(tmp_path / "index")
+    assert run("purge @index @gone @out") == run("purge @out @gone @again") == 0
+    assert_records(tmp_path / "out", brute_force.index({name: texts[name] for name in "abd"}))
+    assert stored_lines(tmp_path / "again") == stored_lines(tmp_path / "out")
+    assert run("purge @index @gone @index") == 1
+
+
+def test_purging_keeps_the_last_of_repeated_records(spark, run, tmp_path):
+    # The repeated and damaged records are made up for the test.
+    parts = {"Z": "x#####a\t1\ny#####a\t7", "b": "x#####a\t9\nx#####a\t-2\nx#####a\tNaN\n"}
+    write_folder(tmp_path / "index", {**parts, "c": "x#####gone\t1\nz#####gone\t1"})
+    brute_force.table(spark, "name", [("gone",)]).write.parquet(str(tmp_path / "gone"))
+    assert run("purge @index @gone @out --id-col name") == 1
+    assert run("purge @index @gone @out --id-col name --allow-unmarked") == 0
+    assert_records(tmp_path / "out", {("x", "a"): -2, ("y", "a"): 7 * math.log(2, 3)})
+
+
 def test_stored_frequencies_count_with_their_repeats(run, tmp_path):
     write_folder(tmp_path / "tf", {"p0": "x#####A\t1\nx#####a\t1\ny#####A\t2", "p1": "x#####a\t1"})
     assert run("tfidf-from-tf @tf @index") == 0
@@ -147,7 +210,7 @@ def test_a_stopped_build_resumes_without_the_text(run, tmp_path, monkeypatch):
         assert run("tfidf @in @tf @index") == 1
     assert run("search @index @out a") == 1
 
-    monkeypatch.setattr(text_index, "read_corpus", None)
+    monkeypatch.setattr(text_index, "TextFiles", None)
     stored_tf = part_names(tmp_path / "tf")
     assert run("tfidf @in @tf @index --resume") == 0
     assert_records(tmp_path / "index", brute_force.index(TEXTS))

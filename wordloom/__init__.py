@@ -16,7 +16,7 @@ from wordloom.operators.weights import (
     weight_terms,
 )
 from wordloom.session import build_session
-from wordloom.sources.folders import count_documents, read_corpus
+from wordloom.sources.folders import TextFiles, count_documents, read_corpus
 from wordloom.sources.records import (
     order_by_key,
     read_index,
@@ -27,6 +27,7 @@ from wordloom.sources.records import (
 from wordloom.sources.tables import read_table, write_by_term
 
 __all__ = [
+    "TextFiles",
     "build_session",
     "corpus_size",
     "count_documents",

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ from wordloom.sources.warehouse import Warehouse
 from wordloom.streaming.indexing import FolderIndex
 
 _log = logging.getLogger("wordloom")
+# A task that fails, such as one that meets a damaged file, raises the last of these.
+_FAILURES = (FileNotFoundError, IncompleteOutputError, ValueError, PySparkException, Py4JJavaError)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -35,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         job(build_session(), **options)
-    except (FileNotFoundError, IncompleteOutputError, PySparkException, ValueError) as error:
+    except _FAILURES as error:
         _log.error("%s", error)
         return 1
     return 0
@@ -57,14 +60,15 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    add("word-count", text_index.run_word_count, "input_path", "output_folder")
-    add("term-frequency", text_index.run_term_frequency, "input_path", "output_folder")
+    count = add("word-count", text_index.run_word_count, "input_path", "output_folder")
+    frequency = add("term-frequency", text_index.run_term_frequency, "input_path", "output_folder")
     tfidf = add("tfidf", text_index.run_tfidf, "input_path", "tf_folder", "index_folder")
     from_tf = add("tfidf-from-tf", text_index.run_tfidf_from_tf, "tf_folder", "index_folder")
     search = add("search", text_index.run_search, "index_folder", "output_folder")
     everything = add("all", text_index.run_all, "input_path", "output_folder")
     table = add("index-table", _index_table, "table", "index_folder")
     batch = add("search-batch", _search_batch, "index_folder", "table", "output_folder")
+    purge = add("purge", _purge, "index_folder", "table", "output_folder")
     watch = add("watch", _watch, "input_folder", "store_folder")
     follow = add("follow", _follow, "data_dir", "inbox", "store_folder", names=FEEDS)
     add("query", _query, "data_dir", "output_folder", names=ready_made_queries())
@@ -86,9 +90,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--id-col", default=id_col, help="default: %(default)s")
         command.add_argument("--text-col", default=text_col, help="default: %(default)s")
     tfidf.add_argument("--resume", action="store_true", help="keep the stages that are complete")
-    search.add_argument(
-        "--allow-unmarked", action="store_true", help="accept an index without a success marker"
-    )
+    purge.add_argument("--id-col", default="file_name", help="default: %(default)s")
+    for command in (search, purge):
+        command.add_argument(
+            "--allow-unmarked", action="store_true", help="accept an index without a success marker"
+        )
+    for command in (count, frequency, tfidf, from_tf, search, everything, batch, purge, watch):
+        command.add_argument(
+            "--decompress",
+            action=argparse.BooleanOptionalAction,
+            help="unpack input files as their names say: .gz, .bz2 and so on",
+        )
     for command in (watch, follow):
         command.add_argument("--once", action="store_true", help="take in what has landed and stop")
     return parser
@@ -109,9 +121,20 @@ def _search_batch(
     table_index.run_search_batch(spark, queries=queries, output_folder=output_folder, **options)
 
 
-def _watch(spark: SparkSession, input_folder: str, store_folder: str, once: bool) -> None:
+def _purge(
+    spark: SparkSession, table: str, output_folder: str, id_col: str, **options: Any
+) -> None:
+    """Store an index without the files that a Parquet table names, with corrected weights."""
+    filesystem.require_apart(spark, table, output_folder)
+    removed = _read(spark, table).select(id_col).toDF("doc_id")
+    text_index.run_purge(spark, removed=removed, output_folder=output_folder, **options)
+
+
+def _watch(
+    spark: SparkSession, input_folder: str, store_folder: str, once: bool, decompress: bool | None
+) -> None:
     """Keep the index of a folder current as files land in it, going on from the last run."""
-    job = FolderIndex(spark, store_folder, input_folder)
+    job = FolderIndex(spark, store_folder, input_folder, decompress)
     if once:
         job.catch_up(job.source())
     else:

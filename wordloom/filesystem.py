@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from itertools import permutations
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # After a wildcard this passes over all files in the JVM. An unescaped dot would be normalised away.
 _ITSELF = r"/\."
+_PATHS_PER_TASK = 20_000
 
 
 def join(folder: str, *names: str) -> str:
@@ -63,10 +64,9 @@ def count_files(spark: SparkSession, pattern: str, names: str) -> int:
     return len(_glob(spark, pattern, names)) - len(matching_folders(spark, pattern, names))
 
 
-def matching_files(spark: SparkSession, pattern: str, names: str) -> list[tuple[str, int]]:
-    """The path and size of each file that ``count_files`` counts."""
-    files = (entry for entry in _glob(spark, pattern, names) if entry.isFile())
-    return [(file.getPath().toString(), file.getLen()) for file in files]
+def matching_files(spark: SparkSession, pattern: str, names: str) -> list[str]:
+    """The files that ``count_files`` counts."""
+    return [entry.getPath().toString() for entry in _glob(spark, pattern, names) if entry.isFile()]
 
 
 def matching_folders(spark: SparkSession, pattern: str, names: str = "*") -> list[str]:
@@ -80,6 +80,27 @@ def alternatives(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(set(_hadoop(spark, "GlobExpander").expand(pattern)))
 
 
+def name_regexes(spark: SparkSession, pattern: str) -> list[list[str]]:
+    """For each of a pattern's ``alternatives``, a regular expression per name from the root on."""
+    paths = (re.sub(r"^[^/]*(//[^/]*)?", "", one) for one in alternatives(spark, pattern))
+    glob = _hadoop(spark, "GlobPattern")
+    return [[glob.compile(name).pattern() for name in path.split("/") if name] for path in paths]
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan, empty ones included.
+
+    This is ``scan.inputFiles()`` as a table, without fetching the names one by one from the JVM.
+    """
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris)
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence)
+    spread = spark._jsc.parallelize(listed, len(uris) // _PATHS_PER_TASK + 1).rdd()
+    as_strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    table = spark._jsparkSession.createDataset(spread, as_strings).toDF()
+    return DataFrame(table, spark).toDF("uri")
+
+
 def may_overlap(spark: SparkSession, pattern: str, folder: str) -> bool:
     """Whether a pattern could match ``folder``, something in it, or a folder around it."""
     names, compiled = qualified(spark, folder).split("/"), _hadoop(spark, "GlobPattern")

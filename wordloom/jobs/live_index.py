@@ -122,9 +122,9 @@ class LiveIndex:
         self._own_copies = filesystem.remove_own(self._own_copies, self.superseded())
 
 
-def add_text(version: Version, corpus: DataFrame) -> None:
-    """Add the whole text of documents that have none in the index yet to an open version."""
-    _write_counts(version, _new_counts(corpus))
+def add_counts(version: Version, counts: DataFrame) -> None:
+    """Add the ``(term, doc_id, n)`` of documents that have none in the index to an open version."""
+    _write_counts(version, _held(counts))
 
 
 def apply_changes(version: Version, changes: DataFrame) -> None:
@@ -155,7 +155,11 @@ def _only_documents(documents: DataFrame, spread_by: str) -> Merge:
 
 
 def _new_counts(corpus: DataFrame) -> DataFrame:
-    return doc_word_count(corpus).withColumn("held", F.lit(1).cast("long"))
+    return _held(doc_word_count(corpus))
+
+
+def _held(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("held", F.lit(1).cast("long"))
 
 
 def _write_counts(version: Version, differences: DataFrame, bulk: bool = False) -> None:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom import filesystem
 from wordloom.jobs.live_index import LiveIndex
+from wordloom.operators.archives import last_records
 from wordloom.sources.folders import selected_folders
 from wordloom.sources.outputs import require_complete
-from wordloom.sources.records import read_index
+from wordloom.sources.records import read_archive, read_index
 
 _TABLE_FILES = "part-*.parquet"
 
@@ -19,17 +20,35 @@ def open_index(
     fold_doc_id: bool = False,
     allow_unmarked: bool = False,
     for_terms: DataFrame | None = None,
+    decompress: bool | None = None,
 ) -> DataFrame:
     """``(term, doc_id, tfidf)`` from a live index, a typed table or text records.
 
     Of the last two, ``path`` may also be a single part file or a pattern. ``fold_doc_id``
-    lower-cases the names in text records. A folder whose job has not finished is refused;
-    ``allow_unmarked`` is for one that was copied without its success marker. ``for_terms`` spares
-    a live index the weighting of all other terms.
+    lower-cases the names in text records, and ``decompress`` unpacks their part files. A folder
+    whose job has not finished is refused; ``allow_unmarked`` is for one that was copied without its
+    success marker. ``for_terms`` spares a live index the weighting of all other terms.
     """
     live = LiveIndex(spark, path)
     if live.exists():
         return live.weights(for_terms)
+    table = _typed_table(spark, path, allow_unmarked)
+    return read_index(spark, path, fold_doc_id, decompress) if table is None else table
+
+
+def open_distinct_index(
+    spark: SparkSession, path: str, allow_unmarked: bool = False, decompress: bool | None = None
+) -> DataFrame:
+    """``open_index`` with one row per term and document: of repeated text records, the last."""
+    live = LiveIndex(spark, path)
+    table = live.weights() if live.exists() else _typed_table(spark, path, allow_unmarked)
+    if table is None:
+        table = last_records(read_archive(spark, path, decompress), "tfidf")
+    return table.select("term", "doc_id", "tfidf")
+
+
+def _typed_table(spark: SparkSession, path: str, allow_unmarked: bool) -> DataFrame | None:
+    """Refuse unfinished output, and read ``path`` unless it holds text."""
     folders = selected_folders(spark, path)
     for folder in () if allow_unmarked else folders:
         require_complete(spark, folder)
@@ -37,4 +56,4 @@ def open_index(
     in_folders = (filesystem.count_matches(spark, folder, _TABLE_FILES) for folder in folders)
     if any(in_folders) or filesystem.count_files(spark, pattern, _TABLE_FILES):
         return spark.read.parquet(pattern)
-    return read_index(spark, path, fold_doc_id)
+    return None

@@ -31,12 +31,17 @@ def index_table(
 
 
 def run_search_batch(
-    spark: SparkSession, index_folder: str, queries: DataFrame, output_folder: str
+    spark: SparkSession,
+    index_folder: str,
+    queries: DataFrame,
+    output_folder: str,
+    decompress: bool | None = None,
 ) -> None:
     """Store every match of every ``(query_id, text)`` query against a stored index."""
     require_outside(spark, index_folder, output_folder)
     with scratch_scope(spark):
-        index = open_index(spark, index_folder, for_terms=distinct_terms(queries))
+        terms = distinct_terms(queries)
+        index = open_index(spark, index_folder, for_terms=terms, decompress=decompress)
         write_table(search_batch(index, queries), output_folder)
 
 

@@ -4,67 +4,149 @@ An input is a folder, a single file, or a pattern with ``*``, ``?``, ``[]`` or `
 exists is never taken for a pattern. The documents are the files that it selects and those directly
 in the folders that it selects, except where a name starts with an underscore or a dot. Each is
 identified by its base name, exactly as written.
+
+Lines end at LF, CRLF or CR. A byte-order mark is dropped and invalid UTF-8 becomes U+FFFD. Bytes
+are plain text whatever the file is called, unless ``decompress`` is asked for: a name that ends in
+``.gz``, ``.bz2`` or the like then says how the file is packed. Where that argument is ``None``, the
+session's ``spark.wordloom.decompress`` decides.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-from functools import reduce
+import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom import filesystem
+from wordloom.scaling.scratch import materialize, size_of
 from wordloom.sources import raw_files
 
 DECOMPRESS_SETTING = "spark.wordloom.decompress"
+SKIP_COPIES_SETTING = "spark.wordloom.skipPartialCopies"
+# By default a stream passes over a file that lands with a modification time of over a week ago.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-# Endings that make Spark's text reader decompress a file, and the one that makes it skip a file.
+# Endings that make Spark's text reader decompress a file, and the one that hides a file from it.
 _COMPRESSED = ("bz2", "deflate", "gz", "gzip", "lz4", "lzo", "lzo_deflate", "snappy", "zst", "zstd")
-_SKIPPED = "_COPYING_"
+_PARTIAL_COPY = "_COPYING_"
+_PACKED_NAMES = rf"\.(?i:{'|'.join(_COMPRESSED)})$"
 _VISIBLE = "[^_.]*"
+_SCHEME_AND_HOST = r"\A[^/]*+(?://[^/]*+)?+"
+_PARALLEL_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 # Recursive lookup turns off partition discovery, which would take a subfolder named "k=v" for
-# the data and ignore the files beside it. Files in subfolders are pruned before they are opened.
-_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": _VISIBLE}
+# the data and ignore the files beside it. A file that is counted must be read, or the job fail.
+_READ_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": _VISIBLE,
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+}
+
+_log = logging.getLogger(__name__)
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, text)``, one row per line of every document.
+class TextFiles:
+    """The documents that an input selects at the moment when this object is made.
 
-    Lines end at LF, CRLF or CR. A byte-order mark is dropped and invalid UTF-8 becomes U+FFFD.
-    Large files are split between tasks. Bytes are plain text whatever the file is called, unless
-    ``spark.wordloom.decompress`` is true. Empty files give no rows; see ``count_documents``.
+    Spark lists the input, on the executors if it has many folders, and that one listing gives the
+    scan, ``files`` and ``n_docs``. So a file that lands later is neither read nor counted, and one
+    that several parts of a pattern select is read and counted once.
+
+    Spark's listing hides names that end in ``._COPYING_``, so those are looked for separately. Set
+    ``spark.wordloom.skipPartialCopies`` to leave them out, as uploads that have not finished.
     """
-    decompress = spark.conf.get(DECOMPRESS_SETTING, "false").lower() == "true"
-    any_case = (re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", end) for end in _COMPRESSED)
-    endings = [_SKIPPED] if decompress else [_SKIPPED, *any_case]
-    # Spark reports file names as they appear in a URI, where "+" stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("doc_id")
-    is_ordinary = ~F.col("_metadata.file_name").rlike(rf"\.(?:{'|'.join(endings)})$")
-
-    parts, awkward = [], []
-    for selection in _selections(spark, path):
-        lines = selection.scan(spark).where(is_ordinary)
-        parts.append(lines.select(name, F.make_valid_utf8("value").alias("text")))
-        names = f"{_VISIBLE}.{{{','.join(endings)}}}"
-        awkward += filesystem.matching_files(spark, selection.files, names)
-    if awkward:
-        files = pa.table(list(map(list, zip(*awkward))), names=["path", "size"])
-        parts.append(raw_files.read_lines(spark.createDataFrame(files)))
-    return reduce(DataFrame.union, parts)
+
+    def __init__(self, spark: SparkSession, path: str, decompress: bool | None = None):
+        self.decompress = decompresses(spark, decompress)
+        selection = _Selection(spark, path)
+        scan = selection.scan()
+        listed = filesystem.input_files(scan).select(
+            _decoded(F.col("uri")).alias("path"),
+            selection.holds(F.col("uri")).alias("selected"),
+            F.col("uri").rlike(_misread_names(self.decompress)).alias("misread"),
+        )
+        n_listed, n_selected, n_misread = listed.selectExpr(
+            "count(*)", "count_if(selected)", "count_if(selected AND misread)"
+        ).first()
+        copies, n_copies = selection.partial_copies()
+        self.n_docs = n_selected + n_copies
+        if not self.n_docs and not selected_folders(spark, path):
+            raise selection.nothing_found()
+
+        # The filter prunes files before they are opened, but is then also put to every line.
+        reads_all = n_listed == n_selected - n_misread
+        self._scan = scan if reads_all else scan.where(selection.is_scanned(self.decompress))
+        self._paths = listed.where("selected").select("path").union(copies)
+        misread = listed.where("selected AND misread").select("path")
+        self._raw = misread.union(copies) if n_misread + n_copies else None
+        if n_misread and (n_packed := raw_files.describe(misread).where("is_packed").count()):
+            _log.warning("%d compressed files in %s are read as plain text", n_packed, path)
+
+    def files(self) -> DataFrame:
+        """``(doc_id, path)`` for each of the ``n_docs`` documents, empty ones included."""
+        return self._paths.select(F.substring_index("path", "/", -1).alias("doc_id"), "path")
+
+    def lines(self) -> DataFrame:
+        """``(doc_id, text)``, one row per line. Large files are split between tasks if they can be.
+
+        An empty file gives no row. One that cannot be decompressed, or has gone, fails the job.
+        """
+        return self._lines().select("doc_id", "text")
+
+    def ordered_lines(self) -> DataFrame:
+        """``lines`` with a ``place``, by which the lines of a file sort as they stand in it."""
+        place = F.struct("start", F.monotonically_increasing_id().alias("number"))
+        return self._lines().select("doc_id", place.alias("place"), "text")
+
+    def _lines(self) -> DataFrame:
+        start = F.col("_metadata.file_block_start").alias("start")
+        scanned = self._scan.select(*_line_columns(), start)
+        return scanned if self._raw is None else scanned.union(raw_files.read_lines(self._raw))
+
+
+def read_corpus(spark: SparkSession, path: str, decompress: bool | None = None) -> DataFrame:
+    """``(doc_id, text)``, one row per line of every document, from a single scan.
+
+    Use ``TextFiles`` if the number of documents is needed too.
+    """
+    return TextFiles(spark, path, decompress).lines()
+
+
+def count_documents(spark: SparkSession, path: str) -> int:
+    """The number of files that an input selects, empty ones included. None of them is opened."""
+    return TextFiles(spark, path, decompress=True).n_docs
+
+
+def watch_corpus(spark: SparkSession, folder: str, decompress: bool | None = None) -> DataFrame:
+    """A stream of ``(doc_id, text, raw_path)`` for the files that land in a folder.
+
+    Spark's own file source brings each new file's lines, once. A file that it gives no line for,
+    or would misread, comes as one row without text instead, possibly again in later batches. If
+    such a file does have text, ``raw_files.read_lines`` finds that at its ``raw_path``.
+    """
+    decompress, selection = decompresses(spark, decompress), _Selection(spark, folder)
+    if not filesystem.is_folder(spark, folder):
+        raise FileNotFoundError(f"{folder} is not a folder")
+    scan = spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE).text(selection.pattern)
+    lines = scan.where(selection.is_scanned(decompress)).select(*_line_columns())
+    whole = filesystem.qualified(spark, folder)
+    others = raw_files.watch_unscanned(spark, whole, _misread_names(decompress), _PACKED_NAMES)
+    return lines.unionByName(others, allowMissingColumns=True)
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw ``value`` of each line in a job's output folder, with Spark's ``_metadata``."""
-    return _Selection.of_folder(filesystem.qualified(spark, folder)).scan(spark)
+    selection = _Selection(spark, folder)
+    return selection.scan().where(selection.holds(F.col("_metadata.file_path")))
 
 
-def count_documents(spark: SparkSession, path: str) -> int:
-    """The number of files that an input selects, empty ones included. No name is fetched."""
-    return sum(selection.count(spark) for selection in _selections(spark, path))
+def decompresses(spark: SparkSession, decompress: bool | None) -> bool:
+    """Whether files are unpacked: as stated, or else as the session is set."""
+    return _is_set(spark, DECOMPRESS_SETTING) if decompress is None else decompress
 
 
 def selected_folders(spark: SparkSession, path: str) -> list[str]:
@@ -82,34 +164,84 @@ def require_outside(spark: SparkSession, path: str, *outputs: str) -> None:
             raise ValueError(f"{output} must lie outside {path}")
 
 
-@dataclass(frozen=True)
 class _Selection:
-    """The visible files that match the pattern ``files``; Spark finds them below ``roots``."""
-
-    roots: str
-    files: str
-
-    @classmethod
-    def of_folder(cls, folder: str) -> _Selection:
-        return cls(filesystem.literal(folder), filesystem.join(filesystem.literal(folder), "*"))
-
-    def count(self, spark: SparkSession) -> int:
-        return filesystem.count_files(spark, self.files, _VISIBLE)
-
-    def scan(self, spark: SparkSession) -> DataFrame:
-        depth = re.sub(r"^[^/]*(//[^/]*)?", "", self.files).count("/")
-        at_that_depth = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}$"
-        lines = spark.read.options(**_READ_OPTIONS).text(self.roots)
-        return lines.where(F.col("_metadata.file_path").rlike(at_that_depth))
-
-
-def _selections(spark: SparkSession, path: str) -> list[_Selection]:
-    whole = filesystem.qualified(spark, path)
-    exists = filesystem.exists(spark, path)
-    patterns = [filesystem.literal(whole)] if exists else filesystem.alternatives(spark, whole)
-    files = (_Selection(pattern, pattern) for pattern in patterns)
-    found = [selection for selection in files if selection.count(spark)]
-    found += map(_Selection.of_folder, selected_folders(spark, path))
-    if not found:
-        raise FileNotFoundError(f"{path} selects no file or folder that is not hidden")
-    return found
+    """An input as one glob ``pattern``, and as a test for the files that Spark finds below it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._exists, whole = filesystem.exists(spark, path), filesystem.qualified(spark, path)
+        self.pattern = filesystem.literal(whole) if self._exists else whole
+
+    def scan(self) -> DataFrame:
+        """All visible files that the pattern matches or that lie anywhere below a match."""
+        try:
+            return self._spark.read.options(**_READ_OPTIONS).text(self.pattern)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise self.nothing_found() from None
+            raise
+
+    def nothing_found(self) -> FileNotFoundError:
+        return FileNotFoundError(f"{self._path} selects no file or folder that is not hidden")
+
+    def holds(self, uri: Column) -> Column:
+        """Whether a file of the ``scan`` is a match, or lies directly in a visible one."""
+        choices = []
+        for names in filesystem.name_regexes(self._spark, self.pattern):
+            if self._exists:
+                return uri.rlike(f"{_SCHEME_AND_HOST}(?:/[^/]++)?{_at_depth(len(names))}")
+            # With the depth fixed, no wildcard can match a slash.
+            parent = "".join(f"/(?:{name})" for name in names[:-1])
+            choices.append(f"(?={_at_depth(len(names))}){parent}/(?:{names[-1]})")
+            choices.append(f"(?={_at_depth(len(names) + 1)}){parent}/(?![_.])(?:{names[-1]})/.+")
+        return _decoded(uri).rlike(rf"(?s){_SCHEME_AND_HOST}(?:{'|'.join(choices)})\z")
+
+    def is_scanned(self, decompress: bool) -> Column:
+        """Whether a line of the ``scan`` is from a document that Spark reads as it should."""
+        is_misread = F.col("_metadata.file_name").rlike(_misread_names(decompress))
+        return self.holds(F.col("_metadata.file_path")) & ~is_misread
+
+    def partial_copies(self) -> tuple[DataFrame, int]:
+        """The ``path`` of each document that Spark's listing hides, and their number."""
+        spark, names, paths, folders = self._spark, f"{_VISIBLE}.{_PARTIAL_COPY}", [], []
+        if not _is_set(spark, SKIP_COPIES_SETTING):
+            paths = filesystem.matching_files(spark, self.pattern, names)
+            folders = selected_folders(spark, self._path)
+        are_many = len(folders) > int(spark.conf.get(_PARALLEL_LISTING_SETTING))
+        if are_many and raw_files.can_open(folders[0]):
+            inside = raw_files.find(_path_table(spark, folders), f".{_PARTIAL_COPY}")
+            found = materialize(inside.union(_path_table(spark, paths)).distinct())
+            return found, size_of(found).rows
+        for folder in folders:
+            paths += filesystem.matching_files(spark, f"{filesystem.literal(folder)}/*", names)
+        return _path_table(spark, sorted(set(paths))), len(set(paths))
+
+
+def _is_set(spark: SparkSession, setting: str) -> bool:
+    return spark.conf.get(setting, "false").lower() == "true"
+
+
+def _misread_names(decompress: bool) -> str:
+    """A pattern for the names that Spark's text reader would skip or wrongly unpack."""
+    return rf"\.{_PARTIAL_COPY}$" + ("" if decompress else f"|{_PACKED_NAMES}")
+
+
+def _at_depth(n_names: int) -> str:
+    return rf"(?:/[^/]++){{{n_names}}}\z"
+
+
+def _decoded(uri: Column) -> Column:
+    """Spark reports names as they appear in a URI, where "+" stands for itself."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), unescaped).otherwise(uri)
+
+
+def _line_columns() -> tuple[Column, Column]:
+    name = _decoded(F.col("_metadata.file_name"))
+    return name.alias("doc_id"), F.make_valid_utf8("value").alias("text")
+
+
+def _path_table(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.sql("SELECT '' AS path LIMIT 0")
+    return spark.createDataFrame(pa.table({"path": paths}))

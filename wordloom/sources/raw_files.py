@@ -1,18 +1,18 @@
-"""Files that the executors list and read for themselves, as plain bytes whatever their names.
+"""The few files that Spark's text reader gets wrong, as plain bytes whatever their names.
 
-Spark's text reader takes a name such as ``notes.gz`` for compression, passes over one that ends in
-``._COPYING_``, and gives no row for an empty file. This module does without it, on any file system
-that Arrow can open: mounted folders, HDFS, S3, GCS and Azure.
+That reader takes a name such as ``notes.gz`` for compression, passes over one that ends in
+``._COPYING_``, and gives no row for an empty file. The executors handle these themselves, on any
+file system that Arrow can open: mounted folders, HDFS, S3, GCS and Azure. Paths have their scheme.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import sys
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,99 +25,175 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 16 << 20
-FILE_SCHEMA = "path string, size bigint"
 
 _LINE_END = re.compile(rb"\r?\n|\r(?=.)", re.DOTALL)
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# How gzip, bzip2 and Zstandard files begin.
+_PACKED_STARTS = (b"\x1f\x8b", b"BZh", b"\x28\xb5\x2f\xfd")
+# A compressed file of up to this size may be all headers.
+_HEADER_BYTES = 1 << 10
 _PEEK_BYTES = 1 << 16
-_FILES_PER_BATCH = 10_000
+_FILES_PER_TASK = 100_000
+
+
+def can_open(path: str) -> bool:
+    """Whether Arrow knows the file system that holds ``path``."""
+    try:
+        _Mounts().locate(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def find(folders: DataFrame, ending: str) -> DataFrame:
+    """The ``path`` of each visible file with that ending, directly in the folder at a ``path``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mounts = _Mounts()
+        for folder in _rows(batches):
+            paths = [path for path, _ in mounts.documents(folder["path"]) if path.endswith(ending)]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    return _spread(folders).mapInArrow(search, "path string")
+
+
+def describe(files: DataFrame) -> DataFrame:
+    """``(path, size, is_packed)``, the last by the first bytes of the file at each ``path``."""
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mounts = _Mounts()
+        for row in _rows(batches):
+            with mounts.open(row["path"]) as file:
+                facts = {"size": file.size(), "is_packed": file.read(4).startswith(_PACKED_STARTS)}
+            yield pa.RecordBatch.from_pylist([row | facts])
+
+    schema = "path string, size bigint, is_packed boolean"
+    return _spread(files.select("path")).mapInArrow(inspect, schema)
 
 
 def read_lines(files: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` for each line of the ``(path, size)`` files, read in byte ranges."""
+    """``(doc_id, text, start)`` for each line of the file at a ``path``.
+
+    Files are read in ranges of bytes, and ``start`` is where the line's range begins.
+    """
     split_bytes = SPLIT_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders: dict[str, tuple[fs.FileSystem, str]] = {}
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            folder, _, name = split["path"].rpartition("/")
-            system, base = folders.get(folder) or folders.setdefault(folder, _resolve(folder))
-            with system.open_input_file(f"{base}/{name}") as file:
-                lines = _lines_starting_in(file, split["start"], split["start"] + split_bytes)
-            columns = [pa.repeat(name, len(lines)), pa.array(lines, pa.binary())]
-            yield pa.record_batch(columns, names=["doc_id", "line"])
+        mounts = _Mounts()
+        for path, start in map(dict.values, _rows(batches)):
+            with mounts.open(path) as file:
+                lines = pa.array(_lines_starting_in(file, start, start + split_bytes), pa.binary())
+            names, starts = (pa.repeat(x, len(lines)) for x in (path.rpartition("/")[2], start))
+            yield pa.record_batch({"doc_id": names, "line": lines, "start": starts})
 
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
-    splits = files.where("size > 0").select("path", F.explode(starts).alias("start"))
-    spread = splits.repartition(files.sparkSession.sparkContext.defaultParallelism, "path", "start")
+    splits = describe(files).where("size > 0").select("path", F.explode(starts).alias("start"))
+    lines = _spread(splits).mapInArrow(read, "doc_id string, line binary, start bigint")
     text = F.make_valid_utf8(F.col("line").cast("string")).alias("text")
-    return spread.mapInArrow(read, "doc_id string, line binary").select("doc_id", text)
+    return lines.select("doc_id", text, "start")
 
 
-def watch_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with a batch whenever a folder's documents change: ``(path, size)`` for them all.
+def watch_unscanned(spark: SparkSession, folder: str, misread: str, packed: str) -> DataFrame:
+    """A stream of ``(doc_id, raw_path)`` for the files that a stream of a folder's lines lacks.
 
-    ``folder`` has its scheme. Nothing about the files is remembered outside the batch.
+    Those are the files whose names match ``misread`` and, without a ``raw_path``, those that have
+    no line, or may have none once unpacked if their names match ``packed``. Whenever one lands, a
+    batch brings them all; other files start no task.
     """
-    spark.dataSource.register(_Listings)
-    return spark.readStream.format(_Listings.name()).option("folder", folder).load()
+    spark.dataSource.register(_Unscanned)
+    reader = spark.readStream.format(_Unscanned.name())
+    return reader.options(folder=folder, misread=misread, packed=packed).load()
 
 
-class _Listings(DataSource):
+class _Unscanned(DataSource):
     @classmethod
     def name(cls) -> str:
-        return "wordloom_listings"
+        return "wordloom_unscanned"
 
     def schema(self) -> str:
-        return FILE_SCHEMA
+        return "doc_id string, raw_path string"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ListingReader(self.options["folder"])
+        return _UnscannedReader(*(self.options[name] for name in ("folder", "misread", "packed")))
 
 
-class _ListingReader(DataSourceStreamReader):
-    """An offset is the number of documents and a checksum of their names."""
+class _UnscannedReader(DataSourceStreamReader):
+    """An offset is the number of such files and a checksum of their names."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, folder: str, misread: str, packed: str):
+        self._folder, self._misread, self._packed = folder, re.compile(misread), re.compile(packed)
 
     def initialOffset(self) -> dict:
         return {"files": 0, "checksum": 0}
 
     def latestOffset(self) -> dict:
         offset = self.initialOffset()
-        for path, _ in _documents(self.folder):
+        for name, _ in self._files():
             offset["files"] += 1
-            offset["checksum"] ^= zlib.crc32(os.fsencode(path))
+            offset["checksum"] ^= _checksum(name)
         return offset
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(0)]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        documents = _documents(self.folder)
-        while some := list(islice(documents, _FILES_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*some))), names=["path", "size"])
-
-
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path in Hadoop's form, which has no escapes."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", folder, re.DOTALL).groups("")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    system, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{authority}/")
-    return system, root.rstrip("/") + path
-
-
-def _documents(folder: str) -> Iterator[tuple[str, int]]:
-    system, base = _resolve(folder)
-    if isinstance(system, fs.LocalFileSystem):
-        entries = (entry for entry in os.scandir(base) if entry.name[0] not in "_.")
-        files = ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
-    else:
-        listing = system.get_file_info(fs.FileSelector(base))
-        files = ((f.base_name, f.size) for f in listing if f.is_file and f.base_name[0] not in "_.")
-    return ((f"{folder}/{name}", size) for name, size in files)
+        n_shares = math.ceil(end["files"] / _FILES_PER_TASK)
+        return [InputPartition((share, n_shares)) for share in range(n_shares)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[str, str | None]]:
+        share, n_shares = partition.value
+        return (file for file in self._files() if _checksum(file[0]) % n_shares == share)
+
+    def _files(self) -> Iterator[tuple[str, str | None]]:
+        mounts = _Mounts()
+        for path, size in mounts.documents(self._folder):
+            name = path.rpartition("/")[2]
+            if size == len(_BYTE_ORDER_MARK):
+                with mounts.open(path) as file:
+                    size = len(file.read().removeprefix(_BYTE_ORDER_MARK))
+            if size and self._misread.search(name):
+                yield name, path
+            elif size <= (_HEADER_BYTES if self._packed.search(name) else 0):
+                yield name, None
+
+
+class _Mounts:
+    """Arrow's file systems for paths in Hadoop's form, which has no escapes."""
+
+    def __init__(self) -> None:
+        self._known: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        scheme, host, rest = re.fullmatch(r"([^:/]+):(//[^/]*)?(.*)", path, re.DOTALL).groups("")
+        root = "file:///" if scheme == "file" else f"{scheme.replace('s3a', 's3')}:{host}/"
+        if root not in self._known:
+            self._known[root] = fs.FileSystem.from_uri(root)
+        system, base = self._known[root]
+        return system, base.rstrip("/") + rest
+
+    def open(self, path: str) -> pa.NativeFile:
+        system, location = self.locate(path)
+        return system.open_input_file(location)
+
+    def documents(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The path and size of each visible file that lies directly in a folder."""
+        system, location = self.locate(folder)
+        if isinstance(system, fs.LocalFileSystem):
+            entries = (entry for entry in os.scandir(location) if entry.name[0] not in "_.")
+            files = ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+        else:
+            entries = filter(lambda e: e.is_file, system.get_file_info(fs.FileSelector(location)))
+            files = ((e.base_name, e.size) for e in entries if e.base_name[0] not in "_.")
+        return ((f"{folder}/{name}", size) for name, size in files)
+
+
+def _spread(table: DataFrame) -> DataFrame:
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *table.columns)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _checksum(name: str) -> int:
+    return zlib.crc32(os.fsencode(name))
 
 
 def _lines_starting_in(file: pa.NativeFile, start: int, stop: int) -> list[bytes]:

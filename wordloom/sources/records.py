@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordloom.functions import records
 from wordloom.scaling.joins import shuffle_partitions
 from wordloom.scaling.ordering import number_rows
-from wordloom.sources.folders import read_corpus, scan_lines
+from wordloom.sources.folders import TextFiles, read_corpus, scan_lines
 from wordloom.sources.outputs import output_writer
 
 # Part files are numbered with five digits; any more of them would not sort by name.
@@ -36,13 +36,17 @@ def invalid_records(lines: DataFrame, record_col: str = "record") -> DataFrame:
 
 
 def read_term_table(
-    spark: SparkSession, folder: str, value_col: str, fold_doc_id: bool = False
+    spark: SparkSession,
+    folder: str,
+    value_col: str,
+    fold_doc_id: bool = False,
+    decompress: bool | None = None,
 ) -> DataFrame:
     """``(term, doc_id, value_col)``, one row per valid record, repeats included.
 
     Terms are always lower-cased, and document names only with ``fold_doc_id``.
     """
-    table = parse_records(read_corpus(spark, folder).select("text"), value_col, "text")
+    table = parse_records(read_corpus(spark, folder, decompress).select("text"), value_col, "text")
     return table.withColumn("doc_id", F.lower("doc_id")) if fold_doc_id else table
 
 
@@ -51,14 +55,24 @@ def read_count_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_term_table(spark, folder, "n").withColumn("n", F.col("n").cast("long"))
 
 
-def read_tf_table(spark: SparkSession, folder: str, fold_doc_id: bool = False) -> DataFrame:
+def read_tf_table(
+    spark: SparkSession, folder: str, fold_doc_id: bool = False, decompress: bool | None = None
+) -> DataFrame:
     """Stored term frequencies as ``(term, doc_id, tf)``."""
-    return read_term_table(spark, folder, "tf", fold_doc_id)
+    return read_term_table(spark, folder, "tf", fold_doc_id, decompress)
 
 
-def read_index(spark: SparkSession, folder: str, fold_doc_id: bool = False) -> DataFrame:
+def read_index(
+    spark: SparkSession, folder: str, fold_doc_id: bool = False, decompress: bool | None = None
+) -> DataFrame:
     """A stored text index as ``(term, doc_id, tfidf)``."""
-    return read_term_table(spark, folder, "tfidf", fold_doc_id)
+    return read_term_table(spark, folder, "tfidf", fold_doc_id, decompress)
+
+
+def read_archive(spark: SparkSession, folder: str, decompress: bool | None = None) -> DataFrame:
+    """``(shard, line_offset, record)``: every stored line, unparsed, with its file and place."""
+    lines = TextFiles(spark, folder, decompress).ordered_lines()
+    return lines.toDF("shard", "line_offset", "record")
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:

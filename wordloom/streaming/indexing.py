@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom import filesystem
+from wordloom.functions import text
 from wordloom.jobs import live_index
 from wordloom.jobs.live_index import LiveIndex
 from wordloom.operators.weights import doc_word_count, with_tf
-from wordloom.sources.raw_files import read_lines, watch_listing
+from wordloom.scaling.scratch import materialize
+from wordloom.sources.folders import watch_corpus
+from wordloom.sources.raw_files import read_lines
 from wordloom.sources.versioned import Version, appended, summed
 from wordloom.streaming.job import StreamJob
 
@@ -38,23 +41,35 @@ class FolderIndex(StreamJob):
 
     tables = {**live_index.TABLES, "files": appended}
 
-    def __init__(self, spark: SparkSession, folder: str, watched_folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, watched_folder: str, decompress: bool | None = None
+    ):
         filesystem.require_apart(spark, folder, watched_folder)
         super().__init__(spark, folder)
         self.watched_folder = filesystem.qualified(spark, watched_folder)
         self.index = LiveIndex(spark, folder)
+        self._decompress = decompress
 
     def source(self) -> DataFrame:
         """The stream to start this job on."""
-        return watch_listing(self.spark, self.watched_folder)
+        return watch_corpus(self.spark, self.watched_folder, self._decompress)
 
     def update(self, batch: DataFrame, version: Version) -> None:
-        listed = batch.withColumn("doc_id", F.substring_index("path", "/", -1))
+        # One pass gives both counts and files: a row without terms counts as a null term.
+        terms = F.explode_outer(text.terms("text")).alias("term")
+        by_term = batch.select(terms, "doc_id", "raw_path").groupBy("term", "doc_id", "raw_path")
+        tallies = materialize(by_term.agg(F.count("*").alias("n")))
+        landed = tallies.groupBy("doc_id").agg(F.max("raw_path").alias("path"))
         if version.has("files"):
-            listed = listed.join(version.read("files"), "doc_id", "left_anti")
-        new_files = version.write("files", listed.select("doc_id", "path", "size"))
-        live_index.add_text(version, read_lines(new_files))
-        version.properties["n_docs"] = version.properties.get("n_docs", 0) + new_files.count()
+            landed = landed.join(version.read("files"), "doc_id", "left_anti")
+        new_files = version.write("files", landed)
+        n_new, n_raw = new_files.agg(F.count("*"), F.count("path")).first()
+
+        counts = tallies.dropna(subset="term").drop("raw_path")
+        if n_raw:
+            counts = counts.union(doc_word_count(read_lines(new_files.dropna())))
+        live_index.add_counts(version, counts)
+        version.properties["n_docs"] = version.properties.get("n_docs", 0) + n_new
 
     def result(self) -> DataFrame:
         """``(term, doc_id, tfidf)``; empty until the first file has landed."""
