@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from random import Random
@@ -14,6 +15,7 @@ CLASHING = (
     "row", "row_key", "node", "item", "root", "group", "hash", "place", "line", "dropped", "batch",
     "size", "index", "file", "count", "part", "block", "event", "words", "ids", "start", "kept",
     "n_words", "n_lines", "clean_text", "score", "accepted", "notices", "component_id", "odd.name",
+    "window", "shingle", "spans", "n_hit", "term", "terms", "rank", "pair", "number", "others",
 )
 
 ODD_TEXTS = [
@@ -38,6 +40,16 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id bigint, text string")
 
 
+def items(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """``(item_id, text)`` rows as a table."""
+    return spark.createDataFrame(list(rows), "item_id bigint, text string")
+
+
+def alphanumeric_words(text: str | None) -> list[str]:
+    """The runs of ASCII letters, digits and other characters, with A to Z in lower case."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def with_clashes(table: DataFrame) -> DataFrame:
     """Add columns whose names the operators also use."""
     return table.withColumns({name: F.lit("extra") for name in CLASHING})

@@ -20,6 +20,17 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def owners_of(offsets: np.ndarray) -> np.ndarray:
+    """For each element of a series of runs, the number of its run."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray:
+    """So many numbers from each start on, end to end."""
+    offsets = step * offsets_of(lengths)
+    return np.arange(0, offsets[-1], step) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def bounded_ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive runs, each of at most ``size`` in all unless it is a single run."""
     start = 0
