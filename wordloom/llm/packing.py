@@ -21,7 +21,13 @@ from tokenizers import Tokenizer
 
 from wordloom.llm.batches import binary_array, bytes_of, elements_of, list_array, offsets_of
 from wordloom.llm.columns import text_or_empty
-from wordloom.llm.pieces import distinct_pieces, sort_out, substitute, word_starts
+from wordloom.llm.pieces import (
+    distinct_pieces,
+    sort_out,
+    splits_by_pattern,
+    substitute,
+    word_starts,
+)
 from wordloom.llm.shipping import ship, task_count, use_small_batches
 
 GROUP_BYTES = 8 << 20
@@ -122,15 +128,7 @@ class _Encoder:
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
         self._known = pa.record_batch({"piece": pa.array([], pa.binary()), "ids": _id_lists([])})
-        parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        # Only with the plain byte-level splitter do words have the same ids alone as in their text.
-        self._by_word = (
-            (splitter.get("type"), splitter.get("use_regex", True)) == ("ByteLevel", True)
-            and not splitter.get("add_prefix_space")
-            and not parts.get("normalizer")
-            and all(token["special"] for token in parts.get("added_tokens", ()))
-        )
+        self._by_word = splits_by_pattern(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""

@@ -24,6 +24,20 @@ _IS_ASCII_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _MAY_START_SPACE = np.isin(range(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
 
 
+def splits_by_pattern(definition: dict) -> bool:
+    """Whether a ``tokenizers`` definition only splits by the usual byte-level pattern.
+
+    Only then do words have the same ids alone as in their text.
+    """
+    splitter = definition.get("pre_tokenizer") or {}
+    return (
+        (splitter.get("type"), splitter.get("use_regex", True)) == ("ByteLevel", True)
+        and not splitter.get("add_prefix_space")
+        and not definition.get("normalizer")
+        and all(token["special"] for token in definition.get("added_tokens", ()))
+    )
+
+
 def word_starts(texts: pa.Array) -> np.ndarray:
     """Mark bytes at which the usual byte-level split pattern is sure to start a new match.
 
@@ -39,6 +53,16 @@ def word_starts(texts: pa.Array) -> np.ndarray:
     return starts
 
 
+def lone_spaces(texts: pa.Array) -> np.ndarray:
+    """Mark the spaces among ``word_starts`` that follow no other, where SentencePiece cuts too."""
+    data, offsets = bytes_of(texts)
+    is_space = data == ord(" ")
+    starts = np.zeros(len(data), bool)
+    starts[1:-1] = is_space[1:-1] & ~is_space[:-2] & ~_MAY_START_SPACE.take(data[2:])
+    starts[offsets[offsets > 0] - 1] = False
+    return starts
+
+
 def distinct_pieces(
     strings: pa.Array, find_starts: Callable[[pa.Array], np.ndarray]
 ) -> tuple[pa.Array, pa.ListArray]:
