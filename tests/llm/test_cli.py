@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from wordloom.llm import cli
-from wordloom.llm.queries import RANK_FILE, TOKENIZER_FILE, tokenizer_path
+from wordloom.llm.queries import PIECE_FILE, RANK_FILE, TOKENIZER_FILE, tokenizer_path
 from wordloom.llm.sharding import ShardedSet
 
 SENTENCE = "The quiet river runs past seven mills and under one old bridge."
@@ -66,6 +66,24 @@ def test_dedup_lines(run):
     assert [row.text for row in rows[:2]] == ["Home | News", SENTENCE]
 
 
+def test_benchmark_commands(spark, run, tmp_path):
+    benchmark = str(tmp_path / "benchmark")
+    spark.sql("SELECT 'q1' AS item_id, 'Seven mills' AS text").write.parquet(benchmark)
+    assert [row.doc_id for row in run("decontaminate", DOCUMENTS, benchmark)] == [3, 4]
+    source, best = str(tmp_path / "source"), str(tmp_path / "best")
+    assert cli.main(["search", source, best, benchmark, "--top", "1"]) == 0
+    assert [row[:3] for row in spark.read.parquet(best).collect()] == [("q1", 1, 2)]
+
+
+def test_align(spark, tmp_path):
+    source, output = str(tmp_path / "source"), str(tmp_path / "output")
+    spark.createDataFrame(GREETING[1], GREETING[0]).write.parquet(source)
+    files = map(tokenizer_path, (TOKENIZER_FILE, PIECE_FILE))
+    assert cli.main(["align", source, output, *files]) == 0
+    assert spark.read.parquet(f"{output}/alignments").first().n_groups == 2
+    assert {row.a_id for row in spark.read.parquet(f"{output}/links").collect()} == {18435, 995}
+
+
 def test_encode(run):
     assert run("encode", GREETING, tokenizer_path(RANK_FILE)) == [(1, [15496, 995])]
 

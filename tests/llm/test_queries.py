@@ -13,20 +13,19 @@ from wordloom.llm import queries
 from wordloom.scaling.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-
-
-@pytest.mark.parametrize(
-    "query, statement",
-    [
-        (queries.repeated_lines, queries.REPEATED_LINES_SQL),
-        (queries.similar_documents, queries.SIMILAR_DOCUMENTS_SQL),
-        (queries.document_quality, queries.DOCUMENT_QUALITY_SQL),
-        (queries.similar_embeddings, queries.SIMILAR_EMBEDDINGS_SQL),
-    ],
-    ids=["repeated_lines", "similar_documents", "document_quality", "similar_embeddings"],
-)
-def test_a_query_equals_its_sql(spark, medium_warehouse, query, statement):
-    assert_matches_sql(query(spark, medium_warehouse), medium_warehouse, statement)
+STATEMENTS = {
+    queries.repeated_lines: queries.REPEATED_LINES_SQL,
+    queries.similar_documents: queries.SIMILAR_DOCUMENTS_SQL,
+    queries.document_quality: queries.DOCUMENT_QUALITY_SQL,
+    queries.similar_embeddings: queries.SIMILAR_EMBEDDINGS_SQL,
+    queries.contaminated_documents: queries.CONTAMINATED_DOCUMENTS_SQL,
+    queries.best_documents_per_item: queries.BEST_DOCUMENTS_PER_ITEM_SQL,
+}
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_a_query_equals_its_sql(spark, medium_warehouse, query):
+    assert_matches_sql(query(spark, medium_warehouse), medium_warehouse, STATEMENTS[query])
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wordloom import filesystem
 from wordloom.llm import bpe
+from wordloom.llm.alignment import align_tokens, count_links
 from wordloom.llm.chat import format_chats
+from wordloom.llm.decontamination import Matching, drop_contaminated
 from wordloom.llm.embeddings import embedding_classes
 from wordloom.llm.jaccard import drop_near_duplicates
 from wordloom.llm.language import identify_languages, train_language_model
@@ -16,8 +18,10 @@ from wordloom.llm.licenses import scan_licenses, train_license_model
 from wordloom.llm.line_dedup import LineRule, without_repeated_lines
 from wordloom.llm.packing import assemble_sequences, pack_documents
 from wordloom.llm.quality import QualityRules, keep_good_documents
+from wordloom.llm.retrieval import rank_documents
 from wordloom.llm.sharding import ShardedSet
 from wordloom.llm.tables import read_parquet
+from wordloom.llm.tokenizer_pair import TokenizerPair
 
 
 def clean(
@@ -68,6 +72,27 @@ def group_vectors(spark: SparkSession, source: str, output: str, min_cosine: flo
     embedding_classes(read_parquet(spark, source), min_cosine).write.parquet(output)
 
 
+def decontaminate(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    benchmark: str,
+    window_words: int = Matching.window_words,
+    containment: float = Matching.containment,
+    max_hit_percent: int = 0,
+) -> None:
+    """Keep the documents that hold no passage of a benchmark's items."""
+    tables = read_parquet(spark, source), read_parquet(spark, benchmark)
+    matching = Matching(window_words, containment=containment)
+    drop_contaminated(*tables, matching, max_hit_percent).write.parquet(output)
+
+
+def search(spark: SparkSession, source: str, output: str, benchmark: str, top: int = 10) -> None:
+    """List the documents that match each of a benchmark's items best."""
+    tables = read_parquet(spark, source), read_parquet(spark, benchmark)
+    rank_documents(*tables, top).write.parquet(output)
+
+
 def render_chats(spark: SparkSession, source: str, output: str) -> None:
     """Turn a log of chat events into training text with a loss mask."""
     format_chats(read_parquet(spark, source)).write.parquet(output)
@@ -79,6 +104,16 @@ def encode(spark: SparkSession, source: str, output: str, rank_file: str) -> Non
     bpe.encode(read_parquet(spark, source), vocabulary).write.parquet(output)
 
 
+def align(
+    spark: SparkSession, source: str, output: str, byte_level_file: str, piece_file: str
+) -> None:
+    """Store two tokenizers' aligned tokens in `alignments`, and their linked ids in `links`."""
+    alignments, links = (filesystem.join(output, name) for name in ("alignments", "links"))
+    aligned = align_tokens(read_parquet(spark, source), TokenizerPair(byte_level_file, piece_file))
+    aligned.write.parquet(alignments, compression="zstd")
+    count_links(read_parquet(spark, alignments)).write.parquet(links)
+
+
 def pack(
     spark: SparkSession,
     source: str,
@@ -110,8 +145,11 @@ JOBS: Sequence[Callable[..., None]] = (
     dedup_lines,
     dedup_texts,
     group_vectors,
+    decontaminate,
+    search,
     render_chats,
     encode,
+    align,
     pack,
     adopt_shards,
     reshard,

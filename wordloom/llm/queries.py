@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from wordloom import filesystem
 from wordloom.llm import bpe
+from wordloom.llm.alignment import align_tokens, count_links, groups_as_text, score_links
 from wordloom.llm.chat import ChatTemplate, format_chats
 from wordloom.llm.columns import text_or_empty
+from wordloom.llm.decontamination import find_contamination
 from wordloom.llm.embeddings import embedding_classes
 from wordloom.llm.jaccard import jaccard_classes
 from wordloom.llm.language import identify_languages, train_language_model
@@ -22,11 +24,15 @@ from wordloom.llm.licenses import scan_licenses, train_license_model
 from wordloom.llm.line_dedup import dedup_lines
 from wordloom.llm.packing import pack_documents
 from wordloom.llm.quality import BOILERPLATE_PHRASES, assess_quality
+from wordloom.llm.retrieval import rank_documents
 from wordloom.llm.sharding import ShardedSet, document_size
 from wordloom.llm.tables import read_parquet
+from wordloom.llm.tokenizer_pair import TokenizerPair
+from wordloom.scaling.scratch import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def load(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -254,3 +260,85 @@ def packed_pieces(
     pieces = pack_documents(load(spark, data_dir), tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
     crc = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in ten-word windows of which benchmark items."""
+    found = find_contamination(load(spark, data_dir), load(spark, data_dir, "benchmark"))
+    names = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+_ALPHANUMERIC_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+CONTAMINATED_DOCUMENTS_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+items AS (
+    SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark
+), windows AS (
+    SELECT item_id, n, unnest([words[i : i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS run
+    FROM items WHERE n > 0
+), ahead AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+), hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + n)) AS hit
+    FROM (SELECT doc_id, place, ten[:n] AS run FROM ahead, (SELECT DISTINCT n FROM windows))
+    JOIN windows USING (run)
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    count(hit) > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 in whole numbers."""
+    return rank_documents(load(spark, data_dir), load(spark, data_dir, "benchmark"))
+
+
+BEST_DOCUMENTS_PER_ITEM_SQL = f"""
+WITH counts AS (
+    SELECT *, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, count(*) OVER () AS n_docs,
+        25 + (75 * sum(tf) * count(*) OVER ()) // sum(sum(tf)) OVER () AS m
+    FROM counts GROUP BY doc_id
+), postings AS (
+    SELECT doc_id, term, (1000000000 * tf) // (1000 * tf + 8 * m) AS impact, floor(
+        1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w
+    FROM counts JOIN lengths USING (doc_id)
+), scores AS (
+    SELECT item_id, doc_id, sum(w * impact)::BIGINT AS score
+    FROM (SELECT item_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark)
+    JOIN postings USING (term) GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how two tokenizers' tokens line up and how usual its links are."""
+    files = (tokenizer_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_FILE))
+    aligned = materialize(align_tokens(load(spark, data_dir), TokenizerPair(*files)))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(groups_as_text("alignment"), 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest), count_links(aligned))
+    sizes = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return scored.select("doc_id", *sizes, "groups_sha256")
