@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize
 
+_LINKS_PER_CONTRACTION = 1 << 19
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for each node that can reach a smaller one; ``root`` is the smallest.
 
-    ``edges`` has two columns of one ordered type. In each pass a node hands its links to its
-    smallest neighbour and skips ahead to that neighbour's own (Liu and Tarjan, 2019), so even a
-    long chain takes few passes. Every pass is stored, and no step gathers a node's neighbours.
+    ``edges`` has two columns of one ordered type. In each pass a task first contracts the links
+    that it holds. Then a node hands its links to its smallest neighbour and skips ahead to that
+    neighbour's own (Liu and Tarjan, 2019), so even a long chain takes few passes. Every pass is
+    stored, and no step gathers a node's neighbours.
     """
     links = _downward(edges, *map(F.col, edges.columns))
     while True:
-        parents = materialize(links.groupBy("node").agg(F.min("other").alias("parent")))
-        hooked = join_evenly(links, parents, "node", spread_by="other", reused=True)
-        beyond = parents.toDF("other", "beyond")
-        joined = join_evenly(hooked, beyond, "other", "left", spread_by="node", reused=True)
-        is_smallest = F.col("other") == F.col("parent")
-        if not joined.where(~is_smallest | F.col("beyond").isNotNull()).count():
-            return parents.toDF("node", "root")
-        holder = F.when(is_smallest, F.col("node")).otherwise(F.col("parent"))
-        links = _downward(joined, holder, F.coalesce("beyond", "other"))
+        roots = materialize(links.groupBy("node").agg(F.min("other").alias("root")))
+        hooked = join_evenly(links, roots, "node", spread_by="other", reused=True)
+        onwards = hooked.selectExpr("node AS start", "root AS parent", "other AS node")
+        joined = join_evenly(onwards, roots, "node", "left", spread_by="start", reused=True)
+        is_smallest = F.col("node") == F.col("parent")
+        if not joined.where(~is_smallest | F.col("root").isNotNull()).count():
+            return roots
+        holder = F.when(is_smallest, F.col("start")).otherwise(F.col("parent"))
+        links = _downward(joined, holder, F.coalesce("root", "node"))
 
 
 def label_members(members: DataFrame, edges: DataFrame, id_column: str) -> DataFrame:
@@ -51,6 +59,26 @@ def label_members(members: DataFrame, edges: DataFrame, id_column: str) -> DataF
 
 
 def _downward(edges: DataFrame, one: Column, another: Column) -> DataFrame:
-    """Each link once, from its larger end ``node`` to its smaller end ``other``."""
+    """Links from a larger ``node`` to a smaller ``other`` that connect what the edges do."""
     ends = edges.select(F.greatest(one, another), F.least(one, another)).toDF("node", "other")
-    return materialize(ends.where(F.col("node") != F.col("other")).distinct())
+    links = ends.where(F.col("node") != F.col("other")).distinct()
+    return materialize(links.mapInArrow(_contract, links.schema))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a bounded number of links at a time by links to the smallest node that they reach."""
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < _LINKS_PER_CONTRACTION and (more := next(batches, None)):
+            held.append(more)
+        ends = pa.concat_arrays(pa.concat_batches(held).columns)
+        nodes = ends.unique().sort()
+        pairs, roots = pc.index_in(ends, nodes).to_numpy().reshape(2, -1), np.arange(len(nodes))
+        while pairs.size:
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            pairs = roots[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        moved = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(moved), "other": nodes.take(roots[moved])})
