@@ -6,6 +6,9 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import bag, smallest_reachable, with_clashes
 from wordloom.llm import candidates, embeddings
@@ -56,6 +59,49 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert bag(found.select("n_links", "component_id")) == {(1999, 0): 2000}
 
 
+@pytest.fixture
+def planned(monkeypatch):
+    """For each run, how many rows its tiles have and how many pairs they compare."""
+    runs = []
+
+    def record_tiles(*arguments):
+        placed = candidates.tiles(*arguments)
+        sides = (F.count_if(F.col("block") == F.col(side)) for side in ("low", "high"))
+        sizes = placed.groupBy(*candidates.TILE).agg(F.count("*"), *sides).collect()
+        runs.append((sum(row[3] for row in sizes), sum(row[4] * row[5] for row in sizes)))
+        return placed
+
+    monkeypatch.setattr(embeddings, "tiles", record_tiles)
+    return runs
+
+
+def assert_exact_counts(spark, vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    counts = [(some @ units.T >= 0.98).sum(axis=1) - 1 for some in np.array_split(units, 40)]
+    ids = np.arange(len(vectors))
+    rows = pa.table({"vec_id": ids, "embedding": list(vectors), "label": 0 * ids})
+    found = embedding_classes(spark.createDataFrame(rows)).toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == np.concatenate(counts).tolist()
+    return found["component_id"].to_pylist()
+
+
+def test_clumps_are_settled_against_each_other_by_their_angles(spark, planned):
+    random = np.random.default_rng(20)
+    plane = np.linalg.qr(random.normal(size=(32, 2)))[0]
+    angles = np.repeat([0, 0.17, 0.34, 0.57], 500)
+    centres = np.column_stack([np.cos(angles), np.sin(angles)]) @ plane.T
+    components = assert_exact_counts(spark, centres + 5e-4 * random.normal(size=centres.shape))
+    assert components == [0] * 1500 + [1500] * 500
+    assert planned[0][1] < 0.1 * len(angles) ** 2
+
+
+def test_tile_rows_of_a_cloud_around_the_threshold_stay_few(spark, planned):
+    random = np.random.default_rng(21)
+    for size in (4000, 20_000):
+        assert_exact_counts(spark, 1 + 0.12 * random.normal(size=(size, 64)))
+    assert planned[1][0] < 8 * planned[0][0]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(i, vector, 1) for i, vector in enumerate(unusable)]

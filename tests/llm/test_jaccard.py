@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, smallest_reachable, with_clashes
-from wordloom.llm import candidates, jaccard
+from wordloom.llm import candidates, components, jaccard
 from wordloom.llm.components import connected_components
 from wordloom.llm.jaccard import drop_near_duplicates, jaccard_classes
 from wordloom.llm.partenum import PartEnum
@@ -79,9 +79,10 @@ def test_a_crowd_just_short_of_the_threshold_is_not_compared_in_pairs(spark, mon
         places = random.sample(range(2, 148, 3), n_edits)
         return " ".join(f"own{number}" if i in places else word for i, word in enumerate(base))
 
-    def record_tiles(members):
-        tile_sizes.extend(candidates.tiles(members).groupBy(*candidates.TILE).count().collect())
-        return candidates.tiles(members)
+    def record_tiles(*arguments):
+        placed = candidates.tiles(*arguments)
+        tile_sizes.extend(placed.groupBy(*candidates.TILE).count().collect())
+        return placed
 
     monkeypatch.setattr(jaccard, "tiles", record_tiles)
     texts = [edited(0, 0), *(edited(number, 1 + 2 * (number % 2)) for number in range(1, 3000))]
@@ -92,6 +93,44 @@ def test_a_crowd_just_short_of_the_threshold_is_not_compared_in_pairs(spark, mon
     assert sum(tile["count"] ** 2 for tile in tile_sizes) < 0.05 * len(texts) ** 2
 
 
+def loose_crowds(size):
+    """Edited copies, on both sides of 0.8, of two originals that have much in common."""
+    random = Random(size)
+    first = prose(Random(0), 200).split()
+    originals, texts = (first, first[:140] + prose(Random(1), 60).split()), []
+    for number in range(size):
+        words = list(originals[number % 4 == 0])
+        for _ in range(random.randrange(1, 9)):
+            place = random.randrange(len(words))
+            words[place : place + 1] = [f"own{number}"] * random.choice([0, 1, 1, 2])
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_work_on_loose_crowds_grows_in_proportion(spark, monkeypatch):
+    rows = Counter()
+
+    def count_rows(name):
+        step = getattr(jaccard, name)
+
+        def counted(*arguments):
+            result = step(*arguments)
+            rows[name, size] += result.count()
+            return result
+
+        monkeypatch.setattr(jaccard, name, counted)
+
+    steps = ("_compared", "_own_shingles", "tiles")
+    for name in steps:
+        count_rows(name)
+    for size in (250, 1250):
+        texts = loose_crowds(size)
+        assert bag(jaccard_classes(documents(spark, enumerate(texts)))) == brute_force(texts, 5, 80)
+        assert rows["_compared", size] <= 2 * size
+    assert all(0 < rows[name, 1250] <= 6 * rows[name, 250] for name in steps[:2]), rows
+    assert rows["tiles", 1250] < 3 * 1250
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     random = Random(6)
     long, tied, nameless, other = prose(random, 200_000), *(prose(random, 30) for _ in range(3))
@@ -121,7 +160,10 @@ def test_sets_at_the_threshold_keep_a_common_signature(percent, parts, omitted):
             assert first & second, (union, only_first)
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("links_at_a_time", [5, 1000])
+def test_components_of_a_long_chain_and_a_star(spark, settings, monkeypatch, links_at_a_time):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr(components, "_LINKS_PER_CONTRACTION", links_at_a_time)
     order = Random(8).sample(range(300), 300)
     links = [*zip(order[:199], order[1:200]), *((order[200], leaf) for leaf in order[200:])]
     roots = connected_components(spark.createDataFrame(links, "a long, b long"))

@@ -25,10 +25,12 @@ TILE = ("group", "low", "high")
 BLOCK_WEIGHT = 1 << 18
 
 _MEMBER_WEIGHT = 128
+_FEW_BLOCKS = 3
 _KEYS_PER_BUCKET = 1 << 20
 _HALF = np.uint64(32)
 
 Signer = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
+Meetings = Callable[[DataFrame], DataFrame]
 
 
 def shared_keys(rows: DataFrame, sign: Signer, n_keys: int) -> DataFrame:
@@ -52,28 +54,28 @@ def shared_keys(rows: DataFrame, sign: Signer, n_keys: int) -> DataFrame:
     return lanes.applyInArrow(_unpack_shared, "key bigint, item bigint, tag int")
 
 
-def tiles(members: DataFrame) -> DataFrame:
-    """Copy the members of each ``group`` into tiles, so that any two meet in exactly one.
+def tiles(members: DataFrame, meetings: Meetings, max_growth: int = 1) -> DataFrame:
+    """Copy the members of each ``group`` into tiles, so that any two meet in at most one.
 
-    ``members`` also has a ``node``, the ``size`` of its value, and whether it is ``active``. Pairs
-    of two inactive members are of no interest and need not meet. The result has a row per member
-    and ``TILE``, with the member's ``block``: a tile is for the pairs between its blocks ``low``
-    and ``high``, or within the block if they are the same.
+    ``members`` also has a ``node``, the ``size`` of its value, and which of the group's few parts
+    it is in. ``meetings`` is given each ``(group, part, other)`` in both orders, and keeps those
+    whose members must meet. The result has a row per member and ``TILE``, with the member's
+    ``block``: a tile is for the pairs between its blocks ``low`` and ``high``, or within the block
+    if they are the same. Rather than become many, blocks grow to ``max_growth`` times their weight.
     """
-    active, n_active, n_idle = F.col("active"), F.col("n_active"), F.col("n_idle")
-    share = F.least((F.col("size") + _MEMBER_WEIGHT) / BLOCK_WEIGHT, F.lit(1))
-    counts = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(active, share))).alias("n_active"),
-        F.ceil(F.sum(F.when(active, 0).otherwise(share))).alias("n_idle"),
-        F.count("*").alias("n_members"),
-    )
-    wanted = materialize(counts.where("n_active > 0 AND n_members > 1"))
-    counted = join_evenly(members, wanted, "group", spread_by="node")
-
-    lot = F.xxhash64("node")
-    block = F.when(active, F.pmod(lot, n_active)).otherwise(n_active + F.pmod(lot, n_idle))
-    partners = F.sequence(F.lit(0), F.when(active, n_active + n_idle).otherwise(n_active) - 1)
-    return counted.select("*", block.alias("block"), F.explode(partners).alias("partner")).select(
+    n_plain = F.sum(F.least((F.col("size") + _MEMBER_WEIGHT) / BLOCK_WEIGHT, F.lit(1)))
+    n_blocks = F.ceil(F.greatest(n_plain / max_growth, F.least(n_plain, F.lit(_FEW_BLOCKS))))
+    parts = members.groupBy("group", "part").agg(n_blocks.alias("n_blocks"), F.expr("count(*) n"))
+    parts = materialize(parts)
+    blocks = F.expr("transform(sequence(0L, n_blocks - 1), i -> xxhash64(part, i))")
+    others = parts.select("group", F.col("part").alias("other"), blocks.alias("blocks"))
+    wanted = meetings(parts.join(others, "group").where("part != other OR n > 1"))
+    partners = F.flatten(F.collect_list("blocks")).alias("partners")
+    by_part = materialize(wanted.groupBy("group", "part", "n_blocks").agg(partners))
+
+    block = F.xxhash64("part", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
+    placed = join_evenly(members, by_part, ["group", "part"], spread_by="node")
+    return placed.select("*", block, F.explode("partners").alias("partner")).select(
         *members.columns,
         "block",
         F.least("block", "partner").alias("low"),

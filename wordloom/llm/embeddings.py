@@ -3,6 +3,9 @@
 On the unit sphere a cosine threshold is a distance. Each table hashes a vector to a cell of a
 random grid: several Gaussian projections, shifted and cut into steps. Close vectors share a cell in
 some table with near certainty, and all that do are compared exactly.
+
+Tight clumps of a crowd become balls. Where the angles of two balls show that all their pairs link,
+or that none does, those are counted without being compared. The rest is multiplied in large blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.lists import listed
-from wordloom.llm.batches import elements_of, mix
+from wordloom.llm.batches import elements_of, mix, owners_of
 from wordloom.llm.candidates import HOLDER, TILE, by_tile, join_labels, shared_keys, tiles
 from wordloom.llm.columns import fingerprint, let
 from wordloom.llm.components import label_members
@@ -31,7 +34,13 @@ _STRANGERS_PER_TABLE = 1e-3
 _PROJECTIONS_PER_SLICE = 1 << 21
 # Up to so many vectors around a pivot, comparing them all is cheaper than finding their centre.
 _CROWD = 256
-_ROUNDING = 1e-9
+# Angles are trusted up to this, in radians.
+_ROUNDING = 1e-6
+_CLUMP_PROJECTIONS = 6
+_BLOCK_GROWTH = 16
+_PAIRS_PER_STRIP = 1 << 21
+# Parts of a group: members in no ball, those that all met in an earlier group, and the middle ball.
+_LOOSE, _MET_BEFORE, _CORE = 0, 1, 2
 
 
 @dataclass(frozen=True)
@@ -159,44 +168,151 @@ def _compare(neighbourhoods: DataFrame, distinct: DataFrame, min_cosine: float)
     around = candidates.select("*", F.explode("pivots").alias("pivot")).select(
         F.struct("pivot", "scope").alias("group"),
         F.col("pivots")[0].alias("first"),
+        F.filter("pivots", lambda pivot: pivot < F.col("pivot")).alias("earlier"),
         *distinct.columns,
     )
-    usual = around.groupBy("group").agg(F.mode("first", True).alias("usual"), F.expr("count(*) n"))
+    is_home = F.col("first") == F.col("group.pivot")
+    usual = around.groupBy("group", "first").count().groupBy("group").agg(
+        F.max_by("first", F.struct("count", "first")).alias("usual"),
+        (F.sum("count") - F.max(F.when(is_home, 0).otherwise(F.col("count")))).alias("n_unmet"),
+        F.sum("count").alias("n"),
+    )
     members = join_evenly(around, materialize(usual), "group", spread_by="node", reused=True)
     # Within a tight cluster nearly all meet around one pivot, which empties the other groups.
-    is_usual, is_home = F.col("first") == F.col("usual"), F.col("first") == F.col("group.pivot")
-    cores = _cores(members.where(is_usual & is_home & (F.col("n") > _CROWD)), min_cosine)
-    members = join_evenly(members, cores, ["group", "node"], "left", spread_by="node")
-    is_settled = (is_usual & ~is_home) | F.col("other").isNotNull()
-    size, active = F.size("embedding").alias("size"), (~is_settled).alias("active")
-    placed = materialize(tiles(materialize(members.select("group", "node", size, active))))
+    is_usual = F.col("first") == F.col("usual")
+    parted = members.select(
+        "group",
+        "node",
+        F.size("embedding").alias("size"),
+        F.when(is_usual & ~is_home, _MET_BEFORE).otherwise(_LOOSE).cast("long").alias("part"),
+    )
+    crowds = materialize(members.where(F.col("n_unmet") > _CROWD))
+    balls = _Balls(crowds, math.acos(min_cosine)) if size_of(crowds).rows else None
+
+    def meetings(parts: DataFrame) -> DataFrame:
+        unmet = parts.where((F.col("part") != _MET_BEFORE) | (F.col("other") != _MET_BEFORE))
+        return balls.unsettled(unmet) if balls else unmet
 
     def link_within(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.sort_by("node"), min_cosine)
 
+    parted = materialize(balls.as_parts(parted) if balls else parted)
+    placed = materialize(tiles(parted, meetings, _BLOCK_GROWTH))
     filled = join_evenly(candidates, placed, "node", spread_by=(), spread_right_by=TILE)
     compared = by_tile(filled).applyInArrow(link_within, "node binary, n_links long, other binary")
-    return materialize(compared.union(cores.drop("group")))
+    return materialize(compared.union(balls.links()) if balls else compared)
 
 
-def _cores(crowds: DataFrame, min_cosine: float) -> DataFrame:
-    """``(group, node, n_links, other)`` for the members near the centre of their group.
+class _Balls:
+    """The tight clumps of crowds, and the pairs of them that the triangle inequality settles.
 
-    All that lie within half the threshold's angle of one point link to each other, so their links
-    are counted without comparing them.
+    Balls lie in the cells of a finer grid that are so full that a crowd has far fewer pairs of them
+    than members. A wider one lies around the centre of the rest. All members of one ball link.
     """
-    as_doubles = F.col("embedding").cast("array<double>")
-    largest = F.greatest(F.array_max(as_doubles), -F.array_min(as_doubles))
-    scaled = let(largest, lambda top: F.transform(as_doubles, lambda x: x / top))
-    units = materialize(crowds.select("group", "node", "copies", let(scaled, _unit).alias("unit")))
-    parts = units.select("group", F.posexplode("unit").alias("axis", "x"))
-    sums = parts.groupBy("group", "axis").agg(F.sum("x").alias("x")).groupBy("group")
-    centres = materialize(sums.agg(let(listed("x", by="axis"), _unit).alias("centre")))
-    is_near = _dot(F.col("unit"), F.col("centre")) > math.sqrt((1 + min_cosine) / 2) + _ROUNDING
-    near = join_evenly(units, centres, "group", spread_by="node", reused=True).where(is_near)
-    totals = near.groupBy("group").agg(F.sum("copies").alias("all"), F.min("node").alias("other"))
-    counted = join_evenly(near, materialize(totals), "group", spread_by="node")
-    return materialize(counted.selectExpr("group", "node", "`all` - copies AS n_links", "other"))
+
+    def __init__(self, crowds: DataFrame, threshold: float):
+        as_doubles = F.col("embedding").cast("array<double>")
+        largest = F.greatest(F.array_max(as_doubles), -F.array_min(as_doubles))
+        scaled = let(largest, lambda top: F.transform(as_doubles, lambda x: x / top))
+        least = (_CROWD * F.sqrt("n") / 32).alias("least")
+        unit, cell = let(scaled, _unit).alias("unit"), _fine_cell(2 * threshold + _ROUNDING)
+        units = materialize(crowds.select("group", "node", "copies", "earlier", least, unit))
+        clumps = _gathered(units.withColumn("ball", cell), threshold / 8 - _ROUNDING)
+        rest = join_evenly(units, clumps, ["group", "node"], "left_anti", spread_by=(), reused=True)
+        as_one = rest.withColumns({"ball": F.lit(_CORE).cast("long"), "least": F.lit(1)})
+        self._members = materialize(clumps.union(_gathered(as_one, threshold / 2 - _ROUNDING)))
+        self._settled = _settled_pairs(self._members, threshold)
+
+    def as_parts(self, members: DataFrame) -> DataFrame:
+        """Make each ball a ``part`` of its group."""
+        balls = self._members.select("group", "node", "ball")
+        marked = join_evenly(members, balls, ["group", "node"], "left", spread_by=())
+        return marked.withColumn("part", F.coalesce("ball", "part")).drop("ball")
+
+    def unsettled(self, parts: DataFrame) -> DataFrame:
+        """Those ``(group, part, other)`` whose members must still be compared."""
+        return parts.join(self._settled, ["group", "part", "other"], "left_anti")
+
+    def links(self) -> DataFrame:
+        """``(node, n_links, other)`` for all the links that are settled."""
+        linked = self._settled.dropna(subset="n_links").withColumnRenamed("part", "ball")
+        totals = linked.groupBy("group", "ball", "first").agg(F.sum("n_links").alias("total"))
+        members = join_evenly(self._members, totals, ["group", "ball"], spread_by="node")
+        counted = members.select("node", F.col("total") - F.col("copies"), "first")
+        return counted.union(linked.select("first", F.lit(0), "their_first"))
+
+
+def _gathered(units: DataFrame, reach: float) -> DataFrame:
+    """The members within an ``angle`` of their ball's centre, if it has at ``least`` so many.
+
+    Only the first member of a ball carries that ``centre``.
+    """
+    ball, is_full = ["group", "ball"], (F.count("*") >= F.max("least")).alias("is_full")
+    axes = units.select(*ball, "least", F.posexplode("unit").alias("axis", "x"))
+    sums = axes.groupBy(*ball, "axis").agg(F.sum("x").alias("x"), is_full).where("is_full")
+    centres = sums.groupBy(*ball).agg(let(listed("x", by="axis"), _unit).alias("centre"))
+    around = join_evenly(units, materialize(centres), ball, spread_by="node")
+    around = around.withColumn("angle", _angle(F.col("unit"), F.col("centre"))).drop("unit")
+    near = materialize(around.where(F.col("angle") <= reach))
+    full = near.groupBy(*ball).agg(F.min("node").alias("first"), is_full).where("is_full")
+    centre = F.when(F.col("node") == F.col("first"), F.col("centre")).alias("centre")
+    kept = join_evenly(near, materialize(full), ball, spread_by="node")
+    return materialize(kept.select(*ball, "node", "copies", "earlier", "angle", centre))
+
+
+def _settled_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """``(group, part, other, n_links, first, their_first)`` for balls that need no comparing.
+
+    ``n_links`` is what each member of the one ball gains from the other. It is null if they lie too
+    far apart, or if all their pairs were counted around an ``earlier`` pivot.
+    """
+    ball = ["group", "ball"]
+    held = members.select(*ball, F.explode_outer("earlier").alias("pivot"))
+    pivots = held.groupBy(*ball, "pivot").count().groupBy(*ball)
+    summaries = members.groupBy(*ball).agg(
+        F.max("centre").alias("centre"),
+        F.max("angle").alias("radius"),
+        F.sum("copies").alias("total"),
+        F.min("node").alias("first"),
+        F.count("*").alias("n"),
+    )
+    entry = F.when(F.col("pivot").isNotNull(), F.struct("pivot", "count"))
+    balls = summaries.join(pivots.agg(F.collect_list(entry).alias("of_any")), ball)
+    balls = materialize(balls.withColumn("of_all", F.expr("filter(of_any, p -> p.count = n)")))
+
+    one, two = (balls.select("group", F.struct("*").alias(name)) for name in ("one", "two"))
+    is_same = F.col("one.ball") == F.col("two.ball")
+    gap = F.when(is_same, 0).otherwise(_angle(F.col("one.centre"), F.col("two.centre")))
+    slack = F.col("one.radius") + F.col("two.radius") + _ROUNDING
+    all_met = F.arrays_overlap("one.of_all.pivot", "two.of_all.pivot")
+    all_new = ~F.arrays_overlap("one.of_any.pivot", "two.of_any.pivot")
+    all_link = all_new & (gap + slack <= threshold)
+    settled = one.join(two, "group").where(all_met | all_link | (gap - slack >= threshold))
+    return materialize(
+        settled.select(
+            "group",
+            F.col("one.ball").alias("part"),
+            F.col("two.ball").alias("other"),
+            F.when(all_link, F.col("two.total")).alias("n_links"),
+            F.col("one.first").alias("first"),
+            F.col("two.first").alias("their_first"),
+        )
+    )
+
+
+def _fine_cell(step: float) -> Column:
+    """A hash of the cell of a ``unit`` vector in a grid along a few directions of random signs."""
+
+    def cut(seed: int) -> Column:
+        signs = F.transform("unit", lambda _, axis: 2 * F.pmod(F.hash(F.lit(seed), axis), 2) - 1)
+        return F.floor(_dot(F.col("unit"), signs) / step + seed / _CLUMP_PROJECTIONS)
+
+    return F.xxhash64(*map(cut, range(_CLUMP_PROJECTIONS)))
+
+
+def _angle(one: Column, another: Column) -> Column:
+    """Between unit vectors; null if either holds nulls."""
+    return let(_dot(one, another), lambda dot: F.acos(dot / F.greatest(F.abs(dot), F.lit(1))))
 
 
 def _dot(one: Column, another: Column) -> Column:
@@ -211,19 +327,22 @@ def _unit(vector: Column) -> Column:
 def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     units, blocks = _unit_rows(tile["embedding"]), tile["block"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    is_link = (units[low] @ units[high].T >= min_cosine) & (low[:, None] != high)
-
     pivots, offsets = elements_of(tile["pivots"])
-    holders = np.repeat(np.arange(len(tile)), np.diff(offsets))
-    values, counts = np.unique(pivots, return_counts=True)
-    for earlier in values[(counts > 1) & (values < tile["group"][0]["pivot"].as_py())]:
-        was_there = np.bincount(holders[pivots == earlier], minlength=len(tile)) > 0
-        is_link[np.ix_(was_there[low], was_there[high])] = False
+    is_earlier = pivots < tile["group"][0]["pivot"].as_py()
+    pivots, holders = pivots[is_earlier], owners_of(offsets)[is_earlier]
+    opposite, opposite_pivots = units[high].T, np.unique(pivots[np.isin(holders, high)])
 
     copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    n_links[low], n_links[high] = is_link @ copies[high], copies[low] @ is_link
     labels = np.arange(len(tile))
-    for row in np.flatnonzero(is_link.any(axis=1)):
-        join_labels(labels, low[row], high[is_link[row]])
+    for strip in np.array_split(low, len(low) * len(high) // _PAIRS_PER_STRIP + 1):
+        is_link = (units[strip] @ opposite >= min_cosine) & (strip[:, None] != high)
+        for earlier in np.intersect1d(pivots[np.isin(holders, strip)], opposite_pivots):
+            was_there = np.bincount(holders[pivots == earlier], minlength=len(tile)) > 0
+            is_link[np.ix_(was_there[strip], was_there[high])] = False
+        n_links[strip] += is_link @ copies[high]
+        if tile["low"][0] != tile["high"][0]:
+            n_links[high] += np.einsum("i,ij->j", copies[strip], is_link)
+        for row in np.flatnonzero((is_link & (labels[strip, None] != labels[high])).any(axis=1)):
+            join_labels(labels, strip[row], high[is_link[row]])
     found = {"node": tile["node"], "n_links": n_links, "other": tile["node"].take(labels)}
     return pa.table(found).filter(pa.array(n_links > 0))

@@ -2,10 +2,12 @@
 
 1. Every distinct text gets PartEnum signatures. Most share too few to have any partner.
 2. The others keep their rarest shared signatures, as many as it takes to miss no partner.
-3. The holders of a signature gather around one of them, its pivot, and are compared with it. That
-   settles a crowd of near copies with one comparison each.
-4. Those that do not link to their pivot are compared with the others around it, in tiles. In a
-   crowd they meet only the few that differ from the pivot in the same way.
+3. The most central holder of a signature is its pivot. Each text is compared with the one pivot
+   that it meets most often, and the texts that link are contracted into components.
+4. Components that still share a signature form a crowd, so a text is in one crowd at most. A small
+   crowd is compared in a tile.
+5. In a large crowd each text is set against one reference. What it has beyond that bounds whom it
+   can link to, and only texts within those bounds and from different components meet in tiles.
 """
 
 from __future__ import annotations
@@ -17,21 +19,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from wordloom.functions.lists import listed
-from wordloom.llm.batches import bounded_ranges, bytes_of, elements_of, list_array, mix, offsets_of
+from wordloom.llm.batches import bounded_ranges, bytes_of, elements_of, list_array, offsets_of
 from wordloom.llm.candidates import HOLDER, TILE, by_tile, join_labels, shared_keys, tiles
 from wordloom.llm.columns import fingerprint, text_or_empty
-from wordloom.llm.components import label_members
+from wordloom.llm.components import connected_components, label_members
 from wordloom.llm.partenum import PartEnum
 from wordloom.llm.shipping import use_small_batches
+from wordloom.llm.words import WHITE_SPACE, hash_shingles, hash_words, split_words
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize, materialize_only, size_of
 
 _SLICE_BYTES = 2 << 20
-# Up to so many texts around a pivot, comparing them all is cheaper than sorting them out.
+_BYTES_PER_WORD = 6
+# Up to so many texts, comparing them all is cheaper than sorting them out.
 _CROWD = 64
+# Two members of a group that bear the same one of these marks need not be compared: they are in its
+# largest component, or each of them can only link to a smaller text than itself.
+_CONNECTED, _NEEDS_SMALLER = 1, 2
 
 
 def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -44,9 +50,15 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     A text that is null or has no word has an empty set and links to nothing. Repeated rows link to
     each other; an equal ``doc_id`` alone is no link. A row without an id links like any other, and
-    a class without any id has a null ``component_id``. Other columns are ignored.
+    a class without any id has a null ``component_id``. A text of any length is held whole by one
+    task, at some forty times its size. Other columns are ignored, and an empty table gives no rows.
     """
-    classes = _classes(docs, shingle_words, threshold)
+
+    @F.arrow_udf("bigint")
+    def set_size(batch: pa.Array) -> pa.Array:
+        return pa.array(np.diff(shingle_sets(batch, shingle_words)[1]))
+
+    classes = _classes(docs, shingle_words, threshold, set_size("text"))
     return classes.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
@@ -58,7 +70,9 @@ def drop_near_duplicates(
     Rows without an id come last, and ties are settled by the rest of the row.
     """
     row_key = F.concat_ws(":", "doc_id", F.hex("node")).alias("row_key")
-    grouped = _classes(docs, shingle_words, threshold).where("component_size > 1")
+    # No size is reported, so a rough one will do and spares a pass through Python.
+    rough_size = F.when(F.col("text").rlike(r"\S"), F.octet_length("text") / _BYTES_PER_WORD)
+    grouped = _classes(docs, shingle_words, threshold, rough_size).where("component_size > 1")
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     fates = materialize(grouped.select(row_key, "root", is_first.alias("is_first")).distinct())
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _node())
@@ -75,34 +89,31 @@ def drop_near_duplicates(
     return untied.select("row.*").union(chosen.select("row.*"))
 
 
-def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
-    """The sorted, distinct hashes of the shingles of a text in UTF-8."""
-    words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    n_shingles = max(1, len(words) - shingle_words + 1)
-    shingles = hashes[:n_shingles]
-    for shift in range(1, min(shingle_words, len(words))):
-        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[shift : shift + n_shingles]
-    shingles = np.sort(mix(shingles))
-    return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
+def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct shingle hashes of non-null texts end to end, and the texts' offsets."""
+    words, offsets = split_words(texts, WHITE_SPACE)
+    shingles, offsets = hash_shingles(hash_words(words), offsets, shingle_words)
+    for own in np.split(shingles, offsets[1:-1]):
+        own.sort()
+    is_new = np.ones(len(shingles) + 1, bool)
+    is_new[1:-1] = shingles[1:] != shingles[:-1]
+    is_new[offsets] = True
+    return shingles[is_new[:-1]], offsets_of(is_new)[offsets]
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _classes(docs: DataFrame, shingle_words: int, threshold: float, size: Column) -> DataFrame:
+    """``size`` is about a text's number of shingles, and above 0 exactly if it has any."""
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, got {shingle_words}")
     use_small_batches(docs.sparkSession)
     scheme = PartEnum(Fraction(threshold).limit_denominator(10_000))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
-    @F.arrow_udf("bigint")
-    def set_size(batch: pa.Array) -> pa.Array:
-        return pa.array(map(len, _sets(batch, shingle_words)), pa.int64())
-
     def label() -> DataFrame:
-        members = materialize(texts.select("doc_id", _node(), set_size("text").alias("n_shingles")))
+        members = materialize(texts.select("doc_id", _node(), size.alias("n_shingles")))
         n_elements = members.agg(F.sum(F.col("n_shingles") + 8)).first()[0] or 0
-        pairs = _pivot_pairs(_suspects(texts, shingle_words, scheme, n_elements))
-        links = _links(pairs, _sets_for(pairs, texts, shingle_words), scheme)
+        holdings = _holdings(_suspects(texts, shingle_words, scheme, n_elements))
+        links = _links(holdings, _sets_for(holdings, texts, shingle_words), scheme)
         node = F.when(F.col("n_shingles") > 0, F.col("node"))
         return label_members(members.withColumn("node", node), links, "doc_id")
 
@@ -118,18 +129,15 @@ def _item() -> Column:
     return F.xxhash64("text").alias("item")
 
 
-def _sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
-    return (shingle_set(text.as_py(), shingle_words) for text in texts.cast(pa.binary()))
-
-
 def _suspects(texts: DataFrame, shingle_words: int, scheme: PartEnum, n_elements: int) -> DataFrame:
     """``(item, needed, keys)`` for each text and band with enough shared signatures for a link."""
 
     def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start, stop in bounded_ranges(bytes_of(batch["text"])[1], _SLICE_BYTES):
             items, firsts = np.unique(batch["item"][start:stop].to_numpy(), return_index=True)
-            keys, holders, distinct = [], [], batch["text"].take(start + firsts)
-            for item, elements in zip(items, _sets(distinct, shingle_words)):
+            shingles, offsets = shingle_sets(batch["text"].take(start + firsts), shingle_words)
+            keys, holders = [], []
+            for item, elements in zip(items, np.split(shingles, offsets[1:-1])):
                 for signatures, needed in scheme.sign(elements):
                     keys.append(signatures)
                     holders.append((item, needed))
@@ -143,100 +151,172 @@ def _suspects(texts: DataFrame, shingle_words: int, scheme: PartEnum, n_elements
     return materialize(gathered.where("size(keys) >= needed"))
 
 
-def _pivot_pairs(suspects: DataFrame) -> DataFrame:
-    """``(group, item)``: any two similar texts are in one group, which is named after its pivot.
+def _holdings(suspects: DataFrame) -> DataFrame:
+    """``(item, popularity, keys)`` per text and band: any two similar texts have a key in common.
 
     If two texts have ``needed`` signatures in common, each can pass over its ``needed - 1`` most
-    frequent ones and they still have one. The pivot is the holder whose signatures are the most
-    popular, which among near copies is the one closest to their original.
+    frequent ones and they still have one. Among near copies, the text whose signatures are the most
+    popular is the one closest to their original.
     """
     held = suspects.select("item", "needed", F.explode("keys").alias("key"))
     counts = materialize(held.groupBy("key").count().where("count > 1"))
     counted = join_evenly(held, counts, "key", spread_by="item", may_broadcast=False)
     by_text = counted.groupBy("item", "needed")
     ranked = by_text.agg(listed("key", "count").alias("keys"), F.sum("count").alias("popularity"))
-    rarest = F.slice("keys", 1, F.greatest(F.size("keys") - F.col("needed") + 1, F.lit(0)))
-    kept = materialize(ranked.select("item", "popularity", F.explode(rarest).alias("key")))
-
-    pivot = F.max(F.struct("popularity", "item"))["item"].alias("group")
-    pivots = materialize(kept.groupBy("key").agg(pivot))
-    pairs = join_evenly(kept, pivots, "key", spread_by="item", may_broadcast=False)
-    return materialize(pairs.where("`group` != item").select("group", "item").distinct())
+    rarest = F.slice("keys", 1, F.size("keys") - F.col("needed") + 1).alias("keys")
+    return materialize(ranked.where("size(keys) >= needed").select("item", "popularity", rarest))
 
 
-def _sets_for(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """``(item, node, elements)`` for each distinct text that is in a pair."""
+def _sets_for(holdings: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``(item, node, size, elements)`` for each distinct text that holds a key."""
 
     @F.arrow_udf("array<bigint>")
     def elements(batch: pa.Array) -> pa.Array:
-        sets = list(_sets(batch, shingle_words))
-        return list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
+        shingles, offsets = shingle_sets(batch, shingle_words)
+        return list_array(shingles.view(np.int64), offsets)
 
-    items = materialize(pairs.select(F.explode(F.array("group", "item")).alias("item")).distinct())
+    items = materialize(holdings.select("item").distinct())
     named = texts.select("*", _item(), _node())
     wanted = join_evenly(named, items, "item", "left_semi", spread_by="doc_id")
-    distinct = wanted.dropDuplicates(["node"])
-    return materialize(distinct.select("item", "node", elements("text").alias("elements")))
+    sets = wanted.dropDuplicates(["node"]).withColumn("elements", elements("text"))
+    return materialize(sets.selectExpr("item", "node", "bigint(size(elements)) size", "elements"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Pairs of nodes that connect the same texts as all links within the groups would.
+def _links(holdings: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Pairs of nodes that connect the same texts as all links between holders of a key would.
 
     The short lists of who is needed where go to the sets, so that a set moves only to be compared.
     """
-    members = join_evenly(sets, pairs, "item", spread_by=(), spread_right_by="group", reused=True)
-    groups = materialize(pairs.select("group").distinct())
-    pivots = sets.toDF("group", "pivot", "pivot_elements")
-    pivots = materialize(join_evenly(pivots, groups, "group", "left_semi", spread_by="pivot"))
-    size, pivot_size = (F.size(name).cast("long") for name in ("elements", "pivot_elements"))
-    is_linked = scheme.is_similar(size - F.size("own"), size, pivot_size)
-    compared = materialize(
-        join_evenly(members, pivots, "group", spread_by="item", may_broadcast=False)
-        .withColumn("own", F.array_except("elements", "pivot_elements"))
-        .select("pivot", "node", size.alias("size"), "own", (~is_linked).alias("active"))
-    )
+    holders = join_evenly(holdings, materialize(sets.drop("elements")), "item", spread_by=())
+    held = holders.select("node", "size", "popularity", F.explode("keys").alias("key"))
+    pivots = materialize(held.groupBy("key").agg(_most_popular("node").alias("pivot")))
+    around = join_evenly(held, pivots, "key", spread_by="node", may_broadcast=False)
+    met = materialize(around.groupBy("node", "size", "popularity", "pivot").count())
+
+    closest = F.max_by("pivot", F.struct("count", "pivot")).alias("reference")
+    proposed = materialize(met.where("node != pivot").groupBy("node").agg(closest))
+    first_links = _compared(proposed, sets, scheme).where("is_linked").select("node", "reference")
+    roots = connected_components(first_links)
+    members = _crowds(met, roots)
+    large = materialize(members.where(F.col("n") > _CROWD).drop("n"))
+    meeting = members.where(F.col("n") <= _CROWD).selectExpr("`group`", "node", "size", "0 AS part")
+    if size_of(large).rows:
+        compared = materialize(_compared(large, sets, scheme))
+        roots = roots.union(compared.where("is_linked").select("node", "reference"))
+        meeting = meeting.union(_marked(_prefix_groups(compared, scheme), scheme))
 
     def link_within(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.sort_by("node"), scheme)
 
-    placed = materialize(tiles(_meetings(compared, scheme)))
-    filled = join_evenly(sets, placed, "node", spread_by=(), spread_right_by=TILE)
-    others = by_tile(filled).applyInArrow(link_within, "node binary, other binary")
-    return compared.where(~F.col("active")).select("node", "pivot").union(others)
+    placed = tiles(materialize(meeting), lambda parts: parts.where("part & other = 0"))
+    stored = sets.select("node", "elements")
+    filled = join_evenly(stored, materialize(placed), "node", spread_by=(), spread_right_by=TILE)
+    return roots.union(by_tile(filled).applyInArrow(link_within, "node binary, other binary"))
+
+
+def _most_popular(column: str) -> Column:
+    return F.max_by(column, F.struct("popularity", "node"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Add the ``own`` shingles that a node has beyond its ``reference``, and ``is_linked``."""
+    members = join_evenly(sets.select("node", "elements"), pairs, "node", spread_by=())
+    names = materialize(pairs.select("reference").distinct())
+    references = sets.select("node", "elements").toDF("reference", "theirs")
+    references = materialize(join_evenly(references, names, "reference", "left_semi", spread_by=()))
+    size, their_size = (F.size(name).cast("long") for name in ("elements", "theirs"))
+    is_linked = scheme.is_similar(size - F.size("own"), size, their_size).alias("is_linked")
+    return (
+        join_evenly(members, references, "reference", spread_by="node", may_broadcast=False)
+        .withColumn("own", F.array_except("elements", "theirs"))
+        .select(*pairs.columns, "own", is_linked)
+    )
 
 
-def _meetings(compared: DataFrame, scheme: PartEnum) -> DataFrame:
-    """``(group, node, size, active)``: groups in which each active text meets all its partners.
+def _with_root(table: DataFrame, column: str, roots: DataFrame, name: str) -> DataFrame:
+    """Add the root of the node in ``column``, which is that node if ``roots`` does not have it."""
+    keyed = table.select(F.struct("*").alias("row"), F.col(column).alias("node"))
+    rooted = join_evenly(keyed, roots, "node", "left", spread_by="row")
+    return rooted.select("row.*", F.coalesce("root", "node").alias(name))
 
-    What a text shares with its pivot may be too little for a link even to the smallest text there.
-    A partner must then have the lacking number of its ``own`` shingles, those outside the pivot,
-    and so has one that is not among the commonest. The holders of such a shingle gather around the
-    first of them.
+
+def _crowds(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(group, node, size, component)`` for the texts of components that share a key.
+
+    With each come its crowd's ``n`` texts, its ``reference``, and that one's component, ``home``.
+    """
+    known = materialize(_with_root(met, "node", roots, "component"))
+    contacts = _with_root(known, "pivot", roots, "other").select("component", "other")
+    groups = connected_components(contacts)
+    texts = known.groupBy("node", "size", "component").agg(F.max("popularity").alias("popularity"))
+    texts = materialize(_with_root(texts, "component", groups, "group"))
+    crowds = texts.groupBy("group").agg(
+        F.count("*").alias("n"),
+        _most_popular("node").alias("reference"),
+        _most_popular("component").alias("home"),
+        (F.min("component") != F.max("component")).alias("is_open"),
+    )
+    crowds = materialize(crowds.where("is_open").drop("is_open"))
+    return join_evenly(texts.drop("popularity"), crowds, "group", spread_by="node", reused=True)
+
+
+def _prefix_groups(compared: DataFrame, scheme: PartEnum) -> DataFrame:
+    """``(group, node, size, component, reach)``: linked texts share at most their reach in a group.
+
+    Two texts have no more in common than one of them has of the reference, plus its own shingles
+    from the rarest that they share on. So they meet at that shingle, or at the reference if they
+    share none. The holders of a shingle are named after the first, which merges most such groups.
     """
-    around = compared.groupBy("pivot").agg(
-        F.min("size").alias("smallest"), F.count("*").alias("n"), F.bool_or("active").alias("open")
+    texts = compared.select(
+        "group",
+        "node",
+        "size",
+        F.when(F.col("is_linked"), F.col("home")).otherwise(F.col("component")).alias("component"),
+        (F.col("size") - F.size("own")).alias("reach"),
+        "own",
+    )
+    may_link = scheme.is_similar(F.col("reach"), F.col("size"), F.col("reach"))
+    held, shingle = _own_shingles(texts), ["group", "own"]
+    counts = materialize(held.groupBy(*shingle).count().where("count > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "own")
+    prefixes = materialize(
+        join_evenly(held, counts, shingle, spread_by="node")
+        .withColumn("reach", F.col("reach") + F.row_number().over(commonest_first))
+        .where(may_link)
     )
-    crowds = materialize(around.where(F.col("open") & (F.col("n") > _CROWD)))
-    lacking = scheme.least_overlap(F.col("size"), F.col("smallest")) - F.col("size") + F.size("own")
-    marked = join_evenly(compared, crowds, "pivot", "left", spread_by="node", reused=True)
-    marked = marked.withColumn("lacking", F.when(F.col("active") & (lacking > 0), lacking))
-    meets_all = (F.col("active") & F.col("lacking").isNull()).alias("active")
-    whole = marked.select(F.col("pivot").alias("group"), "node", "size", meets_all)
-    if not size_of(crowds).rows:
-        return whole
-
-    held = marked.dropna(subset="smallest").withColumn("own", F.explode("own"))
-    shingle = ["pivot", "own"]
-    counts = held.groupBy(*shingle).agg(
-        F.count("*").alias("n_holders"), fingerprint(F.min(F.xxhash64("node"))).alias("group")
+    names = prefixes.groupBy(*shingle).agg(
+        fingerprint(F.min(F.xxhash64("node"))).alias("name"), F.count("*").alias("n")
+    )
+    named = join_evenly(prefixes, materialize(names.where("n > 1")), shingle, spread_by="node")
+    by_shingle = named.groupBy("name", "node", "size", "component").agg(F.max("reach"))
+    return materialize(texts.drop("own").where(may_link).union(by_shingle))
+
+
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("own", F.explode("own"))
+
+
+def _marked(members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """``(group, node, size, part)`` for the members that may have a partner, with their marks.
+
+    The smaller of two linked texts could also link to a text of its own size.
+    """
+    reach, size = F.col("reach"), F.col("size")
+    may_be_smaller = scheme.is_similar(reach, size, size)
+    smallest = members.where(may_be_smaller).groupBy("group").agg(F.min(size).alias("smallest"))
+    bounded = join_evenly(members, materialize(smallest), "group", spread_by="node", reused=True)
+    hopeful = bounded.where(scheme.is_similar(reach, size, F.col("smallest")))
+    groups = hopeful.groupBy("group", "component").count().groupBy("group").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.sum("count").alias("n"),
+        F.count("*").alias("n_components"),
     )
-    commonest = Window.partitionBy("pivot", "node").orderBy(F.desc("n_holders"), "own")
-    is_probe = (F.row_number().over(commonest) >= F.col("lacking")).eqNullSafe(True)
-    held = join_evenly(held, materialize(counts.where("n_holders > 1")), shingle, spread_by="node")
-    held = materialize(held.select(*shingle, "group", "node", "size", is_probe.alias("active")))
-    probed = materialize(held.where("active").select(*shingle).distinct())
-    alike = join_evenly(held, probed, shingle, spread_by="node").groupBy("group", "node", "size")
-    return materialize(whole.union(alike.agg(F.bool_or("active"))))
+    marks = F.when(F.col("component") == F.col("largest"), _CONNECTED).otherwise(0)
+    marks += F.when(may_be_smaller, 0).otherwise(_NEEDS_SMALLER)
+    part = F.when(F.col("n") > _CROWD, marks).otherwise(0).alias("part")
+    unsettled = materialize(groups.where("n_components > 1"))
+    marked = join_evenly(hopeful, unsettled, "group", spread_by="node")
+    return marked.select("group", "node", "size", part)
 
 
 def _tile_links(tile: pa.Table, scheme: PartEnum) -> pa.Table:

@@ -37,12 +37,6 @@ class PartEnum:
         top, bottom = self.threshold.as_integer_ratio()
         return overlap * (top + bottom) >= (size + other_size) * top
 
-    def least_overlap(self, size, other_size):
-        """The smallest overlap at which two sets ``is_similar``; takes columns too."""
-        top, bottom = self.threshold.as_integer_ratio()
-        rounded_up = (size + other_size) * top + top + bottom - 1
-        return (rounded_up - rounded_up % (top + bottom)) / (top + bottom)
-
     def signatures_per_element(self) -> float:
         """About how many signatures a large set has for each of its elements."""
         sizes = range(1000, 4000, 100)
