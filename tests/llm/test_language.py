@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import zlib
 from random import Random
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_rows
 from tests.llm.samples import ODD_TEXTS, bag, documents, with_clashes
+from wordloom.llm import language
 from wordloom.llm.language import (
+    LanguageModel,
+    Subwords,
     Training,
     identify_languages,
     keep_identified,
@@ -36,6 +42,58 @@ def test_held_out_accuracy(spark, medium_warehouse):
     assert np.mean([row.accepted for row in held_out]) > 0.98
 
 
+def test_held_out_labels_change_no_prediction(spark, small_warehouse, tmp_path):
+    found = sorted(document_languages(spark, small_warehouse).collect())
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
+    is_held_out = F.col("doc_id").isin([row.doc_id for row in found if row.held_out])
+    mislabelled = F.when(is_held_out, "xx").otherwise(F.col("lang"))
+    docs = load(spark, small_warehouse).withColumn("lang", mislabelled)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(document_languages(spark, str(tmp_path)), found)
+
+
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_a_language_that_was_not_learnt_is_rejected(spark, medium_warehouse, left_out):
+    rows = load(spark, medium_warehouse).orderBy("doc_id").select("lang", "text").collect()
+    model = LanguageModel([row for row in rows[::2] if row.lang != left_out])
+    names, scores = model.predict_all([row.text for row in rows[1::2]])
+    is_new = np.array([row.lang == left_out for row in rows[1::2]])
+    assert (scores[is_new] <= 0.5).mean() >= 0.9 and (scores[~is_new] <= 0.5).mean() <= 0.02
+    assert set(names) <= {*model.languages, "und"}
+    assert model.predict("asdf qwer zxcv uiop hjkl " * 5)[1] < 0.5
+
+
+def test_a_batch_is_summed_as_a_loop_over_each_words_ngrams_would(monkeypatch):
+    monkeypatch.setattr(language, "_CHARS_PER_SLICE", 7)
+    table = np.vstack([np.random.default_rng(28).normal(size=(256, 3)), np.zeros(3)])
+
+    def bucket(ngram):
+        value = 0
+        for character in ngram:
+            value = (value + ord(character) + 1) * 0x9E3779B1 % 2**32
+        return value >> 24
+
+    def plain_sum(text):
+        words = [f"\0{word}\0" for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
+        ngrams = [w[i : i + n] for w in words for n in range(1, 5) for i in range(len(w) - n + 1)]
+        return sum((table[bucket(ngram)] for ngram in ngrams if ngram != "\0"), np.zeros(3))
+
+    texts = ODD_TEXTS[1:]
+    assert np.allclose(Subwords(8).sums(texts, table), list(map(plain_sum, texts)))
+
+
+def test_languages_that_tie_go_by_their_names():
+    untrained = LanguageModel([("zz", "one text"), ("aa", "another")], Training(steps=0))
+    name, score = untrained.predict("one text")
+    assert name == "aa" and score <= 0.5
+
+
+def test_only_the_wanted_languages_stay(spark, model, unseen):
+    examples = {row.lang: row.text for row in unseen}
+    docs = spark.createDataFrame(list(examples.items()), "lang string, text string")
+    assert [row.lang for row in keep_identified(docs, model, languages={"fr"}).collect()] == ["fr"]
+
+
 def test_scores_on_short_snippets_are_calibrated(model, unseen):
     random = Random(13)
     predictions = [

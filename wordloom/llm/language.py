@@ -1,15 +1,19 @@
 """Language identification with averaged subword embeddings (Joulin and others, EACL 2017).
 
 A text is the mean of the embeddings of its hashed character n-grams, and a linear softmax turns
-that into languages. The model is fitted on a bounded sample and has a bounded size; executors
-apply it to whole texts without any shuffle.
+that into languages. A softmax always picks one of its languages, so one more dimension holds how
+surprising a subword is to all of them. Each language in turn is left out of that dimension to play
+the unknown one, which calibrates how much surprise marks a text as foreign.
+
+The model is fitted on a bounded sample and has a bounded size; executors apply it to whole texts
+without any shuffle.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.batches import offsets_of
 from wordloom.llm.columns import text_or_empty, with_fields
+from wordloom.llm.logistic import fit_logistic, sigmoid
 from wordloom.llm.shipping import ship, use_small_batches
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize, scratch_scope
@@ -25,8 +31,8 @@ from wordloom.scaling.scratch import materialize, scratch_scope
 UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
-_ROWS_PER_SUM = 1 << 14
-_SHORTEST_CROP = 12
+_CHARS_PER_SLICE = 1 << 15
+_SHORTEST_CROP, _LONGEST_CROP = 12, 1000
 _SHORTEST_WITH_QUOTE = 100
 _QUOTING_SHARE = 0.8
 _EMBEDDING_RATE = 20.0
@@ -34,182 +40,277 @@ _OUTPUT_RATE = 0.05
 # One sampled text in so many is kept out of training, to calibrate on.
 _CALIBRATION_STRIDE = 5
 _CALIBRATION_CROPS = 2000
-_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()})
+# No subword counts as rarer than this, so that a few names cannot make a text foreign.
+_RAREST_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
 class Training:
-    """The model learns from one excerpt each of at most ``max_rows`` distinct labelled texts."""
+    """The model learns from stretches drawn from all over ``max_rows`` distinct labelled texts.
+
+    ``foreign_share`` is how much of a corpus is expected to be in none of their languages.
+    """
 
     max_rows: int = 4000
-    excerpt_chars: int = 1000
     steps: int = 12_000
     bucket_bits: int = 17
     dimensions: int = 16
+    foreign_share: float = 0.05
     seed: int = 0
 
 
+class Subwords:
+    """Hashes the n-grams within words, each with the gaps before and after it, into buckets."""
+
+    def __init__(self, bucket_bits: int):
+        kinds = np.array([unicodedata.category(chr(p))[0] for p in range(sys.maxunicode + 1)])
+        self._is_in_word = np.isin(kinds, ["L", "M"])
+        self._shift = np.uint32(32 - bucket_bits)
+        # One more bucket stands for a place at which no subword starts.
+        self.n_buckets = 1 << bucket_bits
+
+    def of(self, text: str) -> np.ndarray:
+        """The buckets of all subwords of one text."""
+        buckets = np.concatenate([found.ravel() for _, found in self._slices(f" {text.lower()} ")])
+        return buckets[buckets < self.n_buckets]
+
+    def sums(self, texts: Sequence[str], table: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its subwords' rows of a ``table`` that ends with zeros."""
+        spaced = [f" {text.lower()} " for text in texts]
+        offsets, totals = offsets_of(list(map(len, spaced))), np.zeros((len(texts), table.shape[1]))
+        for start, buckets in self._slices("".join(spaced)):
+            by_place = sum(table.take(row, axis=0) for row in buckets)
+            first = np.searchsorted(offsets, start, side="right") - 1
+            stop = np.searchsorted(offsets, start + len(by_place))
+            cuts = (offsets[first:stop] - start).clip(0)
+            totals[first:stop] += np.add.reduceat(by_place, cuts, dtype=np.float64)
+        return totals
+
+    def _slices(self, text: str) -> Iterator[tuple[int, np.ndarray]]:
+        """Where a slice starts, and by length the bucket of the subword at each of its places."""
+        multiplier, ahead = np.uint32(0x9E3779B1), _LONGEST_SUBWORD - 1
+        for start in range(0, len(text), _CHARS_PER_SLICE):
+            size = min(_CHARS_PER_SLICE, len(text) - start)
+            stretch = text[start : start + size + ahead].ljust(size + ahead)
+            points = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+            in_word = self._is_in_word.take(points)
+            points, hashes = points * in_word + np.uint32(1), np.uint32(0)
+            first, second, third = (in_word[shift : shift + size] for shift in range(ahead))
+            buckets = np.empty((_LONGEST_SUBWORD, size), np.intp)
+            for shift, is_subword in enumerate([first, first | second, second, second & third]):
+                hashes = (hashes + points[shift : shift + size]) * multiplier
+                buckets[shift] = np.where(is_subword, hashes >> self._shift, self.n_buckets)
+            yield start, buckets
+
+
 class LanguageModel:
     """A classifier fitted to ``(language, text)`` examples and calibrated on some of them."""
 
     def __init__(self, examples: Sequence[tuple[str, str]], training: Training = Training()):
-        categories = (unicodedata.category(chr(point)) for point in range(sys.maxunicode + 1))
-        self._is_in_word = np.fromiter((category[0] in "LM" for category in categories), bool)
-        self._shift = np.uint32(32 - training.bucket_bits)
         self.languages = sorted({language for language, _ in examples})
+        if not self.languages:
+            return
+        self._subwords = Subwords(training.bucket_bits)
         random = np.random.default_rng(training.seed)
-        # Embeddings start at zero, so a subword that was never seen says nothing.
-        self._embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
-        shape = (training.dimensions, len(self.languages))
-        self._output = random.standard_normal(shape, np.float32)
-        self._scale, self._length_power, self._longest, self._min_known = 1.0, 0.0, 1, 0.0
-
         texts = [[text for name, text in examples if name == own] for own in self.languages]
-        if texts:
-            stride = _CALIBRATION_STRIDE
-            fitted = [[t for i, t in enumerate(own, 1) if i % stride] for own in texts]
-            self._descend(fitted, training.steps, random)
-            self._is_known = self._embeddings.any(axis=1) | (len(texts) == 1)
-            self._calibrate([own[stride - 1 :: stride] or own for own in texts], random)
+        stride = _CALIBRATION_STRIDE
+        fitted = [[text for i, text in enumerate(own, 1) if i % stride] for own in texts]
+        held_out = [own[stride - 1 :: stride] or own for own in texts]
+
+        surprises = np.column_stack([self._surprises(own) for own in fitted])
+        # The softmax is linear, so each embedding can go through it before the mean is taken.
+        logits = np.matmul(*self._descend(fitted, training, random))
+        rows = np.column_stack([logits, surprises.min(axis=1), np.ones(len(logits))])
+        self._table = np.pad(rows, [(0, 1), (0, 0)]).astype(np.float32)
+        truth = np.arange(_CALIBRATION_CROPS) % len(texts)
+        crops = [self._example(held_out, language, random) for language in truth]
+        self._fit_temperature(crops, truth)
+        unquoted = [self._example([held_out[language]], 0, random) for language in truth]
+        self._fit_rejection(crops, unquoted, truth, surprises, training.foreign_share)
 
     def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its calibrated probability.
+        """The likeliest language, and the calibrated probability that the text is in it.
 
-        That is 0 for a text whose subwords are mostly new to the model, such as one in an unknown
-        script. Without a letter in the text or a language in the model it is ``("und", 0)``.
+        That is low both if the text could be in several and if it is probably in none of them.
+        Without a letter in the text or a language in the model it is ``("und", 0)``.
         """
-        if not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        subwords = self._subwords(text)
-        scale = self._scale * min(1, len(subwords) / self._longest) ** self._length_power
-        chances = _softmax(scale * (self._mean(subwords) @ self._output))
-        is_familiar = np.count_nonzero(self._is_known[subwords]) >= self._min_known * len(subwords)
-        return self.languages[chances.argmax()], float(chances.max()) if is_familiar else 0.0
-
-    def _subwords(self, text: str) -> np.ndarray:
-        """The buckets of all n-grams within words, each with the gaps before and after it."""
-        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-        in_word = self._is_in_word[points]
-        points = points * in_word + np.uint32(1)
-        multiplier = np.uint32(0x9E3779B1)
-        hashes, found = points * multiplier, []
-        for length in range(1, _LONGEST_SUBWORD + 1):
-            if length == 1:
-                is_subword = in_word
-            elif length == 2:
-                is_subword = in_word[:-1] | in_word[1:]
-            else:
-                is_subword = in_word[1:-1] if length == 3 else is_subword[:-1] & is_subword[1:]
-            found.append(hashes[is_subword])
-            hashes = (hashes[:-1] + points[length:]) * multiplier
-        return (np.concatenate(found) >> self._shift).astype(np.intp)
-
-    def _mean(self, subwords: np.ndarray) -> np.ndarray:
-        total = np.zeros(self._embeddings.shape[1])
-        for start in range(0, len(subwords), _ROWS_PER_SUM):
-            rows = self._embeddings.take(subwords[start : start + _ROWS_PER_SUM], axis=0)
-            total += np.ones(len(rows), np.float32) @ rows
-        return total / max(1, len(subwords))
-
-    def _example(
-        self, texts: list[list[str]], language: int, random: np.random.Generator
+        (language,), (score,) = self.predict_all([text])
+        return str(language), float(score)
+
+    def predict_all(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``predict`` for a batch of texts at once."""
+        if not self.languages:
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+        logits, surprise, lengths = self._means(texts)
+        chances = _softmax(self._sharpness(lengths, *self._temperature) * logits)
+        is_known = sigmoid(self._evidence(surprise, chances, lengths) @ self._rejection)
+        names, is_worded = np.array(self.languages)[chances.argmax(axis=1)], _has_letter(texts)
+        return np.where(is_worded, names, UNDETERMINED), is_worded * is_known * chances.max(axis=1)
+
+    def _means(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's mean logits, mean surprise and number of subwords."""
+        sums = self._subwords.sums(texts, self._table)
+        lengths = sums[:, -1].clip(1)
+        return sums[:, :-2] / lengths[:, None], sums[:, -2] / lengths, lengths
+
+    def _sharpness(self, lengths: np.ndarray, scale: float, power: float) -> np.ndarray:
+        return scale * (lengths[:, None] / self._longest).clip(max=1) ** power
+
+    def _evidence(
+        self, surprise: np.ndarray, chances: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
-        """The subwords of a stretch of text in a language; short and long ones are equally likely.
+        """How far texts are more surprising than their language, which says more in long ones."""
+        excess, weight = surprise - chances @ self._usual, self._sharpness(lengths, 1, 0.5)[:, 0]
+        return np.column_stack([np.ones(len(excess)), weight, weight * excess])
+
+    def _surprises(self, texts: list[str]) -> np.ndarray:
+        """The negative logarithm of each bucket's share of the subwords of whole texts."""
+        counts = np.zeros(self._subwords.n_buckets)
+        for text in texts:
+            np.add.at(counts, self._subwords.of(text), 1.0)
+        return -np.log(counts / max(1, counts.sum()) + _RAREST_SHARE)
+
+    def _example(self, texts: list[list[str]], language: int, random: np.random.Generator) -> str:
+        """A stretch of text in a language; short and long ones are equally likely.
 
         Long ones may quote any language at less length, which teaches that the larger part counts.
         """
         text = texts[language][random.integers(len(texts[language]))]
-        length = round(_SHORTEST_CROP * max(1, len(text) / _SHORTEST_CROP) ** random.random())
+        longest = min(len(text), _LONGEST_CROP)
+        length = round(_SHORTEST_CROP * max(1, longest / _SHORTEST_CROP) ** random.random())
         example = _crop(text, length, random)
         if length >= _SHORTEST_WITH_QUOTE and random.random() < _QUOTING_SHARE:
             others = texts[random.integers(len(texts))]
             quoted = others[random.integers(len(others))]
             example += " " + _crop(quoted, round(length * random.random() ** 0.5), random)
-        return self._subwords(example)
+        return example
 
-    def _descend(self, texts: list[list[str]], steps: int, random: np.random.Generator) -> None:
-        """Stochastic gradient descent on the log loss, taking the languages in turn."""
-        for step in range(steps):
-            language, pace = step % len(texts), 1 - step / steps
-            buckets, counts = np.unique(self._example(texts, language, random), return_counts=True)
+    def _descend(
+        self, texts: list[list[str]], training: Training, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Embeddings and softmax weights by stochastic gradient descent, languages in turn."""
+        # Embeddings start at zero, so a subword that was never seen says nothing.
+        embeddings = np.zeros((self._subwords.n_buckets, training.dimensions), np.float32)
+        output = random.standard_normal((training.dimensions, len(texts)), np.float32)
+        for step in range(training.steps):
+            language, pace = step % len(texts), 1 - step / training.steps
+            subwords = self._subwords.of(self._example(texts, language, random))
+            buckets, counts = np.unique(subwords, return_counts=True)
             shares = (counts / max(1, counts.sum())).astype(np.float32)
-            mean = shares @ self._embeddings[buckets]
-            error = _softmax(mean @ self._output)
+            mean = shares @ embeddings[buckets]
+            error = _softmax(mean @ output)
             error[language] -= 1
-            pull = self._output @ error
-            self._output -= _OUTPUT_RATE * pace * np.outer(mean, error)
-            self._embeddings[buckets] -= _EMBEDDING_RATE * pace * np.outer(shares, pull)
-
-    def _calibrate(self, texts: list[list[str]], random: np.random.Generator) -> None:
-        """Fit a temperature that depends on length, and see how much of a true text is known."""
-        truth = np.arange(_CALIBRATION_CROPS) % len(texts)
-        crops = [self._example(texts, language, random) for language in truth]
-        logits = np.array([self._mean(crop) @ self._output for crop in crops])
-        lengths = np.array([[max(1, len(crop))] for crop in crops])
-        self._longest = int(lengths.max())
+            pull = output @ error
+            output -= _OUTPUT_RATE * pace * np.outer(mean, error)
+            embeddings[buckets] -= _EMBEDDING_RATE * pace * np.outer(shares, pull)
+        return embeddings, output
+
+    def _fit_temperature(self, crops: list[str], truth: np.ndarray) -> None:
+        """Fit how sharp the softmax should be, depending on a text's length."""
+        logits, _, lengths = self._means(crops)
+        self._longest = lengths.max()
         # Slightly soft targets keep the temperature finite when no crop is misjudged.
-        doubt = 1 / _CALIBRATION_CROPS
-        targets = np.eye(len(texts))[truth] * (1 - doubt) + doubt / len(texts)
+        doubt, n_languages = 1 / len(crops), len(self.languages)
+        targets = np.eye(n_languages)[truth] * (1 - doubt) + doubt / n_languages
 
         def loss(setting: tuple[float, float]) -> float:
-            chances = _softmax(setting[0] * (lengths / self._longest) ** setting[1] * logits)
+            chances = _softmax(self._sharpness(lengths, *setting) * logits)
             return -(targets * np.log(chances + 1e-300)).sum()
 
         grid = [(s, p) for s in np.geomspace(0.1, 30, 30) for p in np.linspace(0, 1, 6)]
-        self._scale, self._length_power = min(grid, key=loss)
-        known = [self._is_known[crop].mean() for crop in crops if len(crop)]
-        self._min_known = float(np.median(known)) / 2 if known else 0.0
+        self._temperature = min(grid, key=loss)
+
+    def _fit_rejection(
+        self,
+        crops: list[str],
+        unquoted: list[str],
+        truth: np.ndarray,
+        surprises: np.ndarray,
+        foreign_share: float,
+    ) -> None:
+        """Tell ``crops`` as they are from ``unquoted`` ones as seen without their own language."""
+        logits, surprise, lengths = self._means(unquoted)
+        n_languages = len(self.languages)
+        self._usual = np.bincount(truth, surprise * lengths) / np.bincount(truth, lengths)
+        if n_languages == 1:
+            self._rejection = np.array([-np.log(foreign_share), 0, 0])
+            return
+        for language in range(n_languages):
+            others = np.delete(surprises, language, axis=1).min(axis=1)
+            own = slice(language, None, n_languages)
+            sums = self._subwords.sums(unquoted[own], np.append(others, 0)[:, None])
+            surprise[own], logits[own, language] = sums[:, 0] / lengths[own], -np.inf
+
+        evidence = [
+            self._evidence(mean, _softmax(self._sharpness(n, *self._temperature) * scores), n)
+            for scores, mean, n in (self._means(crops), (logits, surprise, lengths))
+        ]
+        is_known = np.repeat([True, False], len(crops))
+        self._rejection = fit_logistic(np.concatenate(evidence), is_known)
+        self._rejection[0] += np.log(1 / foreign_share - 1)
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to rows of ``(text, lang)``, skipping those that lack either or have no letter.
 
-    Texts are drawn by their hash, so copies count once and partitioning does not matter. Every
-    language gets about the same share of the sample, as far as it has texts.
+    Whole texts are drawn by their hash, so copies count once and partitioning does not matter.
+    Every language gets about the same share of the sample, as far as it has texts.
     """
     rows = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
     chance = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(1 << 53)) / (1 << 53)
-    slack = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    start = F.pmod(F.hash("text"), slack + 1) + 1
-    excerpt = F.col("text").substr(start, F.lit(training.excerpt_chars))
     with scratch_scope(labelled.sparkSession):
         sizes = materialize(rows.groupBy("lang").count())
         counted = join_evenly(rows, sizes, "lang", spread_by="text")
-        drawn = counted.withColumn("place", chance * F.col("count"))
-        near_front = drawn.where(F.col("place") < training.max_rows)
-        excerpts = near_front.select("place", "lang", excerpt.alias("text")).distinct()
-        worded = excerpts.where(F.col("text").rlike(r"\p{L}"))
-        sample = worded.orderBy("place", "lang", "text").limit(training.max_rows).collect()
+        drawn = counted.select((chance * F.col("count")).alias("place"), "lang", "text")
+        near_front = drawn.where(F.col("place") < training.max_rows).distinct()
+        worded = materialize(near_front.where(F.col("text").rlike(r"\p{L}")))
+        # The last place is found without the texts, so that no task hands in more than its share.
+        last = worded.select("place").orderBy("place").limit(training.max_rows).agg(F.max("place"))
+        front = worded.where(F.col("place") <= last.scalar())
+        sample = front.orderBy(*front.columns).limit(training.max_rows).collect()
     return LanguageModel([(row["lang"], row["text"]) for row in sample], training)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from the whole text, and whether that is ``accepted``.
 
-    A prediction is accepted if its score is above ``min_score``. A text that is null or has no
-    letter is ``und`` with score 0 and is rejected. A model that has learnt no language calls every
-    text ``und`` and, having no grounds, rejects only those. Languages that tie go by their names.
-    Rows are independent. Other columns pass through unless they have one of the three names.
+    A prediction is accepted if its score is above ``min_score``; a text in an unknown language gets
+    the nearest known one and a low score. A text that is null or has no letter is ``und`` with
+    score 0 and is rejected. A model with fewer than two languages has no grounds to reject others,
+    and one with none calls every text ``und``. Languages that tie go by their names. A long text is
+    summed in slices. Rows are independent. Other columns pass through unless they have one of the
+    three names.
     """
     use_small_batches(docs.sparkSession)
     shared = ship(docs.sparkSession, model)
 
-    def judge(text: str) -> tuple[str, float, bool]:
-        language, score = shared.value.predict(text)
-        accepted = score > min_score if shared.value.languages else any(map(str.isalpha, text))
-        return language, score, accepted
-
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
-    def predict(texts: pa.Array) -> pa.Array:
-        return pa.array([judge(text.as_py()) for text in texts], _PREDICTION)
+    def predict(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        names, scores = shared.value.predict_all(texts)
+        accepted = scores > min_score if shared.value.languages else _has_letter(texts)
+        fields = [pa.array(names, pa.string()), scores, accepted]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "accepted"])
 
     return with_fields(docs, predict(text_or_empty()))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows that ``identify_languages`` accepts, as they are."""
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
+    """The rows that ``identify_languages`` accepts, as they are; only in ``languages`` if given."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return identify_languages(rows, model, min_score).where("accepted").select("row.*")
+    accepted = identify_languages(rows, model, min_score).where("accepted")
+    if languages is not None:
+        accepted = accepted.where(F.col("lang_pred").isin(list(languages)))
+    return accepted.select("row.*")
+
+
+def _has_letter(texts: Sequence[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text)) for text in texts], bool)
 
 
 def _crop(text: str, length: int, random: np.random.Generator) -> str:
