@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
-from wordloom.llm.licenses import scan_licenses, train_license_model
+from wordloom.llm.licenses import edged_words, scan_licenses, train_license_model
 from wordloom.llm.queries import document_licenses, load
 
 UNSEEN = {
@@ -29,6 +30,14 @@ UNSEEN = {
     "The lecture was given at MIT.": [],
     "The report was released under pressure from the public.": [],
     "An Apache helicopter flew over the reserved area.": [],
+    "SPDX-License-Identifier: EPL-2.0": ["unknown"],
+    "The Artistic License": ["unknown"],
+    "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991": ["LGPL"],
+    "Widgetry is licensed under the MIT License or the Apache License 2.0.": ["Apache", "MIT"],
+    "This file is not licensed under the MIT License.": [],
+    "Our logo is not released under CC BY 4.0.": [],
+    "Lawyers still argue about the GNU General Public License, version 3.": [],
+    "Widgetry is released under the Mozilla Public License. See the GNU GPL for contrast.": ["MPL"],
 }
 
 
@@ -71,6 +80,17 @@ def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     assert scan_licenses(docs, model, min_match=1.1).first().licenses == ["unknown"]
 
 
+def test_a_batch_is_scored_as_a_loop_over_each_paragraphs_ngrams_would(model):
+    base, columns = len(model._word_ids) + 1, {n: i for i, n in enumerate(model._ngrams.tolist())}
+    for paragraph, chances in zip(UNSEEN, model.probabilities(list(UNSEEN))):
+        ids = [model._word_ids.get(word, 0) for word in edged_words(paragraph)]
+        runs = {tuple(ids[i : i + n]) for n in (1, 2, 3) for i in range(len(ids))}
+        numbers = [int(np.polyval(run, base)) for run in runs if all(run)]
+        logits = model._bias + sum(model._weights[columns[n]] for n in numbers if n in columns)
+        *families, notice = 1 / (1 + np.exp(-logits))
+        assert np.allclose(chances, [*(family * notice for family in families), notice], atol=1e-4)
+
+
 def test_odd_and_empty_tables(spark):
     for texts in (ODD_TEXTS, []):
         docs = with_clashes(documents(spark, enumerate(texts)))

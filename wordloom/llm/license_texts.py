@@ -13,8 +13,80 @@ GRANTS = (
     "The text is available under {} unless otherwise noted.",
     "Use of this source code is governed by {}.",
     "You may use, copy and share it under the terms of {}.",
+    "You can redistribute it and/or modify it under the terms of {}.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of {}.",
+    "The contents of this file are subject to {}.",
+    "This package is provided under {}.",
+    "These files are covered by {}.",
+    "The code may be used under the terms and conditions of {}.",
+    "It may be redistributed under {}.",
+    "The manual is governed by {}, as are its pictures.",
+    "All other parts are subject to {}.",
+    "Everything here is covered by {}.",
+    "Our maps are published under {} for anyone to use.",
+    "The data is provided under {} as it is.",
+    "Feel free to copy it under {}.",
     "License: {}",
     "SPDX-License-Identifier: {}",
+    "Copyright 2020 the authors. License: {}",
+)
+
+# How the text of a licence is headed, in a paragraph of its own.
+TITLES = ("{}", "{} Version 2, June 1991", "{} - v 1.0")
+
+# The words with which a grant leads up to the name of its licence.
+LEADS = (
+    "available under",
+    "covered by",
+    "covered under",
+    "distributed under",
+    "governed by",
+    "it under",
+    "license identifier",
+    "licensed under",
+    "provided under",
+    "published under",
+    "redistributed under",
+    "released under",
+    "subject to",
+    "under the terms",
+    "used under",
+)
+
+# Words just before a lead that deny the grant, or make it one for some other work.
+DENIALS = ("a work", "aren't", "if", "isn't", "never", "no longer", "nor", "not", "wasn't")
+
+# Ways to name a licence without putting anything under it.
+MENTIONS = (
+    "See {} for more details.",
+    "You should have received a copy of {} along with this program.",
+    "The full text of {} can be found in the file COPYING.",
+    "This license is compatible with {}.",
+    "Unlike {}, it has no patent clause.",
+    "{} is a free, copyleft license for software.",
+    "{} does not permit that.",
+    "The steward may publish revised or new versions of {} from time to time.",
+    "A copy of {} is included in the section of that name.",
+    "For the meaning of these terms, please read {}.",
+    "Many projects have switched to {} in recent years.",
+    "If that is what you want, use {} instead of this License.",
+    "Choose a free software license, such as {}.",
+    "The term means either {} or any later version of those licenses.",
+    "The court heard a case about {}.",
+    "Use with {}.",
+    "What is {}?",
+)
+
+# Ways to use the words of a grant without making one.
+NON_GRANTS = (
+    "You may combine it with a work licensed under {}.",
+    "This file is not licensed under {}.",
+    "The images are not covered by {}.",
+    "It was never released under {}.",
+    "The library is no longer distributed under {}.",
+    "This data is not available under {}.",
+    "The fonts are not subject to {}.",
+    "It is not released under {}, and not distributed under it.",
 )
 
 # The names that each family of licences goes by.
@@ -38,6 +110,7 @@ NAMES = {
         "CC BY 3.0",
         "a Creative Commons Attribution 4.0 International License",
         "the Creative Commons Attribution License",
+        "Creative Commons Attribution 3.0",
     ),
     "CC-BY-NC": (
         "CC BY-NC 4.0",
@@ -45,26 +118,44 @@ NAMES = {
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Creative Commons Attribution-NonCommercial 3.0",
     ),
     "CC-BY-ND": (
         "CC BY-ND 4.0",
         "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "Creative Commons Attribution-NoDerivatives 4.0",
+        "Creative Commons Attribution-NoDerivs 3.0",
     ),
     "CC-BY-SA": (
         "CC BY-SA 4.0",
         "CC BY-SA 3.0",
         "the Creative Commons Attribution-ShareAlike License",
+        "Creative Commons Attribution-ShareAlike 4.0",
+        "Creative Commons Attribution-Share Alike 3.0",
     ),
+    "GFDL": ("the GNU Free Documentation License", "the GNU FDL", "GFDL-1.3"),
     "GPL": (
+        "the General Public License",
         "the GNU General Public License",
         "the GNU General Public License, version 2",
         "the GNU General Public License, version 3",
         "the GNU GPL",
         "GPL-2.0",
         "GPL-3.0",
+        "GPLv2",
         "GPLv3",
     ),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "LGPL": (
+        "the GNU Lesser General Public License",
+        "the GNU Library General Public License",
+        "the Lesser General Public License",
+        "the Library General Public License",
+        "the GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+        "LGPLv2",
+        "LGPLv3",
+    ),
     "MIT": ("the MIT License", "an MIT-style license", "MIT"),
     "MPL": ("the Mozilla Public License, version 2.0", "the Mozilla Public License", "MPL-2.0"),
     "public-domain": ("CC0 1.0", "CC0 1.0 Universal", "the Unlicense"),
@@ -112,6 +203,7 @@ NOTICES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work has been dedicated to the public domain.",
+        "This file is in the public domain.",
     ),
 }
 
@@ -132,6 +224,17 @@ OTHER_NAMES = (
     "the Python Software Foundation License",
     "the SIL Open Font License",
     "the zlib License",
+    "BSL-1.0",
+    "CDDL-1.1",
+    "EUPL-1.2",
+)
+
+# The opening clauses of two such licences, which name no licence.
+OTHER_NOTICES = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted.",
+    "Permission is granted to anyone to use this software for any purpose, including commercial "
+    "applications, and to alter it and redistribute it freely.",
 )
 
 # Sentences that use the words of licences without granting or withholding one.
@@ -159,4 +262,7 @@ LOOKALIKES = (
     "Permission to land was granted.",
     "The country is governed by a coalition.",
     "The domain is public, and its license plate was never found.",
+    "This file is not in the public domain.",
+    "You must keep all notices that refer to this License.",
+    "Recipients may then choose the terms of this License or those of a secondary license.",
 )

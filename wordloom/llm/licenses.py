@@ -1,8 +1,9 @@
 """Find licence notices with a trained paragraph classifier.
 
-A logistic regression on word n-grams gives each paragraph a calibrated probability for every
-family of licences and for the class ``unknown``. A family is reported only if the paragraph also
-holds most of one of that family's templates. Scanning needs no shuffle.
+Logistic regressions on word n-grams give each paragraph a probability that it is a notice at all,
+and one for each family that it is about that family. Both are calibrated on sentence frames and
+licences that were held out of training. A family is reported only if a template confirms it, and a
+notice of no confirmed family is ``unknown``. Scanning needs no shuffle.
 """
 
 from __future__ import annotations
@@ -11,24 +12,28 @@ import re
 from collections.abc import Iterator, Sequence
 from itertools import chain, repeat
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm import license_texts as texts
 from wordloom.llm.batches import bounded_ranges, bytes_of, offsets_of
 from wordloom.llm.columns import let, text_or_empty, with_fields
-from wordloom.llm.license_texts import GRANTS, LOOKALIKES, NAMES, NOTICES, OTHER_NAMES
+from wordloom.llm.license_templates import UNKNOWN, Templates, words_of
+from wordloom.llm.logistic import fit_logistic, sigmoid
 from wordloom.llm.shipping import ship, use_small_batches
 
-UNKNOWN = "unknown"
-CLASSES = (*sorted({*NAMES, *NOTICES}), UNKNOWN)
-BACKGROUND_CHARS = 600
+CLASSES = (*sorted({*texts.NAMES, *texts.NOTICES}), UNKNOWN)
+MIN_PROBABILITY, MIN_MATCH = 0.5, 0.6
 
 # A paragraph runs on over line breaks, until a blank line or a line that ends a sentence.
 _PARAGRAPH_BREAK = re.compile(r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))")
-_TO_WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+# One of these stands before and after a paragraph's words, so that n-grams can tell a heading.
+_EDGE, _HEADING_EDGE = b"|", b"#"
+_MAX_HEADING_WORDS = 12
 _LICENCE_CUE = (
     r"(?i)licen[cs]|copyright|rights reserved|permission|public domain|redistribut|cc[ -]by"
 )
@@ -49,39 +54,79 @@ _NOTICE_TYPE = pa.struct(
 )
 
 
+class _Wording(NamedTuple):
+    """What examples are put together from."""
+
+    grants: Sequence[str]
+    mentions: Sequence[str]
+    non_grants: Sequence[str]
+    other_names: Sequence[str]
+    prose: Sequence[str]
+
+    def part(self, held_out: bool) -> _Wording:
+        """Every third of each kind, or the others."""
+        return _Wording(*([x for i, x in enumerate(k) if (i % 3 == 2) == held_out] for k in self))
+
+
 class LicenseModel:
     """A classifier fitted to the known wording, set among ``background`` text without licences."""
 
     def __init__(self, background: Sequence[str] = (), seed: int = 0):
-        wording = {name: _wording(NAMES.get(name, ()), NOTICES.get(name, ())) for name in CLASSES}
-        self._templates = {name: list(map(_word_pairs, wording[name])) for name in CLASSES[:-1]}
-        self._templates[UNKNOWN] = list(filter(None, map(_word_pairs, _wording([""]))))
-        known = [*chain(*wording.values()), *_wording(OTHER_NAMES), *LOOKALIKES]
-        words = sorted({word for text in known for word in _words(text)})
+        self._templates = Templates()
+        names = [*chain(*texts.NAMES.values()), *texts.OTHER_NAMES]
+        names += list(map(_unversioned, names))
+        frames = (*texts.GRANTS, *texts.TITLES, *texts.MENTIONS, *texts.NON_GRANTS)
+        known = [frame.format(name) for frame in frames for name in names]
+        known += [*map(_bare, names), *chain(*texts.NOTICES.values())]
+        known += [*texts.OTHER_NOTICES, *texts.LOOKALIKES]
+        words = sorted(set(chain(*map(edged_words, known))))
         self._word_ids = {word: number for number, word in enumerate(words, 1)}
         self._ngrams = np.unique(self._ngrams_in(known)[1])
 
-        random, prose = Random(seed), list(background)
-        self._weights = np.zeros((len(self._ngrams), len(CLASSES)), np.float32)
-        self._bias = np.full(len(CLASSES), -4.0, np.float32)
-        # Calibration sees other text and other unknown licences than training did.
-        held_names = OTHER_NAMES[::3]
-        fitted_names = [name for name in OTHER_NAMES if name not in held_names]
-        self._descend(*_examples(prose[::2], fitted_names, random), random)
-        self._calibrate(*_examples(prose[1::2], held_names, random))
+        # A first fit shows how far to trust the scores on new wording. The second learns all of it.
+        random = Random(seed)
+        kinds = texts.GRANTS, texts.MENTIONS, texts.NON_GRANTS, texts.OTHER_NAMES
+        wording = _Wording(*kinds, list(background))
+        self._descend(*_examples(wording.part(held_out=False), random), random)
+        slopes, shifts = self._calibration(*_examples(wording.part(held_out=True), random))
+        self._descend(*_examples(wording, random), random)
+        self._weights, self._bias = slopes * self._weights, slopes * self._bias + shifts
 
     def probabilities(self, paragraphs: Sequence[str]) -> np.ndarray:
-        """For each paragraph, the probability of each of ``CLASSES``; several may be high."""
-        return _sigmoid(self._logits(paragraphs))
-
-    def match(self, paragraph: str, family: str) -> float:
-        """The most that a paragraph holds of any template of a family, as a share of word pairs."""
-        pairs = _word_pairs(paragraph)
-        return max(len(template & pairs) / len(template) for template in self._templates[family])
+        """For each paragraph, the probability of a notice of each of ``CLASSES``.
+
+        Several may be high. That of ``unknown`` is for a notice of any licence.
+        """
+        chances = sigmoid(self._logits(paragraphs))
+        chances[:, :-1] *= chances[:, -1:]
+        return chances
+
+    def notices(
+        self,
+        documents: Sequence[str],
+        min_probability: float = MIN_PROBABILITY,
+        min_match: float = MIN_MATCH,
+    ) -> list[list[tuple[int, int, str, float, float]]]:
+        """For each text, the notices as ``scan_licenses`` describes them."""
+        places = [(row, *part) for row, text in enumerate(documents) for part in _paragraphs(text)]
+        all_chances = self.probabilities([paragraph for _, _, paragraph in places])
+        found: list[list[tuple]] = [[] for _ in documents]
+        for hit in np.flatnonzero(all_chances[:, -1] >= min_probability):
+            (row, start, paragraph), chances = places[hit], all_chances[hit].tolist()
+            matches = self._templates.matches(paragraph)
+            confirmed = [
+                (family, chance, matches.get(family, 0))
+                for family, chance in zip(CLASSES[:-1], chances)
+                if chance >= min_probability and matches.get(family, 0) >= min_match
+            ]
+            if not confirmed and max(matches.values()) >= min(min_match, MIN_MATCH):
+                confirmed = [(UNKNOWN, chances[-1], max(matches.values()))]
+            found[row] += [(start, len(paragraph), *finding) for finding in confirmed]
+        return found
 
     def _ngrams_in(self, paragraphs: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The paragraph and the number of every n-gram that consists of known words."""
-        words = [_words(paragraph) + [b""] for paragraph in paragraphs]
+        words = [[*edged_words(paragraph), b""] for paragraph in paragraphs]
         ends = offsets_of(list(map(len, words)))
         ids = np.fromiter(map(self._word_ids.get, chain(*words), repeat(0)), np.int64, ends[-1])
         places = np.flatnonzero(ids)
@@ -107,84 +152,65 @@ class LicenseModel:
         return np.column_stack(sums) + self._bias
 
     def _descend(self, paragraphs: list[str], truth: np.ndarray, random: Random) -> None:
+        self._weights = np.zeros((len(self._ngrams), len(CLASSES)), np.float32)
+        self._bias = np.full(len(CLASSES), -4.0, np.float32)
         rows, columns = self._features(paragraphs)
         features = np.split(columns, np.searchsorted(rows, np.arange(1, len(paragraphs))))
         for epoch in range(_EPOCHS):
             rate = _LEARNING_RATE * (1 - epoch / _EPOCHS)
             for row in random.sample(range(len(paragraphs)), len(paragraphs)):
                 logits = self._weights[features[row]].sum(axis=0) + self._bias
-                step = rate * (_sigmoid(logits) - truth[row])
+                step = rate * (sigmoid(logits) - truth[row])
                 self._weights[features[row]] -= step
                 self._bias -= step
 
-    def _calibrate(self, paragraphs: list[str], truth: np.ndarray) -> None:
-        """Platt scaling by Newton's method, folded into the weights of each class."""
-        for column, logits in enumerate(self._logits(paragraphs).T):
-            is_member = truth[:, column] > 0
-            n_members, n_others = is_member.sum(), (~is_member).sum()
-            targets = np.where(is_member, (n_members + 1) / (n_members + 2), 1 / (n_others + 2))
-            inputs, line = np.column_stack([logits, np.ones(len(logits))]), np.zeros(2)
-            for _ in range(25):
-                chances = _sigmoid(inputs @ line)
-                curvature = (inputs.T * chances * (1 - chances)) @ inputs + np.eye(2)
-                line -= np.linalg.solve(curvature, inputs.T @ (chances - targets))
-            self._weights[:, column] *= line[0]
-            self._bias[column] = line[0] * self._bias[column] + line[1]
+    def _calibration(self, paragraphs: list[str], truth: np.ndarray) -> np.ndarray:
+        """Platt scaling: a row of slopes and a row of shifts for the logits of the classes."""
+        inputs = (np.column_stack([x, np.ones(len(x))]) for x in self._logits(paragraphs).T)
+        return np.column_stack([fit_logistic(x, y > 0) for x, y in zip(inputs, truth.T)])
 
 
 def train_license_model(docs: DataFrame, max_rows: int = 2000, seed: int = 0) -> LicenseModel:
     """Fit a model that knows what ordinary text looks like in ``docs``.
 
-    It sees ``BACKGROUND_CHARS`` characters each of at most ``max_rows`` distinct texts, drawn by
-    their hash, that have no word hinting at a licence there. An empty table is fine.
+    It is given at most ``max_rows`` distinct texts, drawn by their hash, and learns from their
+    whole paragraphs, except those with a word that hints at a licence. An empty table is fine.
     """
-    share = min(1.0, 2 * max_rows / max(1, docs.count()))
+    share = min(1.0, max_rows / max(1, docs.count()))
     chance = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 53)) / (1 << 53)
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - BACKGROUND_CHARS, F.lit(1))) + 1
     drawn = docs.select(chance.alias("chance"), "text").where(F.col("chance") < share)
-    excerpts = drawn.withColumn("text", F.col("text").substr(start, F.lit(BACKGROUND_CHARS)))
-    plain = excerpts.where(~F.col("text").rlike(_LICENCE_CUE)).distinct()
-    sample = plain.orderBy("chance", "text").limit(max_rows).collect()
-    return LicenseModel([row["text"] for row in sample], seed)
+    sample = drawn.dropna().distinct().orderBy("chance", "text").limit(max_rows).collect()
+    paragraphs = (paragraph for row in sample for _, paragraph in _paragraphs(row["text"]))
+    return LicenseModel([p for p in paragraphs if not re.search(_LICENCE_CUE, p)], seed)
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_match: float = 0.6
+    docs: DataFrame,
+    model: LicenseModel,
+    min_probability: float = MIN_PROBABILITY,
+    min_match: float = MIN_MATCH,
 ) -> DataFrame:
     """Add the ``notices`` in all paragraphs of the text, and their sorted families, ``licenses``.
 
     A notice has its paragraph's ``start`` and ``length`` in code points, a ``family``, that
-    family's ``probability``, and the ``match`` with its templates. A paragraph may give notices of
-    several families. It gives one ``unknown`` instead if no predicted family is confirmed, or if
-    that class is predicted and the paragraph has the wording of a grant.
-
-    A null or empty text has no notices. Rows are independent, so repeated rows get equal results.
-    Other columns pass through, nulls included, unless they have one of the two names.
+    family's ``probability``, and the ``match`` with its templates. A paragraph gives a notice for
+    each family that is predicted and confirmed, in the order of their names, so families never have
+    to tie. If it has none but reads like a notice, it gives one ``unknown``. Merely naming a
+    licence, or denying that it applies, gives nothing.
+
+    A null or empty text has no notices, and a long one is held whole by one task. Rows are
+    independent, so repeated rows get equal results. Other columns pass through, nulls included,
+    unless they have one of the two names.
     """
     use_small_batches(docs.sparkSession)
     shared = ship(docs.sparkSession, model)
 
-    def findings(paragraph: str, chances: np.ndarray) -> list[tuple[str, float, float]]:
-        likely = [
-            (family, float(chance), shared.value.match(paragraph, family))
-            for family, chance in zip(CLASSES, chances)
-            if chance >= min_probability
-        ]
-        confirmed = [f for f in likely if f[0] != UNKNOWN and f[2] >= min_match]
-        doubtful = [(UNKNOWN, *f[1:]) for f in likely if f[0] != UNKNOWN or f[2] >= min_match]
-        return confirmed or sorted(doubtful)[-1:]
-
     @F.arrow_udf(f"array<{_NOTICE}>")
-    def find_notices(texts: pa.Array) -> pa.Array:
-        notices: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for first, stop in bounded_ranges(bytes_of(texts)[1], _SLICE_BYTES):
-            found = [(i, *p) for i in range(first, stop) for p in _paragraphs(texts[i].as_py())]
-            chances = shared.value.probabilities([paragraph for _, _, paragraph in found])
-            for hit in np.flatnonzero(chances.max(axis=1) >= min_probability):
-                row, start, paragraph = found[hit]
-                for finding in findings(paragraph, chances[hit]):
-                    notices[row].append((start, len(paragraph), *finding))
-        return pa.array(notices, pa.list_(_NOTICE_TYPE))
+    def find_notices(batch: pa.Array) -> pa.Array:
+        bounds = bounded_ranges(bytes_of(batch)[1], _SLICE_BYTES)
+        slices = (batch[start:stop].to_pylist() for start, stop in bounds)
+        found = (shared.value.notices(some, min_probability, min_match) for some in slices)
+        return pa.array(list(chain(*found)), pa.list_(_NOTICE_TYPE))
 
     summary = let(
         find_notices(text_or_empty()),
@@ -196,6 +222,14 @@ def scan_licenses(
     return with_fields(docs, summary)
 
 
+def edged_words(paragraph: str) -> list[bytes]:
+    """What the n-grams of a paragraph are taken from."""
+    words = words_of(paragraph)
+    is_heading = len(words) <= _MAX_HEADING_WORDS and paragraph.rstrip()[-1:] not in ".!?"
+    edge = _HEADING_EDGE if is_heading else _EDGE
+    return [edge, *words, edge]
+
+
 def _paragraphs(text: str) -> Iterator[tuple[int, str]]:
     start = 0
     for gap in _PARAGRAPH_BREAK.finditer(text):
@@ -204,47 +238,56 @@ def _paragraphs(text: str) -> Iterator[tuple[int, str]]:
     yield start, text[start:]
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(_TO_WORDS).replace(b"licence", b"license").split()
-
+def _bare(name: str) -> str:
+    return re.sub(r"^(?:the|an?) ", "", name)
 
-def _word_pairs(text: str) -> set[tuple[bytes, bytes]]:
-    words = _words(text)
-    return set(zip(words, words[1:]))
 
+def _unversioned(name: str) -> str:
+    return re.sub(r"(?<=Licen[cs]e)\b.*", "", name)
 
-def _wording(names: Sequence[str], notices: Sequence[str] = ()) -> list[str]:
-    return [*(grant.format(name) for grant in GRANTS for name in names), *notices]
 
+def _examples(wording: _Wording, random: Random) -> tuple[list[str], np.ndarray]:
+    """Paragraphs of notices, mentions and other text, with the families that each is about.
 
-def _examples(
-    prose: list[str], other_names: Sequence[str], random: Random
-) -> tuple[list[str], np.ndarray]:
-    """Paragraphs with no, one or two notices amid other text, and the classes that each one has."""
+    The last class says whether a paragraph holds a notice.
+    """
 
     def filler() -> str:
-        if prose and random.random() < 0.5:
-            return " ".join(random.choice(prose).split()[: random.choice([2, 4, 10, 30, 200])])
+        if wording.prose and random.random() < 0.5:
+            return random.choice(wording.prose)
         # With other words blanked out, the examples show that no single word makes a notice.
-        words, blanked = random.choice(LOOKALIKES).split(), random.choice([0, 0.3, 0.6])
+        words, blanked = random.choice(texts.LOOKALIKES).split(), random.choice([0, 0.3, 0.6])
         return " ".join("…" if random.random() < blanked else word for word in words)
 
-    def notice(name: str) -> str:
-        names = other_names if name == UNKNOWN else NAMES.get(name)
-        if names and (name not in NOTICES or random.random() < 0.7):
-            return random.choice(GRANTS).format(random.choice(names))
-        return random.choice(NOTICES[name])
-
-    wanted = [[name] for name in CLASSES] * _EXAMPLES_PER_CLASS
+    def naming(frames: Sequence[str], family: str) -> str:
+        name = random.choice(texts.NAMES.get(family, wording.other_names))
+        name = random.choice([name, _unversioned(name)])
+        return random.choice(frames).format(random.choice([name, _bare(name)]))
+
+    def sentence(frames: Sequence[str], family: str) -> str:
+        """Half the time only the words just before the name are the frame's own."""
+        own, opening, ending = (random.choice(f).split("{}") for f in (frames, every, every))
+        mixed = " ".join([*opening[0].split()[:-5], *own[0].split()[-5:], "{}"]) + ending[1]
+        return naming(["{}".join(own), mixed], family)
+
+    def notice(family: str) -> str:
+        standard = texts.OTHER_NOTICES if family == UNKNOWN else texts.NOTICES.get(family)
+        if family in named and (not standard or random.random() < 0.7):
+            return sentence(wording.grants, family)
+        return random.choice(standard)
+
+    every, named = [*wording.grants, *wording.mentions], [*texts.NAMES, UNKNOWN]
+    titled = [*random.choices(named, k=_EXAMPLES_PER_CLASS), *[UNKNOWN] * _EXAMPLES_PER_CLASS]
+    paragraphs = [naming(texts.TITLES, family) for family in titled]
+    truth = [[name in (family, UNKNOWN) for name in CLASSES] for family in titled]
+    wanted = [[family] for family in CLASSES] * _EXAMPLES_PER_CLASS
     wanted += [random.sample(CLASSES[:-1], 2) for _ in range(2 * _EXAMPLES_PER_CLASS)]
-    wanted += [[]] * (12 * _EXAMPLES_PER_CLASS)
-    paragraphs = []
-    for names in wanted:
-        n_fillers = random.choice([0, 0, 1, 3] if names else [1, 1, 2, 8])
-        sentences = [*map(notice, names), *(filler() for _ in range(n_fillers))]
+    for granted in wanted + [[]] * len(wanted):
+        mentioned = random.choices(named, k=random.choice([0, 0, 1, 2]))
+        frames = wording.mentions if random.random() < 0.9 else wording.non_grants
+        sentences = [*map(notice, granted), *(sentence(frames, family) for family in mentioned)]
+        n_fillers = random.choice([0, 0, 1, 3] if sentences else [1, 1, 2, 8])
+        sentences += [filler() for _ in range(n_fillers)]
         paragraphs.append(" ".join(random.sample(sentences, len(sentences))))
-    return paragraphs, np.array([[c in names for c in CLASSES] for names in wanted], np.float32)
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
+        truth.append([family in granted + mentioned for family in CLASSES[:-1]] + [bool(granted)])
+    return paragraphs, np.array(truth, np.float32)
