@@ -7,9 +7,10 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, bag, plan_of, with_clashes
-from wordloom.llm.chat import EVENT_KINDS, ChatTemplate, fold_events, format_chats
+from wordloom.llm.chat import EVENT_KINDS, TURNS_PER_PART, ChatTemplate, fold_events, format_chats
 from wordloom.llm.queries import chat_digests
 
 SCHEMA = "conv_id long, turn long, message_id int, seq long, kind string, role string, text string"
@@ -85,10 +86,25 @@ def test_ties_put_deltas_last_and_null_turns_first(spark):
         (1, 0, 0, 3, "message", "user", "a"),
         (1, None, 0, 9, "message", "system", "s"),
     ]
-    parts = format_chats(log(spark, events)).orderBy("part").collect()
+    parts = format_chats(log(spark, events), turns_per_part=1).orderBy("part").collect()
     assert [p.formatted for p in parts] == ["<s>system<|text|>s</s>", "<s>user<|text|>ab</s>"]
 
 
+def test_many_messages_on_one_turn_are_rendered_in_bounded_parts(spark):
+    fixed = {"conv_id": None, "turn": None, "seq": 0}
+    events = spark.range(50_000).select(
+        *(F.lit(value).cast("long").alias(name) for name, value in fixed.items()),
+        F.col("id").alias("message_id"),
+        F.lit("message").alias("kind"),
+        F.lit("assistant").alias("role"),
+        F.col("id").cast("string").alias("text"),
+    )
+    parts = format_chats(events).orderBy("part").collect()
+    assert max(len(part.loss_spans) for part in parts) == TURNS_PER_PART
+    texts = [part.formatted[start : start + n] for part in parts for start, n in part.loss_spans]
+    assert texts == list(map(str, range(50_000)))
+
+
 def test_an_empty_log_gives_no_rows_and_no_plan_uses_python(spark):
     assert chat_digests(log(spark, [])).collect() == []
     plan = plan_of(chat_digests(log(spark, [(1, 0, 0, 0, "message", "user", "hi")])))

@@ -23,6 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.columns import let, text_or_empty
+from wordloom.scaling.joins import join_evenly
+from wordloom.scaling.ordering import number_rows
+from wordloom.scaling.scratch import materialize
 
 EVENT_KINDS = ("message", "edit", "regenerate", "delete", "delta")
 TURNS_PER_PART = 128
@@ -90,16 +93,21 @@ def format_chats(
 ) -> DataFrame:
     """``(conv_id, part, formatted, loss_spans)``: the final messages of a log, rendered.
 
-    A conversation is its parts in order; part ``p`` starts at turn ``p * turns_per_part``. Each
-    span is the ``start`` and ``length``, in code points, of a text of one of the trained roles.
+    A conversation is its parts in order. Each has up to ``turns_per_part`` messages, whatever their
+    turn numbers are, and a message of any length is whole in one part. Each span is the ``start``
+    and ``length``, in code points, of a text of one of the trained roles.
 
     A null text or role is empty. A null ``conv_id`` is a conversation like any other, and a null
     ``turn``, ``message_id`` or ``seq`` comes first. An event that is delivered twice counts once.
     Among events with equal ``seq``, deltas come last and the rest is settled by content. Events of
     null or unknown kind and other columns are ignored. An empty log gives no rows.
     """
-    part = F.floor(F.col("turn") / turns_per_part)
-    blocks = _fold_blocks(events).withColumn("part", part).repartition("conv_id", "part")
+    if turns_per_part < 1:
+        raise ValueError(f"a part needs room for a message, got {turns_per_part}")
+    blocks = _fold_blocks(events).withColumn("message", F.struct(*_MESSAGE))
+    later = _later_parts(events, turns_per_part)
+    blocks = join_evenly(blocks, later, "message", "left", spread_by="block")
+    blocks = blocks.fillna(0, "part").repartition("conv_id", "part")
     turn = F.struct(
         "turn",
         "message_id",
@@ -128,6 +136,21 @@ def fold_events(events: DataFrame) -> DataFrame:
     return _final_messages(_fold_blocks(events))
 
 
+def _later_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """``(message, part)`` for the messages beyond the first part of their conversation.
+
+    Only the keys of long conversations are ranked, over range partitions. Keys are structs, in
+    which nulls are equal.
+    """
+    known = events.where(F.col("kind").isin(*EVENT_KINDS)).select(*_MESSAGE)
+    messages = materialize(known.distinct().withColumn("chat", F.struct("conv_id")))
+    long = materialize(messages.groupBy("chat").count().where(F.col("count") > turns_per_part))
+    of_long = join_evenly(messages, long, "chat", "left_semi", spread_by=_MESSAGE)
+    ranked = number_rows(of_long, _MESSAGE[1:], "rank", within="chat")
+    part = F.call_function("div", F.col("rank"), F.lit(turns_per_part)).alias("part")
+    return materialize(ranked.select(F.struct(*_MESSAGE).alias("message"), part).where("part > 0"))
+
+
 def _fold_blocks(events: DataFrame) -> DataFrame:
     """Replace each block of a message's consecutive events by one event with the same effect."""
     event = _event(F.col("seq"), F.col("kind"), F.col("role"), text_or_empty())
