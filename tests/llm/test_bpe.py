@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import string
+import sys
+from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
@@ -27,11 +29,15 @@ def vocabulary():
     return bpe.Vocabulary.from_file(tokenizer_path(RANK_FILE))
 
 
-def assert_like_tiktoken(spark, texts, vocabulary):
+def library_for(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token}
-    library = tiktoken.Encoding(
+    return tiktoken.Encoding(
         "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
+
+
+def assert_like_tiktoken(spark, texts, vocabulary):
+    library = library_for(vocabulary)
     encoded = bpe.encode(with_clashes(documents(spark, enumerate(texts))), vocabulary)
     rows = encoded.withColumn("decoded", bpe.decode("ids", vocabulary)).collect()
     assert len(rows) == len(texts)
@@ -60,6 +66,26 @@ def test_another_vocabulary_with_no_room_for_a_broadcast(spark, as_if_large):
     assert_like_tiktoken(spark, [*ODD_TEXTS, "Привет, мир! 你好，世界。" * 20], vocabulary)
 
 
+def test_every_code_point_is_split_from_a_contraction_as_in_tiktoken(vocabulary):
+    library, splitter = library_for(vocabulary), bpe._Splitter(vocabulary)
+    (contraction,) = library.encode_ordinary("'s")
+    texts = [f"{chr(p)}'s" for p in range(sys.maxunicode + 1) if not 0xD800 <= p < 0xE000]
+    words = splitter.words(pa.array(texts))
+    last_lengths = words.flatten().value_lengths().to_numpy()[words.offsets.to_numpy()[1:] - 1]
+    expected = [library.encode_ordinary(text)[-1] == contraction for text in texts]
+    assert ((last_lengths == 2) == expected).all()
+
+
+def test_the_digests_of_ids_and_decoded_text(spark, vocabulary, tmp_path):
+    texts, library = [*ODD_TEXTS, "\u088f's"], library_for(vocabulary)
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(bpe_round_trip(spark, str(tmp_path)).collect())
+    for row, text in zip(rows, texts, strict=True):
+        ids = library.encode_ordinary(text or "")
+        hashes = (sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), text or ""))
+        assert row[1:] == (len(ids), *hashes)
+
+
 def test_rows_are_independent(spark, vocabulary):
     rows = [(None, "Hello world"), (1, "Hello world"), (1, "Hello world")]
     encoded = bpe.encode(documents(spark, rows), vocabulary).collect()

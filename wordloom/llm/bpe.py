@@ -11,14 +11,17 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+import sys
 from array import array
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,8 @@ _RANK_BUCKETS = 32_749
 # Folding takes time quadratic in a word's length, so a longer one is cut up first.
 _LONGEST_WORD = 128
 _PLACE_BITS = 32
+# By its bytes in UTF-8, a character that is no letter, number or space.
+_SYMBOLS = {2: "§", 3: "€", 4: "🙂"}
 
 
 class Vocabulary:
@@ -96,7 +101,7 @@ class _Splitter:
     """Cuts chunks of text, which are mostly single words, into the words that merge."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern, self._stand_ins = regex.compile(SPLIT_PATTERN), _stand_ins()
         self._byte_ids, self._merges = vocabulary.byte_ids, vocabulary.merges
         self._joinable = np.zeros((256, 256), bool)
         for left, right in vocabulary.merges:
@@ -110,6 +115,7 @@ class _Splitter:
 
     def _match_starts(self, chunks: pa.Array) -> np.ndarray:
         texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
+        texts = (text if text.isascii() else text.translate(self._stand_ins) for text in texts)
         data, offsets = bytes_of(pa.array(chain(*map(self._pattern.findall, texts))))
         # A word also falls apart between bytes that no merge joins, which keeps long runs short.
         starts = np.append(True, ~self._joinable[data[:-1], data[1:]])
@@ -143,6 +149,19 @@ class _Splitter:
         return [token is not None for token in ids[:-1]]
 
 
+@cache
+def _stand_ins() -> dict[int, str]:
+    """A symbol for each letter or number that is newer than the Unicode tables of ``tiktoken``.
+
+    With single bytes as its only tokens, that library returns just what a pattern matches.
+    """
+    pattern, ranks = r"[\p{L}\p{N}]", {bytes([value]): value for value in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    ours = regex.findall(pattern, "".join(map(chr, range(sys.maxunicode + 1))))
+    newer = set(ours) - set(probe.decode(probe.encode_ordinary("".join(ours))))
+    return {ord(character): _SYMBOLS[len(character.encode())] for character in newer}
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, pa.ListArray]]:
     """Per block of documents: their ids, their distinct chunks, and where each text has those."""
     for first in batches:
