@@ -78,6 +78,19 @@ def test_resharding_balances_and_leaves_unaffected_files_alone(spark, tmp_path,
     assert_holds(shrunk, docs)
 
 
+def test_groups_stay_whole_across_files_and_shards_stay_even(spark, tmp_path):
+    random = Random(29)
+    texts = [prose(random, 20) for _ in range(400)]
+    texts += [text for text, n in zip(texts, [150, 120, 90, 60, 30, *[1] * 150]) for _ in range(n)]
+    docs, data = documents(spark, enumerate(texts)), str(tmp_path / "data")
+    docs.repartition(6, "doc_id").write.parquet(data)
+    new = ShardedSet.adopt(spark, data, str(tmp_path / "old")).reshard(5, str(tmp_path / "new"))
+    assert_holds(new, docs)
+    assert new.read().select("text", "shard").distinct().count() == 400
+    sizes = new.sizes().values()
+    assert len(sizes) == 5 and max(sizes) < 1.03 * min(sizes)
+
+
 def test_files_stay_small_when_one_text_fills_a_shard(spark, tmp_path):
     docs = documents(spark, [(i, "x" * 1000) for i in range(1200)])
     old = ShardedSet.create(docs, F.lit(0), str(tmp_path / "old"), file_bytes=100_000)

@@ -9,6 +9,7 @@ A shard has many files, and no step handles more than one file's rows in a group
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from itertools import groupby
 from urllib.parse import unquote
@@ -30,8 +31,8 @@ FILE_BYTES = 128 << 20
 
 _LAYOUT = "_SHARDS"
 _MANIFEST_SCHEMA = "file string, shard int, rows bigint, bytes bigint"
-# Equal texts in a file move together unless they are more than this share of the smallest shard.
-_BLOCK_SHARE = 0.02
+# Groups of more than this share of an average shard are placed first, and the flow evens them out.
+_HEAVY_SHARE = 0.02
 
 
 def document_size() -> Column:
@@ -94,9 +95,10 @@ class ShardedSet:
     ) -> ShardedSet:
         """Make a set in the new ``folder`` with so many equal shards, or with these capacities.
 
-        ``plan_transfers`` says how many bytes go where. Each old shard is cut accordingly between
-        blocks, which are single documents or small groups of equal texts, so a shard may miss its
-        plan by half a block per cut. The new set goes on using the unaffected files of this one.
+        The equal texts of a shard are a group, in whichever files they lie, and stay together
+        unless no new shard could hold them. The few heavy groups are placed first. For the rest,
+        ``plan_transfers`` says how many bytes go where, and each old shard is cut accordingly
+        between groups. The new set goes on using the unaffected files of this one.
 
         Every row is kept as it is, whether it is repeated, has nulls or is larger than a shard; a
         null text counts as empty. Shards may end up empty, and an empty set gives an empty one.
@@ -106,49 +108,28 @@ class ShardedSet:
             if shards < 1:
                 raise ValueError(f"there must be at least one shard, got {shards}")
             shards = dict.fromkeys(range(shards), math.ceil(sum(sizes.values()) / shards))
-        plan = plan_transfers(sizes, shards, zones)
-        block_bytes = _BLOCK_SHARE * min(filter(None, shards.values()), default=0)
+        if sum(shards.values()) < sum(sizes.values()):
+            raise ValueError(f"the new shards cannot hold {sum(sizes.values())} bytes")
         with scratch_scope(self.spark):
-            affected = materialize(self._affected_files(plan))
-            written = _write_files(self._routed(affected, block_bytes), folder)
+            rows = join_evenly(self._scan(self.manifest), self.manifest, "file", spread_by="index")
+            rows = materialize(rows.select("file", "index", "shard", "hash", "size"))
+            routes = materialize(_routes(rows, sizes, shards, zones))
+            files = routes.groupBy("file").agg(
+                F.when(F.min("to") == F.max("to"), F.min("to")).alias("to"),
+                F.bool_or(F.col("to") != F.col("shard")).alias("loses_rows"),
+            )
+            affected = materialize(files.where("loses_rows"))
+            written = _write_files(self._routed(affected, routes), folder)
             untouched = self.manifest.join(affected, "file", "left_anti")
             return self._commit(untouched.unionByName(written), self.schema, folder)
 
-    def _affected_files(self, plan: list[Transfer]) -> DataFrame:
-        """``(file, stretches)`` for files that lose rows: up to which byte they go where."""
-        stretches = []
-        for _, transfers in groupby(plan, lambda transfer: transfer.source):
-            end = 0
-            for source, target, amount in sorted(transfers, key=lambda t: t.source != t.target):
-                begin, end = end, end + amount
-                stretches.append({"shard": source, "to": target, "begin": begin, "end": end})
-        schema = pa.schema({"shard": "int32", "to": "int32", "begin": "int64", "end": "int64"})
-        planned = self.spark.createDataFrame(pa.Table.from_pylist(stretches, schema))
-        files = self.manifest.withColumn("start", _before("bytes"))
-        overlaps = files.join(planned, "shard").where("begin < start + bytes AND end > start")
-        stretch = F.struct((F.col("end") - F.col("start")).alias("end"), "to")
-        by_file = overlaps.groupBy("file").agg(
-            F.sort_array(F.collect_list(stretch)).alias("stretches"),
-            F.bool_or(F.col("to") != F.col("shard")).alias("loses_rows"),
-        )
-        return by_file.where("loses_rows").select("file", "stretches")
-
-    def _routed(self, affected: DataFrame, block_bytes: float) -> DataFrame:
+    def _routed(self, affected: DataFrame, routes: DataFrame) -> DataFrame:
         """The rows of the affected files with their new ``shard``. Only cut files are shuffled."""
-        whole, cut = (affected.where(f"size(stretches) {test}") for test in ("= 1", "> 1"))
+        whole, cut = affected.dropna(subset="to"), affected.where("to IS NULL").select("file")
         moved = join_evenly(self._scan(whole), whole, "file", spread_by="index")
-
-        in_file = Window.partitionBy("file").orderBy("hash", "index")
-        by_text = Window.partitionBy("file").orderBy("hash")
-        copies = F.sum("size").over(by_text.rangeBetween(Window.currentRow, Window.currentRow))
-        middle = F.when(copies <= block_bytes, F.sum("size").over(by_text) - copies / 2).otherwise(
-            F.sum("size").over(in_file) - F.col("size") / 2
-        )
-        placed = self._scan(cut).withColumn("middle", middle).join(cut, "file")
-        ahead = F.filter("stretches", lambda stretch: stretch["end"] > F.col("middle"))
-        return moved.select("row.*", F.col("stretches")[0]["to"].alias("shard")).union(
-            placed.select("row.*", ahead[0]["to"])
-        )
+        by_row = materialize(join_evenly(routes, cut, "file", spread_by="index"))
+        dealt = join_evenly(self._scan(cut), by_row, ["file", "index"], spread_by=())
+        return moved.select("row.*", F.col("to").alias("shard")).union(dealt.select("row.*", "to"))
 
     def _scan(self, files: DataFrame) -> DataFrame:
         """``(row, size, hash, file, index)`` for the rows of the listed files."""
@@ -172,6 +153,61 @@ class ShardedSet:
         return cls(spark, folder)
 
 
+def _routes(
+    rows: DataFrame,
+    sizes: Mapping[int, int],
+    capacities: Mapping[int, int],
+    zones: Mapping[int, str] | None,
+) -> DataFrame:
+    """``(file, index, shard, to)`` for each row of ``(file, index, shard, hash, size)``."""
+    # However large the set is, it has at most fifty heavy groups for each new shard.
+    bar = _HEAVY_SHARE * sum(sizes.values()) / max(1, len(capacities))
+    groups = rows.groupBy("shard", "hash").agg(F.sum("size").alias("bytes"))
+    heavy = groups.where(F.col("bytes") > bar).orderBy(F.desc("bytes"), "shard", "hash").collect()
+    left, room, places = Counter(sizes), Counter(capacities), []
+    for shard, text_hash, amount in heavy:
+        target = shard if room[shard] >= amount else None
+        if target is None and amount <= max(capacities.values()):
+            target = max(capacities, key=lambda s: (min(room[s], amount), room[s] - left[s], -s))
+        if target is not None:
+            left[shard], room[target] = left[shard] - amount, max(0, room[target] - amount)
+        places.append({"shard": shard, "hash": text_hash, "to": target, "is_split": target is None})
+
+    schema = pa.schema({"shard": "int32", "hash": "int64", "to": "int32", "is_split": "bool"})
+    placed = rows.sparkSession.createDataFrame(pa.Table.from_pylist(places, schema))
+    marked = join_evenly(rows, placed, ["shard", "hash"], "left", spread_by=["file", "index"])
+    block = F.when(F.col("is_split"), F.xxhash64("file", "index")).otherwise(F.col("hash"))
+    loose = marked.where("to IS NULL").drop("to").withColumn("block", block)
+    by_block = loose.groupBy("shard", "block")
+    blocks = by_block.agg(F.min("file").alias("file"), F.sum("size").alias("bytes"))
+    targets = materialize(_cut(materialize(blocks), plan_transfers(left, room, zones)))
+    routed = join_evenly(loose, targets, ["shard", "block"], spread_by=["file", "index"])
+    columns = ["file", "index", "shard", "to"]
+    return routed.select(*columns).union(marked.dropna(subset="to").select(*columns))
+
+
+def _cut(blocks: DataFrame, plan: list[Transfer]) -> DataFrame:
+    """``(shard, block, to)``: lined up by their first files, blocks go with their middle."""
+    stretches = []
+    for _, transfers in groupby(plan, lambda transfer: transfer.source):
+        end = 0
+        for source, target, amount in sorted(transfers, key=lambda t: t.source != t.target):
+            begin, end = end, end + amount
+            stretches.append({"shard": source, "to": target, "begin": begin, "end": end})
+    schema = pa.schema({"shard": "int32", "to": "int32", "begin": "int64", "end": "int64"})
+    planned = blocks.sparkSession.createDataFrame(pa.Table.from_pylist(stretches, schema))
+    files = blocks.groupBy("shard", "file").agg(F.sum("bytes").alias("bytes"))
+    files = files.withColumn("start", _before("bytes"))
+    overlaps = files.join(planned, "shard").where("begin < start + bytes AND end > start")
+    stretch = F.struct((F.col("end") - F.col("start")).alias("end"), "to")
+    by_file = overlaps.groupBy("file").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+
+    middle = F.sum("bytes").over(Window.partitionBy("file").orderBy("block")) - F.col("bytes") / 2
+    ahead = F.filter("stretches", lambda stretch: stretch["end"] > F.col("middle"))
+    located = blocks.withColumn("middle", middle).join(by_file, "file")
+    return located.select("shard", "block", ahead[0]["to"].alias("to"))
+
+
 def _text_hash() -> Column:
     return F.xxhash64(text_or_empty())
 
