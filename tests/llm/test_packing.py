@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from random import Random
 
@@ -63,6 +64,12 @@ def test_little_padding(spark, medium_warehouse):
     assert filled.total() / (1024 * len(filled)) > 0.98
 
 
+def test_the_checksum_of_a_piece(spark, tmp_path):
+    documents(spark, [(1, "Hello world")]).write.parquet(str(tmp_path / "documents.parquet"))
+    (piece,) = packed_pieces(spark, str(tmp_path)).collect()
+    assert piece.ids_crc32 == zlib.crc32(np.array([15496, 995, 0], "<u4").tobytes())
+
+
 def test_repeated_and_nameless_rows_are_all_packed_however_they_are_partitioned(spark):
     docs = documents(spark, [(None, "Hello world")] * 300 + [(i, "Hello") for i in range(50)])
     first, second = (

@@ -48,6 +48,7 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule(), n_batches: int = 3
 
     A null or empty text is one empty line. Rows that share a ``doc_id`` count as one document.
     Rows without one count as none and keep no repeated line. An empty table gives an empty one.
+    A text of any length is split and joined again within one task, in linear time.
     """
 
     def find_drops() -> DataFrame:
@@ -61,11 +62,18 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule(), n_batches: int = 3
     return _without(docs, materialize_only(docs.sparkSession, find_drops))
 
 
-def without_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """The rows of ``docs``, with their own columns and the text that ``dedup_lines`` leaves."""
+def without_repeated_lines(
+    docs: DataFrame, rule: LineRule = LineRule(), min_words: int = 0
+) -> DataFrame:
+    """The rows of ``docs``, with their own columns and the text that ``dedup_lines`` leaves.
+
+    A row goes only if it has lost a line and is left with fewer than ``min_words`` words.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = dedup_lines(docs.select("doc_id", "text", others), rule)
-    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+    is_long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}")
+    kept = cleaned.where((F.col("n_dropped") == 0) | is_long_enough)
+    return kept.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 class LineIndex:

@@ -95,6 +95,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - ``base_failed``: whether there are too few words or too many repeated ones.
     - ``kept``, and the ``reason`` if not: ``too_short``, ``repetitive`` or ``lost_too_much``.
 
+    A line is taken to be a paragraph. Text that is wrapped at a fixed width has many lines without
+    a sentence mark and is mostly rejected, so join its lines first.
+
     A null or empty text has no words and is rejected as too short. Texts are read whole. Rows are
     independent, so repeated rows get equal results. Other columns pass through, nulls included,
     unless they have one of the names above, in which case they are replaced.
