@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from wordloom.llm.jaccard import drop_near_duplicates
 from wordloom.llm.language import keep_identified, train_language_model
 from wordloom.llm.line_dedup import without_repeated_lines
 from wordloom.llm.packing import pack_documents
-from wordloom.llm.quality import keep_good_documents
+from wordloom.llm.quality import QualityRules, keep_good_documents
 from wordloom.llm.queries import TOKENIZER_FILE, tokenizer_path
 from wordloom.llm.stages import run_stages
 from wordloom.scaling.scratch import scratch_path
@@ -36,22 +37,25 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _recounted(keep_good_documents(docs))
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that fit none of them.
 
     Texts that are null or have no letter go. A row without ``lang`` is judged but not learnt from;
-    if no row has one, all texts with letters stay. Repeated rows share their fate.
+    if no row has one, all texts with letters stay. Repeated rows share their fate. If ``languages``
+    are named, texts in the other known ones go too.
     """
-    return keep_identified(docs, train_language_model(docs))
+    return keep_identified(docs, train_language_model(docs), languages=languages)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five or more documents hold in only one of them.
 
-    No row goes, even if it loses all its lines; a null text becomes empty. Rows with one id count
-    as one document, and rows without an id as none.
+    A row goes if that leaves it too short for the quality rules; a null text becomes empty. Rows
+    with one id count as one document, and rows without an id as none.
     """
-    return _recounted(without_repeated_lines(docs))
+    return _recounted(without_repeated_lines(docs, min_words=QualityRules.min_words))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,13 +85,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    work_folder: str | None = None,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next.
 
     The results are scratch tables, unless they go to a ``work_folder``. A later run with the same
-    one skips the stages that were finished.
+    one, and the same ``languages`` to keep, skips the stages that were finished.
     """
-    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    stages = []
+    for name, stage in STAGES:
+        if stage is filter_languages and languages is not None:
+            name, stage = " ".join([name, *sorted(languages)]), partial(stage, languages=languages)
+        stages.append((name, partial(stage, spark, sf_dir=sf_dir)))
     source = filesystem.join(sf_dir, "documents.parquet")
     return run_stages(spark, source, stages, work_folder or scratch_path(spark, "pipeline"))
 
@@ -105,13 +118,15 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     parser.add_argument("--work", help="a shared folder that keeps finished stages for a restart")
+    parser.add_argument("--languages", nargs="+", help="keep only these; default: all known ones")
     arguments = parser.parse_args()
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wordloom").setLevel(logging.INFO)
     spark = build_session("corpus-pipeline")
     if filesystem.exists(spark, arguments.output):
         parser.error(f"{arguments.output} exists already")
-    run(spark, arguments.data_dir, arguments.work).write.parquet(arguments.output)
+    pieces = run(spark, arguments.data_dir, arguments.work, arguments.languages)
+    pieces.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
