@@ -42,7 +42,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     foreign = [(130, line(40, ("ж", "щи", "ды", "ю", "фэ")), None)]
     sharing = [(140 + i, f"{banner}\n{line(60)}", "aa") for i in range(6)]
     copies = [(150, base, "aa")] * 2 + [(151, base + " kamo.", "aa"), (None, base, "aa")]
-    rows = [(*row, None, len(row[1] or "")) for row in clean + odd + foreign + sharing + copies]
+    stubs = [(135, banner, "aa"), (136, f"{banner}\n{line(9)}", "aa")]
+    everything = clean + odd + foreign + stubs + sharing + copies
+    rows = [(*row, None, len(row[1] or "")) for row in everything]
     docs = with_clashes(spark.createDataFrame(rows, SCHEMA))
 
     results, columns = {}, docs.columns
@@ -54,9 +56,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     def ids(some_rows):
         return sorted((row[0] for row in some_rows), key=str)
 
-    assert ids(results["quality_rules"]) == ids(clean + foreign + sharing + copies)
-    for name in ("language_id", "line_dedup"):
-        assert ids(results[name]) == ids(clean + sharing + copies)
+    assert ids(results["quality_rules"]) == ids(clean + foreign + stubs + sharing + copies)
+    assert ids(results["language_id"]) == ids(clean + stubs + sharing + copies)
+    assert ids(results["line_dedup"]) == ids(clean + sharing + copies)
     assert [row.doc_id for row in results["line_dedup"] if banner in row.text] == [145]
     kept = results["near_duplicates"]
     assert ids(kept) == ids(clean + sharing + copies[:1])
