@@ -158,6 +158,16 @@ def test_semantic_search_answers_a_word_that_half_the_files_hold(spark):
     assert {row.doc_id for row in found} == {f"like{i}" for i in range(5)}
 
 
+def test_semantic_search_without_limits_reaches_every_file_that_a_term_leads_to(spark):
+    texts = {"seed": "asked near faint", "twin": "asked near", "close": "near", "apart": "other"}
+    texts |= {f"far{i}": "faint" for i in range(5)}
+    index, terms = index_of(spark, texts), query_terms(brute_force.queries(spark, ["asked"]))
+    strict = thesaurus.semantic_search(index, terms, min_similarity=0.5).collect()
+    everything = thesaurus.semantic_search(index, terms, n_similar=None, min_similarity=0).collect()
+    assert {row.doc_id for row in strict} == {"close"}
+    assert {row.doc_id for row in everything} == {"close", *(f"far{i}" for i in range(5))}
+
+
 def test_terms_that_no_query_can_reach_are_left_out_of_the_thesaurus(spark):
     extents = brute_force.table(spark, "term all_parts", [("rare", 1.0), ("frequent", 6.0)])
     scales = brute_force.table(spark, "largest_part", [(0.001,), (0.01,)])
