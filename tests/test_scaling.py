@@ -13,6 +13,7 @@ from tests.comparison import assert_rows
 from wordloom.scaling import ordering, scratch
 from wordloom.scaling.joins import BROADCAST_SETTING, fits_broadcast, join_evenly, repeated_join
 from wordloom.scaling.ranking import top_k
+from wordloom.scaling.scratch import materialize, sized_like
 
 
 @pytest.fixture
@@ -115,3 +116,12 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_steps_on_a_small_table_store_few_files(spark, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": "40"})
+    small = materialize(spark.range(1000))
+    with sized_like(small):
+        counts = materialize(small.groupBy("id").count())
+    assert len(counts.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert counts.count() == 1000

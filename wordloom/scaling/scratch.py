@@ -28,6 +28,7 @@ _WORD_BYTES = 8
 # What a row costs beyond its fields once it is an entry of a hash table.
 _ROW_OVERHEAD_BYTES = 24
 _METRICS_WAIT_SECONDS = 5
+_BYTES_PER_TASK = 8 << 20
 
 
 class TableSize(NamedTuple):
@@ -39,6 +40,7 @@ class TableSize(NamedTuple):
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_max_tasks: ContextVar[int | None] = ContextVar("max_tasks", default=None)
 _stored: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
@@ -88,7 +90,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def sized_like(table: DataFrame) -> Iterator[None]:
+    """Store the tables made inside the block with no more tasks than ``table`` itself calls for.
+
+    Shuffle partitions are set for a whole corpus. Use this around many steps on a small part of it,
+    each of which would otherwise write a tiny file per partition where Spark does not merge them.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    token = _max_tasks.set(max(cores, size_of(table).bytes // _BYTES_PER_TASK))
+    try:
+        yield
+    finally:
+        _max_tasks.reset(token)
+
+
 def _store(table: DataFrame, path: str) -> DataFrame:
+    if max_tasks := _max_tasks.get():
+        table = table.coalesce(max_tasks)
     observation = Observation()
     table.observe(observation, *_size_metrics(table)).write.parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(filesystem.literal(path))
