@@ -118,10 +118,11 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
-def test_steps_on_a_small_table_store_few_files(spark, as_if_large, settings):
+def test_steps_on_a_small_table_store_few_files(spark, as_if_large, settings, executed):
     settings({"spark.sql.shuffle.partitions": "40"})
     small = materialize(spark.range(1000))
     with sized_like(small):
         counts = materialize(small.groupBy("id").count())
+        assert "ShuffledHashJoin" not in executed(join_evenly(small, counts, "id", spread_by=()))
     assert len(counts.inputFiles()) == spark.sparkContext.defaultParallelism
     assert counts.count() == 1000

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import is_one_of
-from wordloom.scaling.scratch import materialize, row_bytes, size_of
+from wordloom.scaling.scratch import materialize, merges_partitions, row_bytes, size_of
 
 BROADCAST_SETTING = "spark.wordloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -91,7 +91,8 @@ def join_evenly(
     salted_right = _salt(right, key_hash, hot, column_list(spread_right_by), "_right", "_left")
     # Hashing spares the sort but cannot spill: it needs even shares that each fit the budget.
     can_hash = not spread_right_by and size <= budget * shuffle_partitions(left.sparkSession)
-    method = "shuffle_hash" if can_hash else "merge"
+    # A hash table is freed only when its task ends, so a task must not build one after another.
+    method = "shuffle_hash" if can_hash and not merges_partitions() else "merge"
     joined = salted_left.join(salted_right.hint(method), [*keys, *_SALTS], how).drop(*_SALTS)
     return materialize(joined) if reused else joined
 

@@ -105,6 +105,11 @@ def sized_like(table: DataFrame) -> Iterator[None]:
         _max_tasks.reset(token)
 
 
+def merges_partitions() -> bool:
+    """Whether a task may be given many partitions in a row, as it is within ``sized_like``."""
+    return _max_tasks.get() is not None
+
+
 def _store(table: DataFrame, path: str) -> DataFrame:
     if max_tasks := _max_tasks.get():
         table = table.coalesce(max_tasks)
