@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.scaling.joins import join_evenly
-from wordloom.scaling.scratch import materialize
+from wordloom.scaling.scratch import materialize, size_of
 
 _LINKS_PER_CONTRACTION = 1 << 19
 
@@ -61,8 +61,10 @@ def label_members(members: DataFrame, edges: DataFrame, id_column: str) -> DataF
 def _downward(edges: DataFrame, one: Column, another: Column) -> DataFrame:
     """Links from a larger ``node`` to a smaller ``other`` that connect what the edges do."""
     ends = edges.select(F.greatest(one, another), F.least(one, another)).toDF("node", "other")
-    links = ends.where(F.col("node") != F.col("other")).distinct()
-    return materialize(links.mapInArrow(_contract, links.schema))
+    links = materialize(ends.where(F.col("node") != F.col("other")).distinct())
+    # The more links a task holds, the more it can contract.
+    filled = links.coalesce(size_of(links).rows // _LINKS_PER_CONTRACTION + 1)
+    return materialize(filled.mapInArrow(_contract, links.schema))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from wordloom.llm.candidates import HOLDER, TILE, by_tile, join_labels, shared_k
 from wordloom.llm.columns import fingerprint, let
 from wordloom.llm.components import label_members
 from wordloom.scaling.joins import join_evenly
-from wordloom.scaling.scratch import materialize, materialize_only, size_of
+from wordloom.scaling.scratch import materialize, materialize_only, size_of, sized_like
 
 _STEP_IN_RADII = 5
 _MIN_RADIUS = 0.01
@@ -112,9 +112,10 @@ def embedding_classes(
 
         twins = distinct.select("node", F.col("copies") - 1)
         counts = found.select("node", "n_links").union(twins).where("n_links > 0").groupBy("node")
-        totals = materialize(counts.agg(F.sum("n_links").alias("n_links")))
         edges = found.select("node", "other")
-        members = label_members(rows.select("vec_id", "node"), edges, "vec_id")
+        with sized_like(distinct):
+            totals = materialize(counts.agg(F.sum("n_links").alias("n_links")))
+            members = label_members(rows.select("vec_id", "node"), edges, "vec_id")
         return join_evenly(members, totals, "node", "left", spread_by="vec_id").select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -187,7 +188,8 @@ def _compare(neighbourhoods: DataFrame, distinct: DataFrame, min_cosine: float)
         F.when(is_usual & ~is_home, _MET_BEFORE).otherwise(_LOOSE).cast("long").alias("part"),
     )
     crowds = materialize(members.where(F.col("n_unmet") > _CROWD))
-    balls = _Balls(crowds, math.acos(min_cosine)) if size_of(crowds).rows else None
+    with sized_like(crowds):
+        balls = _Balls(crowds, math.acos(min_cosine)) if size_of(crowds).rows else None
 
     def meetings(parts: DataFrame) -> DataFrame:
         unmet = parts.where((F.col("part") != _MET_BEFORE) | (F.col("other") != _MET_BEFORE))
@@ -197,7 +199,8 @@ def _compare(neighbourhoods: DataFrame, distinct: DataFrame, min_cosine: float)
         return _tile_links(tile.sort_by("node"), min_cosine)
 
     parted = materialize(balls.as_parts(parted) if balls else parted)
-    placed = materialize(tiles(parted, meetings, _BLOCK_GROWTH))
+    with sized_like(parted):
+        placed = materialize(tiles(parted, meetings, _BLOCK_GROWTH))
     filled = join_evenly(candidates, placed, "node", spread_by=(), spread_right_by=TILE)
     compared = by_tile(filled).applyInArrow(link_within, "node binary, n_links long, other binary")
     return materialize(compared.union(balls.links()) if balls else compared)

@@ -29,7 +29,7 @@ from wordloom.llm.partenum import PartEnum
 from wordloom.llm.shipping import use_small_batches
 from wordloom.llm.words import WHITE_SPACE, hash_shingles, hash_words, split_words
 from wordloom.scaling.joins import join_evenly
-from wordloom.scaling.scratch import materialize, materialize_only, size_of
+from wordloom.scaling.scratch import materialize, materialize_only, size_of, sized_like
 
 _SLICE_BYTES = 2 << 20
 _BYTES_PER_WORD = 6
@@ -112,10 +112,15 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, size: Column
     def label() -> DataFrame:
         members = materialize(texts.select("doc_id", _node(), size.alias("n_shingles")))
         n_elements = members.agg(F.sum(F.col("n_shingles") + 8)).first()[0] or 0
-        holdings = _holdings(_suspects(texts, shingle_words, scheme, n_elements))
-        links = _links(holdings, _sets_for(holdings, texts, shingle_words), scheme)
+        suspects = _suspects(texts, shingle_words, scheme, n_elements)
+        with sized_like(suspects):
+            holdings = _holdings(suspects)
+        sets = _sets_for(holdings, texts, shingle_words)
+        with sized_like(sets):
+            links = _links(holdings, sets, scheme)
         node = F.when(F.col("n_shingles") > 0, F.col("node"))
-        return label_members(members.withColumn("node", node), links, "doc_id")
+        with sized_like(members):
+            return label_members(members.withColumn("node", node), links, "doc_id")
 
     return materialize_only(docs.sparkSession, label)
 
