@@ -12,7 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.samples import ODD_TEXTS, bag, documents, with_clashes
+from tests.llm.samples import ODD_TEXTS, bag, documents, plan_of, with_clashes
 from wordloom.llm import tokenizer_pair
 from wordloom.llm.alignment import align_tokens, count_links, score_links, token_groups
 from wordloom.llm.queries import PIECE_FILE, TOKENIZER_FILE, load, token_alignments, tokenizer_path
@@ -110,12 +110,17 @@ def test_digests_whichever_pairs_are_broadcast(
 
 
 def test_the_links_of_a_huge_group_are_counted_without_listing_them(spark, pair):
-    aligned = align_tokens(documents(spark, [(1, "_" * 1_000_000)]), pair)
+    aligned = align_tokens(documents(spark, [(1, "_" * 1_100_000)]), pair)
     (row,) = score_links(with_clashes(aligned), count_links(aligned)).collect()
     assert row.n_links == row.n_best == row.count_sum > 10**9
     assert row["odd.name"] == row["row"] == "extra"
 
 
+def test_scores_and_digests_share_one_python_worker(spark, small_warehouse):
+    plan = plan_of(token_alignments(spark, small_warehouse))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_an_empty_table(spark, pair):
     aligned = align_tokens(documents(spark, []), pair)
     counts = count_links(aligned)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import binary_array, bytes_of, list_array, offsets_of, owners_of, ranges
-from wordloom.llm.columns import text_or_empty, with_fields
+from wordloom.llm.columns import text_or_empty
 from wordloom.llm.shipping import ship, use_small_batches
 from wordloom.llm.tokenizer_pair import TokenizerPair
 from wordloom.scaling.joins import join_evenly, most_popular
@@ -111,7 +111,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     kept = aligned.drop("n_best", "count_sum")
     row = F.struct("*").dropFields("alignment").alias("row")
-    scored = with_fields(kept.select(row, "alignment"), score("alignment")).drop("alignment")
+    scored = kept.select(row, score("alignment").alias("scores")).select("row", "scores.*")
     if is_complete:
         return scored.select("row.*", "n_best", "count_sum")
 
