@@ -86,6 +86,17 @@ def test_many_folders_are_one_scan_and_none_is_listed_outside_spark(
     assert_rows(listed.lines().where("length(text) = 1"), [("b._COPYING_", "x"), ("notes.gz", "y")])
 
 
+@pytest.mark.parametrize("depth", [2, 99])
+def test_folders_can_be_part_of_a_name(spark, tmp_path, executed, depth):
+    paths = [f"{folder}/{name}" for folder in ("k=1", "é +%41 [2]") for name in ODD_NAMES]
+    pattern = f"{write_folder(tmp_path, dict(zip(paths, paths)))}/*"
+    listed = wordloom.TextFiles(spark, pattern, name_depth=depth)
+    names = ["/".join((tmp_path / path).parts[1:][-depth:]) for path in paths]
+    assert_rows(listed.lines(), zip(names, paths))
+    assert_rows(listed.files().select("doc_id"), zip(names))
+    assert executed(listed.lines()).count("FileScan") == 1
+
+
 def test_the_files_that_are_counted_are_those_that_are_read(spark, tmp_path, settings):
     settings({"spark.sql.files.ignoreMissingFiles": "true"})
     early = {"a +%": "x", "empty": "", "notes.gz": "y", "b._COPYING_": "z"}

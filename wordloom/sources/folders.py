@@ -3,7 +3,8 @@
 An input is a folder, a single file, or a pattern with ``*``, ``?``, ``[]`` or ``{}``. A path that
 exists is never taken for a pattern. The documents are the files that it selects and those directly
 in the folders that it selects, except where a name starts with an underscore or a dot. Each is
-identified by its base name, exactly as written.
+identified by its base name, exactly as written. Files of different folders that share a name are
+then one document, unless a ``name_depth`` above 1 puts their folders into it, as in ``may/log``.
 
 Lines end at LF, CRLF or CR. A byte-order mark is dropped and invalid UTF-8 becomes U+FFFD. Bytes
 are plain text whatever the file is called, unless ``decompress`` is asked for: a name that ends in
@@ -60,8 +61,12 @@ class TextFiles:
     ``spark.wordloom.skipPartialCopies`` to leave them out, as uploads that have not finished.
     """
 
-    def __init__(self, spark: SparkSession, path: str, decompress: bool | None = None):
-        self.decompress = decompresses(spark, decompress)
+    def __init__(
+        self, spark: SparkSession, path: str, decompress: bool | None = None, name_depth: int = 1
+    ):
+        if name_depth < 1:
+            raise ValueError(f"name_depth must be at least 1, got {name_depth}")
+        self.decompress, self.name_depth = decompresses(spark, decompress), name_depth
         selection = _Selection(spark, path)
         scan = selection.scan()
         listed = filesystem.input_files(scan).select(
@@ -88,7 +93,8 @@ class TextFiles:
 
     def files(self) -> DataFrame:
         """``(doc_id, path)`` for each of the ``n_docs`` documents, empty ones included."""
-        return self._paths.select(F.substring_index("path", "/", -1).alias("doc_id"), "path")
+        name = F.substring_index(_below_root("path"), "/", -self.name_depth)
+        return self._paths.select(name.alias("doc_id"), "path")
 
     def lines(self) -> DataFrame:
         """``(doc_id, text)``, one row per line. Large files are split between tasks if they can be.
@@ -104,16 +110,20 @@ class TextFiles:
 
     def _lines(self) -> DataFrame:
         start = F.col("_metadata.file_block_start").alias("start")
-        scanned = self._scan.select(*_line_columns(), start)
-        return scanned if self._raw is None else scanned.union(raw_files.read_lines(self._raw))
+        scanned = self._scan.select(*_line_columns(self.name_depth), start)
+        if self._raw is None:
+            return scanned
+        return scanned.union(raw_files.read_lines(self._raw, self.name_depth))
 
 
-def read_corpus(spark: SparkSession, path: str, decompress: bool | None = None) -> DataFrame:
+def read_corpus(
+    spark: SparkSession, path: str, decompress: bool | None = None, name_depth: int = 1
+) -> DataFrame:
     """``(doc_id, text)``, one row per line of every document, from a single scan.
 
     Use ``TextFiles`` if the number of documents is needed too.
     """
-    return TextFiles(spark, path, decompress).lines()
+    return TextFiles(spark, path, decompress, name_depth).lines()
 
 
 def count_documents(spark: SparkSession, path: str) -> int:
@@ -236,9 +246,15 @@ def _decoded(uri: Column) -> Column:
     return F.when(uri.contains("%"), unescaped).otherwise(uri)
 
 
-def _line_columns() -> tuple[Column, Column]:
-    name = _decoded(F.col("_metadata.file_name"))
-    return name.alias("doc_id"), F.make_valid_utf8("value").alias("text")
+def _below_root(path: str) -> Column:
+    return F.regexp_replace(path, f"{_SCHEME_AND_HOST}/", "")
+
+
+def _line_columns(name_depth: int = 1) -> tuple[Column, Column]:
+    name = F.col("_metadata.file_name")
+    if name_depth > 1:
+        name = F.substring_index(_below_root("_metadata.file_path"), "/", -name_depth)
+    return _decoded(name).alias("doc_id"), F.make_valid_utf8("value").alias("text")
 
 
 def _path_table(spark: SparkSession, paths: list[str]) -> DataFrame:

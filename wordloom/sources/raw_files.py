@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 16 << 20
 
+_PATH = re.compile(r"([^:/]+):(//[^/]*)?(.*)", re.DOTALL)
 _LINE_END = re.compile(rb"\r?\n|\r(?=.)", re.DOTALL)
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # How gzip, bzip2 and Zstandard files begin.
@@ -71,10 +72,11 @@ def describe(files: DataFrame) -> DataFrame:
     return _spread(files.select("path")).mapInArrow(inspect, schema)
 
 
-def read_lines(files: DataFrame) -> DataFrame:
+def read_lines(files: DataFrame, name_depth: int = 1) -> DataFrame:
     """``(doc_id, text, start)`` for each line of the file at a ``path``.
 
-    Files are read in ranges of bytes, and ``start`` is where the line's range begins.
+    ``doc_id`` is the last ``name_depth`` names of that path. Files are read in ranges of bytes, and
+    ``start`` is where the line's range begins.
     """
     split_bytes = SPLIT_BYTES
 
@@ -83,7 +85,8 @@ def read_lines(files: DataFrame) -> DataFrame:
         for path, start in map(dict.values, _rows(batches)):
             with mounts.open(path) as file:
                 lines = pa.array(_lines_starting_in(file, start, start + split_bytes), pa.binary())
-            names, starts = (pa.repeat(x, len(lines)) for x in (path.rpartition("/")[2], start))
+            name = "/".join(_PATH.fullmatch(path)[3].lstrip("/").split("/")[-name_depth:])
+            names, starts = (pa.repeat(x, len(lines)) for x in (name, start))
             yield pa.record_batch({"doc_id": names, "line": lines, "start": starts})
 
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
@@ -161,7 +164,7 @@ class _Mounts:
         self._known: dict[str, tuple[fs.FileSystem, str]] = {}
 
     def locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        scheme, host, rest = re.fullmatch(r"([^:/]+):(//[^/]*)?(.*)", path, re.DOTALL).groups("")
+        scheme, host, rest = _PATH.fullmatch(path).groups("")
         root = "file:///" if scheme == "file" else f"{scheme.replace('s3a', 's3')}:{host}/"
         if root not in self._known:
             self._known[root] = fs.FileSystem.from_uri(root)
