@@ -58,6 +58,26 @@ def test_jobs_read_one_file_or_a_pattern(run, tmp_path):
         assert_records(tmp_path / "out", brute_force.scores(weights, "b"))
 
 
+def test_a_name_depth_keeps_files_of_one_name_apart(run, tmp_path):
+    texts = {"may/log": "a b b", "june/log": "a c", "june/empty": ""}
+    write_folder(tmp_path / "months", texts)
+    assert run("tfidf @months/* @tf @index") == 0
+    assert_records(tmp_path / "index", brute_force.index({"log": "a b b a c"}, n_docs=3))
+    # The frequencies that were stored under base names must not be taken for these.
+    assert run("tfidf @months/* @tf @index --name-depth 2 --resume") == 0
+    assert_records(tmp_path / "index", brute_force.index(texts))
+    assert run("search @index @out", "a b") == 0
+    assert_records(tmp_path / "out", brute_force.scores(brute_force.index(texts), "a b"))
+    assert run("word-count @months/* @out --name-depth 0") == 1
+
+
+def test_the_inventory_lists_files_without_terms_too(spark, run, tmp_path):
+    assert run("inventory @in @out") == 0
+    sizes = [(name, len(set(brute_force.terms(text)))) for name, text in TEXTS.items()]
+    assert_rows(read_table(spark, str(tmp_path / "out")).select("doc_id", "n_terms"), sizes)
+    assert run("inventory @in @in/out") == 1
+
+
 def test_a_folder_of_other_files_is_not_replaced(run, tmp_path):
     write_folder(tmp_path / "out", {"part-0": "", "thesis.tex": "years of work"})
     assert run("word-count @in @out") == 1

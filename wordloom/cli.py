@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom import filesystem
-from wordloom.jobs import table_index, text_index
+from wordloom.jobs import inventory, table_index, text_index
 from wordloom.plans.catalog import ready_made_queries
 from wordloom.plans.feeds import FEEDS
 from wordloom.session import build_session
@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
+    stock = add("inventory", inventory.run_inventory, "input_path", "output_folder")
     count = add("word-count", text_index.run_word_count, "input_path", "output_folder")
     frequency = add("term-frequency", text_index.run_term_frequency, "input_path", "output_folder")
     tfidf = add("tfidf", text_index.run_tfidf, "input_path", "tf_folder", "index_folder")
@@ -95,7 +96,16 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--allow-unmarked", action="store_true", help="accept an index without a success marker"
         )
-    for command in (count, frequency, tfidf, from_tf, search, everything, batch, purge, watch):
+    text_readers = (stock, count, frequency, tfidf, everything)
+    for command in text_readers:
+        command.add_argument(
+            "--name-depth",
+            type=int,
+            default=1,
+            metavar="K",
+            help="call a file by the last K names of its path; default: its base name",
+        )
+    for command in (*text_readers, from_tf, search, batch, purge, watch):
         command.add_argument(
             "--decompress",
             action=argparse.BooleanOptionalAction,
