@@ -95,6 +95,25 @@ def test_clumps_are_settled_against_each_other_by_their_angles(spark, planned):
     assert planned[0][1] < 0.1 * len(angles) ** 2
 
 
+@pytest.mark.parametrize("met", [slice(500), slice(0, None, 3)], ids=["one-clump", "part-of-both"])
+def test_clumps_that_met_before_count_each_link_once(spark, planned, monkeypatch, met):
+    def by_length(distinct, hashing):
+        has_met = F.expr("exists(embedding, x -> abs(x) > 2)")
+        pivots = F.when(has_met, F.lit([0, 1])).otherwise(F.lit([1])).cast("array<long>")
+        return distinct.select("item", pivots.alias("pivots"))
+
+    # Long vectors share an earlier pivot, which real hashing would leave to chance.
+    monkeypatch.setattr(embeddings, "_neighbourhoods", by_length)
+    random = np.random.default_rng(22)
+    plane = np.linalg.qr(random.normal(size=(32, 2)))[0]
+    angles = np.repeat([0, 0.17], 500)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]) @ plane.T
+    vectors += 1e-5 * random.normal(size=vectors.shape)
+    vectors[met] *= 100
+    assert assert_exact_counts(spark, np.concatenate([vectors, vectors[::50]])) == [0] * 1020
+    assert planned == [(0, 0)]
+
+
 def test_tile_rows_of_a_cloud_around_the_threshold_stay_few(spark, planned):
     random = np.random.default_rng(21)
     for size in (4000, 20_000):

@@ -34,6 +34,8 @@ _STRANGERS_PER_TABLE = 1e-3
 _PROJECTIONS_PER_SLICE = 1 << 21
 # Up to so many vectors around a pivot, comparing them all is cheaper than finding their centre.
 _CROWD = 256
+# Up to so many lists of earlier pivots in a ball, the pairs that met before are counted by those.
+_HISTORIES = 32
 # Angles are trusted up to this, in radians.
 _ROUNDING = 1e-6
 _CLUMP_PROJECTIONS = 6
@@ -239,9 +241,17 @@ class _Balls:
     def links(self) -> DataFrame:
         """``(node, n_links, other)`` for all the links that are settled."""
         linked = self._settled.dropna(subset="n_links").withColumnRenamed("part", "ball")
-        totals = linked.groupBy("group", "ball", "first").agg(F.sum("n_links").alias("total"))
+        totals = linked.groupBy("group", "ball", "first").agg(
+            F.sum("n_links").alias("total"),
+            F.flatten(F.collect_list("histories")).alias("histories"),
+            F.bool_or(F.col("ball") == F.col("other")).alias("has_itself"),
+        )
         members = join_evenly(self._members, totals, ["group", "ball"], spread_by="node")
-        counted = members.select("node", F.col("total") - F.col("copies"), "first")
+        met = F.filter("histories", lambda some: F.arrays_overlap(some["earlier"], "earlier"))
+        n_met = F.aggregate(met, F.lit(0).cast("long"), lambda n, some: n + some["total"])
+        # A member with an earlier pivot is among those that it has met.
+        itself = F.when(F.col("has_itself") & (F.size("earlier") == 0), F.col("copies"))
+        counted = members.select("node", F.col("total") - n_met - F.zeroifnull(itself), "first")
         return counted.union(linked.select("first", F.lit(0), "their_first"))
 
 
@@ -267,7 +277,8 @@ def _settled_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """``(group, part, other, n_links, first, their_first)`` for balls that need no comparing.
 
     ``n_links`` is what each member of the one ball gains from the other. It is null if they lie too
-    far apart, or if all their pairs were counted around an ``earlier`` pivot.
+    far apart, or if all their pairs were counted around an ``earlier`` pivot. If only some were,
+    the other ball's ``histories`` come along, and tell each member how many to take off.
     """
     ball = ["group", "ball"]
     held = members.select(*ball, F.explode_outer("earlier").alias("pivot"))
@@ -281,6 +292,7 @@ def _settled_pairs(members: DataFrame, threshold: float) -> DataFrame:
     )
     entry = F.when(F.col("pivot").isNotNull(), F.struct("pivot", "count"))
     balls = summaries.join(pivots.agg(F.collect_list(entry).alias("of_any")), ball)
+    balls = balls.join(_histories(members), ball, "left")
     balls = materialize(balls.withColumn("of_all", F.expr("filter(of_any, p -> p.count = n)")))
 
     one, two = (balls.select("group", F.struct("*").alias(name)) for name in ("one", "two"))
@@ -289,7 +301,8 @@ def _settled_pairs(members: DataFrame, threshold: float) -> DataFrame:
     slack = F.col("one.radius") + F.col("two.radius") + _ROUNDING
     all_met = F.arrays_overlap("one.of_all.pivot", "two.of_all.pivot")
     all_new = ~F.arrays_overlap("one.of_any.pivot", "two.of_any.pivot")
-    all_link = all_new & (gap + slack <= threshold)
+    are_known = F.col("one.histories").isNotNull() & F.col("two.histories").isNotNull()
+    all_link = ~all_met & (all_new | are_known) & (gap + slack <= threshold)
     settled = one.join(two, "group").where(all_met | all_link | (gap - slack >= threshold))
     return materialize(
         settled.select(
@@ -299,10 +312,20 @@ def _settled_pairs(members: DataFrame, threshold: float) -> DataFrame:
             F.when(all_link, F.col("two.total")).alias("n_links"),
             F.col("one.first").alias("first"),
             F.col("two.first").alias("their_first"),
+            F.when(all_link & ~all_new, F.col("two.histories")).alias("histories"),
         )
     )
 
 
+def _histories(members: DataFrame) -> DataFrame:
+    """For each ball with few lists of ``earlier`` pivots, the ``total`` copies that have each."""
+    ball = ["group", "ball"]
+    alike = members.groupBy(*ball, "earlier").agg(F.sum("copies").alias("total"))
+    few = materialize(alike.groupBy(*ball).count().where(F.col("count") <= _HISTORIES))
+    by_ball = join_evenly(alike, few, ball, "left_semi", spread_by="earlier").groupBy(*ball)
+    return by_ball.agg(F.collect_list(F.struct("earlier", "total")).alias("histories"))
+
+
 def _fine_cell(step: float) -> Column:
     """A hash of the cell of a ``unit`` vector in a grid along a few directions of random signs."""
 
