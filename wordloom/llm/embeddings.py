@@ -212,18 +212,22 @@ class _Balls:
     """The tight clumps of crowds, and the pairs of them that the triangle inequality settles.
 
     Balls lie in the cells of a finer grid that are so full that a crowd has far fewer pairs of them
-    than members. A wider one lies around the centre of the rest. All members of one ball link.
+    than members. A second grid gathers what the first has cut off from its clumps, and a wider ball
+    lies around the centre of the rest. All members of one ball link.
     """
 
     def __init__(self, crowds: DataFrame, threshold: float):
         as_doubles = F.col("embedding").cast("array<double>")
         largest = F.greatest(F.array_max(as_doubles), -F.array_min(as_doubles))
         scaled = let(largest, lambda top: F.transform(as_doubles, lambda x: x / top))
-        least = (_CROWD * F.sqrt("n") / 32).alias("least")
-        unit, cell = let(scaled, _unit).alias("unit"), _fine_cell(2 * threshold + _ROUNDING)
-        units = materialize(crowds.select("group", "node", "copies", "earlier", least, unit))
-        clumps = _gathered(units.withColumn("ball", cell), threshold / 8 - _ROUNDING)
-        rest = join_evenly(units, clumps, ["group", "node"], "left_anti", spread_by=(), reused=True)
+        unit = let(scaled, _unit).alias("unit")
+        units = materialize(crowds.select("group", "node", "copies", "earlier", "n", unit))
+        clumps, rest = _clumps(units, threshold, grid=0)
+        if size_of(clumps).rows and not rest.isEmpty():
+            counts = materialize(rest.groupBy("group").agg(F.count("*").alias("n")))
+            recounted = join_evenly(rest.drop("n"), counts, "group", spread_by="node", reused=True)
+            offcuts, rest = _clumps(recounted, threshold, grid=1)
+            clumps = clumps.union(offcuts)
         as_one = rest.withColumns({"ball": F.lit(_CORE).cast("long"), "least": F.lit(1)})
         self._members = materialize(clumps.union(_gathered(as_one, threshold / 2 - _ROUNDING)))
         self._settled = _settled_pairs(self._members, threshold)
@@ -255,6 +259,14 @@ class _Balls:
         return counted.union(linked.select("first", F.lit(0), "their_first"))
 
 
+def _clumps(units: DataFrame, threshold: float, grid: int) -> tuple[DataFrame, DataFrame]:
+    """The members of balls in one grid's cells, and the others of their group's ``n`` units."""
+    cell, least = _fine_cell(2 * threshold + _ROUNDING, grid), _CROWD * F.sqrt("n") / 32
+    found = _gathered(units.withColumns({"ball": cell, "least": least}), threshold / 8 - _ROUNDING)
+    rest = join_evenly(units, found, ["group", "node"], "left_anti", spread_by=(), reused=True)
+    return found, rest
+
+
 def _gathered(units: DataFrame, reach: float) -> DataFrame:
     """The members within an ``angle`` of their ball's centre, if it has at ``least`` so many.
 
@@ -326,14 +338,15 @@ def _histories(members: DataFrame) -> DataFrame:
     return by_ball.agg(F.collect_list(F.struct("earlier", "total")).alias("histories"))
 
 
-def _fine_cell(step: float) -> Column:
+def _fine_cell(step: float, grid: int) -> Column:
     """A hash of the cell of a ``unit`` vector in a grid along a few directions of random signs."""
 
     def cut(seed: int) -> Column:
         signs = F.transform("unit", lambda _, axis: 2 * F.pmod(F.hash(F.lit(seed), axis), 2) - 1)
         return F.floor(_dot(F.col("unit"), signs) / step + seed / _CLUMP_PROJECTIONS)
 
-    return F.xxhash64(*map(cut, range(_CLUMP_PROJECTIONS)))
+    seeds = range(grid * _CLUMP_PROJECTIONS, (grid + 1) * _CLUMP_PROJECTIONS)
+    return F.xxhash64(F.lit(grid), *map(cut, seeds))
 
 
 def _angle(one: Column, another: Column) -> Column:
