@@ -32,6 +32,8 @@ from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize, materialize_only
 
 _SIGHTINGS_PER_BATCH = 1 << 14
+# A word, or the gap between two words.
+_WORD_OR_GAP = r"[\p{Alnum}\P{ASCII}]++|[\p{ASCII}&&\P{Alnum}]++"
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,40 @@ def drop_contaminated(
     return join_evenly(rows, nodes, "node", "left_anti", spread_by="doc_id").select("row.*")
 
 
+def redact_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), marker: str = "[cut]"
+) -> DataFrame:
+    """All rows, with ``marker`` in place of each of the spans that ``find_contamination`` reports.
+
+    This saves a long document that quotes one item. A span goes from the start of its first word to
+    the end of its last, and all else stays as it was. A marker that holds a word keeps the words on
+    its two sides from forming a new window. Null texts, texts without a hit, repeated rows and all
+    other columns pass through unchanged.
+    """
+    found = _contamination(docs, benchmark, matching).where("n_hit > 0")
+    spans = materialize(found.select("node", "spans").distinct())
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _node())
+    marked = join_evenly(rows, spans, "node", "left", spread_by="doc_id")
+    text = F.col("row.text")
+    redacted = F.when(F.isnull("spans"), text).otherwise(_replaced(text, F.col("spans"), marker))
+    return marked.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+
+
+def item_exposure(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """``(item_id, n_documents, first_doc_id)``: which items a corpus makes unfit for evaluation.
+
+    Each distinct id that is not null has a row, with the number of rows in which any of its windows
+    occurs and their smallest ``doc_id``. An item that occurs nowhere has 0 and null.
+    """
+    found = _contamination(docs, benchmark, matching)
+    sighted = found.select(F.explode("item_ids").alias("item_id"), "doc_id", "node")
+    items = benchmark.select("item_id").dropna()
+    by_item = sighted.unionByName(items, allowMissingColumns=True).groupBy("item_id")
+    return by_item.agg(F.count("node").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+
+
 class _Scanner:
     """Finds the places in a batch of texts that may hold one of a table's shingles."""
 
@@ -243,3 +279,20 @@ def _hits(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
     items = named.groupBy("node").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     measured = covered.select("node", F.size("hit").alias("n_hit"), spans)
     return materialize(measured.join(items, "node"))
+
+
+def _replaced(text: Column, spans: Column, marker: str) -> Column:
+    """The text with a marker for each span of words, in one pass however many spans there are."""
+
+    def rejoin(pieces: Column) -> Column:
+        def stretch(start: Column, stop: Column) -> Column:
+            return F.array_join(F.slice(pieces, start + 1, stop - start), "")
+
+        resumes = F.transform(spans, lambda span: (2 * (span.start + span.length)).cast("int"))
+        pauses = F.transform(spans, lambda span: (2 * span.start + 1).cast("int"))
+        starts, stops = F.array_prepend(resumes, 0), F.array_append(pauses, F.size(pieces))
+        return F.array_join(F.zip_with(starts, stops, stretch), marker)
+
+    # After a leading gap, word number i is always piece number 2i + 1.
+    pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_WORD_OR_GAP), 0)
+    return F.substr(let(pieces, rejoin), F.lit(2))
