@@ -75,6 +75,15 @@ def test_benchmark_commands(spark, run, tmp_path):
     assert [row[:3] for row in spark.read.parquet(best).collect()] == [("q1", 1, 2)]
 
 
+def test_redact_and_audit_items(spark, run, tmp_path):
+    benchmark, source, audit = (str(tmp_path / name) for name in ("benchmark", "source", "audit"))
+    spark.sql("SELECT 'q1' AS item_id, 'Seven mills' AS text").write.parquet(benchmark)
+    rows = run("redact", DOCUMENTS, benchmark, "--marker", "<gone>")
+    assert len(rows) == 4 and rows[1].text == SENTENCE.replace("seven mills", "<gone>")
+    assert cli.main(["audit-items", source, audit, benchmark]) == 0
+    assert list(map(tuple, spark.read.parquet(audit).collect())) == [("q1", 2, 1)]
+
+
 def test_align(spark, tmp_path):
     source, output = str(tmp_path / "source"), str(tmp_path / "output")
     spark.createDataFrame(GREETING[1], GREETING[0]).write.parquet(source)

@@ -10,7 +10,12 @@ from wordloom import filesystem
 from wordloom.llm import bpe
 from wordloom.llm.alignment import align_tokens, count_links
 from wordloom.llm.chat import format_chats
-from wordloom.llm.decontamination import Matching, drop_contaminated
+from wordloom.llm.decontamination import (
+    Matching,
+    drop_contaminated,
+    item_exposure,
+    redact_contaminated,
+)
 from wordloom.llm.embeddings import embedding_classes
 from wordloom.llm.jaccard import drop_near_duplicates
 from wordloom.llm.language import identify_languages, train_language_model
@@ -87,6 +92,34 @@ def decontaminate(
     drop_contaminated(*tables, matching, max_hit_percent).write.parquet(output)
 
 
+def redact(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    benchmark: str,
+    window_words: int = Matching.window_words,
+    containment: float = Matching.containment,
+    marker: str = "[cut]",
+) -> None:
+    """Keep all documents, with a marker in place of each passage of a benchmark's items."""
+    tables = read_parquet(spark, source), read_parquet(spark, benchmark)
+    matching = Matching(window_words, containment=containment)
+    redact_contaminated(*tables, matching, marker).write.parquet(output)
+
+
+def audit_items(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    benchmark: str,
+    window_words: int = Matching.window_words,
+    containment: float = Matching.containment,
+) -> None:
+    """Count, for each of a benchmark's items, the documents that hold a passage of it."""
+    tables = read_parquet(spark, source), read_parquet(spark, benchmark)
+    item_exposure(*tables, Matching(window_words, containment=containment)).write.parquet(output)
+
+
 def search(spark: SparkSession, source: str, output: str, benchmark: str, top: int = 10) -> None:
     """List the documents that match each of a benchmark's items best."""
     tables = read_parquet(spark, source), read_parquet(spark, benchmark)
@@ -146,6 +179,8 @@ JOBS: Sequence[Callable[..., None]] = (
     dedup_texts,
     group_vectors,
     decontaminate,
+    redact,
+    audit_items,
     search,
     render_chats,
     encode,
