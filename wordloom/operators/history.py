@@ -5,19 +5,19 @@ Instants are microseconds. A version holds from ``valid_from`` until just before
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import text
 from wordloom.functions.weights import idf, log_tf
 from wordloom.operators.changes import PUT, REMOVE, version_counts
 from wordloom.operators.search import best_of, match_terms, postings_of
-from wordloom.operators.top_matches import best_matches
+from wordloom.operators.shard_search import best_in_shards
 from wordloom.operators.weights import doc_word_count
-from wordloom.scaling.joins import join_evenly
-from wordloom.scaling.ordering import MIN, SUM, fold_preceding, value_range
+from wordloom.scaling.joins import join_evenly, tasks_for
+from wordloom.scaling.ordering import MIN, fold_preceding, value_range
 from wordloom.scaling.periods import BUCKET, HOLDS_INSTANT, in_time_buckets
-from wordloom.scaling.scratch import materialize
+from wordloom.scaling.scratch import materialize, size_of
 
 ALWAYS = -(2**62)
 FOREVER = 2**62
@@ -25,6 +25,10 @@ FOREVER = 2**62
 ANY_DOCUMENT = ""
 
 _COLUMNS = ("term", "doc_id", "n", "valid_from", "valid_to")
+# A version is brief if at most about this many requests come while it holds.
+_BRIEF_REQUESTS = 256
+_RATE_STRETCHES = 16
+_TERMS_PER_PERIOD = 250_000
 
 
 def versioned_index(documents: DataFrame, corpus: DataFrame, changes: DataFrame) -> DataFrame:
@@ -50,7 +54,8 @@ def versioned_index(documents: DataFrame, corpus: DataFrame, changes: DataFrame)
         return counts.unionByName(present)
 
     ends = materialize(instants.groupBy("doc_id").agg(F.min("valid_from").alias("valid_to")))
-    first = materialize(with_presence(doc_word_count(corpus), documents.select("doc_id")))
+    counts = doc_word_count(corpus, together=True)
+    first = materialize(with_presence(counts, documents.select("doc_id")))
     first = join_evenly(first, ends, "doc_id", "left", spread_by="term")
     later = with_presence(version_counts(puts), puts.drop("text"))
     versions = later.unionByName(first.withColumn("valid_from", F.lit(ALWAYS)))
@@ -60,53 +65,75 @@ def versioned_index(documents: DataFrame, corpus: DataFrame, changes: DataFrame)
 def search_as_of(index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, doc_id, score, rank)``: each request's best documents at its ``asked_at``.
 
-    Frequencies at an instant come from running totals of the versions' starts and ends. Versions
-    that outlast all requests differ between them only by their terms' IDF, which for a common term
-    takes few values. They are searched once per term and IDF, sharing the work on long lists. Of
-    the other versions a request meets only those around its own time, however many a document has.
+    Frequencies at an instant come from running totals of the versions' starts and ends. A version
+    that lasts is met by a large share of the requests, so those matches never become rows: they
+    are ranked within shards. Of the brief versions a request meets only those around its own time,
+    however many a document has.
     """
     asked = materialize(
-        requests.select(
+        requests.dropna(subset="asked_at").select(
             "query_id",
             F.unix_micros("asked_at").alias("instant"),
             F.explode(F.array_append(text.term_set("text"), ANY_DOCUMENT)).alias("term"),
         )
     )
-    postings = materialize(postings_of(index, asked))
     low, high = value_range(asked, "instant")
+    in_time = index.where((F.col("valid_from") <= high) & (F.col("valid_to") > low))
+    postings = materialize(postings_of(in_time, asked))
     counted = materialize(_with_frequencies(asked, postings, low, high))
     is_size = F.col("term") == ANY_DOCUMENT
     sizes = counted.where(is_size).select("query_id", F.col("df").alias("n_docs"))
     terms = counted.where(~is_size & (F.col("df") > 0)).join(sizes, "query_id")
-    terms = terms.withColumn("idf", idf(F.col("df"), F.col("n_docs"))).drop("df", "n_docs")
-    terms = materialize(terms.withColumn("variant", F.concat_ws(" ", "term", "idf")))
-
-    weight = log_tf(F.col("n")) * F.col("idf")
-    is_constant = (F.col("valid_from") <= low) & (F.col("valid_to") > high)
-    variants = materialize(terms.select("term", "variant", "idf").distinct())
-    constant = join_evenly(
-        postings.where(is_constant), variants, "term", spread_by="doc_id", spread_right_by="variant"
-    ).select(F.col("variant").alias("term"), "doc_id", weight.alias("tfidf"))
-    by_variant = terms.selectExpr("query_id", "variant AS term")
-    leaders = best_matches(materialize(constant), by_variant, k)
-    versions, probes = in_time_buckets(postings.where(~is_constant), terms.drop("variant"), "term")
-    changing = (
+    rarity = idf(F.col("df"), F.col("n_docs")).alias("query_weight")
+    terms = materialize(terms.select("query_id", "instant", "term", rarity))
+
+    weighted = postings.where(~is_size).withColumn("weight", log_tf(F.col("n"))).drop("n")
+    is_brief = F.col("valid_to") <= F.col("valid_from") + _brief_time(asked.where(is_size))
+    leaders = best_in_shards(weighted.where(~is_brief), terms, k)
+    versions, probes = in_time_buckets(materialize(weighted.where(is_brief)), terms, "term")
+    passing = (
         match_terms(versions, probes, also_on=BUCKET)
         .where(HOLDS_INSTANT)
         .groupBy("query_id", "doc_id")
-        .agg(F.sum(weight).alias("score"))
+        .agg(F.expr("sum(weight * query_weight) AS score"))
     )
-    return best_of(changing.unionByName(leaders.drop("rank")), k)
+    return best_of(passing.unionByName(leaders.drop("rank")), k)
+
+
+def _brief_time(requests: DataFrame) -> int:
+    """How long ``_BRIEF_REQUESTS`` requests take to come in the busiest stretch of the log."""
+    shares = [i / _RATE_STRETCHES for i in range(_RATE_STRETCHES + 1)]
+    n_requests, cuts = requests.agg(F.count("*"), F.percentile_approx("instant", shares)).first()
+    if not n_requests:
+        return 0
+    busiest = min(end - start for start, end in zip(cuts, cuts[1:]))
+    return min(cuts[-1] - cuts[0], busiest * _RATE_STRETCHES * _BRIEF_REQUESTS // n_requests)
 
 
 def _with_frequencies(asked: DataFrame, postings: DataFrame, low: int, high: int) -> DataFrame:
-    """Add ``df``: how many versions hold the ``term`` at the ``instant``, from low to high."""
-    steps = postings.selectExpr("term", "stack(2, valid_from, 1, valid_to, -1) AS (instant, step)")
+    """Add ``df``: how many versions hold the ``term`` at the ``instant``, from low to high.
+
+    Totals run within periods, so that the history of a common term is shared between tasks.
+    """
+    spark, n_asked = asked.sparkSession, size_of(asked).rows
     # All that happened before the first request is one step, and what came after the last is moot.
-    steps = steps.withColumn("instant", F.greatest("instant", F.lit(low)))
-    steps = steps.where(F.col("instant") <= high)
-    moments = steps.union(asked.select("term", "instant", F.lit(0))).groupBy("term", "instant")
-    moments = materialize(moments.agg(F.sum("step").alias("step")))
-    totals = fold_preceding(moments, "term", "instant", "step", SUM, "before", (low, high))
-    frequencies = totals.selectExpr("term", "instant", "step + coalesce(before, 0) AS df")
-    return join_evenly(asked, materialize(frequencies), ["term", "instant"], spread_by="query_id")
+    opening = postings.where(F.col("valid_from") <= low).groupBy("term")
+    opening = opening.agg(F.lit(low).cast("long").alias("instant"), F.count("*").alias("step"))
+    steps = postings.selectExpr("term", "stack(2, valid_from, 1, valid_to, -1) AS (instant, step)")
+    steps = steps.where(F.col("instant").between(low + 1, high))
+    moments = asked.withColumn("step", F.lit(0))
+    moments = moments.unionByName(opening.union(steps), allowMissingColumns=True)
+    length = (high - low) // tasks_for(spark, n_asked, _TERMS_PER_PERIOD) + 1
+    moments = moments.withColumn("period", F.expr(f"(instant - {low}L) div {length}L"))
+
+    totals = moments.groupBy("term", "period").agg(F.sum("step").alias("step"))
+    earlier = F.sum("step").over(Window.partitionBy("term").orderBy("period")) - F.col("step")
+    carried = totals.select("term", "period", earlier.alias("carried"))
+    so_far = F.sum("step").over(Window.partitionBy("term", "period").orderBy("instant"))
+    return (
+        moments.repartition(tasks_for(spark, n_asked + steps.count()), "term", "period")
+        .withColumn("so_far", so_far)
+        .where(F.col("step") == 0)
+        .join(carried, ["term", "period"])
+        .select(*asked.columns, F.expr("carried + so_far AS df"))
+    )
