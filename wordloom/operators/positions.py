@@ -9,7 +9,7 @@ from wordloom.functions import text
 from wordloom.functions.lists import chained
 from wordloom.operators.search import match_terms
 from wordloom.operators.tokens import with_following
-from wordloom.scaling.joins import join_evenly
+from wordloom.scaling.joins import join_evenly, tasks_for
 from wordloom.scaling.ordering import MAX, MIN, SUM, fold_preceding, value_range
 from wordloom.scaling.scratch import materialize
 
@@ -60,15 +60,22 @@ def positions_of(corpus: DataFrame, terms: DataFrame) -> DataFrame:
     return found.select("doc_id", position.alias("position"), "term", "following")
 
 
-def position_blocks(positions: DataFrame, block_size: int = 2**16) -> DataFrame:
+def position_blocks(
+    positions: DataFrame, block_size: int = 2**16, n_ranges: int | None = None
+) -> DataFrame:
     """``(term, doc_id, block, positions)``: the positional index, in the form to store and search.
 
     A row lists a term's positions, ascending, within one stretch of ``block_size`` positions of a
     document, so neither rows nor tasks grow with the longest document.
+
+    With ``n_ranges`` the lists are made in so many ranges of terms, so that storing them in term
+    order takes no second shuffle.
     """
-    block = F.expr(f"(position - 1) div {block_size}").alias("block")
+    positions = positions.withColumn("block", F.expr(f"(position - 1) div {block_size}"))
+    if n_ranges:
+        positions = positions.repartitionByRange(n_ranges, "term", "doc_id", "block")
     in_order = F.sort_array(F.collect_list("position"))
-    return positions.groupBy("term", "doc_id", block).agg(in_order.alias("positions"))
+    return positions.groupBy("term", "doc_id", "block").agg(in_order.alias("positions"))
 
 
 def whole_position_lists(blocks: DataFrame) -> DataFrame:
@@ -118,7 +125,11 @@ def phrase_search(positions: DataFrame, queries: DataFrame) -> DataFrame:
     # Most occurrences are ruled out by the next term on their own line, before any shuffle.
     possible = votes.where(F.coalesce(F.col("following") == F.col("expected"), F.lit(True)))
     start = (F.col("position") - F.col("slot")).alias("start")
-    starts = possible.groupBy("query_id", "doc_id", start, "length").count()
+    # A start has few votes, so counting before the shuffle would only fill the memory of the
+    # tasks that read the common terms.
+    n_tasks = tasks_for(positions.sparkSession, possible.count())
+    ballots = possible.select("query_id", "doc_id", start, "length")
+    starts = ballots.repartition(n_tasks, "doc_id", "start").groupBy(*ballots.columns).count()
     return (
         starts.where(F.col("count") == F.col("length"))
         .groupBy("query_id", "doc_id")

@@ -35,6 +35,12 @@ def doc_word_count(
     return join_evenly(counts, only_terms, "term", "left_semi", spread_by="doc_id")
 
 
+def tasks_for_text(corpus: DataFrame) -> int:
+    """Enough partitions that each can sort or group its share of a row per word in memory."""
+    n_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0]
+    return tasks_for(corpus.sparkSession, n_bytes or 0, TEXT_BYTES_PER_TASK)
+
+
 def counts_and_lengths(corpus: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Counts for at least ``terms``, and ``(doc_id, length)`` over all terms, in one pass."""
     occurrences = term_occurrences(corpus)

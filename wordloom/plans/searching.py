@@ -10,7 +10,12 @@ from wordloom.functions.dates import utc_date
 from wordloom.jobs.table_index import index_table, run_search_batch
 from wordloom.operators import positions, query_syntax, results, scoring, search, similarity
 from wordloom.operators.tokens import distinct_terms
-from wordloom.operators.weights import build_index, counts_and_lengths, doc_word_count
+from wordloom.operators.weights import (
+    build_index,
+    counts_and_lengths,
+    doc_word_count,
+    tasks_for_text,
+)
 from wordloom.plans import sql
 from wordloom.plans.common import DEFAULT_QUERY, by_file, saved_query_index, stored, whole_index
 from wordloom.scaling.scratch import materialize, scratch_path
@@ -171,7 +176,8 @@ def indexed_phrase_search(
 ) -> DataFrame:
     """``phrase_search`` from a stored positional index, of which only the query terms are read."""
     warehouse = Warehouse(spark, data_dir)
-    blocks = positions.position_blocks(positions.term_positions(warehouse.corpus))
+    occurrences = positions.term_positions(warehouse.corpus)
+    blocks = positions.position_blocks(occurrences, n_ranges=tasks_for_text(warehouse.corpus))
     terms = distinct_terms(warehouse.saved_queries)
     needed = search.postings_of(stored(blocks, output, write_by_term), terms)
     hits = positions.phrase_search(positions.indexed_positions(needed), warehouse.saved_queries)
