@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import closing
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.tokens import neighbour_pairs
-from wordloom.scaling.joins import join_evenly, repeated_join
-from wordloom.scaling.scratch import materialize
+from wordloom.scaling import blocks
+from wordloom.scaling.blocks import Block, EdgeBlocks, block_count
+from wordloom.scaling.scratch import materialize, size_of
 
 # Steps run as one query; then the scores are stored, which cuts the lineage, and checked.
 _STEPS_PER_CHECK = 4
@@ -31,46 +35,51 @@ def term_centrality(corpus: DataFrame, damping: float = 0.85, tolerance: float =
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
     edges = _edges(corpus)
-    nodes = materialize(
-        edges.groupBy("term")
+    terms = materialize(
+        edges.selectExpr("stack(2, left, right) AS name", "weight")
+        .groupBy("name")
         .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
-    scores = nodes.selectExpr("node", "1D AS score", "1D AS previous")
-    boosts = _chebyshev_boosts(damping)
-    with repeated_join(_links(edges, nodes), scores, "node", spread_by="target") as along_links:
-        for _ in range(_MAX_CHECKS):
-            for boost in islice(boosts, _STEPS_PER_CHECK):
-                scores = _step(scores, along_links, damping, boost)
-            scores = materialize(scores)
-            if _is_within(scores, damping, tolerance):
-                solved = scores.select("node", F.col("target_score").alias("centrality"))
-                return nodes.join(solved, "node").drop("node")
+    with closing(_in_blocks(edges, terms)) as graph:
+        placed = materialize(graph.nodes.join(terms, "name"))
+        nodes = placed.repartition(graph.n_tasks, "name").persist()
+        try:
+            scores = placed.selectExpr("*", "1D AS score", "1D AS previous")
+            boosts = _chebyshev_boosts(damping)
+            for _ in range(_MAX_CHECKS):
+                for boost in islice(boosts, _STEPS_PER_CHECK):
+                    scores = _step(scores, graph, nodes, damping, boost)
+                scores = materialize(scores)
+                if _is_within(scores, damping, tolerance):
+                    return scores.selectExpr(
+                        "name AS term", "n_neighbours", "strength", "target_score AS centrality"
+                    )
+        finally:
+            nodes.unpersist()
     raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
 
 
 def _edges(corpus: DataFrame) -> DataFrame:
-    """``(term, neighbour, weight)`` in both directions."""
+    """``(left, right, weight)``, once for every two terms that are neighbours."""
     pairs = neighbour_pairs(corpus).where(F.col("term") != F.col("following"))
-    ends = [F.least("term", "following").alias("a"), F.greatest("term", "following").alias("b")]
-    undirected = materialize(pairs.groupBy(*ends).agg(F.count("*").alias("weight")))
-    return undirected.selectExpr("stack(2, a, b, b, a) AS (term, neighbour)", "weight")
+    ends = pairs.selectExpr("least(term, following) AS left", "greatest(term, following) AS right")
+    return materialize(ends.groupBy("left", "right").agg(F.count("*").alias("weight")))
 
 
-def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, target, share, strength)``: which share of a node's score flows to each neighbour.
+def _in_blocks(edges: DataFrame, terms: DataFrame) -> EdgeBlocks:
+    """Deal out the edges so that those of a term with few neighbours mostly share one block.
 
-    Each node also links to itself with no share. That row, the only one with a ``strength``,
-    carries the node's own state through a step, so a step is one join and one aggregation.
+    A step then moves about one row per term, however many edges there are.
     """
-    targets = nodes.select(F.col("term").alias("neighbour"), F.col("node").alias("target"))
-    sourced = join_evenly(edges, nodes, "term", spread_by="neighbour", reused=True)
-    flows = join_evenly(sourced, targets, "neighbour", spread_by="node").selectExpr(
-        "node", "target", "weight / strength AS share", "CAST(NULL AS BIGINT) AS strength"
-    )
-    loops = nodes.selectExpr("node", "node AS target", "0D AS share", "strength")
-    # In target order, nearly all that flows to a node is added up before each step's shuffle.
-    return materialize(flows.union(loops).repartitionByRange("target", "node"))
+    hubs = materialize(terms.orderBy(F.desc("n_neighbours"), "name").limit(blocks.N_HUBS))
+    n_blocks = block_count(edges.sparkSession, size_of(edges).rows)
+    for end in ("left", "right"):
+        marks = hubs.selectExpr(f"name AS {end}", f"true AS {end}_is_hub")
+        edges = edges.join(F.broadcast(marks), end, "left")
+    home = """CASE WHEN left_is_hub AND right_is_hub THEN xxhash64(left, right)
+        WHEN left_is_hub THEN xxhash64(right) ELSE xxhash64(left) END"""
+    block = f"int(pmod({home}, {n_blocks})) AS block"
+    return EdgeBlocks(edges.selectExpr(block, "left", "right", "double(weight) weight"), n_blocks)
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
@@ -87,24 +96,26 @@ def _chebyshev_boosts(damping: float) -> Iterator[float]:
 
 
 def _step(
-    scores: DataFrame, along_links: Callable[[DataFrame], DataFrame], damping: float, boost: float
+    scores: DataFrame, graph: EdgeBlocks, nodes: DataFrame, damping: float, boost: float
 ) -> DataFrame:
-    received = (
-        along_links(scores.select("node", "score", "previous"))
-        .groupBy("target")
-        .agg(
-            F.expr(f"{1 - damping}D + {damping}D * sum(share * score) AS target_score"),
-            F.expr("max(IF(node = target, score, NULL)) AS current"),
-            F.expr("max(IF(node = target, previous, NULL)) AS before"),
-            F.expr("max(strength) AS strength"),
-        )
+    """Each term's own state travels along with what it passes on, which spares a third shuffle."""
+
+    def flow(block: Block, values: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        passed = values[0]
+        return block.names, np.vstack([values, block.to_left(passed) + block.to_right(passed)])
+
+    sent = scores.selectExpr("name", "blocks", "array(score / strength, previous) AS vector")
+    received = graph.gather(
+        graph.apply(flow, sent),
+        F.expr("max(vector[0]) AS passed"),
+        F.expr("max(vector[1]) AS before"),
+        F.expr(f"{1 - damping}D + {damping}D * sum(vector[2]) AS target_score"),
     )
-    return received.selectExpr(
-        "target AS node",
+    return received.join(nodes.hint("shuffle_hash"), "name").selectExpr(
+        *nodes.columns,
         f"before + {boost}D * (target_score - before) AS score",
-        "current AS previous",
+        "passed * strength AS previous",
         "target_score",
-        "strength",
     )
 
 
