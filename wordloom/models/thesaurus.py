@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordloom.operators.search import best_of, match_terms, score_terms
 from wordloom.operators.vectors import unit_vectors
 from wordloom.operators.weights import corpus_size
-from wordloom.scaling.joins import join_evenly, join_popular_in_place
+from wordloom.scaling.joins import join_evenly, join_in_slices, join_popular_in_place
 from wordloom.scaling.ranking import top_k
 from wordloom.scaling.scratch import materialize
 
@@ -54,17 +54,22 @@ def similar_terms(
     )
     meanings = join_evenly(meanings, scales, "query_id", spread_by="doc_id", reused=True)
 
-    eligible = profiles(_within_reach(extents, scales, min_similarity))
-    cosines = (
-        join_evenly(eligible, meanings, "doc_id", spread_by="term", spread_right_by="query_id")
-        .where(F.col("all_parts") * F.col("largest_part") >= min_similarity)
-        .groupBy("query_id", "term", "focus")
+    # Only what the sums need is shuffled with the postings. A bound may be rounded up, and then
+    # compresses well.
+    eligible = profiles(_within_reach(extents, scales, min_similarity)).selectExpr(
+        "term", "doc_id", "part", "ceil(8 * all_parts) AS eighths"
+    )
+    cosines = materialize(
+        join_in_slices(eligible, meanings, "doc_id", slice_by="term")
+        .where(F.col("eighths") / 8 * F.col("largest_part") >= min_similarity)
+        .groupBy("query_id", "term")
         .agg(F.expr("sum(part * score / norm) AS cosine"), F.count("*").alias("n_shared"))
         .where(F.col("cosine") >= min_similarity)
         .join(terms, ["query_id", "term"], "left_anti")
     )
     similarity = "cosine * focus * n_shared / (n_shared + 2) AS similarity"
-    weighed = cosines.selectExpr("query_id", "term", similarity)
+    focused = join_evenly(cosines, extents.select("term", "focus"), "term", spread_by="query_id")
+    weighed = focused.selectExpr("query_id", "term", similarity)
     if k is None:
         return weighed
     return top_k(weighed, "query_id", "similarity", "term", k).drop("rank")

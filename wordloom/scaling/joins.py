@@ -30,6 +30,7 @@ _PIECES_PER_PARTITION = 8
 _COUNTED_FRACTION = 0.05
 # Up to this size a list of keys is written into the plan.
 _PUSHDOWN_BYTES = 64 * 1024
+_SLICES = 4
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALTS = ("_left", "_right")
 
@@ -134,6 +135,22 @@ def join_popular_in_place(
     return left.join(popular, keys).unionByName(shuffled)
 
 
+def join_in_slices(left: DataFrame, right: DataFrame, on: str, *, slice_by: str) -> DataFrame:
+    """A many-to-many inner join whose rows are about to be summed per ``slice_by`` of ``left``.
+
+    After a join on the key alone, every task sends on partial sums for nearly all those values.
+    Here a task has one slice of the values and that many more keys, so far fewer sums are sent.
+    ``right`` is copied to each slice, and ``left`` is read twice.
+    """
+    n_tasks = tasks_for(left.sparkSession, left.count(), _SLICES * ROWS_PER_TASK)
+    n_groups = math.ceil(n_tasks / _SLICES)
+    first = F.pmod(_key_hash([on], left, right), F.lit(n_groups)).cast("int") * _SLICES
+    dealt = left.withColumn("_tile", first + F.pmod(F.hash(slice_by), F.lit(_SLICES)))
+    copied = right.withColumn("_tile", F.explode(F.sequence(first, first + _SLICES - 1)))
+    dealt, copied = (side.repartitionById(n_groups * _SLICES, "_tile") for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), [on, "_tile"]).drop("_tile")
+
+
 def most_popular(table: DataFrame, popularity: str, size: Column | None = None) -> DataFrame:
     """The rows with the highest ``popularity``, about as many as fit in a broadcast.
 
