@@ -6,6 +6,9 @@ handled apart. Call their terms *common* and the others *rare*. A document witho
 scores what the common terms give it, so it can only be among the best if it is among the best for
 the common terms alone. Those leaders are found once for each set of common terms, however many
 queries share it. That is the same problem again, with fewer queries and a higher bar for *common*.
+
+In a large index even the lists of rarer terms are long, and few queries share them. Its exact
+searches are ranked within shards of the documents instead, where matches never become rows.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 from wordloom.functions import text
 from wordloom.functions.weights import RANKING_PRECISION
 from wordloom.operators.postings import champion_lists
-from wordloom.operators.search import best_of, match_terms, score_terms
+from wordloom.operators.search import best_of, match_terms, postings_of, score_terms
+from wordloom.operators.shard_search import best_in_shards
 from wordloom.operators.weights import document_frequency
 from wordloom.scaling.joins import join_evenly
 from wordloom.scaling.scratch import materialize
@@ -29,6 +33,8 @@ _TIER_RATIO = 32
 # which a core could have scored this many. It is done only where it saves more than that.
 _OVERHEAD_PASSES = 4
 _OVERHEAD_PER_CORE = 1_000_000
+# An index with more postings than this is searched in shards.
+_MAX_JOINED_POSTINGS = 250_000
 
 
 class DistinctQueries:
@@ -73,7 +79,8 @@ def best_matches(
     if not 0 < min_quality <= 1:
         raise ValueError(f"min_quality must be above 0 and at most 1, got {min_quality}")
     postings = postings.select("term", "doc_id", "tfidf")
-    search = _TieredSearch(postings, materialize(document_frequency(postings)), k)
+    lengths = materialize(document_frequency(postings))
+    search = _TieredSearch(postings, lengths, lengths.agg(F.sum("df")).first()[0] or 0, k)
     return search.best(terms, max(short_list, k), min_quality)
 
 
@@ -83,10 +90,14 @@ class _TieredSearch:
 
     postings: DataFrame
     lengths: DataFrame
+    n_postings: int
     k: int
 
     def best(self, terms: DataFrame, cutoff: int, min_quality: float = 1.0) -> DataFrame:
         """Each query's best documents, where terms in more than ``cutoff`` documents are common."""
+        if min_quality == 1 and self.n_postings > _MAX_JOINED_POSTINGS:
+            needed = postings_of(self.postings, terms).withColumnRenamed("tfidf", "weight")
+            return best_in_shards(needed, terms.withColumn("query_weight", F.lit(1.0)), self.k)
         known = join_evenly(terms, self.lengths, "term", spread_by="query_id", reused=True)
         # Cost may choose between two exact methods, but never whether to approximate.
         if min_quality == 1 and not self._long_lists_dominate(known, cutoff):
@@ -113,7 +124,7 @@ class _TieredSearch:
         """Whether scoring every query in full would read the long lists many times over."""
         reads = known.where(F.col("df") > cutoff).selectExpr("sum(double(df)) AS n")
         delay = _OVERHEAD_PER_CORE * known.sparkSession.sparkContext.defaultParallelism
-        overhead = _OVERHEAD_PASSES * self.lengths.agg(F.sum("df")).scalar() + delay
+        overhead = _OVERHEAD_PASSES * self.n_postings + delay
         return bool(reads.select(F.col("n") > overhead).first()[0])
 
     def _nearly_best(self, terms: DataFrame, depth: int, min_quality: float) -> DataFrame:
