@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.weights import LogBase, idf, log_tf
 from wordloom.operators.tokens import neighbour_pairs, term_occurrences
 from wordloom.scaling.joins import fits_broadcast, join_evenly, join_popular_in_place, tasks_for
-from wordloom.scaling.scratch import materialize
+from wordloom.scaling.scratch import materialize, size_of
 
 TEXT_BYTES_PER_TASK = 8 << 20
+# A pair that seems to occur more often than this is spread over tasks. Every row is indexed anyway.
+_HOT_OCCURRENCES = 200_000
+_SAMPLED_ROWS = 0.002
 
 
 def doc_word_count(
@@ -128,9 +131,30 @@ def tfidf(corpus: DataFrame, n_docs: int | None = None, integer_division: bool =
 
 
 def word_pair_index(corpus: DataFrame, n_docs: int) -> DataFrame:
-    """An index whose terms are two neighbouring terms of a row, with a space between them."""
-    pairs = neighbour_pairs(corpus).withColumn("term", F.concat_ws(" ", "term", "following"))
-    return weight_counts(_count(pairs), n_docs)
+    """An index whose terms are two neighbouring terms of a row, with a space between them.
+
+    There are nearly as many pairs as postings, so a table of frequencies would be as large as the
+    index. A pair is instead counted and weighted in one task, after a single shuffle. Only the few
+    that could overload a task go through such a table; a sample of the rows tells which they are.
+    """
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return neighbour_pairs(rows).selectExpr("concat_ws(' ', term, following) AS term", "doc_id")
+
+    seen = pairs(corpus.sample(_SAMPLED_ROWS, seed=0)).groupBy("term").count()
+    hot = materialize(seen.where(F.col("count") > _HOT_OCCURRENCES * _SAMPLED_ROWS).select("term"))
+    ordinary, frequent = (
+        pairs(corpus).join(F.broadcast(hot), "term", how) for how in ("left_anti", "left_semi")
+    )
+    index = (
+        with_tf(_count(ordinary.repartition(tasks_for_text(corpus), "term")))
+        .withColumn("df", F.count("*").over(Window.partitionBy("term")))
+        .withColumn("idf", idf(F.col("df"), n_docs))
+        .withColumn("tfidf", F.col("tf") * F.col("idf"))
+    )
+    if not size_of(hot).rows:
+        return index
+    return index.unionByName(weight_counts(_count(frequent), n_docs))
 
 
 def index_per_collection(corpus: DataFrame, members: DataFrame) -> DataFrame:
