@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wordloom import filesystem
 from wordloom.functions.weights import rounded_score
-from wordloom.scaling.joins import join_evenly
+from wordloom.operators.weights import document_frequency
+from wordloom.scaling.joins import join_evenly, join_popular_in_place
 from wordloom.scaling.scratch import materialize
 from wordloom.sources.tables import read_table, write_table
 
@@ -58,9 +59,12 @@ class SubjectModel:
         # Of the subjects that share no term with a document, only that with the top base can win.
         standby = self.weights.select("term", F.lit(likeliest), F.lit(0.0)).distinct()
         with_standby = self.weights.union(standby).groupBy("term", "subject")
-        weights = materialize(with_standby.agg(F.sum("weight").alias("weight")))
+        weights = with_standby.agg(F.sum("weight").alias("weight"))
+        held = counts.select("term", "doc_id")
+        weights = materialize(weights.join(document_frequency(held), "term"))
+        # Common terms are weighed where their document lies, and add up before the shuffle.
         evidence = (
-            join_evenly(counts, weights, "term", spread_by="doc_id", spread_right_by="subject")
+            join_popular_in_place(held, weights, "term", "df", spread_by="doc_id")
             .groupBy("doc_id", "subject")
             .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_terms"))
             .withColumn("n_known", F.max("n_terms").over(Window.partitionBy("doc_id")))
