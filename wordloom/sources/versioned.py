@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom import filesystem
+from wordloom.scaling.joins import tasks_for
 from wordloom.sources.outputs import IncompleteOutputError
 from wordloom.sources.tables import write_table
 
@@ -37,10 +38,14 @@ def appended(rows: DataFrame) -> DataFrame:
 
 
 def summed(keys: Sequence[str], amounts: Sequence[str]) -> Merge:
-    """Merge rule for counters: amounts add up per key, and a key whose amounts are zero is gone."""
+    """Merge rule for counters: amounts add up per key, and a key whose amounts are zero is gone.
+
+    A part has one row per key, so adding up before the shuffle would fill memory and save nothing.
+    """
 
     def merge(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+        dealt = rows.repartition(tasks_for(rows.sparkSession, rows.count()), *keys)
+        totals = dealt.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
         return totals.where(" OR ".join(f"{name} != 0" for name in amounts))
 
     return merge

@@ -75,7 +75,7 @@ class SearchSessions(StreamJob):
         nearby = materialize(self._sessions_near(version, requests))
         withdrawn = nearby.select(*_SESSION_KEY, -F.col("n_requests"), -F.col("n_unanswered"))
         renewed = self._connect(bursts.unionByName(nearby))
-        version.write("sessions", _SESSION_TOTALS(renewed.union(withdrawn)))
+        version.write("sessions", _SESSION_TOTALS(materialize(renewed.union(withdrawn))))
 
     def result(self) -> DataFrame:
         """``(user_id, started_at, ended_at, n_requests, n_unanswered)``, open sessions included."""
