@@ -362,7 +362,7 @@ def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten terms to refine each saved query by, drawn from the files that match it."""
     warehouse = Warehouse(spark, data_dir)
     terms = search.query_terms(warehouse.saved_queries)
-    related = results.related_terms(doc_word_count(warehouse.corpus), terms)
+    related = results.related_terms(doc_word_count(warehouse.corpus, together=True), terms)
     return related.select("query_id", "rank", "term", "n_both", "dice")
 
 
