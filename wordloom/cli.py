@@ -91,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--id-col", default=id_col, help="default: %(default)s")
         command.add_argument("--text-col", default=text_col, help="default: %(default)s")
     tfidf.add_argument("--resume", action="store_true", help="keep the stages that are complete")
+    tfidf.add_argument("--compress", action="store_true", help="store both stages as gzip files")
     purge.add_argument("--id-col", default="file_name", help="default: %(default)s")
     for command in (search, purge):
         command.add_argument(
